@@ -1,0 +1,140 @@
+"""Distance joins on the globe: the nearest site, and owners who were close in space and time."""
+
+import math
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from trailmill.functions.geo import AXES, SLACK_M, distance_m, in_space, length
+from trailmill.operators.joins import join_lookup, with_prefix
+from trailmill.operators.ranking import first_per_group
+from trailmill.sources.workspace import materialize
+
+# Cube widths of the nearest-site search as powers of two, in metres. The first holds an octant.
+_SEARCH_LEVELS = (23, 16, 12, 9)
+
+# Cells of the meeting search are this many times as wide as the range of a meeting.
+_CELL_RANGES = 4
+# The owners in a crowded cell are compared in tiles of about this many by this many.
+_TILE_OWNERS = 256
+
+
+def nearest_site(points: DataFrame, point_id: str, sites: DataFrame, site_id: str) -> DataFrame:
+    """Join each point to the site nearest to it, however far away, and add ``distance_m``.
+
+    Points have ``lat`` and ``lon``, sites ``site_lat`` and ``site_lon``; ties go to the smallest
+    ``site_id``. The cubes that hold a point are subdivided step by step, and each cube inherits
+    only the sites that can be nearest somewhere inside it. That work grows with the area covered
+    and not with the points, each of which is finally compared with a handful of sites.
+    """
+    cube = [f"cube_{axis}" for axis in AXES]
+    finest = _SEARCH_LEVELS[-1]
+    located = points.withColumns(
+        {f"cube_{axis}": F.floor(value / 2**finest) for axis, value in in_space().items()}
+    )
+    located = materialize(located, "located")
+    occupied = located.select(*cube).distinct()
+
+    contenders = sites.withColumns(in_space("site_"))
+    for name in cube:
+        contenders = contenders.withColumn(name, F.explode(F.lit([-1, 0]).cast("array<long>")))
+    for outer, inner in zip(_SEARCH_LEVELS, _SEARCH_LEVELS[1:]):
+        parts = occupied.select(
+            *[F.shiftright(name, outer - finest).alias(name) for name in cube],
+            *[F.shiftright(name, inner - finest).alias(f"inner_{name}") for name in cube],
+        ).distinct()
+        inherited = parts.join(contenders, cube).drop(*cube)
+        contenders = _contenders(
+            inherited.withColumnsRenamed({f"inner_{name}": name for name in cube}), 2**inner
+        )
+
+    measured = located.join(contenders.hint("rebalance"), cube).select(
+        *points.columns, *sites.columns, distance_m("site_").alias("distance_m")
+    )
+    return first_per_group(measured, [point_id], "distance_m", site_id)
+
+
+def _contenders(sites_by_cube: DataFrame, width: int) -> DataFrame:
+    """Keep the sites no more than a diagonal farther from the cube's centre than the closest."""
+    from_centre = length(
+        [(F.col(f"cube_{axis}") + 0.5) * width - F.col(f"site_{axis}") for axis in AXES]
+    )
+    closest = F.min("from_centre").over(Window.partitionBy(*[f"cube_{axis}" for axis in AXES]))
+    return (
+        sites_by_cube.withColumn("from_centre", from_centre)
+        .withColumn("closest", closest)
+        .where(F.col("from_centre") <= F.col("closest") + (width * math.sqrt(3) + SLACK_M))
+        .drop("from_centre", "closest")
+    )
+
+
+def close_pairs(points: DataFrame, owner: str, metres: float, seconds: int) -> DataFrame:
+    """Pair points of different owners that are at most ``metres`` and ``seconds`` apart.
+
+    Points have ``lat``, ``lon`` and a whole-number ``time``. The result has their columns twice,
+    as ``a_*`` for the owner that sorts first and as ``b_*``. A pair may appear more than once.
+
+    Every point is filed in the space-time cells within half the range of it, so close points
+    share the cell of their midpoint. Owners are paired first, by their extents within a cell, and
+    only then are points compared. Nobody's points are compared with each other, and points with
+    no other owner nearby are never paired at all.
+    """
+    ranges = {axis: metres + SLACK_M for axis in AXES} | {"time": max(seconds, 1)}
+    filed = _file_in_cells(points.withColumns(in_space()), ranges)
+    neighbours = materialize(_neighbouring_owners(filed, owner, ranges), "neighbours")
+
+    shared = filed.select("cell", *points.columns).join(neighbours, "cell", "left_semi").distinct()
+    in_time = F.abs(F.col("a_time") - F.col("b_time")) <= seconds
+    return (
+        neighbours.join(with_prefix(shared, "a_", "cell"), ["cell", f"a_{owner}"])
+        .join(with_prefix(shared, "b_", "cell"), ["cell", f"b_{owner}"])
+        .where(in_time & (distance_m("a_", "b_") <= metres))
+        .drop("cell")
+    )
+
+
+def _file_in_cells(points: DataFrame, ranges: dict[str, float]) -> DataFrame:
+    for axis, reach in ranges.items():
+        width = reach * _CELL_RANGES
+        first, last = (F.floor((F.col(axis) + side * reach / 2) / width) for side in (-1, 1))
+        points = points.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
+    indexes = [f"cell_{axis}" for axis in ranges]
+    return points.withColumn("cell", F.xxhash64(*indexes)).drop(*indexes)
+
+
+def _neighbouring_owners(filed: DataFrame, owner: str, ranges: dict[str, float]) -> DataFrame:
+    """Return the pairs of owners whose extents within a cell come within range of each other."""
+    extents = filed.groupBy("cell", owner).agg(
+        *[F.min(axis).alias(f"low_{axis}") for axis in ranges],
+        *[F.max(axis).alias(f"high_{axis}") for axis in ranges],
+    )
+    extents = materialize(extents, "extents")
+    crowds = (
+        extents.groupBy("cell")
+        .count()
+        .where(F.col("count") > 1)
+        .select("cell", F.ceil(F.col("count") / _TILE_OWNERS).alias("n_tiles"))
+    )
+    tiled = (
+        join_lookup(extents, crowds, "cell")
+        .withColumn("own_tile", F.pmod(F.xxhash64(owner), F.col("n_tiles")))
+        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+    )
+    left = with_prefix(tiled, "a_", "cell").withColumnsRenamed(
+        {"a_own_tile": "tile_row", "a_other_tile": "tile_column"}
+    )
+    right = with_prefix(tiled, "b_", "cell").withColumnsRenamed(
+        {"b_other_tile": "tile_row", "b_own_tile": "tile_column"}
+    )
+    within_range = [
+        F.col(f"{one}_low_{axis}") <= F.col(f"{other}_high_{axis}") + reach
+        for axis, reach in ranges.items()
+        for one, other in ("ab", "ba")
+    ]
+    return (
+        left.join(right, ["cell", "tile_row", "tile_column"])
+        .where(reduce(and_, within_range, F.col(f"a_{owner}") < F.col(f"b_{owner}")))
+        .select("cell", f"a_{owner}", f"b_{owner}")
+    )
