@@ -30,8 +30,9 @@ METRES_PER_FOOT = 0.3048
 
 
 def row_count(table: str, rows: DataFrame) -> DataFrame:
-    """Return a stored table's display name and its number of rows."""
-    return rows.agg(F.lit(DISPLAY_NAMES[table]).alias("table_name"), F.count("*").alias("n_rows"))
+    """Return a table's display name and its number of rows."""
+    name = F.lit(DISPLAY_NAMES.get(table, table))
+    return rows.agg(name.alias("table_name"), F.count("*").alias("n_rows"))
 
 
 def table_counts(store: Store) -> DataFrame:

@@ -73,6 +73,14 @@ def parse_lines(trajectory_lines: DataFrame) -> DataFrame:
     )
 
 
+def well_formed_points(trajectory_lines: DataFrame) -> DataFrame:
+    """Return the typed values of the well-formed data lines, whatever their files' fate."""
+    # Spark would push a filter below the parsing and repeat it for every value that is tested.
+    point = F.when(F.col("is_well_formed"), F.array(F.struct(*POINT_VALUES)))
+    parsed = parse_lines(trajectory_lines.where(is_data_line()))
+    return parsed.select(*FILE_KEY, "line_no", F.inline(point))
+
+
 def inspect_lines(trajectory_lines: DataFrame) -> DataFrame:
     """Reduce each file to one row for its sound lines and one for each malformed data line."""
     data_line_no = F.when(is_data_line(), F.col("line_no"))

@@ -71,13 +71,13 @@ class Replay:
         spark, staged = self._target.spark, f"replayed_{table}"
         size = table_bytes(spark, self._data_dir, table)
         self._input_bytes += size
-        files_per_batch = self._fit_to_cluster(size / self._n_batches / _FILE_BYTES)
         if staged not in self._target.snapshot().tables():
+            n_files = self._n_batches * self._fit_to_cluster(size / self._n_batches / _FILE_BYTES)
             rows = read_table(spark, self._data_dir, table)
-            slices = rows.repartitionByRange(files_per_batch * self._n_batches, *arrival_order)
-            self._target.save(staged, slices)
-        (folder,) = self._target.snapshot().folders(staged)
-        return stream_table(spark, folder, table, files_per_batch)
+            self._target.save(staged, rows.repartitionByRange(n_files, *arrival_order))
+        state = self._target.snapshot()
+        files_per_batch = max(len(state.read(staged).inputFiles()) // self._n_batches, 1)
+        return stream_table(spark, *state.folders(staged), table, files_per_batch)
 
     def run(self, job: StreamJob) -> DataFrame:
         """Run a job over the replayed streams to their end and return its result."""
