@@ -62,6 +62,7 @@ def test_running_values_cross_the_edges_of_blocks(spark, rng, by_number):
     outputs = {
         "place": sequences.position(),
         "previous": sequences.previous(value),
+        "following": sequences.following(value),
         "first": sequences.first_before(value),
         "last": sequences.last_known(value),
         "next": sequences.next_known(value),
@@ -73,8 +74,10 @@ def test_running_values_cross_the_edges_of_blocks(spark, rng, by_number):
     for key, n, _ in rows:
         earlier = [v for k, m, v in rows if k == key and m < n]
         known = [v for v in earlier if v is not None]
-        later = [v for k, m, v in rows if k == key and m > n and v is not None]
-        picks = [(side or [None])[at] for side, at in ((earlier, -1), (known, 0), (known, -1), (later, 0))]
+        coming = [v for k, m, v in rows if k == key and m > n]
+        later = [v for v in coming if v is not None]
+        sides = (earlier[::-1], coming, known, known[::-1], later)
+        picks = [next(iter(side), None) for side in sides]
         expected.append((n, len(earlier), *picks, max(known, default=None), sum(known), sum(later)))
     assert rows_of(ordered.with_running(**outputs).rows, "id", *outputs) == expected
 
@@ -211,8 +214,8 @@ def test_close_pairs_in_a_crowd_and_at_the_seams_of_the_map(spark, rng):
         for a, b in combinations(rows, 2)
         if a[1] != b[1] and abs(a[4] - b[4]) <= 60 and metres(a[2:4], b[2:4]) <= 50
     ]
-    result = close_pairs(table, "owner", metres=50, seconds=60).select("a_id", "b_id").distinct()
-    assert rows_of(result) == sorted(expected)
+    result = close_pairs(table.drop("owner"), table.select("id", "owner"), metres=50, seconds=60)
+    assert rows_of(result.select("a_id", "b_id").distinct()) == sorted(expected)
 
 
 def test_density_clusters_with_crowds_that_barely_touch(spark, rng):
@@ -222,7 +225,7 @@ def test_density_clusters_with_crowds_that_barely_touch(spark, rng):
             for _ in range(size)
         ]
 
-    spots = crowd(0, 20, 90) + crowd(118, 20, 90) + crowd(238.2, 20, 90) + crowd(356.5, 20, 90)
+    spots = [spot for north_m in (0, 118, 238.2, 356.5) for spot in crowd(north_m, 20, 200)]
     spots += crowd(600, 1_200, 150) + crowd(5_000, 0, 4) + crowd(6_000, 0, 3)
     points = dict(zip(rng.sample(range(9_999), len(spots)), spots))
     near = {n: [m for m in points if metres(points[n], points[m]) <= 100] for n in points}

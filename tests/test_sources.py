@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.building import frame, rows_of
 from tests.comparison import assert_same_rows
+from trailmill.maintenance.transfers import import_from_database
 from trailmill.schemas import SCHEMAS
 from trailmill.sources import jdbc, workspace
 from trailmill.sources.catalog import Namespace, run_sql
@@ -145,3 +146,14 @@ def test_rows_inserted_twice_by_a_repeated_task_are_read_once(spark):
     with jdbc.configured_database(spark) as database:
         database.write("people", frame(spark, "gps_users", users + users[:2]))
         assert rows_of(database.read(spark, "people", SCHEMAS["gps_users"])) == users
+
+
+def test_a_store_is_imported_from_a_database(spark, samples, tmp_path):
+    store = read_store(spark, str(samples / "sf0.001"))
+    names = {table: f"old_{table}" for table in store.by_name()}
+    with jdbc.configured_database(spark) as database:
+        for table, rows in store.by_name().items():
+            rows.write.jdbc(database.url, names[table])
+        import_from_database(database, Target(spark, tmp_path), names)
+    for imported, original in zip(read_store(spark, str(tmp_path)), store):
+        assert_same_rows(imported, original)

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import arrow_table, at, data_line, frame, rows_of
+from tests.building import arrow_table, at, data_line, frame, rows_of, trajectory_file
 from tests.comparison import assert_same_rows, run_duckdb
 from trailmill.ingest.recordings import REJECTED_FILES
 from trailmill.plans import live, live_sql, loading_sql
@@ -138,6 +138,18 @@ def test_streamed_files_load_like_a_batch_and_only_once(spark, awkward, target):
     assert target.snapshot().version == state.version
 
 
+def test_a_file_that_is_delivered_again_is_ignored(spark, tmp_path, target):
+    inbox = Inbox(spark, tmp_path, "trajectory_lines")
+    no_labels = frame(spark, "label_lines", []), frame(spark, "labeled_ids", [])
+    job = files.load_files(inbox.stream, *no_labels)
+    assert job.catch_up(target).isEmpty()
+    for names in ("b", "ab"):
+        lines = [line for name in names for line in trajectory_file("1", name, [data_line()])]
+        inbox.receive(arrow_table(SCHEMAS["trajectory_lines"], lines))
+        loaded = job.catch_up(target)
+    assert rows_of(loaded, "activity_id", "file_name", "n_points") == [(1, "b", 1), (2, "a", 1)]
+
+
 def test_files_are_picked_up_from_a_growing_tree(spark, tmp_path, target):
     no_labels = frame(spark, "label_lines", []), frame(spark, "labeled_ids", [])
     for user, name, line_end in (("007", "a+b (1).plt", "\r\n"), ("new user", "50%", "\r")):

@@ -76,9 +76,10 @@ def test_stays_longer_than_a_piece_are_found_whole(spark, tmp_path):
     # Driving, parking, a crawl that ends run after run, and a clock that stands or runs back.
     phases = [(300, 20), (0, 30), (9, 60), (0, 0), (0, -20), (60, 40)]
     for metres, pause in rng.choices(phases, k=40):
+        noise = rng.choice([0, 20])
         for _ in range(rng.choice([5, 40, 90])):
             north, seconds = north + metres, seconds + pause
-            lat = (north + rng.uniform(-20, 20)) / METRES_PER_DEGREE
+            lat = (north + rng.uniform(-noise, noise)) / METRES_PER_DEGREE
             points.append(point(len(points), 1, lat=lat, seconds=seconds))
     folder = write_tables(tmp_path, trackpoints=points)
     with using_settings(spark, {BLOCK_ROWS_SETTING: 32}):

@@ -8,7 +8,14 @@ from trailmill.functions.geo import distance_km, wrap_longitude
 from trailmill.functions.steps import GAP_MINUTES, is_usable, valid_altitude
 from trailmill.functions.times import MINUTE, epoch_seconds, floor_to, from_epoch_seconds
 from trailmill.operators.joins import stack
-from trailmill.operators.sequences import Sequences, last_known, max_before, next_known, position
+from trailmill.operators.sequences import (
+    Sequences,
+    following,
+    last_known,
+    max_before,
+    next_known,
+    position,
+)
 from trailmill.schemas import TRACKPOINTS
 from trailmill.sources.target import Target
 
@@ -23,30 +30,26 @@ def with_verdicts(trackpoints: DataFrame, spike_km: float = SPIKE_KM) -> DataFra
     ``stale``: an earlier point has the same or a later time. ``spike``: it is more than
     ``spike_km`` from both its neighbours, while they are within that of each other. Else ``kept``.
     """
-    time = F.col("date_time")
-    is_fresh = is_usable() & (F.col("latest").isNull() | (time > F.col("latest")))
-    neighbours = {
-        f"{side}_{axis}": nearest(F.when(is_fresh, F.col(axis)))
-        for side, nearest in (("prev", last_known), ("next", next_known))
-        for axis in ("lat", "lon")
-    }
+    is_ahead = F.col("latest").isNull() | (F.col("date_time") > F.col("latest"))
+    so_far = F.when(is_usable(), F.when(is_ahead, "kept").otherwise("stale")).otherwise("invalid")
     tracks = (
         tracks_of(trackpoints)
-        .with_running(latest=max_before(F.when(is_usable(), time)))
-        .with_running(**neighbours)
+        .with_running(latest=max_before(F.when(is_usable(), F.col("date_time"))))
+        .transform(lambda points: points.withColumn("verdict", so_far))
+        .split_by("verdict")
+        .with_previous(
+            "lat", "lon", next_lat=following(F.col("lat")), next_lon=following(F.col("lon"))
+        )
     )
     is_spike = (
-        F.col("prev_lat").isNotNull()
+        (F.col("verdict") == "kept")
+        & F.col("prev_lat").isNotNull()
         & F.col("next_lat").isNotNull()
         & (distance_km("prev_") > spike_km)
         & (distance_km("next_") > spike_km)
         & (distance_km("prev_", "next_") <= spike_km)
     )
-    verdict = (
-        F.when(is_fresh, F.when(is_spike, "spike").otherwise("kept"))
-        .when(is_usable(), "stale")
-        .otherwise("invalid")
-    )
+    verdict = F.when(is_spike, "spike").otherwise(F.col("verdict"))
     ownerless = trackpoints.where(F.col("activity_id").isNull())
     return stack(
         tracks.rows.select(*trackpoints.columns, verdict.alias("verdict")),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmill.analytics.questions import FOCUS_USER, users_of
-from trailmill.analytics.tracks import with_user
+from trailmill.analytics.tracks import owners_of
 from trailmill.functions.steps import is_usable
 from trailmill.functions.times import epoch_seconds, from_epoch_seconds
 from trailmill.operators.components import with_components
@@ -30,7 +30,7 @@ def find_meetings(
     points = trackpoints.where(is_usable()).select(
         "activity_id", "lat", "lon", epoch_seconds(F.col("date_time")).alias("time")
     )
-    return close_pairs(with_user(points, activities), "user_id", metres, seconds).select(
+    return close_pairs(points, owners_of(activities), metres, seconds).select(
         F.col("a_user_id").alias("user_a"),
         F.col("b_user_id").alias("user_b"),
         F.col("a_activity_id").alias("activity_a"),
@@ -40,7 +40,7 @@ def find_meetings(
 
 
 def pairs_who_met(meetings: DataFrame) -> DataFrame:
-    """Return each pair of users with the pairs of activities they met in and their first and last time."""
+    """Count the pairs of activities in which two users met, with their first and last meeting."""
     return meetings.groupBy("user_a", "user_b").agg(
         F.count_distinct("activity_a", "activity_b").alias("n_activity_pairs"),
         from_epoch_seconds(F.min("time")).alias("first_met"),

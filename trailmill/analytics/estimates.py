@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trailmill.analytics.maps import points_per_cell
 from trailmill.analytics.questions import labelled
-from trailmill.analytics.tracks import by_activity_id, in_an_activity, timed_steps, with_user
+from trailmill.analytics.tracks import in_an_activity, timed_steps, with_user
 from trailmill.functions.geo import (
     CELL,
     DISTRICT_DECIMALS,
@@ -72,8 +72,7 @@ def coverage_by_period(months: DataFrame) -> DataFrame:
 
 def speed_quantiles(activities: DataFrame, trackpoints: DataFrame) -> DataFrame:
     """Estimate the median and the high speeds of each transportation mode's steps."""
-    modes = by_activity_id(labelled(activities)).select("activity_id", "transportation_mode")
-    steps = timed_steps(trackpoints.join(modes, "activity_id"))
+    steps = timed_steps(trackpoints, labelled(activities))
     quantiles = F.percentile_approx("kmh", list(SPEED_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         steps.withColumn("kmh", speed_kmh(F.col("km"), F.col("seconds")))

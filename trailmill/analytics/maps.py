@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailmill.analytics.tracks import by_activity_id, points_of, timed_steps, trip_ends, with_user
+from trailmill.analytics.tracks import by_activity_id, owners_of, timed_steps, trip_ends, with_user
 from trailmill.functions.geo import (
     CELL,
     DISTRICT_DECIMALS,
@@ -89,9 +89,9 @@ def road_speeds(
 
     A step counts wholly where and when it starts.
     """
-    on_road = points_of(activities.where(F.col("transportation_mode").isin(*modes)), trackpoints)
+    on_road = activities.where(F.col("transportation_mode").isin(*modes))
     hourly = (
-        timed_steps(on_road)
+        timed_steps(trackpoints, on_road)
         .withColumns(grid_cell(DISTRICT_DECIMALS, "prev_"))
         .groupBy(*CELL, F.hour("prev_date_time").alias("hour_of_day"))
         .agg(
@@ -138,7 +138,7 @@ def home_ranges(activities: DataFrame, trackpoints: DataFrame) -> DataFrame:
     bases = materialize(bases, "bases")
 
     scale = 10**STREET_DECIMALS
-    owners = by_activity_id(activities).select("activity_id", "user_id").join(bases, "user_id")
+    owners = owners_of(activities).join(bases, "user_id")
     ranges = (
         points.join(materialize(owners, "owners"), "activity_id")
         .withColumns({"base_lat": F.col("cell_lat") / scale, "base_lon": F.col("cell_lon") / scale})

@@ -3,18 +3,24 @@
 A scan starts with the first point as its anchor. The anchor's run lasts until a point is too far
 from it. If the run took long enough it is a stay and the scan continues after it; otherwise the
 next point becomes the anchor. Each decision depends on the one before, so no window expresses it.
+
+A long activity is scanned in parallel all the same. It is cut at points that provably lie in no
+stay, and fixes that only repeat a position are folded into one row with a ``weight``. What can't be
+divided is an unbroken stretch of differing positions that all move at less than a slow walk.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from trailmill.analytics.tracks import tracks_of
-from trailmill.functions.geo import AXES, SLACK_M, chord_m, in_space
+from trailmill.functions.geo import EARTH_RADIUS_M, SLACK_M, chord_m
 from trailmill.functions.steps import is_usable
 from trailmill.functions.times import epoch_seconds, from_epoch_seconds
 from trailmill.operators.batches import group_starts, whole_groups
@@ -23,6 +29,10 @@ from trailmill.sources.workspace import materialize
 STAY_RADIUS_M = 200.0
 STAY_SECONDS = 1_200
 
+# More seconds than lie between any two times. Shifting each group of rows by a multiple of it lets
+# one running minimum or maximum serve all groups.
+_ALL_TIMES = 1 << 39
+
 _PIECE = ["activity_id", "piece"]
 _STAY = (
     "activity_id long, first_point_id long, last_point_id long, lat double, lon double, "
@@ -37,47 +47,49 @@ def stay_points(
     scan = _Scan(chord_m(radius_m), min_seconds)
     tracks = tracks_of(trackpoints).where(is_usable())
     time = epoch_seconds(F.col("date_time")).alias("time")
-    pieces = tracks.in_pieces().select(*_PIECE, "id", "lat", "lon", time)
+    weight = F.lit(1).cast("long").alias("weight")
+    pieces = tracks.in_pieces().select(*_PIECE, "id", "lat", "lon", time, weight)
     if tracks.blocked:
-        pieces = _cut_between_stays(materialize(pieces, "pieces"), scan)
-    stays = pieces.withColumns(in_space()).mapInArrow(scan.stays, _STAY)
+        pieces = _cut_between_stays(pieces, scan)
+    stays = pieces.mapInArrow(scan.stays, _STAY)
     return stays.withColumns({n: from_epoch_seconds(F.col(n)) for n in ("arrived_at", "left_at")})
 
 
 def _cut_between_stays(pieces: DataFrame, scan: "_Scan") -> DataFrame:
-    """Move the cuts in long activities to points that no stay can span."""
-
-    def laid_out(points: DataFrame) -> DataFrame:
-        return points.repartition(*_PIECE).sortWithinPartitions(*_PIECE, "id")
-
-    later = laid_out(pieces.where(F.col("piece") > 0)).withColumns(in_space())
-    cuts = later.mapInArrow(scan.cuts, "activity_id long, piece long, cut_id long")
-    earlier = Window.partitionBy("activity_id").orderBy("piece")
-    last_cut = F.max(F.when(F.col("cut_id").isNotNull(), F.col("piece")))
-    cuts = cuts.withColumn("last_cut", last_cut.over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
-    piece = F.coalesce(F.when(F.col("id") >= F.col("cut_id"), F.col("piece")), "last_cut", F.lit(0))
-    recut = pieces.join(materialize(cuts, "cuts"), _PIECE, "left").withColumn("piece", piece)
-    return laid_out(recut.select(pieces.columns))
+    """Hand the points before each piece's cut to the last piece that has one."""
+    schema = StructType([*pieces.schema, StructField("is_after_cut", BooleanType())])
+    marked = materialize(pieces.mapInArrow(scan.cut_and_fold, schema), "pieces")
+    in_order = Window.partitionBy("activity_id").orderBy("piece")
+    last_cut = F.max("cut").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    own_cut = F.when(F.col("is_after_cut"), F.col("piece"))
+    cuts = marked.groupBy(*_PIECE).agg(F.max(own_cut).alias("cut")).withColumn("cut", last_cut)
+    return (
+        marked.join(materialize(cuts.dropna(), "cuts"), _PIECE, "left")
+        .withColumn("piece", F.coalesce(own_cut, "cut", F.lit(0)))
+        .select(pieces.columns)
+        .repartition(*_PIECE)
+        .sortWithinPartitions(*_PIECE, "id")
+    )
 
 
 @dataclass(frozen=True)
 class _Scan:
+    """The work inside a task. ``reach`` is the radius of a stay as a straight line."""
+
     reach: float
     min_seconds: int
 
+    @property
+    def width(self) -> float:
+        """The distance beyond which two points can't belong to the same run."""
+        return 2 * self.reach + SLACK_M
+
     def stays(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for points in whole_groups(batches, _PIECE):
-            space, time, bounds = _arrays(points)
-            stop = np.repeat(bounds[1:], np.diff(bounds))
-            runs, free = [], 0
-            for anchor in self._hopeful_anchors(space, time, stop).tolist():
-                if anchor >= free:
-                    last = anchor + _run_length(space[anchor : stop[anchor]], self.reach) - 1
-                    if time[last] - time[anchor] >= self.min_seconds:
-                        runs.append((anchor, last))
-                        free = last + 1
+            runs = list(self._long_runs(*_arrays(points)))
             first, last = np.array(runs, dtype=np.int64).reshape(-1, 2).T
             anchors, ends = points.take(first), points.take(last)
+            points_before = np.append(0, np.cumsum(points["weight"].to_numpy()))
             columns = {
                 "activity_id": anchors["activity_id"],
                 "first_point_id": anchors["id"],
@@ -86,44 +98,75 @@ class _Scan:
                 "lon": anchors["lon"],
                 "arrived_at": anchors["time"],
                 "left_at": ends["time"],
-                "n_points": last - first + 1,
+                "n_points": points_before[last + 1] - points_before[first],
             }
             yield from pa.table(columns).to_batches()
 
-    def cuts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_and_fold(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for points in whole_groups(batches, _PIECE):
             space, time, bounds = _arrays(points)
-            rows = [self._cut(space[:stop], time, start) for start, stop in zip(bounds, bounds[1:])]
-            cut_ids = points["id"].take(pa.array(rows, pa.int64()))
-            yield from points.select(_PIECE).take(bounds[:-1]).append_column("cut_id", cut_ids).to_batches()
+            is_after_cut = points["piece"].to_numpy() == 0
+            for start, stop in pairwise(bounds):
+                if not is_after_cut[start]:
+                    is_after_cut[self._cut(space[:stop], time, start) : stop] = True
+            kept = _rows_that_matter(space, time, bounds)
+            folded = points.drop_columns("weight").take(kept)
+            folded = folded.append_column("weight", pa.array(np.diff(kept, append=len(time))))
+            yield from folded.append_column("is_after_cut", [is_after_cut[kept]]).to_batches()
+
+    def _long_runs(
+        self, space: np.ndarray, time: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        """Yield the first and last row of each stay."""
+        is_jump = np.linalg.norm(np.diff(space, axis=0), axis=1) > self.width
+        bounds = np.union1d(bounds, np.flatnonzero(is_jump) + 1)
+        stop, free = np.repeat(bounds[1:], np.diff(bounds)), 0
+        for anchor in self._hopeful_anchors(space, time, stop).tolist():
+            if anchor >= free:
+                last = anchor + _run_length(space[anchor : stop[anchor]], self.reach) - 1
+                if time[last] - time[anchor] >= self.min_seconds:
+                    yield anchor, last
+                    free = last + 1
 
     def _hopeful_anchors(self, space: np.ndarray, time: np.ndarray, stop: np.ndarray) -> np.ndarray:
         """Rule out, all at once, the points that are out of reach when their time is first up."""
-        # Shifting each piece's times above those of the one before lets one search serve all.
-        clock = time + (stop << 40)
+        clock = time + stop * _ALL_TIMES
         due = np.searchsorted(np.maximum.accumulate(clock), clock + self.min_seconds)
         due = np.maximum(due, np.arange(len(time)))
         anchors = np.flatnonzero(due < stop)
         return anchors[np.linalg.norm(space[due[anchors]] - space[anchors], axis=1) <= self.reach]
 
-    def _cut(self, space: np.ndarray, time: np.ndarray, start: int) -> int | None:
-        """Find a row after ``start`` that no stay shares with the row before it."""
-        width = 2 * self.reach + SLACK_M
-        row = start + _run_length(space[start:], width)
+    def _cut(self, space: np.ndarray, time: np.ndarray, start: int) -> int:
+        """Find a row after ``start`` that no stay shares with the row before it, or the end."""
+        row = start + _run_length(space[start:], self.width)
         while row < len(space):
-            first = row - _run_length(space[row::-1], width) + 1
-            stop = row + _run_length(space[row:], width)
+            first = row - _run_length(space[row::-1], self.width) + 1
+            stop = row + _run_length(space[row:], self.width)
             if first == row or (stop < len(space) and np.ptp(time[first:stop]) < self.min_seconds):
-                return row
+                break
             row = stop
-        return None
+        return row
 
 
 def _arrays(points: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    space = np.column_stack([points[axis].to_numpy() for axis in AXES])
+    """Return the positions as x, y and z in metres, the times, and the bounds of the pieces."""
+    lat, lon = np.radians(points["lat"].to_numpy()), np.radians(points["lon"].to_numpy())
+    ring = np.cos(lat)
+    space = np.column_stack([ring * np.cos(lon), ring * np.sin(lon), np.sin(lat)]) * EARTH_RADIUS_M
     return space, points["time"].to_numpy(), np.append(group_starts(points, _PIECE), len(space))
 
 
+def _rows_that_matter(space: np.ndarray, time: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Of consecutive rows at one position, keep the last and each that is the earliest so far.
+
+    Their runs all end at the same point, so no other can start a stay where those have failed to.
+    """
+    is_first = np.append(True, (space[1:] != space[:-1]).any(axis=1))
+    is_first[bounds[:-1]] = True
+    earliest = np.minimum.accumulate(time - np.cumsum(is_first) * _ALL_TIMES)
+    return np.flatnonzero(np.append(True, np.diff(earliest) < 0) | np.roll(is_first, -1))
+
+
 def _run_length(space: np.ndarray, reach: float) -> int:
     """Count the rows before the first one that is farther than ``reach`` from row 0."""
     start, width = 0, 64

@@ -21,6 +21,7 @@ from trailmill.functions.steps import (
 )
 from trailmill.functions.times import duration_seconds, start_year
 from trailmill.operators.sequences import PairTotals, Sequences, position, sum_before
+from trailmill.sources.workspace import measured
 
 # The levels of the distance report, with the columns each one groups by.
 _ROLLUP_LEVELS = {
@@ -37,30 +38,40 @@ def by_activity_id(activities: DataFrame) -> DataFrame:
     return activities.withColumnRenamed("id", "activity_id")
 
 
+def owners_of(activities: DataFrame) -> DataFrame:
+    return by_activity_id(activities).select("activity_id", "user_id")
+
+
 def with_user(rows: DataFrame, activities: DataFrame, how: str = "inner") -> DataFrame:
     """Add the ``user_id`` of each row's activity. By default, rows of unknown ones are left out."""
-    owners = by_activity_id(activities).select("activity_id", "user_id")
-    return rows.join(owners, "activity_id", how).select(*rows.columns, "user_id")
+    return rows.join(owners_of(activities), "activity_id", how).select(*rows.columns, "user_id")
 
 
 def points_of(activities: DataFrame, trackpoints: DataFrame) -> DataFrame:
     """Keep the points that belong to one of the given activities."""
-    chosen = trackpoints.join(by_activity_id(activities), "activity_id", "left_semi")
-    return chosen.select(trackpoints.columns)
+    ids = measured(by_activity_id(activities).select("activity_id"), "chosen")
+    return trackpoints.join(ids, "activity_id", "left_semi").select(trackpoints.columns)
 
 
 def in_an_activity(trackpoints: DataFrame) -> DataFrame:
     return trackpoints.where(F.col("activity_id").isNotNull())
 
 
-def tracks_of(trackpoints: DataFrame) -> Sequences:
-    """Put each activity's points in order."""
-    return Sequences.by_number(in_an_activity(trackpoints), ["activity_id"], "id")
+def tracks_of(trackpoints: DataFrame, activities: DataFrame | None = None) -> Sequences:
+    """Put each activity's points in order.
+
+    Given ``activities``, only their points are kept, each with its ``transportation_mode``.
+    """
+    chosen = points = in_an_activity(trackpoints)
+    if activities is not None:
+        modes = by_activity_id(activities).select("activity_id", "transportation_mode")
+        chosen = points.join(measured(modes, "chosen"), "activity_id")
+    return Sequences.by_number(chosen, ["activity_id"], "id", drawn_from=points)
 
 
-def steps_of(trackpoints: DataFrame) -> Sequences:
-    """Put each activity's points in order, each with the position and time of the one before."""
-    return tracks_of(trackpoints).with_previous("lat", "lon", "date_time")
+def steps_of(trackpoints: DataFrame, activities: DataFrame | None = None) -> Sequences:
+    """Return ``tracks_of`` with the position and time of the point before each point."""
+    return tracks_of(trackpoints, activities).with_previous("lat", "lon", "date_time")
 
 
 def step_totals(
@@ -89,9 +100,9 @@ def point_steps(trackpoints: DataFrame) -> DataFrame:
     )
 
 
-def timed_steps(trackpoints: DataFrame) -> DataFrame:
-    """Return the steps that have a speed, with their ``km`` and ``seconds``."""
-    steps = steps_of(trackpoints).rows.where(has_speed())
+def timed_steps(trackpoints: DataFrame, activities: DataFrame) -> DataFrame:
+    """Return the activities' steps that have a speed, with their ``km`` and ``seconds``."""
+    steps = steps_of(trackpoints, activities).rows.where(has_speed())
     return steps.withColumns({"km": step_km(), "seconds": step_seconds()})
 
 

@@ -1,6 +1,9 @@
 """Typed points from trajectory lines, and a verdict on each file."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmill.functions.text import (
@@ -23,16 +26,11 @@ POINT_VALUES = ["lat", "lon", "altitude", "date_days", "date_time"]
 _ACCEPTED_DETAILS = ["last_line_no", "start_date_time", "end_date_time"]
 _MALFORMED_DETAILS = ["n_bad_lines", "first_bad_line_no", "first_bad_text"]
 
-
-def _line_pattern(separator: str, unused: str) -> str:
-    """Match lat, lon, an unused token, altitude, day number, date and time."""
-    fields = separator.join([NUMBER, NUMBER, unused, NUMBER, NUMBER, DATE, TIME])
-    return rf"{fields}(?:{separator}|\z)"
-
-
-_ANY_LINE = rf"\A{SEPARATOR}*+" + _line_pattern(f"{SEPARATOR}++", TOKEN)
-# Nearly all lines use single commas, and those can be split without a regular expression.
-_PLAIN_LINE = r"\A" + _line_pattern(",", "[0-9]++")
+# Latitude, longitude, an unused token, altitude, day number, date and time.
+_FIELDS = [NUMBER, NUMBER, TOKEN, NUMBER, NUMBER, DATE, TIME]
+_ANY_LINE = rf"\A{SEPARATOR}*+" + f"{SEPARATOR}++".join(_FIELDS) + rf"(?:{SEPARATOR}|\z)"
+# The form of nearly all lines. Its numbers are sure to be in range, and it ends with its time.
+_PLAIN_LINE = r"\A(?:-?+\d{1,9}+(?:\.\d++)?+,){5}(?!0000)\d{4}-\d\d-\d\d,\d\d:\d\d:\d\d\z"
 
 
 def is_data_line() -> Column:
@@ -43,50 +41,69 @@ def tokenised_lines(trajectory_lines: DataFrame) -> DataFrame:
     """Return the tokens of each line after the header, well-formed or not."""
     split = trajectory_lines.where(is_data_line()).select(
         *FILE_KEY,
-        (F.col("line_no") - (HEADER_LINES + 1)).cast("int").alias("seq"),
+        _place_after_header().alias("seq"),
         file_stem(F.col("file_name")).alias("file_stem"),
         tokens(F.col("line_text")).alias("tokens"),
     )
     return split.withColumn("n_tokens", F.size("tokens"))
 
 
-def parse_lines(trajectory_lines: DataFrame) -> DataFrame:
-    """Add a point's typed values to each line, and ``is_well_formed``, which vouches for them."""
+def with_point_values(lines: DataFrame) -> DataFrame:
+    """Add a point's typed values to lines that are known to be well-formed."""
     line, is_plain = F.col("line_text"), F.col("is_plain")
-    lat, lon, _, altitude, day_number, date, time = (F.get("tokens", n) for n in range(7))
-    values = [
-        finite_double(lat),
-        finite_double(lon),
-        whole_feet(altitude),
-        finite_double(day_number),
-        to_time(date, time),
-    ]
-    is_well_formed = is_plain | line.rlike(_ANY_LINE)
-    for name in POINT_VALUES:
-        is_well_formed &= F.col(name).isNotNull()
     return (
-        trajectory_lines.withColumn("is_plain", line.rlike(_PLAIN_LINE))
+        lines.withColumn("is_plain", line.rlike(_PLAIN_LINE))
         .withColumn("tokens", F.when(is_plain, F.split(line, ",")).otherwise(tokens(line)))
-        .withColumns(dict(zip(POINT_VALUES, values)))
-        .withColumn("is_well_formed", is_well_formed)
+        .withColumns(_values_of_tokens())
+        .drop("is_plain", "tokens")
+    )
+
+
+def with_checked_time(lines: DataFrame) -> DataFrame:
+    """Add each line's ``date_time``, which is null unless the whole line is well-formed.
+
+    A plain line is neither split nor converted to be checked.
+    """
+    line, is_plain, values = F.col("line_text"), F.col("is_plain"), _values_of_tokens()
+    date_and_time = F.replace(F.substring_index(line, ",", -2), F.lit(","), F.lit(" "))
+    plain_time = date_and_time.try_cast("timestamp_ntz")
+    has_all_values = reduce(and_, [value.isNotNull() for value in values.values()])
+    return (
+        lines.withColumn("is_plain", line.rlike(_PLAIN_LINE))
+        .withColumn("tokens", F.when(~is_plain & line.rlike(_ANY_LINE), tokens(line)))
+        .withColumn(
+            "date_time", F.when(is_plain, plain_time).when(has_all_values, values["date_time"])
+        )
         .drop("is_plain", "tokens")
     )
 
 
+def _values_of_tokens() -> dict[str, Column]:
+    lat, lon, _, altitude, day_number, date, time = (F.get("tokens", n) for n in range(7))
+    return {
+        "lat": finite_double(lat),
+        "lon": finite_double(lon),
+        "altitude": whole_feet(altitude),
+        "date_days": finite_double(day_number),
+        "date_time": to_time(date, time),
+    }
+
+
 def well_formed_points(trajectory_lines: DataFrame) -> DataFrame:
     """Return the typed values of the well-formed data lines, whatever their files' fate."""
-    # Spark would push a filter below the parsing and repeat it for every value that is tested.
-    point = F.when(F.col("is_well_formed"), F.array(F.struct(*POINT_VALUES)))
-    parsed = parse_lines(trajectory_lines.where(is_data_line()))
-    return parsed.select(*FILE_KEY, "line_no", F.inline(point))
+    # Spark would push a filter below the check and repeat its steps for every value it tests.
+    if_sound = F.when(F.col("date_time").isNotNull(), F.array("line_text"))
+    checked = with_checked_time(trajectory_lines.where(is_data_line()))
+    sound = checked.select(*FILE_KEY, "line_no", F.explode(if_sound).alias("line_text"))
+    return with_point_values(sound).drop("line_text")
 
 
 def inspect_lines(trajectory_lines: DataFrame) -> DataFrame:
     """Reduce each file to one row for its sound lines and one for each malformed data line."""
     data_line_no = F.when(is_data_line(), F.col("line_no"))
-    is_bad = is_data_line() & ~F.col("is_well_formed")
+    is_bad = is_data_line() & F.col("date_time").isNull()
     return (
-        parse_lines(trajectory_lines)
+        with_checked_time(trajectory_lines)
         .groupBy(
             *FILE_KEY,
             F.when(is_bad, F.col("line_no")).alias("bad_line_no"),
@@ -148,16 +165,26 @@ def loadable_files(trajectory_lines: DataFrame, max_points: int = MAX_POINTS) ->
 
 
 def points_of_files(trajectory_lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Return the parsed data lines of some accepted files, each with its file's columns.
+    """Return the points of some accepted files, each with its ``seq`` and its file's columns.
 
     The files' range of users and their longest length are looked up first. They prune the scan,
-    and keep the bulk of an oversized file, which may be of any size, out of the join.
+    and keep the bulk of an oversized file, which may be of any size, out of the join. Lines need
+    sorting only if their numbers have holes, and then the size limit bounds the window.
     """
-    first_user, last_user, last_line_no = files.agg(
-        F.min("user_id"), F.max("user_id"), F.max("last_line_no")
+    first_user, last_user, last_line_no, has_holes = files.agg(
+        F.min("user_id"),
+        F.max("user_id"),
+        F.max("last_line_no"),
+        F.bool_or(F.col("last_line_no") != F.col("n_points") + HEADER_LINES),
     ).first()
     wanted = trajectory_lines.where(
         F.col("user_id").between(first_user, last_user)
         & F.col("line_no").between(HEADER_LINES + 1, last_line_no)
     )
-    return parse_lines(wanted).select(*FILE_KEY, "line_no", *POINT_VALUES).join(files, FILE_KEY)
+    points = with_point_values(wanted).drop("line_text").join(files, FILE_KEY)
+    counted = F.row_number().over(Window.partitionBy(*FILE_KEY).orderBy("line_no")) - 1
+    return points.withColumn("seq", counted if has_holes else _place_after_header())
+
+
+def _place_after_header() -> Column:
+    return (F.col("line_no") - (HEADER_LINES + 1)).cast("int")

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailmill.maintenance.integrity import IntegrityError, orphans
+from trailmill.maintenance.integrity import IntegrityError, missing_parents
 from trailmill.operators.joins import stack, with_membership
-from trailmill.schemas import ACTIVITIES, STORE_SCHEMAS, TRACKPOINTS, USERS
+from trailmill.schemas import ACTIVITIES, FOREIGN_KEYS, STORE_SCHEMAS, TRACKPOINTS, USERS
 from trailmill.sources.tables import Store
-from trailmill.sources.target import Target
+from trailmill.sources.target import Snapshot, Target
 from trailmill.sources.workspace import materialize
 
 REMOVED_ROWS = "removed_rows"
@@ -29,10 +29,11 @@ def delete_with_cascade(store: Store, requests: DataFrame, target: Target) -> Da
     activities = materialize(flagged.where(F.col("is_named") | F.col("loses_user")), "removals")
     parents = activities.select(F.col("id").alias("activity_id"))
 
+    other_points = store.trackpoints.join(parents, "activity_id", "left_anti")
     remaining = Store(
         store.users.join(named_users, "id", "left_anti"),
         store.activities.join(activities, "id", "left_anti"),
-        store.trackpoints.join(parents, "activity_id", "left_anti").select(store.trackpoints.columns),
+        other_points.select(store.trackpoints.columns),
     )
     removed = stack(
         _removals(USERS, users, F.lit(True)),
@@ -42,13 +43,17 @@ def delete_with_cascade(store: Store, requests: DataFrame, target: Target) -> Da
     with target.commit() as commit:
         commit.create(STORE_SCHEMAS)
         commit.replace({**remaining.by_name(), REMOVED_ROWS: removed})
-        written = Store(*map(commit.read, STORE_SCHEMAS))
-        new_orphans = orphans(written).join(orphans(store), ["table_name", "row_id"], "left_anti")
-        if orphan := new_orphans.first():
-            raise IntegrityError(f"the removal would orphan {orphan.table_name} {orphan.row_id}")
+        _require_no_new_orphans(store, commit)
     return commit.read(REMOVED_ROWS)
 
 
+def _require_no_new_orphans(before: Store, written: Snapshot) -> None:
+    for child, link, parent in FOREIGN_KEYS:
+        missing = missing_parents(written.read(child), link, written.read(parent))
+        if lost := before.by_name()[parent].join(missing.toDF("id"), "id", "left_semi").first():
+            raise IntegrityError(f"rows of {child} still refer to the removed {link} {lost.id}")
+
+
 def _removals(table: str, rows: DataFrame, is_named: Column) -> DataFrame:
     return rows.select(
         F.lit(table).alias("table_name"),

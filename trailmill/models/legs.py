@@ -13,13 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from trailmill.analytics.tracks import (
-    by_activity_id,
-    points_of,
-    steps_of,
-    summarise_runs,
-    tracks_of,
-)
+from trailmill.analytics.tracks import steps_of, summarise_runs, tracks_of
 from trailmill.functions.steps import step_km, step_seconds
 from trailmill.functions.times import MINUTE
 from trailmill.models.features import (
@@ -46,20 +40,23 @@ _FLOOR = 0.005
 
 def speeds_by_mode(activities: DataFrame, trackpoints: DataFrame) -> DataFrame:
     """Return the minutes that each common mode spent in each speed band: the whole model."""
-    modes = by_activity_id(activities.where(has_common_mode()))
-    steps = _observed(trackpoints.join(modes, "activity_id")).rows
+    steps = _observed(trackpoints, activities.where(has_common_mode())).rows
     minutes = steps.groupBy("transportation_mode", "band").agg(F.sum("minutes").alias("minutes"))
     return minutes.where(F.col("minutes") > 0)
 
 
 def find_legs(
-    model: DataFrame, trackpoints: DataFrame, switch_cost: float = SWITCH_COST
+    model: DataFrame,
+    trackpoints: DataFrame,
+    activities: DataFrame | None = None,
+    switch_cost: float = SWITCH_COST,
 ) -> DataFrame:
-    """Return the legs of every recording. Each point lies in one, and neighbours differ in mode.
+    """Return the legs of the given activities, or of every recording.
 
-    The mode is null for a recording that never moves, and where nothing was learned.
+    Each point lies in one leg, and neighbouring legs differ in mode. The mode is null for a
+    recording that never moves, and where nothing was learned.
     """
-    pieces = _observed(trackpoints).in_pieces()
+    pieces = _observed(trackpoints, activities).in_pieces()
     pieces = pieces.select(*_PIECE, "id", "date_time", "km", "band", "minutes")
     decoded = pieces.mapInArrow(
         partial(_decode_pieces, scores=_log_likelihoods(model), switch_cost=switch_cost),
@@ -77,14 +74,14 @@ def learn_and_split(activities: DataFrame, trackpoints: DataFrame, target: Targe
     """Learn from the labelled recordings, save the model and return the legs of the unlabelled."""
     model = target.save(MODEL, speeds_by_mode(activities, trackpoints))
     unlabelled = activities.where(F.col("transportation_mode").isNull())
-    return find_legs(model, points_of(unlabelled, trackpoints))
+    return find_legs(model, trackpoints, unlabelled)
 
 
-def _observed(trackpoints: DataFrame) -> Sequences:
+def _observed(trackpoints: DataFrame, activities: DataFrame | None) -> Sequences:
     """Add each step's ``km``, ``band`` and weight in ``minutes``. Standing points to no mode."""
     measures = {"km": step_km(), "band": F.coalesce(speed_band(), F.lit(0))}
     weight = F.when(F.col("band") > 0, F.least(step_seconds() / MINUTE, F.lit(1.0))).otherwise(0.0)
-    return steps_of(trackpoints).transform(
+    return steps_of(trackpoints, activities).transform(
         lambda steps: steps.withColumns(measures).withColumn("minutes", weight)
     )
 

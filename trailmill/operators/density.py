@@ -7,6 +7,7 @@ of one cluster already, and two crowded cubes need just one pair of neighbours t
 """
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from trailmill.operators.components import connected_components
 from trailmill.operators.joins import join_lookup, stack, with_prefix
 from trailmill.sources.workspace import materialize
 
-# A cube with at least this many different positions is crowded.
-_CROWDED_SPOTS = 16
+# Two boxes with at most this many pairs of spots are settled by comparing the spots.
+_FEW_PAIRS = 4_096
 # Parts per axis into which a box is divided when its corners leave a link undecided.
 _SUBDIVISIONS = 4
 
@@ -32,7 +33,7 @@ def density_clusters(points: DataFrame, id_column: str, metres: float, min_point
     reach = chord_m(metres)
     side = (reach - SLACK_M) / math.sqrt(3)
     points = materialize(points.select(id_column, "lat", "lon"), "points")
-    spots = materialize(_spots(points, id_column, side, max(_CROWDED_SPOTS, min_points)), "spots")
+    spots = materialize(_spots(points, id_column, side, min_points), "spots")
 
     neighbours = _pairs_within(spots.where(~F.col("is_crowded")), spots, reach)
     neighbours = materialize(
@@ -49,7 +50,7 @@ def density_clusters(points: DataFrame, id_column: str, metres: float, min_point
     to_core = neighbours.join(with_prefix(cores, "b_"), ["b_spot", "b_cube"], "left_semi")
     between_cores = to_core.join(with_prefix(cores, "a_"), "a_spot", "left_semi")
     links = stack(between_cores.select("a_cube", "b_cube"), *_crowded_links(crowded, side, reach))
-    clusters = connected_components(links.toDF("src", "dst")).withColumnRenamed("node", "cube")
+    clusters = connected_components(links.distinct().toDF("src", "dst")).toDF("cube", "component")
 
     borders = to_core.join(with_prefix(cores, "a_"), "a_spot", "left_anti")
     attached = stack(
@@ -66,8 +67,8 @@ def density_clusters(points: DataFrame, id_column: str, metres: float, min_point
     )
 
 
-def _grid(side: float, name: str = "grid") -> dict[str, Column]:
-    return {f"{name}_{axis}": F.floor(F.col(axis) / side) for axis in AXES}
+def _grid(side: float) -> dict[str, Column]:
+    return {f"grid_{axis}": F.floor(F.col(axis) / side) for axis in AXES}
 
 
 def _spots(points: DataFrame, id_column: str, side: float, crowd: int) -> DataFrame:
@@ -83,7 +84,7 @@ def _spots(points: DataFrame, id_column: str, side: float, crowd: int) -> DataFr
         .withColumns(grid)
     )
     cubes = spots.groupBy(*grid).agg(
-        F.min("spot").alias("cube"), (F.count("*") >= crowd).alias("is_crowded")
+        F.min("spot").alias("cube"), (F.sum("weight") >= crowd).alias("is_crowded")
     )
     cube = F.when(F.col("is_crowded"), F.col("cube")).otherwise(F.col("spot"))
     return join_lookup(spots, cubes, list(grid)).drop(*grid).withColumn("cube", cube)
@@ -104,50 +105,69 @@ def _pairs_within(seekers: DataFrame, others: DataFrame, reach: float) -> DataFr
     return with_prefix(seekers, "a_", *grid).join(filed, list(grid)).where(_apart() <= reach)
 
 
+def _in_boxes(crowded: DataFrame, side: float) -> DataFrame:
+    """Add the ``box`` of the given side that each spot lies in."""
+    return crowded.withColumn("box", F.struct(*[n.alias(name) for name, n in _grid(side).items()]))
+
+
 def _boxes(crowded: DataFrame, side: float) -> DataFrame:
-    """Divide the cubes into boxes, each with its extent and the position of one of its spots."""
-    grid = _grid(side)
-    box = F.struct(*[cell.alias(name) for name, cell in grid.items()])
-    parent = F.struct(*[F.floor(F.col("box")[name] / _SUBDIVISIONS).alias(name) for name in grid])
-    boxes = crowded.groupBy("cube", box.alias("box")).agg(
-        *[F.min_by(axis, "spot").alias(axis) for axis in AXES],
-        *[F.min(axis).alias(f"low_{axis}") for axis in AXES],
-        *[F.max(axis).alias(f"high_{axis}") for axis in AXES],
+    """Return each box with its ``parent``, its size, its extent and the position of one spot."""
+    boxes = (
+        _in_boxes(crowded, side)
+        .groupBy("cube", "box")
+        .agg(
+            F.count("*").alias("size"),
+            *[F.min_by(axis, "spot").alias(axis) for axis in AXES],
+            *[F.min(axis).alias(f"low_{axis}") for axis in AXES],
+            *[F.max(axis).alias(f"high_{axis}") for axis in AXES],
+        )
     )
-    return boxes.withColumn("parent", parent)
+    parent = [F.floor(F.col("box")[name] / _SUBDIVISIONS).alias(name) for name in _grid(side)]
+    return boxes.withColumn("parent", F.struct(*parent))
+
+
+def _clearance() -> Column:
+    """Return the least distance that the extents of two boxes allow between their spots."""
+
+    def beyond(one: str, other: str, axis: str) -> Column:
+        return F.col(f"{one}_low_{axis}") - F.col(f"{other}_high_{axis}")
 
+    return length([F.greatest(beyond("a", "b", x), beyond("b", "a", x), F.lit(0)) for x in AXES])
 
-def _crowded_links(crowded: DataFrame, side: float, reach: float) -> list[DataFrame]:
+
+def _crowded_links(crowded: DataFrame, side: float, reach: float) -> Iterator[DataFrame]:
     """Find the pairs of crowded cubes that hold a pair of neighbours.
 
     Two boxes link their cubes if their sample spots are neighbours, and are dropped if their
-    extents are out of reach. Only the pairs in between are divided and looked at again.
+    extents are out of reach. Of the pairs in between, small ones are compared spot by spot, and
+    large ones are divided and looked at again.
     """
     cubes = ["a_cube", "b_cube"]
-    clearance = length(
-        [
-            F.greatest(
-                F.col(f"a_low_{axis}") - F.col(f"b_high_{axis}"),
-                F.col(f"b_low_{axis}") - F.col(f"a_high_{axis}"),
-                F.lit(0.0),
-            )
-            for axis in AXES
-        ]
-    )
     boxes = _boxes(crowded, side)
     pairs = _pairs_within(boxes, boxes, 3 * reach).where(F.col("a_cube") < F.col("b_cube"))
-    links = []
     while True:
-        possible = pairs.where(clearance <= reach).withColumn("is_linked", _apart() <= reach)
-        possible = materialize(possible.select(*cubes, "a_box", "b_box", "is_linked"), "boxes")
-        links.append(possible.where("is_linked").select(*cubes))
-        undecided = possible.join(links[-1], cubes, "left_anti")
-        if undecided.isEmpty():
-            return links
-        side /= _SUBDIVISIONS
-        boxes = _boxes(crowded, side)
-        pairs = (
-            undecided.select(F.col("a_box").alias("a_parent"), F.col("b_box").alias("b_parent"))
-            .join(with_prefix(boxes, "a_"), "a_parent")
-            .join(with_prefix(boxes, "b_"), "b_parent")
+        possible = pairs.where(_clearance() <= reach).select(
+            *cubes,
+            "a_box",
+            "b_box",
+            (_apart() <= reach).alias("is_linked"),
+            (F.col("a_size") <= _FEW_PAIRS / F.col("b_size")).alias("is_small"),
         )
+        possible = materialize(possible, "boxes")
+        linked = possible.where("is_linked").select(*cubes)
+        undecided = possible.join(linked, cubes, "left_anti").drop(*cubes)
+        compared = _with_both(undecided.where("is_small"), _in_boxes(crowded, side), "box")
+        yield stack(linked, compared.where(_apart() <= reach).select(*cubes))
+
+        large = undecided.where(~F.col("is_small")).select("a_box", "b_box")
+        if large.isEmpty():
+            return
+        side /= _SUBDIVISIONS
+        pairs = _with_both(large.toDF("a_parent", "b_parent"), _boxes(crowded, side), "parent")
+
+
+def _with_both(pairs: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Replace each pair of keys with the pairs of their members."""
+    for side in ("a_", "b_"):
+        pairs = pairs.join(with_prefix(members, side), side + key)
+    return pairs

@@ -1,12 +1,12 @@
 """The highest-ranking time span that covers each point, however deeply the spans overlap."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmill.operators.joins import join_lookup, stack
 from trailmill.sources.workspace import materialize
 
-# A slot is 1,024 units of time, which bounds the changes of winner that one row lists.
+# A slot is 1,024 units of time, which bounds the stretches that a point is tested against.
 _SLOT_BITS = 10
 
 
@@ -15,23 +15,30 @@ def with_covering_span(points: DataFrame, spans: DataFrame, key: str) -> DataFra
 
     Points have a whole-number ``time``. Spans have ``start`` and ``end``, both inclusive, and a
     ``value`` of any ordered type. Joining points to spans would repeat a point for every span
-    above it. Instead the winner is worked out only where it can change, and each point is joined
-    to one row: the list of those changes within its slot of time.
+    above it. Instead the winner is worked out only where it can change. That cuts each slot of
+    time into stretches that don't overlap, and a point joins at most one of them.
     """
     spans = materialize(spans.where(F.col("start") <= F.col("end")), "spans")
-    slot = F.shiftright("time", _SLOT_BITS).alias("slot")
+    slot = F.shiftright("time", _SLOT_BITS)
     moments = stack(
         points.select(key, F.shiftleft(slot, _SLOT_BITS).alias("time")),
         spans.select(key, F.explode(F.array("start", F.col("end") + 1)).alias("time")),
     ).distinct()
-    timelines = (
+    next_change = F.lead("since").over(Window.partitionBy("owner", "slot").orderBy("since"))
+    stretches = (
         _winners(moments, spans, key)
-        .groupBy(key, slot)
-        .agg(F.sort_array(F.collect_list(F.struct("time", "value")), asc=False).alias("changes"))
+        .select(F.col(key).alias("owner"), slot.alias("slot"), F.col("time").alias("since"), "value")
+        .withColumn("until", next_change)
+        .where(F.col("value").isNotNull())
     )
-    so_far = F.filter("changes", lambda change: change["time"] <= F.col("time"))
-    joined = join_lookup(points.select("*", slot), timelines, [key, "slot"], "left")
-    return joined.select(*points.columns, F.get(so_far, 0)["value"].alias("value"))
+    time, until = F.col("time"), F.col("until")
+    in_stretch = [
+        F.col(key) == F.col("owner"),
+        slot == F.col("slot"),
+        time >= F.col("since"),
+        until.isNull() | (time < until),
+    ]
+    return join_lookup(points, stretches, in_stretch, "left").select(*points.columns, "value")
 
 
 def _winners(moments: DataFrame, spans: DataFrame, key: str) -> DataFrame:

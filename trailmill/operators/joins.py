@@ -15,14 +15,14 @@ _LEVEL_RATIO = 8
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: str | list[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, on: str | list[str] | list[Column], how: str = "inner"
 ) -> DataFrame:
     """Join rows whose key may be hot to a lookup that was aggregated by that same key.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, and an
     aggregate on the join key needs none. Rebalancing the lookup gives it one.
     """
-    return rows.join(lookup.hint("rebalance"), keys, how)
+    return rows.join(lookup.hint("rebalance"), on, how)
 
 
 def with_membership(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:

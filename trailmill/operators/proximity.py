@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmill.functions.geo import AXES, SLACK_M, distance_m, in_space, length
-from trailmill.operators.joins import join_lookup, with_prefix
+from trailmill.operators.joins import with_prefix
 from trailmill.operators.ranking import first_per_group
 from trailmill.sources.workspace import materialize
 
@@ -70,11 +70,12 @@ def _contenders(sites_by_cube: DataFrame, width: int) -> DataFrame:
     )
 
 
-def close_pairs(points: DataFrame, owner: str, metres: float, seconds: int) -> DataFrame:
+def close_pairs(points: DataFrame, owners: DataFrame, metres: float, seconds: int) -> DataFrame:
     """Pair points of different owners that are at most ``metres`` and ``seconds`` apart.
 
-    Points have ``lat``, ``lon`` and a whole-number ``time``. The result has their columns twice,
-    as ``a_*`` for the owner that sorts first and as ``b_*``. A pair may appear more than once.
+    ``owners`` has two columns: a unique track and its owner. Points have that track, ``lat``,
+    ``lon`` and a whole-number ``time``. The result has the points' columns and the owner twice, as
+    ``a_*`` for the owner that sorts first and as ``b_*``. A pair may appear more than once.
 
     Every point is filed in the space-time cells within half the range of it, so close points
     share the cell of their midpoint. Owners are paired first, by their extents within a cell, and
@@ -83,9 +84,15 @@ def close_pairs(points: DataFrame, owner: str, metres: float, seconds: int) -> D
     """
     ranges = {axis: metres + SLACK_M for axis in AXES} | {"time": max(seconds, 1)}
     filed = _file_in_cells(points.withColumns(in_space()), ranges)
-    neighbours = materialize(_neighbouring_owners(filed, owner, ranges), "neighbours")
-
-    shared = filed.select("cell", *points.columns).join(neighbours, "cell", "left_semi").distinct()
+    track, owner = owners.columns
+    present = filed.select("cell", track).distinct().join(owners, track)
+    crowds = present.groupBy("cell").agg(F.count_distinct(owner).alias("n_owners"))
+    crowds = materialize(crowds.where(F.col("n_owners") > 1), "crowds")
+    shared = filed.select("cell", *points.columns).join(crowds, "cell").distinct()
+    shared = materialize(shared.join(owners, track), "shared-cells")
+
+    neighbours = _neighbouring_owners(shared.withColumns(in_space()), owner, ranges)
+    shared = shared.drop("n_owners")
     in_time = F.abs(F.col("a_time") - F.col("b_time")) <= seconds
     return (
         neighbours.join(with_prefix(shared, "a_", "cell"), ["cell", f"a_{owner}"])
@@ -104,23 +111,17 @@ def _file_in_cells(points: DataFrame, ranges: dict[str, float]) -> DataFrame:
     return points.withColumn("cell", F.xxhash64(*indexes)).drop(*indexes)
 
 
-def _neighbouring_owners(filed: DataFrame, owner: str, ranges: dict[str, float]) -> DataFrame:
+def _neighbouring_owners(shared: DataFrame, owner: str, ranges: dict[str, float]) -> DataFrame:
     """Return the pairs of owners whose extents within a cell come within range of each other."""
-    extents = filed.groupBy("cell", owner).agg(
-        *[F.min(axis).alias(f"low_{axis}") for axis in ranges],
-        *[F.max(axis).alias(f"high_{axis}") for axis in ranges],
-    )
-    extents = materialize(extents, "extents")
-    crowds = (
-        extents.groupBy("cell")
-        .count()
-        .where(F.col("count") > 1)
-        .select("cell", F.ceil(F.col("count") / _TILE_OWNERS).alias("n_tiles"))
-    )
+    n_tiles = F.ceil(F.col("n_owners") / _TILE_OWNERS)
     tiled = (
-        join_lookup(extents, crowds, "cell")
-        .withColumn("own_tile", F.pmod(F.xxhash64(owner), F.col("n_tiles")))
-        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+        shared.groupBy("cell", "n_owners", owner)
+        .agg(
+            *[F.min(axis).alias(f"low_{axis}") for axis in ranges],
+            *[F.max(axis).alias(f"high_{axis}") for axis in ranges],
+        )
+        .withColumn("own_tile", F.pmod(F.xxhash64(owner), n_tiles))
+        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
     )
     left = with_prefix(tiled, "a_", "cell").withColumnsRenamed(
         {"a_own_tile": "tile_row", "a_other_tile": "tile_column"}

@@ -80,6 +80,18 @@ def previous(value: Column) -> Running:
     )
 
 
+def following(value: Column) -> Running:
+    """The value in the row after, null or not."""
+    return Running(
+        value,
+        lambda v, windows: F.lead(v).over(windows.ordered()),
+        F.min_by,
+        lambda own, carried, windows: F.when(
+            F.lead(windows.order[0]).over(windows.ordered()).isNull(), carried
+        ).otherwise(own),
+    )
+
+
 def last_known(value: Column) -> Running:
     """The nearest earlier value that is not null."""
     return Running(
@@ -158,9 +170,14 @@ class Sequences:
     blocked: bool
 
     @classmethod
-    def by_number(cls, rows: DataFrame, keys: Sequence[str], number: str) -> "Sequences":
-        """Order by a whole number, such as an id, from which a row's block follows directly."""
-        if _all_short(rows, keys):
+    def by_number(
+        cls, rows: DataFrame, keys: Sequence[str], number: str, drawn_from: DataFrame | None = None
+    ) -> "Sequences":
+        """Order by a whole number, such as an id, from which a row's block follows directly.
+
+        Where the rows are a costly selection, the table they are ``drawn_from`` is counted instead.
+        """
+        if _all_short(rows if drawn_from is None else drawn_from, keys):
             return cls(rows.repartition(*keys), keys, [number], blocked=False)
         block = block_of(number, block_rows(rows.sparkSession))
         return cls(rows.withColumn(BLOCK, block), keys, [number], blocked=True)

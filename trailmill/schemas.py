@@ -50,6 +50,9 @@ STORE_SCHEMAS = {
     ),
 }
 
+# Each child table, its column that holds a parent's id, and the parent table.
+FOREIGN_KEYS = [(ACTIVITIES, "user_id", USERS), (TRACKPOINTS, "activity_id", ACTIVITIES)]
+
 DELIVERY_SCHEMAS = {
     "trajectory_lines": _columns(user_id=_TEXT, file_name=_TEXT, line_no=_LONG, line_text=_TEXT),
     "label_lines": _columns(user_id=_TEXT, line_no=_LONG, line_text=_TEXT),

@@ -41,3 +41,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     rows.write.parquet(folder)
     SharedPath(spark, folder).remove_when_application_ends()
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def measured(rows: DataFrame, label: str) -> DataFrame:
+    """Return a selection of rows in a form whose size the planner knows.
+
+    Spark takes a filtered table to be as large as the whole, and would shuffle a huge one to join
+    it with a few rows. Unless the estimate is small already, the selection is written first, so
+    that its real size decides between a broadcast and a shuffle.
+    """
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows if estimate <= limit else materialize(rows, label)

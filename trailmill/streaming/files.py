@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmill.ingest.parsing import MAX_POINTS
+from trailmill.ingest.parsing import FILE_KEY, MAX_POINTS
 from trailmill.ingest.receipts import loaded_activities
 from trailmill.ingest.recordings import (
     SOURCE_FILES,
@@ -14,7 +14,7 @@ from trailmill.ingest.recordings import (
     point_rows,
 )
 from trailmill.schemas import ACTIVITIES, STORE_SCHEMAS, TRACKPOINTS
-from trailmill.sources.target import Commit
+from trailmill.sources.target import Commit, Snapshot
 from trailmill.streaming.job import StreamJob
 
 
@@ -26,15 +26,15 @@ def load_files(
 ) -> StreamJob:
     """Append the activities and points of arriving files, by the same rules as a batch load.
 
-    All lines of a file must arrive in one batch. The last ids used are part of each commit, so
-    the numbering carries on across batches and restarts without a scan of earlier rows.
+    All lines of a file must arrive in one batch, and a file that was loaded before is ignored. The
+    last ids used are part of each commit, so the numbering carries on across batches and restarts.
     """
 
     def write(commit: Commit, batch: DataFrame) -> None:
         commit.create({table: STORE_SCHEMAS[table] for table in (ACTIVITIES, TRACKPOINTS)})
         screening = Screening(batch, max_points)
         before = LastIds(*commit.progress("last_ids", LastIds()))
-        numbered = number_files(screening.accepted, before)
+        numbered = number_files(_not_yet_loaded(screening.accepted, commit), before)
         commit.append({SOURCE_FILES: numbered, **screening.quarantine()})
 
         files = commit.read_last_write(SOURCE_FILES)
@@ -49,3 +49,10 @@ def load_files(
         commit.note_progress(last_ids=after)
 
     return StreamJob(trajectory_lines, "append", write, loaded_activities)
+
+
+def _not_yet_loaded(files: DataFrame, state: Snapshot) -> DataFrame:
+    if not state.folders(SOURCE_FILES):
+        return files
+    repeated = state.read(SOURCE_FILES).join(files, FILE_KEY, "left_semi")
+    return files.join(repeated, FILE_KEY, "left_anti")

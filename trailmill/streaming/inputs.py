@@ -29,7 +29,8 @@ def stream_table(
 def stream_tree(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the lines of the trajectory files that are moved, whole, into a folder tree.
 
-    Names that start with a dot or an underscore count as uploads in progress and are left alone.
+    This is Spark's text source: names that start with a dot or an underscore count as uploads in
+    progress and are left alone, and a name that ends like a compressed file's is unpacked.
     """
     files = _file_reader(spark, files_per_batch).text(f"{root}/Data/*/Trajectory", wholetext=True)
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))

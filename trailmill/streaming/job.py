@@ -65,4 +65,9 @@ class StreamJob:
     def catch_up(self, target: Target, state_partitions: int | None = None) -> DataFrame:
         """Process all input that has arrived, stop, and return the result so far."""
         self.start(target, state_partitions, availableNow=True).awaitTermination()
-        return self.read(target.snapshot())
+        state = target.snapshot()
+        if state.progress("batch_id") is None:
+            # Nothing has arrived yet, and an empty batch creates the tables.
+            with target.commit() as state:
+                self.write(state, target.spark.createDataFrame([], self.updates.schema))
+        return self.read(state)
