@@ -24,7 +24,11 @@ MODES = ["walk", "walk", "taxi", "bus", "car", "Walk", "步行", "", None, None]
 # The landmark, both sides of longitude 180, both sides of the equator and meridian, and a pole.
 AREAS = [(39.916, 116.397)] * 3 + [(-16.6, 179.9995), (0.0, 0.0), (89.9995, 10.0)]
 # A night on which clocks went forward, New Year, and the moment that epoch seconds turn positive.
-EVENINGS = [datetime(2008, 3, 9, 1, 50), datetime(2009, 12, 31, 23, 50), datetime(1969, 12, 31, 23, 50)]
+EVENINGS = [
+    datetime(2008, 3, 9, 1, 50),
+    datetime(2009, 12, 31, 23, 50),
+    datetime(1969, 12, 31, 23, 50),
+]
 
 ODD_BUT_SOUND_LINES = [
     " 1., .5 ,x,-776.5,+1e3,2008/2/9,3:4:5,and,more",

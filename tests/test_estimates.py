@@ -73,7 +73,8 @@ def test_speed_quantiles(spark, data_dir):
 
 def test_similar_routes_are_true_and_nearly_complete(spark, data_dir):
     statement = f"""WITH {LOCATED}
-        SELECT DISTINCT activity_id, {cell("lat", 1000)} AS y, {cell("lon", 1000)} AS x FROM located"""
+        SELECT DISTINCT activity_id, {cell("lat", 1000)} AS y, {cell("lon", 1000)} AS x
+        FROM located"""
     routes = defaultdict(set)
     for activity, *square in exact(statement, data_dir):
         routes[activity].add(tuple(square))

@@ -20,7 +20,7 @@ def evaluate(spark, columns: str, rows, expression) -> list:
 
 
 @few_examples
-@given(st.lists(st.text("a1.,, \t 　 ​"), min_size=30))
+@given(st.lists(st.text("a1.,, \t\u00a0\u3000\u2028\u200b"), min_size=30))
 def test_tokens_and_trimming_follow_unicode_white_space(spark, lines):
     rows, line = [(line,) for line in lines], F.col("line")
     assert evaluate(spark, "line string", rows, text.tokens(line)) == [

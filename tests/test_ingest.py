@@ -31,8 +31,8 @@ def unbroken(spark, delivery):
 
 
 def test_broken_files_are_quarantined_with_their_reason(unbroken):
-    statuses = unbroken.read(REJECTED_FILES).groupBy("status").count()
-    assert rows_of(statuses) == [("empty", 2), ("malformed", len(MALFORMED_LINES)), ("oversized", 1)]
+    statuses = rows_of(unbroken.read(REJECTED_FILES).groupBy("status").count())
+    assert dict(statuses) == {"empty": 2, "malformed": len(MALFORMED_LINES), "oversized": 1}
     assert rows_of(unbroken.read(REJECTED_LINES), "line_no", "line_text") == [
         (line_no, line) for line_no in (8, 9) for line in sorted(MALFORMED_LINES)
     ]
@@ -89,7 +89,8 @@ def test_a_merge_keeps_the_store_and_can_be_repeated(spark, awkward, delivery, u
 
     is_new = F.col("id") > 2**41
     assert_same_rows(merged.activities.where(~is_new), store.activities)
-    assert_same_rows(merged.activities.where(is_new).drop("id"), unbroken.read(ACTIVITIES).drop("id"))
+    added = merged.activities.where(is_new)
+    assert_same_rows(added.drop("id"), unbroken.read(ACTIVITIES).drop("id"))
     assert store.trackpoints.exceptAll(merged.trackpoints).isEmpty()
     assert merged.trackpoints.select("id").distinct().count() == merged.trackpoints.count()
     assert_same_rows(orphans(merged), orphans(store))

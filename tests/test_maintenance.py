@@ -55,7 +55,8 @@ def test_applying_the_same_corrections_again_changes_nothing(spark, awkward, tmp
 
 
 def test_a_deletion_keeps_every_other_row_unchanged(spark, awkward, tmp_path):
-    store, requests = read_store(spark, str(awkward)), read_table(spark, str(awkward), "delete_requests")
+    store = read_store(spark, str(awkward))
+    requests = read_table(spark, str(awkward), "delete_requests")
     removed = deletion.delete_with_cascade(store, requests, Target(spark, tmp_path))
     remaining = read_store(spark, str(tmp_path)).by_name()
     for table, rows in store.by_name().items():
@@ -65,8 +66,9 @@ def test_a_deletion_keeps_every_other_row_unchanged(spark, awkward, tmp_path):
 
 
 def test_null_and_repeated_keys_are_counted(spark):
+    users = [(None, True), (None, None), ("1", True), ("1", True), ("🚲" * 3, True)]
     store = Store(
-        frame(spark, "gps_users", [(None, True), (None, None), ("1", True), ("1", True), ("🚲" * 3, True)]),
+        frame(spark, "gps_users", users),
         frame(spark, "activities", [(1, None, " " * 41, None, None)] * 3),
         frame(spark, "trackpoints", [point(None, 1)]),
     )
@@ -97,5 +99,5 @@ def test_copies_must_agree_in_order_and_in_where_their_nulls_are(spark):
         for n, position in enumerate(positions)
     ]
     known = [(activity, str(activity), None, None, None) for activity in (1, 2, 3, 4)]
-    copies = repeated_recordings(frame(spark, "activities", known), frame(spark, "trackpoints", points))
-    assert rows_of(copies) == [(2, 1, 2, 2, False)]
+    tables = frame(spark, "activities", known), frame(spark, "trackpoints", points)
+    assert rows_of(repeated_recordings(*tables)) == [(2, 1, 2, 2, False)]

@@ -2,6 +2,7 @@
 
 import math
 import random
+import statistics
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -35,10 +36,10 @@ def recordings(spark, samples):
 
 def travel(activity: int, speeds_kmh: list[float]) -> list[tuple]:
     """Head north with one point every 30 seconds."""
-    points, north = [], 0.0
+    points, lat = [], 0.0
     for n, speed in enumerate([0, *speeds_kmh]):
-        north += speed / 3.6 * 30
-        points.append(point(activity * 1_000 + n, activity, north / METRES_PER_DEGREE, seconds=30 * n))
+        lat += speed / 3.6 * 30 / METRES_PER_DEGREE
+        points.append(point(activity * 1_000 + n, activity, lat, seconds=30 * n))
     return points
 
 
@@ -48,7 +49,7 @@ def test_modes_are_predicted_far_better_than_by_the_commonest(spark, recordings)
     predictions = transport_mode.learn_and_predict(activities, trackpoints, target)
 
     rows = rows_of(predictions, "split", "transportation_mode", "predicted_mode")
-    ((commonest, _),) = Counter(mode for split, mode, _ in rows if split == "training").most_common(1)
+    commonest = statistics.mode(mode for split, mode, _ in rows if split == "training")
     hits = [(mode == guess, mode == commonest) for split, mode, guess in rows if split == "test"]
     accuracy, baseline = np.mean(hits, axis=0)
     assert accuracy > baseline + 0.4
@@ -56,7 +57,8 @@ def test_modes_are_predicted_far_better_than_by_the_commonest(spark, recordings)
         (len(hits), pytest.approx(accuracy), pytest.approx(baseline))
     ]
 
-    saved = RandomForestClassificationModel.load(target.snapshot().model_folder(transport_mode.MODEL))
+    folder = target.snapshot().model_folder(transport_mode.MODEL)
+    saved = RandomForestClassificationModel.load(folder)
     again = transport_mode.predict(saved, transport_mode.speed_profiles(trackpoints))
     guesses = ["activity_id", "predicted_mode"]
     assert predictions.select(guesses).subtract(again.select(guesses)).isEmpty()
@@ -73,7 +75,7 @@ def test_durations_are_predicted_far_better_than_by_the_median(spark, recordings
     target = Target(spark)
     rows = rows_of(trip_duration.learn_and_predict(*recordings, target))
     median = np.median([actual for _, split, actual, _ in rows if split == "training"])
-    misses = [(guess - actual, median - actual) for _, split, actual, guess in rows if split == "test"]
+    misses = [(guess - real, median - real) for _, split, real, guess in rows if split == "test"]
     error, baseline = np.abs(misses).mean(axis=0)
     assert error < 0.7 * baseline
     assert rows_of(target.read(trip_duration.SCORES)) == [
@@ -104,7 +106,8 @@ LATER_MOVES = f"""
         SELECT activity_id, located.id, {cell("lat", 100)} AS y, {cell("lon", 100)} AS x
         FROM located JOIN activities ON activities.id = activity_id
         WHERE year(start_date_time) >= 2010
-        QUALIFY (y, x) IS DISTINCT FROM lag((y, x)) OVER (PARTITION BY activity_id ORDER BY located.id))
+        WINDOW w AS (PARTITION BY activity_id ORDER BY located.id)
+        QUALIFY (y, x) IS DISTINCT FROM lag((y, x)) OVER w)
     SELECT activity_id, (row_number() OVER w)::INT AS move_no, y AS cell_lat, x AS cell_lon,
            lead(y) OVER w AS next_lat, lead(x) OVER w AS next_lon
     FROM entries WINDOW w AS (PARTITION BY activity_id ORDER BY id) QUALIFY next_lat IS NOT NULL"""
@@ -134,7 +137,7 @@ def assert_settled_segments(activities, target: Target) -> None:
         if modes.total() >= 3
     }
     rows = rows_of(traveller_types.segment_users(activities, target))
-    assert [(user, n) for user, n, _, _ in rows] == [(u, counts[u].total()) for u in sorted(profiles)]
+    assert [row[:2] for row in rows] == [(user, counts[user].total()) for user in sorted(profiles)]
 
     members = defaultdict(list)
     for user, _, segment, _ in rows:
@@ -179,9 +182,11 @@ def test_legs_are_cut_where_the_mode_changes(spark, recordings):
 def test_legs_recover_hidden_labels(spark, recordings):
     activities, trackpoints = recordings
     mode = F.col("transportation_mode")
-    hidden = activities.withColumn("transportation_mode", F.when(F.year("start_date_time") < 2010, mode))
-    truth = activities.where(mode.isin(*COMMON_MODES)).select("id", mode).toDF("activity_id", "truth")
-    found = legs.learn_and_split(hidden, trackpoints, Target(spark)).join(truth, "activity_id")
+    is_early = F.year("start_date_time") < 2010
+    hidden = activities.withColumn("transportation_mode", F.when(is_early, mode))
+    truth = activities.where(mode.isin(*COMMON_MODES)).select("id", mode)
+    found = legs.learn_and_split(hidden, trackpoints, Target(spark))
+    found = found.join(truth.toDF("activity_id", "truth"), "activity_id")
     right = F.sum(F.when(mode == F.col("truth"), F.col("n_points"))) / F.sum("n_points")
     assert found.agg(right).first()[0] > 0.75
 
@@ -193,7 +198,8 @@ def test_planted_oddities_rank_first_for_the_right_reason(spark):
     points += [p if p[0] % 3 else (*p[:2], 400.0, *p[3:]) for p in travel(3, [4.5] * 40)]
     activities = [(n, "u", "walk", None, None) for n in range(50)]
     tables = frame(spark, "activities", activities), frame(spark, "trackpoints", points)
-    ranked = rows_of(unusual_trips.learn_and_score(*tables, Target(spark)), "rank", "activity_id", "reason")
+    scored = unusual_trips.learn_and_score(*tables, Target(spark))
+    ranked = rows_of(scored, "rank", "activity_id", "reason")
     assert [rank for rank, _, _ in ranked] == list(range(1, 44))
     assert {row[1:] for row in ranked[:3]} == {(1, "mislabelled"), (2, "detour"), (3, "faulty")}
     assert {reason for _, _, reason in ranked[3:]} == {"ordinary"}

@@ -95,7 +95,7 @@ def test_pair_totals_count_every_pair_once(spark, rng):
 
 
 def test_running_totals_follow_code_point_order(spark, rng):
-    names = sorted({"".join(rng.choices("aB1é𝒳￿", k=3)) for _ in range(150)})
+    names = sorted({"".join(rng.choices("aB1é𝒳\uffff", k=3)) for _ in range(150)})
     sizes = [rng.randrange(9) for _ in names]
     table = frame(spark, "name string, size long", rng.sample(list(zip(names, sizes)), len(names)))
     result = with_running_totals(table, ["name"], place=F.lit(1), total=F.col("size"))
@@ -103,7 +103,7 @@ def test_running_totals_follow_code_point_order(spark, rng):
 
 
 def test_exact_median(spark, rng):
-    groups = {key: [rng.randrange(rng.choice([3, 50])) for _ in range(key + 1)] for key in range(30)}
+    groups = {key: rng.choices(range(rng.choice([3, 50])), k=key + 1) for key in range(30)}
     rows = [(key, n) for key, numbers in groups.items() for n in [*numbers, None]]
     result = exact_median(frame(spark, "key long, n long", rows), ["key"], "n")
     assert rows_of(result) == [(key, statistics.median(ns)) for key, ns in groups.items()]
@@ -122,9 +122,9 @@ def test_box_index_pairs_once_whatever_the_sizes(spark, rng):
 def test_the_highest_covering_span_wins(spark, rng):
     spans = []
     for value in range(150):
-        start = rng.randrange(-9_000, 9_000)
-        spans.append((rng.choice("ab"), start, start + rng.choice([-1, 0, 1, 63, 900, 5_000]), value))
-    points = {(key, edge + step) for key, *edges, _ in spans for edge in edges for step in (-1, 0, 1)}
+        start, length = rng.randrange(-9_000, 9_000), rng.choice([-1, 0, 1, 63, 900, 5_000])
+        spans.append((rng.choice("ab"), start, start + length, value))
+    points = {(key, end + step) for key, *ends, _ in spans for end in ends for step in (-1, 0, 1)}
     points |= {("c", 0), ("a", 10**9)}
     result = with_covering_span(
         frame(spark, "key string, time long", points),
@@ -189,10 +189,11 @@ def test_nearest_site_anywhere_on_the_globe(spark, rng):
     sites = [anywhere() for _ in range(10)] + [in_town() for _ in range(60)]
     sites += sites[:20]
     points = [anywhere() for _ in range(80)] + [in_town() for _ in range(80)] + [(90.0, 0.0)]
+    point_rows, site_rows = ([(n, *at) for n, at in enumerate(spots)] for spots in (points, sites))
     result = nearest_site(
-        frame(spark, "id long, lat double, lon double", [(n, *p) for n, p in enumerate(points)]),
+        frame(spark, "id long, lat double, lon double", point_rows),
         "id",
-        frame(spark, "site long, site_lat double, site_lon double", [(n, *s) for n, s in enumerate(sites)]),
+        frame(spark, "site long, site_lat double, site_lon double", site_rows),
         "site",
     )
     assert rows_of(result, "id", "site") == [

@@ -67,7 +67,8 @@ def test_climb_scans_three_columns_once_and_stays_in_the_jvm(spark, data_dir, ca
 def test_the_landmark_box_reaches_the_scan(spark, data_dir, capsys):
     with using_settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
         plan = plan_of(reports.users_at_location(spark, data_dir), capsys)
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(lat,39.91.*LessThanOrEqual\(lon,116.39", plan)
+    pushed = " ".join(re.findall(r"PushedFilters: \[.*?\]", plan))
+    assert "GreaterThanOrEqual(lat,39.91" in pushed and "LessThanOrEqual(lon,116.39" in pushed
 
 
 @pytest.mark.parametrize(
@@ -96,7 +97,7 @@ def test_chained_passes_over_short_tracks_share_one_shuffle(spark, data_dir, cap
         reports.avg_activities_per_user,
     ],
 )
-def test_large_inputs_are_joined_by_key_and_never_broadcast(spark, data_dir, as_if_huge, capsys, job):
+def test_large_inputs_are_only_joined_by_key(spark, data_dir, as_if_huge, capsys, job):
     assert not re.search("Cartesian|Broadcast", plan_of(job(spark, data_dir), capsys))
 
 

@@ -77,7 +77,7 @@ def test_a_delivery_survives_being_a_folder_tree(spark, awkward, tmp_path):
 @pytest.mark.parametrize("range_bytes", [1, 7, 4_097])
 def test_large_files_are_read_in_ranges_with_any_line_ends(spark, tmp_path, range_bytes):
     contents = {
-        "mixed": "a\r\nb\rc\n\n\r\r\né 步\x0c\n" + "x" * 4_090 + "\r\n" + "y" * 5_000 + "\r",
+        "mixed": "a\r\nb\rc\n\n\r\r\né\u2028步\x0c\n" + "x" * 4_090 + "\r\n" + "y" * 5_000 + "\r",
         "unended": "one\ntwo",
         "blank": "\n",
         "nothing": "",

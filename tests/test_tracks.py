@@ -24,8 +24,8 @@ from trailmill.sources.target import Target
 
 def in_plane(trackpoints) -> dict[int, list[tuple[int, complex]]]:
     located = trackpoints.where(has_position()).dropna(subset=["activity_id"])
-    tracks = {}
-    for activity, rows in groupby(rows_of(located, "activity_id", "id", "lat", "lon"), lambda r: r[0]):
+    ordered, tracks = rows_of(located, "activity_id", "id", "lat", "lon"), {}
+    for activity, rows in groupby(ordered, lambda row: row[0]):
         rows = list(rows)
         _, _, first_lat, first_lon = rows[0]
         squeeze = math.cos(math.radians(first_lat))
@@ -54,7 +54,8 @@ def assert_keeps_the_shape(tracks: dict, kept: set[int]) -> None:
         places = [place for place, (point_id, _) in enumerate(track) if point_id in kept]
         assert places[0] == 0 and places[-1] == len(track) - 1
         for a, b in pairwise(places):
-            assert all(off_segment(spot, track[a][1], track[b][1]) <= 25.001 for _, spot in track[a:b])
+            start, end = track[a][1], track[b][1]
+            assert all(off_segment(spot, start, end) <= 25.001 for _, spot in track[a:b])
 
 
 @pytest.mark.parametrize("tables", ["awkward", "samples"])

@@ -18,7 +18,6 @@ from trailmill.functions.geo import (
 from trailmill.functions.steps import is_usable
 from trailmill.functions.times import seconds_between
 from trailmill.operators.components import with_components
-from trailmill.operators.joins import join_lookup
 from trailmill.operators.pagerank import pagerank
 from trailmill.operators.paths import shortest_paths
 from trailmill.sources.workspace import materialize

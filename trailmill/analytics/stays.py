@@ -120,13 +120,29 @@ class _Scan:
         """Yield the first and last row of each stay."""
         is_jump = np.linalg.norm(np.diff(space, axis=0), axis=1) > self.width
         bounds = np.union1d(bounds, np.flatnonzero(is_jump) + 1)
-        stop, free = np.repeat(bounds[1:], np.diff(bounds)), 0
+        stop = np.repeat(bounds[1:], np.diff(bounds))
+        last_of, free = np.full(len(time), -1), 0
         for anchor in self._hopeful_anchors(space, time, stop).tolist():
-            if anchor >= free:
-                last = anchor + _run_length(space[anchor : stop[anchor]], self.reach) - 1
-                if time[last] - time[anchor] >= self.min_seconds:
-                    yield anchor, last
-                    free = last + 1
+            if anchor < free:
+                continue
+            if last_of[anchor] < 0:
+                self._follow_run(space[: stop[anchor]], anchor, last_of)
+            if time[last_of[anchor]] - time[anchor] >= self.min_seconds:
+                yield anchor, last_of[anchor]
+                free = last_of[anchor] + 1
+
+    def _follow_run(self, space: np.ndarray, anchor: int, last_of: np.ndarray) -> None:
+        """Note where the anchor's run ends, also for the rows in it whose run must end there too.
+
+        Without that, a long stop that ends with a clock fault would be walked once for each point.
+        """
+        stop = anchor + _run_length(space[anchor:], self.reach)
+        run = space[anchor:stop]
+        from_centre = np.linalg.norm(run - run.mean(axis=0), axis=1)
+        ends_alike = from_centre + from_centre.max() + SLACK_M <= self.reach
+        if stop < len(space):
+            ends_alike &= np.linalg.norm(run - space[stop], axis=1) > self.reach
+        last_of[anchor] = last_of[anchor + np.flatnonzero(ends_alike)] = stop - 1
 
     def _hopeful_anchors(self, space: np.ndarray, time: np.ndarray, stop: np.ndarray) -> np.ndarray:
         """Rule out, all at once, the points that are out of reach when their time is first up."""

@@ -33,9 +33,9 @@ def speed_profiles(trackpoints: DataFrame) -> DataFrame:
     """
     timed, moving, *faster = [F.count_if(F.col("band") >= band) for band in range(N_SPEED_BANDS)]
     shares = [F.try_divide(timed - moving, timed), *[F.try_divide(n, moving) for n in faster]]
-    profile = F.array(*[F.coalesce(share, F.lit(0.0)) for share in shares])
+    profile = F.array(*[F.coalesce(share, F.lit(0.0)) for share in shares]).alias("profile")
     bands = steps_of(trackpoints).rows.select("activity_id", speed_band().alias("band"))
-    return bands.groupBy("activity_id").agg(F.count("*").alias("n_points"), profile.alias("profile"))
+    return bands.groupBy("activity_id").agg(F.count("*").alias("n_points"), profile)
 
 
 def fit(training: DataFrame) -> RandomForestClassificationModel:

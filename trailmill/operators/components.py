@@ -2,7 +2,7 @@
 
 The edges are rewired by alternating large-star and small-star steps until every component is a
 star around its smallest node (Kiveris et al., "Connected Components in MapReduce and Beyond",
-SoCC 2014). In between, each task contracts the edges it holds, which saves most iterations.
+SoCC 2014). In between, each task collapses the edges it holds, which saves most iterations.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,9 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has the columns ``src`` and ``dst``: numbers or text, in either direction.
     """
-    links = _contract(edges.select("src", "dst"))
+    links = _collapse(edges.select("src", "dst"))
     while not _are_stars(links):
-        links = _contract(_small_star(_large_star(links)))
+        links = _collapse(_small_star(_large_star(links)))
     members = links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     centres = members.select(F.col("component").alias("node"), "component").distinct()
     return members.unionByName(centres)
@@ -41,13 +41,13 @@ def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _collapse(edges: DataFrame) -> DataFrame:
     """Return links with the same components, each leading from a larger node to a smaller one."""
-    contracted = edges.hint("rebalance", "dst").mapInArrow(_contract_partition, edges.schema)
-    return materialize(contracted, "links")
+    collapsed = edges.hint("rebalance", "dst").mapInArrow(_collapse_partition, edges.schema)
+    return materialize(collapsed, "links")
 
 
-def _contract_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for edges in chunks(batches):
         nodes, src, dst = number_nodes(edges)
         root = np.arange(len(nodes))

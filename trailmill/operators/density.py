@@ -23,7 +23,9 @@ _FEW_PAIRS = 4_096
 _SUBDIVISIONS = 4
 
 
-def density_clusters(points: DataFrame, id_column: str, metres: float, min_points: int) -> DataFrame:
+def density_clusters(
+    points: DataFrame, id_column: str, metres: float, min_points: int
+) -> DataFrame:
     """Give each point, which has ``lat`` and ``lon``, a ``role`` and a ``cluster_id``.
 
     A ``core`` point has ``min_points`` or more points within ``metres``, itself included. Chains

@@ -27,7 +27,8 @@ def with_covering_span(points: DataFrame, spans: DataFrame, key: str) -> DataFra
     next_change = F.lead("since").over(Window.partitionBy("owner", "slot").orderBy("since"))
     stretches = (
         _winners(moments, spans, key)
-        .select(F.col(key).alias("owner"), slot.alias("slot"), F.col("time").alias("since"), "value")
+        .withColumn("slot", slot)
+        .withColumnsRenamed({key: "owner", "time": "since"})
         .withColumn("until", next_change)
         .where(F.col("value").isNotNull())
     )

@@ -24,7 +24,7 @@ _Extend = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def shortest_paths(edges: DataFrame, source: Column | str) -> DataFrame:
-    """Return each reachable ``node``, its least total ``cost`` and the fewest ``hops`` at that cost.
+    """Return each reachable ``node``, its least ``cost`` and the fewest ``hops`` at that cost.
 
     ``edges`` has the columns ``src``, ``dst`` and ``weight``, a whole number that is not negative.
     The source has a row of zeros.

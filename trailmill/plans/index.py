@@ -17,14 +17,14 @@ from trailmill.plans import (
     upkeep,
 )
 
-_MODULES = (loading, load_stages, reports, drilldowns, upkeep, movement, geography, estimation, live)
+_TOPICS = (loading, load_stages, reports, drilldowns, upkeep, movement, geography, estimation, live)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Return the public functions of the job modules."""
     return {
         name: member
-        for module in _MODULES
+        for module in _TOPICS
         for name, member in vars(module).items()
         if inspect.isfunction(member) and inspect.getmodule(member) is module and name[0] != "_"
     }

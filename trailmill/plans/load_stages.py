@@ -86,18 +86,18 @@ def activity_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_users(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write only the user table of a delivery, and read it back."""
+    """Write only a delivery's user table, and read it back."""
     return load.load_users(read_delivery(spark, data_dir), Target(spark, target)).read(USERS)
 
 
 def write_activities(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write only the activity table of a delivery, with the ids of a full load, and read it back."""
+    """Write only a delivery's activity table, with the ids of a full load, and read it back."""
     loaded = load.load_activities(read_delivery(spark, data_dir), Target(spark, target))
     return loaded.read(ACTIVITIES)
 
 
 def write_trackpoints(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write only the point table of a delivery, with the ids of a full load, and read it back."""
+    """Write only a delivery's point table, with the ids of a full load, and read it back."""
     return load.load_trackpoints(_lines(spark, data_dir), Target(spark, target)).read(TRACKPOINTS)
 
 

@@ -46,7 +46,7 @@ def moment(date: str, time: str) -> str:
 
 def _number(token: str) -> str:
     value = f"TRY_CAST({token} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({token}, '{_NUMBER}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({token}, '{_NUMBER}') AND isfinite({value}), {value}, NULL)"
 
 
 TOKENS = f"regexp_extract_all(line_text, '[^,{_WHITE_SPACE}]+')"

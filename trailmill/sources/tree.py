@@ -41,7 +41,7 @@ _RANGE = pa.schema({"path": pa.string(), "start": pa.int64(), "lines": pa.list_(
 
 def trajectory_path() -> Column:
     """Return the path of a row's file within the tree."""
-    return F.concat_ws("/", F.lit("Data"), _name("user_id"), F.lit("Trajectory"), _name("file_name"))
+    return F.concat(F.lit("Data/"), _name("user_id"), F.lit("/Trajectory/"), _name("file_name"))
 
 
 def trajectory_keys(path: Column) -> list[Column]:
@@ -80,7 +80,7 @@ def write_trajectory_files(trajectory_lines: DataFrame, root: str, line_end: str
 
 def write_tree(delivery: Delivery, root: str, line_end: str = "\n") -> None:
     """Write a whole delivery as a new tree, empty folders included."""
-    labels_path = F.concat_ws("/", F.lit("Data"), _name("user_id"), F.lit("labels.txt"))
+    labels_path = F.concat(F.lit("Data/"), _name("user_id"), F.lit("/labels.txt"))
     lines = stack(
         _with_path(delivery.trajectory_lines, trajectory_path()),
         _with_path(delivery.label_lines, labels_path),

@@ -47,8 +47,8 @@ class KeyedTable:
         both = stack(
             self.read(commit, groups).withColumn("change", F.lit(-1)),
             rows.withColumn("change", F.lit(1)),
-        )
-        changed = both.repartition(*self.keys).groupBy(rows.columns).agg(F.sum("change").alias("net"))
+        ).repartition(*self.keys)
+        changed = both.groupBy(rows.columns).agg(F.sum("change").alias("net"))
         newest = first_per_group(changed.where(F.col("net") != 0), self.keys, F.desc("net"))
         self._write(commit, newest.withColumn("is_withdrawn", F.col("net") < 0).drop("net"))
 

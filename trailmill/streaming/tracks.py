@@ -48,7 +48,7 @@ def track_totals(fixes: DataFrame, block_fixes: int = BLOCK_FIXES) -> StreamJob:
 def gap_alerts(
     fixes: DataFrame, minutes: int = GAP_MINUTES, block_fixes: int = BLOCK_FIXES
 ) -> StreamJob:
-    """Raise an alert for each gap in a track; correct or withdraw it when a late fix falls in it."""
+    """Raise an alert for each gap, and correct or withdraw it when a late fix falls inside."""
     steps = PairTotals(keys=_TRACK, number="fix_id", values=["fix_id", "date_time"])
     alert = F.struct(
         "fix_id",
