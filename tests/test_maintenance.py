@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.building import NOON, frame, point, rows_of
 from tests.comparison import assert_same_rows
-from trailmill.maintenance import deletion, edits, integrity
+from trailmill.maintenance import deletion, edits, integrity, repair, transfers
 from trailmill.maintenance.duplicates import repeated_recordings
 from trailmill.schemas import ACTIVITIES
 from trailmill.sources.catalog import Namespace
@@ -101,3 +101,22 @@ def test_copies_must_agree_in_order_and_in_where_their_nulls_are(spark):
     known = [(activity, str(activity), None, None, None) for activity in (1, 2, 3, 4)]
     tables = frame(spark, "activities", known), frame(spark, "trackpoints", points)
     assert rows_of(repeated_recordings(*tables)) == [(2, 1, 2, 2, False)]
+
+
+def test_compacting_sorts_the_points_of_each_file(spark, awkward, as_if_huge):
+    store = read_store(spark, str(awkward))
+    compacted = repair.compact(store, Target(spark)).trackpoints
+    assert_same_rows(compacted, store.trackpoints)
+    for file in compacted.inputFiles():
+        keys = spark.read.parquet(file).select("activity_id", "id").dropna().collect()
+        assert keys == sorted(keys)
+
+
+def test_a_copy_that_differs_in_one_value_is_noticed(spark):
+    original, moved_null = [point(1, 1, lat=None, lon=5.0)], [point(1, 1, lat=5.0, lon=None)]
+    prints = [
+        transfers.fingerprints({"points": frame(spark, "trackpoints", rows)})
+        for rows in (original, moved_null)
+    ]
+    with pytest.raises(integrity.IntegrityError):
+        transfers.require_equal(*prints)

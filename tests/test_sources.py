@@ -13,6 +13,7 @@ from trailmill.schemas import SCHEMAS
 from trailmill.sources import jdbc, workspace
 from trailmill.sources.catalog import Namespace, run_sql
 from trailmill.sources.deliveries import read_delivery
+from trailmill.sources.files import SharedPath
 from trailmill.sources.tables import read_store
 from trailmill.sources.target import Target
 from trailmill.sources.tree import read_tree, write_trajectory_files, write_tree
@@ -55,6 +56,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert workspace.shared_root(spark).removeprefix("file:") in file
 
 
+def test_short_lived_tables_end_with_their_block(spark):
+    lasting = workspace.materialize(spark.range(3), "probe")
+    with workspace.short_lived_tables():
+        files = workspace.materialize(spark.range(3), "probe").inputFiles()
+    assert files and not any(SharedPath(spark, file).exists() for file in files)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(workspace, "CHECKPOINT_SETTING", "spark.trailmill.neverSet")
     monkeypatch.setattr(workspace, "runs_in_one_process", lambda _: False)
@@ -141,11 +150,18 @@ def test_a_cluster_gets_no_in_process_database(spark, monkeypatch):
         pass
 
 
-def test_rows_inserted_twice_by_a_repeated_task_are_read_once(spark):
-    users = [("007", True), ("7", False), ("7 ", False)]
+def test_rows_inserted_twice_by_a_repeated_task_do_not_stay(spark, monkeypatch):
+    users, insert = [("007", True), ("7", False), ("7 ", False)], jdbc.Database._insert
+
+    def twice_at_first(database, table, rows, mode):
+        insert(database, table, rows.union(rows) if mode == "errorifexists" else rows, mode)
+
+    monkeypatch.setattr(jdbc.Database, "_insert", twice_at_first)
     with jdbc.configured_database(spark) as database:
-        database.write("people", frame(spark, "gps_users", users + users[:2]))
+        database.write("people", frame(spark, "gps_users", users))
         assert rows_of(database.read(spark, "people", SCHEMAS["gps_users"])) == users
+        with pytest.raises(AnalysisException, match="already exists"):
+            database.write("people", frame(spark, "gps_users", []))
 
 
 def test_a_store_is_imported_from_a_database(spark, samples, tmp_path):

@@ -15,7 +15,7 @@ from trailmill.schemas import ACTIVITIES, SCHEMAS, TRACKPOINTS
 from trailmill.sources.tables import read_table
 from trailmill.sources.target import Target
 from trailmill.streaming import files, fixes, modes, sessions, tracks
-from trailmill.streaming.inputs import stream_table, stream_tree
+from trailmill.streaming.inputs import stream_table
 from trailmill.streaming.keyed_table import KeyedTable
 
 FEED_JOBS = {
@@ -152,20 +152,20 @@ def test_a_file_that_is_delivered_again_is_ignored(spark, tmp_path, target):
 
 def test_files_are_picked_up_from_a_growing_tree(spark, tmp_path, target):
     no_labels = frame(spark, "label_lines", []), frame(spark, "labeled_ids", [])
-    for user, name, line_end in (("007", "a+b (1).plt", "\r\n"), ("new user", "50%", "\r")):
+    for user, name, line_end in (("007", "a+b (1).plt", "\r\n"), ("new user", "50%20.gz", "\r")):
         path = tmp_path / "tree" / "Data" / user / "Trajectory" / name
         path.parent.mkdir(parents=True)
         path.write_bytes(line_end.join([""] * 6 + [data_line(), data_line(), ""]).encode())
-        job = files.load_files(stream_tree(spark, str(tmp_path / "tree")), *no_labels)
+        job = files.load_growing_tree(str(tmp_path / "tree"), *no_labels)
         loaded = job.catch_up(target)
     assert rows_of(loaded, "activity_id", "user_id", "file_name", "n_points") == [
         (1, "007", "a+b (1).plt", 2),
-        (2, "new user", "50%", 2),
+        (2, "new user", "50%20.gz", 2),
     ]
 
 
 def test_a_keyed_table_is_compacted_without_changing_its_rows(spark, target):
-    table, expected = KeyedTable("pairs", ["key"], max_writes=3), {}
+    table, expected = KeyedTable("pairs", ["part", "key"], max_writes=3), {}
     for step in range(6):
         group = step % 2
         rows = [(group, 10 * group + n, step // 4) for n in range(step, 5)]

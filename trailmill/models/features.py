@@ -14,6 +14,8 @@ N_SPEED_BANDS = 20
 _STANDING_KMH = 2.0
 _BAND_RATIO = 1.3
 
+_TRAINING_ROWS_PER_TASK = 5_000
+
 
 def has_common_mode() -> Column:
     return F.col("transportation_mode").isin(*COMMON_MODES)
@@ -42,5 +44,6 @@ def speed_band() -> Column:
 
 def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
     """Lay training rows out by their key alone, so that the same rows give the same model."""
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = min(rows.count() // _TRAINING_ROWS_PER_TASK + 2, most)
     return rows.repartition(n_partitions, key).sortWithinPartitions(key)

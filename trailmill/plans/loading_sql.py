@@ -65,6 +65,8 @@ DISCOVER_USERS = f"""
     WITH {LISTED}, {DELIVERED}
     SELECT user_id, is_listed, has_label_file, has_labels, n_files FROM new_users"""
 
+EXPORT_DELIVERY = DISCOVER_USERS
+
 SCREEN_TRAJECTORY_FILES = f"""
     WITH {LOADED},
     faults AS (

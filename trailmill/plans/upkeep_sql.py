@@ -1,5 +1,6 @@
 """What the upkeep jobs return, in DuckDB's SQL."""
 
+from trailmill.plans.reports_sql import TABLE_COUNTS
 from trailmill.plans.shared_sql import STEPS, seconds
 
 _VALUES = "user_id, transportation_mode, start_date_time, end_date_time"
@@ -101,6 +102,15 @@ CASCADE_DELETE = """
     UNION ALL SELECT 'trackpoints', id::VARCHAR, 'cascade' FROM trackpoints
     WHERE activity_id IN (SELECT id FROM lost_activities)"""
 
+REPAIR_ACTIVITY_TIMES = """
+    SELECT a.id, user_id, transportation_mode, arg_min(date_time, p.id) AS start_date_time,
+           arg_max(date_time, p.id) AS end_date_time
+    FROM activities a JOIN trackpoints p ON a.id = activity_id AND date_time IS NOT NULL
+    GROUP BY ALL
+    EXCEPT SELECT * FROM activities"""
+
+COMPACT_STORE = TABLE_COUNTS
+
 TABLE_LIFECYCLE = """
     WITH sizes AS (
         SELECT 'gps_users' AS table_name, count(*) AS size FROM gps_users

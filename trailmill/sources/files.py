@@ -49,5 +49,9 @@ class SharedPath:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self.uri())
 
+    def remove(self) -> None:
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)
+
     def remove_when_application_ends(self) -> None:
         self._files.deleteOnExit(self._path)

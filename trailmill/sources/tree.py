@@ -30,10 +30,11 @@ from trailmill.sources.tables import Delivery
 from trailmill.sources.workspace import materialize
 
 RANGE_BYTES = 16 << 20
+_TASK_BYTES = 128 << 20
 
 _LABELED_IDS_PATH = "labeled_ids.txt"
 _LABELS_PATH = r"\AData/([^/]+)/labels\.txt\z"
-_TRAJECTORY_PATH = r"Data/([^/]+)/Trajectory/([^/]+)\z"
+TRAJECTORY_PATH = r"Data/([^/]+)/Trajectory/([^/]+)\z"
 
 _ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64()})
 _RANGE = pa.schema({"path": pa.string(), "start": pa.int64(), "lines": pa.list_(pa.binary())})
@@ -47,8 +48,8 @@ def trajectory_path() -> Column:
 def trajectory_keys(path: Column) -> list[Column]:
     """Take ``user_id`` and ``file_name`` from the end of a trajectory file's path."""
     return [
-        F.regexp_extract(path, _TRAJECTORY_PATH, 1).alias("user_id"),
-        F.regexp_extract(path, _TRAJECTORY_PATH, 2).alias("file_name"),
+        F.regexp_extract(path, TRAJECTORY_PATH, 1).alias("user_id"),
+        F.regexp_extract(path, TRAJECTORY_PATH, 2).alias("file_name"),
     ]
 
 
@@ -57,22 +58,28 @@ def read_tree(spark: SparkSession, root: str, range_bytes: int = RANGE_BYTES) ->
     uri = SharedPath(spark, root).uri()
     entries = materialize(_list_tree(spark, uri), "listing")
     files, path = entries.where(~F.col("is_folder")), F.col("path")
-    total_bytes = files.agg(F.sum("size")).first()[0] or 0
-    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / RANGE_BYTES / 8))
 
     def lines(chosen: Column, *keys: Column) -> DataFrame:
-        found = _read_lines(files.where(chosen), uri, range_bytes, n_tasks)
+        found = _read_lines(files.where(chosen), uri, range_bytes)
         return found.select(*keys, "line_no", "line_text")
 
     label_user = F.regexp_extract(path, _LABELS_PATH, 1).alias("user_id")
     return Delivery(
-        trajectory_lines=lines(path.rlike(rf"\A{_TRAJECTORY_PATH}"), *trajectory_keys(path)),
+        trajectory_lines=read_trajectory_files(files, root, range_bytes),
         label_lines=lines(path.rlike(_LABELS_PATH), label_user),
         labeled_ids=lines(path == _LABELED_IDS_PATH).select("line_text"),
         folders=entries.where("is_folder").select(path.alias("folder_path")),
     )
 
 
+def read_trajectory_files(files: DataFrame, root: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Read the trajectory files among ``files``, given by their ``path`` in a tree and ``size``."""
+    path = F.col("path")
+    chosen = files.where(path.rlike(rf"\A{TRAJECTORY_PATH}"))
+    lines = _read_lines(chosen, SharedPath(files.sparkSession, root).uri(), range_bytes)
+    return lines.select(*trajectory_keys(path), "line_no", "line_text")
+
+
 def write_trajectory_files(trajectory_lines: DataFrame, root: str, line_end: str = "\n") -> None:
     """Write trajectory lines as the files of a new tree."""
     _write_files(_with_path(trajectory_lines, trajectory_path()), root, line_end)
@@ -146,8 +153,11 @@ def _list_below(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.Reco
     return to_batches(entries(), _ENTRY)
 
 
-def _read_lines(files: DataFrame, uri: str, range_bytes: int, n_tasks: int) -> DataFrame:
+def _read_lines(files: DataFrame, uri: str, range_bytes: int) -> DataFrame:
     """Return ``path``, ``line_no`` and ``line_text``. Files of several ranges are counted first."""
+    total, largest = files.agg(F.sum("size"), F.max("size")).fillna(0).first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, math.ceil(total / _TASK_BYTES))
 
     def read(chosen: DataFrame) -> DataFrame:
         start = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes)))
@@ -159,9 +169,8 @@ def _read_lines(files: DataFrame, uri: str, range_bytes: int, n_tasks: int) -> D
 
     small = read(files.where(F.col("size").between(1, range_bytes)))
     ranges = small.withColumn("lines_before", F.lit(0).cast("long"))
-    large_files = files.where(F.col("size") > range_bytes)
-    if not large_files.isEmpty():
-        large = read(large_files)
+    if largest > range_bytes:
+        large = read(files.where(F.col("size") > range_bytes))
         so_far = F.sum("n_lines").over(Window.partitionBy("path").orderBy("start"))
         offsets = large.withColumn("n_lines", F.size("lines")).select(
             "path", "start", (so_far - F.col("n_lines")).alias("lines_before")

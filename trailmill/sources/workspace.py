@@ -5,6 +5,9 @@ Every executor can reach that folder, so what is written there survives the loss
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,8 @@ from trailmill.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[SharedPath]] = ContextVar("made_in_scope")
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the cluster's shared folder. Only a local session may do without naming one."""
@@ -34,15 +39,31 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder and return them as a plain Parquet scan.
 
     This cuts the lineage, fixes values that a recomputation could change, and gives the planner
-    a measured size to choose joins by. The table lasts until the application ends.
+    a measured size to choose joins by. The table lasts until the application ends, or until the
+    enclosing ``short_lived_tables`` block does.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, f"intermediate/{label}")
     rows.write.parquet(folder)
-    SharedPath(spark, folder).remove_when_application_ends()
+    made = SharedPath(spark, folder)
+    made.remove_when_application_ends()
+    _made_in_scope.get([]).append(made)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove the tables that ``materialize`` makes in a ``with`` block when the block ends."""
+    made = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def measured(rows: DataFrame, label: str) -> DataFrame:
     """Return a selection of rows in a form whose size the planner knows.
 

@@ -1,5 +1,7 @@
 """Loading trajectory files continuously as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from trailmill.ingest.recordings import (
 )
 from trailmill.schemas import ACTIVITIES, STORE_SCHEMAS, TRACKPOINTS
 from trailmill.sources.target import Commit, Snapshot
+from trailmill.sources.tree import read_trajectory_files
+from trailmill.sources.workspace import materialize
+from trailmill.streaming.inputs import stream_tree
 from trailmill.streaming.job import StreamJob
 
 
@@ -29,26 +34,43 @@ def load_files(
     All lines of a file must arrive in one batch, and a file that was loaded before is ignored. The
     last ids used are part of each commit, so the numbering carries on across batches and restarts.
     """
+    write = partial(
+        _load_batch, label_lines=label_lines, labeled_ids=labeled_ids, max_points=max_points
+    )
+    return StreamJob(trajectory_lines, "append", write, loaded_activities)
 
-    def write(commit: Commit, batch: DataFrame) -> None:
-        commit.create({table: STORE_SCHEMAS[table] for table in (ACTIVITIES, TRACKPOINTS)})
-        screening = Screening(batch, max_points)
-        before = LastIds(*commit.progress("last_ids", LastIds()))
-        numbered = number_files(_not_yet_loaded(screening.accepted, commit), before)
-        commit.append({SOURCE_FILES: numbered, **screening.quarantine()})
-
-        files = commit.read_last_write(SOURCE_FILES)
-        commit.append(
-            {
-                ACTIVITIES: activity_rows(files, label_lines, labeled_ids),
-                TRACKPOINTS: point_rows(files, batch),
-            }
-        )
-        n_files, n_points = files.agg(F.count("*"), F.sum("n_points")).first()
-        after = LastIds(before.activity + n_files, before.point + (n_points or 0))
-        commit.note_progress(last_ids=after)
 
-    return StreamJob(trajectory_lines, "append", write, loaded_activities)
+def load_growing_tree(
+    root: str, label_lines: DataFrame, labeled_ids: DataFrame, files_per_batch: int | None = None
+) -> StreamJob:
+    """Run ``load_files`` on the trajectory files that are moved, whole, into a folder tree."""
+
+    def write(commit: Commit, arrived: DataFrame) -> None:
+        lines = read_trajectory_files(arrived, root)
+        _load_batch(commit, materialize(lines, "lines"), label_lines, labeled_ids, MAX_POINTS)
+
+    arrivals = stream_tree(label_lines.sparkSession, root, files_per_batch)
+    return StreamJob(arrivals, "append", write, loaded_activities)
+
+
+def _load_batch(
+    commit: Commit,
+    lines: DataFrame,
+    label_lines: DataFrame,
+    labeled_ids: DataFrame,
+    max_points: int,
+) -> None:
+    commit.create({table: STORE_SCHEMAS[table] for table in (ACTIVITIES, TRACKPOINTS)})
+    screening = Screening(lines, max_points)
+    before = LastIds(*commit.progress("last_ids", LastIds()))
+    numbered = number_files(_not_yet_loaded(screening.accepted, commit), before)
+    commit.append({SOURCE_FILES: numbered, **screening.quarantine()})
+
+    files = commit.read_last_write(SOURCE_FILES)
+    activities = activity_rows(files, label_lines, labeled_ids)
+    commit.append({ACTIVITIES: activities, TRACKPOINTS: point_rows(files, lines)})
+    n_files, n_points = files.agg(F.count("*"), F.sum("n_points")).fillna(0).first()
+    commit.note_progress(last_ids=LastIds(before.activity + n_files, before.point + n_points))
 
 
 def _not_yet_loaded(files: DataFrame, state: Snapshot) -> DataFrame:

@@ -94,7 +94,7 @@ def cell_traffic(fixes: DataFrame, length: str = "1 hour", slide: str = "15 minu
     def write(commit: Commit, batch: DataFrame) -> None:
         touched = _TRAFFIC_BY_USER.upsert(commit, batch).select(*CELL_TRAFFIC.keys)
         totals = (
-            _TRAFFIC_BY_USER.read(commit, touched)
+            _TRAFFIC_BY_USER.read_groups(commit, touched)
             .groupBy(*CELL_TRAFFIC.keys)
             .agg(F.sum("count").alias("n_fixes"), F.count("*").alias("n_users"))
         )

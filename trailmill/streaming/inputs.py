@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from trailmill.schemas import SCHEMAS
 from trailmill.sources.tables import read_table, table_bytes
 from trailmill.sources.target import Target
-from trailmill.sources.tree import trajectory_keys
+from trailmill.sources.tree import TRAJECTORY_PATH
 from trailmill.streaming.job import StreamJob
 
 REPLAY_BATCHES = 3
@@ -18,6 +18,8 @@ REPLAY_BATCHES = 3
 _FILE_BYTES = 1 << 20
 _STATE_BYTES = 2 << 20
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+
 
 def stream_table(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -27,19 +29,13 @@ def stream_table(
 
 
 def stream_tree(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the lines of the trajectory files that are moved, whole, into a folder tree.
+    """Stream the ``path`` and ``size`` of the trajectory files that are moved into a folder tree.
 
-    This is Spark's text source: names that start with a dot or an underscore count as uploads in
-    progress and are left alone, and a name that ends like a compressed file's is unpacked.
+    Names that start with a dot or an underscore count as uploads in progress and are left alone.
     """
-    files = _file_reader(spark, files_per_batch).text(f"{root}/Data/*/Trajectory", wholetext=True)
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    lines = F.regexp_extract_all("value", F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"), 1)
-    return files.select(*trajectory_keys(path), F.posexplode(lines)).select(
-        "user_id",
-        "file_name",
-        (F.col("pos") + 1).cast("long").alias("line_no"),
-        F.col("col").alias("line_text"),
+    reader = _file_reader(spark, files_per_batch).format("binaryFile").schema(_FILE_COLUMNS)
+    return reader.load(f"{root}/Data/*/Trajectory").select(
+        F.regexp_extract("path", TRAJECTORY_PATH, 0).alias("path"), F.col("length").alias("size")
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trailmill.session import using_settings
 from trailmill.sources.target import Commit, Snapshot, Target
+from trailmill.sources.workspace import short_lived_tables
 
 # Input may be late without bound, so no state is ever evicted and it has to live off the heap.
 # These apply unless the session has chosen otherwise.
@@ -46,7 +47,7 @@ class StreamJob:
                 # The state only advances if the batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return
-            with target.commit() as commit:
+            with short_lived_tables(), target.commit() as commit:
                 self.write(commit, batch)
                 commit.note_progress(batch_id=batch_id)
 

@@ -1,6 +1,6 @@
 """A table that streaming jobs update by key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,44 +18,59 @@ class KeyedTable:
     A batch writes only the rows that changed, marked with their ``version`` and ``is_withdrawn``.
     Reading takes each key's newest row. After ``max_writes`` the table is rewritten with just the
     current rows, which bounds both the files and the versions of any key.
+
+    The first key should rise as time passes. A lookup by it then skips the older files.
     """
 
     name: str
     keys: Sequence[str]
     max_writes: int = 32
 
-    def read(self, state: Snapshot, groups: DataFrame | None = None) -> DataFrame:
-        """Return the current rows, or just those that equal a row of ``groups`` in its columns."""
-        changes = state.read(self.name)
-        if groups is not None:
-            changes = changes.join(groups, groups.columns, "left_semi").select(changes.columns)
+    def read(
+        self, state: Snapshot, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Return the current rows. ``narrow`` picks keys before their versions are sorted out."""
+        stored = state.read(self.name)
+        changes = narrow(stored).select(stored.columns)
         if len(state.folders(self.name)) > 1:
             changes = first_per_group(changes, self.keys, F.desc("version"))
         return changes.where(~F.col("is_withdrawn")).drop("version", "is_withdrawn")
 
+    def read_groups(self, state: Snapshot, groups: DataFrame) -> DataFrame:
+        """Return the current rows that equal a row of ``groups``, which includes the first key."""
+        oldest = groups.agg(F.min(self.keys[0])).scalar()
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            recent = rows.where(F.col(self.keys[0]) >= oldest)
+            return recent.join(groups, groups.columns, "left_semi")
+
+        return self.read(state, narrow)
+
     def upsert(self, commit: Commit, rows: DataFrame) -> DataFrame:
         """Insert or replace rows, and return them as read back, so they are computed only once."""
         self._write(commit, rows.withColumn("is_withdrawn", F.lit(False)))
         return commit.read_last_write(self.name).select(rows.columns)
 
-    def replace_groups(self, commit: Commit, groups: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` the content of some groups, withdrawing their rows that no longer hold."""
-        if not commit.folders(self.name):
-            self.upsert(commit, rows)
-            return
+    def replace_rows(self, commit: Commit, standing: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in place of some ``standing`` ones, withdrawing the keys that are gone."""
         # A row that is both standing and wanted cancels out, and is not written again.
-        both = stack(
-            self.read(commit, groups).withColumn("change", F.lit(-1)),
-            rows.withColumn("change", F.lit(1)),
-        ).repartition(*self.keys)
-        changed = both.groupBy(rows.columns).agg(F.sum("change").alias("net"))
-        newest = first_per_group(changed.where(F.col("net") != 0), self.keys, F.desc("net"))
+        both = stack(standing.withColumn("change", F.lit(-1)), rows.withColumn("change", F.lit(1)))
+        net = both.repartition(*self.keys).groupBy(rows.columns).agg(F.sum("change").alias("net"))
+        newest = first_per_group(net.where(F.col("net") != 0), self.keys, F.desc("net"))
         self._write(commit, newest.withColumn("is_withdrawn", F.col("net") < 0).drop("net"))
 
+    def replace_groups(self, commit: Commit, groups: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of some groups."""
+        if commit.folders(self.name):
+            self.replace_rows(commit, self.read_groups(commit, groups), rows)
+        else:
+            self.upsert(commit, rows)
+
     def _write(self, commit: Commit, changes: DataFrame) -> None:
         def stamped(rows: DataFrame, version: int) -> dict[str, DataFrame]:
             return {self.name: rows.withColumn("version", F.lit(version).cast("long"))}
 
         if len(commit.folders(self.name)) >= self.max_writes:
-            commit.replace(stamped(self.read(commit).withColumn("is_withdrawn", F.lit(False)), 0))
+            current = self.read(commit).orderBy(*self.keys)
+            commit.replace(stamped(current.withColumn("is_withdrawn", F.lit(False)), 0))
         commit.append(stamped(changes, commit.version))

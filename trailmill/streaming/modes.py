@@ -41,7 +41,7 @@ def points_by_mode(activities: DataFrame, trackpoints: DataFrame) -> StreamJob:
         if MODE_COUNTS in before.tables():
             known = join_lookup(before.read(_MATCHED.name), travellers, _TRAVELLER, "left_semi")
             travellers = travellers.subtract(known.select(_TRAVELLER).distinct())
-            outdated = _MATCHED.read(before, current.select("activity_id"))
+            outdated = _MATCHED.read_groups(before, current.select("activity_id"))
             terms.append(_term(outdated, n_activities=-1, n_points=-F.col("n_points")))
             terms.append(before.read(MODE_COUNTS))
         by_mode = stack(*terms, _term(travellers, n_users=1)).groupBy(_MODE)

@@ -1,17 +1,19 @@
 """Forming activities from each user's live fixes, with a new one after every silence."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmill.functions.steps import GAP_MINUTES
 from trailmill.functions.times import MINUTE, epoch_seconds, floor_to, seconds_between
-from trailmill.sources.target import Commit
+from trailmill.operators.joins import stack
+from trailmill.sources.target import Commit, Snapshot
+from trailmill.sources.workspace import materialize
 from trailmill.streaming.fixes import once_each
 from trailmill.streaming.job import StreamJob
 from trailmill.streaming.keyed_table import KeyedTable
 
 SESSIONS = KeyedTable("sessions", ["user_id", "session_start"])
-_SLOTS = KeyedTable("session_slots", ["user_id", "slot", "track_id"])
+_SLOTS = KeyedTable("session_slots", ["slot", "user_id", "track_id"])
 
 
 def user_sessions(fixes: DataFrame, minutes: int = GAP_MINUTES) -> StreamJob:
@@ -19,13 +21,12 @@ def user_sessions(fixes: DataFrame, minutes: int = GAP_MINUTES) -> StreamJob:
 
     Spark's session windows would need a bound on lateness and hold all of a user's fixes in one
     task. The state here is a summary per slot of time as long as the silence: no session can end
-    inside a slot, so the summaries are enough to rebuild the sessions of the users in a batch.
+    inside a slot, so the summaries are enough to rebuild the sessions that a batch reopens.
     """
     silence = minutes * MINUTE
-    slot = floor_to(epoch_seconds(F.col("date_time")), silence).alias("slot")
     slots = (
         once_each(fixes.where(F.col("date_time").isNotNull()))
-        .groupBy("user_id", slot, "track_id")
+        .groupBy("user_id", _slot_of("date_time", silence), "track_id")
         .agg(
             F.min("date_time").alias("earliest"),
             F.max("date_time").alias("latest"),
@@ -34,12 +35,42 @@ def user_sessions(fixes: DataFrame, minutes: int = GAP_MINUTES) -> StreamJob:
     )
 
     def write(commit: Commit, batch: DataFrame) -> None:
-        touched = _SLOTS.upsert(commit, batch).select("user_id").distinct()
-        SESSIONS.replace_groups(commit, touched, _sessions(_SLOTS.read(commit, touched), silence))
+        changed = _SLOTS.upsert(commit, batch)
+        if not commit.folders(SESSIONS.name):
+            SESSIONS.upsert(commit, _sessions(changed, silence))
+            return
+        reopened = materialize(_sessions_reaching(commit, changed, silence), "reopened")
+        starts = stack(
+            changed.select("user_id", "slot"),
+            reopened.select("user_id", _slot_of("session_start", silence)),
+        )
+        SESSIONS.replace_rows(commit, reopened, _sessions(_slots_from(commit, starts), silence))
 
     return StreamJob(slots, "update", write, SESSIONS.read)
 
 
+def _slot_of(time: str, silence: int) -> Column:
+    return floor_to(epoch_seconds(F.col(time)), silence).alias("slot")
+
+
+def _sessions_reaching(state: Snapshot, changed: DataFrame, silence: int) -> DataFrame:
+    """Return the standing sessions that weren't over before their user's earliest change."""
+    firsts = changed.groupBy("user_id").agg(F.min("earliest").alias("since"))
+    theirs = SESSIONS.read(state, lambda rows: rows.join(firsts, "user_id", "left_semi"))
+    pause = seconds_between(F.col("session_end"), F.col("since"))
+    return theirs.join(firsts, "user_id").where(pause < silence).drop("since")
+
+
+def _slots_from(state: Snapshot, starts: DataFrame) -> DataFrame:
+    """Return each user's slots from the earliest of their ``starts`` on."""
+    firsts = starts.groupBy(F.col("user_id").alias("owner")).agg(F.min("slot").alias("since"))
+    is_wanted = [F.col("user_id") == F.col("owner"), F.col("slot") >= F.col("since")]
+    is_recent = F.col("slot") >= starts.agg(F.min("slot")).scalar()
+    return _SLOTS.read(
+        state, lambda rows: rows.where(is_recent).join(firsts, is_wanted, "left_semi")
+    )
+
+
 def _sessions(slots: DataFrame, silence: int) -> DataFrame:
     """Chain each user's slots. The calendar bounds the window, however many loggers they have."""
     spans = slots.groupBy("user_id", "slot").agg(

@@ -22,8 +22,8 @@ BLOCK_FIXES = 4_096
 _TRACK = ["user_id", "track_id"]
 
 TRACK_TOTALS = KeyedTable("track_totals", _TRACK)
-GAP_ALERTS = KeyedTable("gap_alerts", ["fix_id"])
-_BLOCKS = KeyedTable("track_blocks", [*_TRACK, BLOCK])
+GAP_ALERTS = KeyedTable("gap_alerts", ["track_id", "fix_id"])
+_BLOCKS = KeyedTable("track_blocks", ["track_id", "user_id", BLOCK])
 
 
 def track_totals(fixes: DataFrame, block_fixes: int = BLOCK_FIXES) -> StreamJob:
@@ -38,7 +38,7 @@ def track_totals(fixes: DataFrame, block_fixes: int = BLOCK_FIXES) -> StreamJob:
 
     def write(commit: Commit, batch: DataFrame) -> None:
         touched = _BLOCKS.upsert(commit, totals.per_block(_fixes_of(batch))).select(*_TRACK)
-        tracks = totals.merge_blocks(_BLOCKS.read(commit, touched))
+        tracks = totals.merge_blocks(_BLOCKS.read_groups(commit, touched))
         TRACK_TOTALS.upsert(commit, tracks.select(*_TRACK, "n_fixes", *totals.pair_sums))
 
     blocks = _in_blocks(fixes, ["fix_id", *totals.values], block_fixes)
@@ -63,7 +63,7 @@ def gap_alerts(
     def write(commit: Commit, batch: DataFrame) -> None:
         summaries = steps.per_block(_fixes_of(batch), F.collect_list(if_gap).alias("inner_gaps"))
         touched = _BLOCKS.upsert(commit, summaries).select(*_TRACK)
-        edges = steps.pairs_between_blocks(_BLOCKS.read(commit, touched))
+        edges = steps.pairs_between_blocks(_BLOCKS.read_groups(commit, touched))
         alerts = edges.select(F.inline(F.array_compact(F.array_append("inner_gaps", if_gap))))
         GAP_ALERTS.replace_groups(commit, touched, alerts)
 
