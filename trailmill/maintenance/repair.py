@@ -29,9 +29,8 @@ def with_times_from_points(activities: DataFrame, trackpoints: DataFrame) -> Dat
     )
     start, end = F.coalesce("first", "start_date_time"), F.coalesce("last", "end_date_time")
     is_same = start.eqNullSafe(F.col("start_date_time")) & end.eqNullSafe(F.col("end_date_time"))
-    return activities.join(bounds, "id", "left").withColumns(
-        {"start_date_time": start, "end_date_time": end, "was_changed": ~is_same}
-    )
+    changes = {"start_date_time": start, "end_date_time": end, "was_changed": ~is_same}
+    return activities.join(bounds, "id", "left").withColumns(changes).drop("first", "last")
 
 
 def write_repairs(repaired: DataFrame, target: Target) -> DataFrame:
