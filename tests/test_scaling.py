@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trailmill.analytics import tracks
+from trailmill.functions.steps import step_km
 from trailmill.operators.joins import join_lookup
 from trailmill.operators.sequences import BLOCK_ROWS_SETTING
 from trailmill.plans import geography, movement, reports
@@ -105,6 +106,13 @@ def test_a_hot_activity_is_spread_over_many_windows(hot_points):
     assert largest_share(tracks.point_steps(hot_points)) < 0.1
 
 
+def test_a_hot_activity_is_still_spread_after_a_join_on_its_id(spark, hot_points, capsys):
+    activities = spark.range(-1, 1_200).withColumn("transportation_mode", F.lit("walk"))
+    assert largest_share(tracks.steps_of(hot_points, activities).rows) < 0.1
+    totals = tracks.step_totals(tracks.points_of(activities, hot_points), km=step_km())
+    assert re.search(r"hashpartitioning\(activity_id#\w+, block#", plan_of(totals, capsys))
+
+
 def test_a_hot_key_is_split_in_a_join_to_its_own_aggregate(hot_points):
     sizes = hot_points.groupBy("activity_id").count()
     assert largest_share(hot_points.join(sizes, "activity_id")) > 0.33

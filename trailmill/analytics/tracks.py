@@ -62,11 +62,10 @@ def tracks_of(trackpoints: DataFrame, activities: DataFrame | None = None) -> Se
 
     Given ``activities``, only their points are kept, each with its ``transportation_mode``.
     """
-    chosen = points = in_an_activity(trackpoints)
-    if activities is not None:
-        modes = by_activity_id(activities).select("activity_id", "transportation_mode")
-        chosen = points.join(measured(modes, "chosen"), "activity_id")
-    return Sequences.by_number(chosen, ["activity_id"], "id", drawn_from=points)
+    tracks = Sequences.by_number(in_an_activity(trackpoints), ["activity_id"], "id")
+    if activities is None:
+        return tracks
+    return tracks.join(by_activity_id(activities).select("activity_id", "transportation_mode"))
 
 
 def steps_of(trackpoints: DataFrame, activities: DataFrame | None = None) -> Sequences:

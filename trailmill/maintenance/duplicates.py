@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailmill.analytics.tracks import in_an_activity, owners_of, tracks_of
 from trailmill.functions.steps import FIX_VALUES
 from trailmill.operators.joins import join_lookup
 from trailmill.operators.sequences import Sequences, position
@@ -21,9 +22,8 @@ def repeated_recordings(activities: DataFrame, trackpoints: DataFrame) -> DataFr
     and digested. Copies are then grouped by digest, never compared in pairs.
     """
     suspects = materialize(_sharing_a_checksum(trackpoints), "suspects")
-    digests = _digests(trackpoints.join(suspects, "activity_id", "left_semi"))
-    owners = activities.select(F.col("id").alias("activity_id"), "user_id")
-    recordings = materialize(digests.join(owners, "activity_id"), "digests")
+    digests = _digests(tracks_of(trackpoints).join(suspects))
+    recordings = materialize(digests.join(owners_of(activities), "activity_id"), "digests")
 
     content = ["n_points", "digest"]
     groups = recordings.groupBy(*content).agg(
@@ -46,7 +46,7 @@ def repeated_recordings(activities: DataFrame, trackpoints: DataFrame) -> DataFr
 
 def _sharing_a_checksum(trackpoints: DataFrame) -> DataFrame:
     checksums = (
-        trackpoints.where(F.col("activity_id").isNotNull())
+        in_an_activity(trackpoints)
         .groupBy("activity_id")
         .agg(F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64(*FIX_VALUES))).alias("checksum"))
     )
@@ -54,9 +54,9 @@ def _sharing_a_checksum(trackpoints: DataFrame) -> DataFrame:
     return join_lookup(checksums, shared, "checksum", "left_semi").select("activity_id")
 
 
-def _digests(trackpoints: DataFrame) -> DataFrame:
+def _digests(tracks: Sequences) -> DataFrame:
     """Combine the SHA-256 of each point's place and values into 240 bits per activity."""
-    placed = Sequences.by_number(trackpoints, ["activity_id"], "id").with_running(place=position())
+    placed = tracks.with_running(place=position())
     # Adding zero turns -0.0 into 0.0, which it equals.
     values = [F.col("place"), F.col("lat") + 0.0, F.col("lon") + 0.0]
     values += [F.col("altitude"), F.col("date_time")]

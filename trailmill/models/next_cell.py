@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from trailmill.analytics.tracks import by_activity_id, cell_entries
 from trailmill.functions.geo import CELL, DISTRICT_DECIMALS, unpack_cell
 from trailmill.models.features import is_training_period
-from trailmill.operators.joins import join_lookup
 from trailmill.operators.sequences import position, previous
 from trailmill.sources.target import Target
 from trailmill.sources.workspace import materialize
@@ -65,10 +64,11 @@ def fit(moves: DataFrame) -> TurnModel:
         .groupBy(*_HEADING)
         .agg(best["turn"].alias("usual_turn"), (best["n"] / F.sum("n")).alias("usual_share"))
     )
+    usual = materialize(usual, "turns")
     n_usual = F.sum(F.when(F.col("turn") == F.col("usual_turn"), F.col("n")).otherwise(0))
     lead = best["n"] - n_usual - F.max("usual_share") * _PRIOR_MOVES
     local = (
-        join_lookup(here, usual, _HEADING)
+        here.join(usual, _HEADING)
         .groupBy(*CELL, *_HEADING)
         .agg(best["turn"].alias("local_turn"), lead.alias("lead"))
         .where(F.col("lead") > 0)

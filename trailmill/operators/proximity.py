@@ -88,7 +88,9 @@ def close_pairs(points: DataFrame, owners: DataFrame, metres: float, seconds: in
     present = filed.select("cell", track).distinct().join(owners, track)
     crowds = present.groupBy("cell").agg(F.count_distinct(owner).alias("n_owners"))
     crowds = materialize(crowds.where(F.col("n_owners") > 1), "crowds")
-    shared = filed.select("cell", *points.columns).join(crowds, "cell").distinct()
+    shared = filed.select("cell", *points.columns).join(crowds, "cell")
+    # Renumbering the cells keeps Spark from dropping repeats in the join's own, uneven partitions.
+    shared = shared.withColumn("cell", F.xxhash64("cell")).distinct()
     shared = materialize(shared.join(owners, track), "shared-cells")
 
     neighbours = _neighbouring_owners(shared.withColumns(in_space()), owner, ranges)

@@ -11,7 +11,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trailmill.sources.workspace import materialize
+from trailmill.sources.workspace import fits_broadcast, materialize, measured
 
 BLOCK = "block"
 BLOCK_ROWS_SETTING = "spark.trailmill.blockRows"
@@ -168,17 +168,13 @@ class Sequences:
     keys: Sequence[str]
     order: Sequence[str]
     blocked: bool
+    subkeys: Sequence[str] = ()
 
     @classmethod
-    def by_number(
-        cls, rows: DataFrame, keys: Sequence[str], number: str, drawn_from: DataFrame | None = None
-    ) -> "Sequences":
-        """Order by a whole number, such as an id, from which a row's block follows directly.
-
-        Where the rows are a costly selection, the table they are ``drawn_from`` is counted instead.
-        """
-        if _all_short(rows if drawn_from is None else drawn_from, keys):
-            return cls(rows.repartition(*keys), keys, [number], blocked=False)
+    def by_number(cls, rows: DataFrame, keys: Sequence[str], number: str) -> "Sequences":
+        """Order by a whole number, such as an id, from which a row's block follows directly."""
+        if _all_short(rows, keys):
+            return cls(rows, keys, [number], blocked=False)
         block = block_of(number, block_rows(rows.sparkSession))
         return cls(rows.withColumn(BLOCK, block), keys, [number], blocked=True)
 
@@ -186,7 +182,7 @@ class Sequences:
     def by_columns(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
         """Order by any columns. Long sequences cost an extra range partitioning."""
         if _all_short(rows, keys):
-            return cls(rows.repartition(*keys), keys, order, blocked=False)
+            return cls(rows, keys, order, blocked=False)
         return cls(in_range_blocks(rows, [*keys, *order]), keys, order, blocked=True)
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Sequences":
@@ -196,13 +192,25 @@ class Sequences:
     def where(self, condition: Column) -> "Sequences":
         return replace(self, rows=self.rows.where(condition))
 
+    def join(self, details: DataFrame) -> "Sequences":
+        """Keep the sequences that have a row in ``details``, and add its other columns.
+
+        If that table is too large to broadcast, long sequences meet it block by block.
+        """
+        details, on = measured(details, "details"), list(self.keys)
+        if self.blocked and not fits_broadcast(details):
+            details, on = self.rows.select(*on, BLOCK).distinct().join(details, on), [*on, BLOCK]
+        return replace(self, rows=self.rows.join(details, on))
+
     def split_by(self, key: str) -> "Sequences":
         """Treat the rows with each value of a further key as a sequence of their own."""
-        return replace(self, keys=[*self.keys, key])
+        return replace(self, subkeys=[*self.subkeys, key])
 
     def merge_ties(self, *aggregates: Column) -> "Sequences":
         """Reduce rows that are equal in key and order to one."""
-        grouped = self.rows.groupBy(*self._block_keys(), *self.order)
+        # Ties can be most of a long sequence, so there they are merged before any shuffle.
+        rows = self.rows if self.blocked else self._distributed()
+        grouped = rows.groupBy(*self._block_keys(), *self.order)
         return replace(self, rows=grouped.agg(*aggregates))
 
     def with_previous(self, *names: str, **outputs: Running) -> "Sequences":
@@ -215,13 +223,13 @@ class Sequences:
         within = _Windows(self._block_keys(), self.order)
         columns = {name: output.fold(output.value, within) for name, output in outputs.items()}
         if not self.blocked:
-            return replace(self, rows=self.rows.withColumns(columns))
+            return replace(self, rows=self._distributed().withColumns(columns))
 
         combined = {
             name: output.combine(columns[name], F.col(f"carried_{name}"), within)
             for name, output in outputs.items()
         }
-        joined = self.rows.join(self._carried(outputs), self._block_keys(), "left")
+        joined = self._distributed().join(self._carried(outputs), self._block_keys(), "left")
         rows = joined.withColumns(combined).drop(*[f"carried_{name}" for name in outputs])
         return replace(self, rows=rows)
 
@@ -231,9 +239,8 @@ class Sequences:
         Pieces are counted in rows, so a sequence no longer than a block is always a single piece.
         """
         if not self.blocked:
-            return self.rows.sortWithinPartitions(*self.keys, *self.order).withColumn(
-                "piece", F.lit(0).cast("long")
-            )
+            ordered = self._distributed().sortWithinPartitions(*self.keys, *self.order)
+            return ordered.withColumn("piece", F.lit(0).cast("long"))
         numbered = self.with_running(piece=position()).rows.drop(BLOCK)
         return (
             numbered.withColumn("piece", block_of("piece", block_rows(self.rows.sparkSession)))
@@ -241,8 +248,20 @@ class Sequences:
             .sortWithinPartitions(*self.keys, "piece", *self.order)
         )
 
+    def _distributed(self) -> DataFrame:
+        """Partition the rows by block, which Spark skips where they are so already.
+
+        Left to itself it would also settle for a partitioning by the key alone, such as a join
+        leaves behind, and all blocks of a hot key would share a task.
+        """
+        columns = [*self.keys, BLOCK] if self.blocked else self.keys
+        return self.rows.repartition(*columns)
+
+    def _sequence_keys(self) -> list[str]:
+        return [*self.keys, *self.subkeys]
+
     def _block_keys(self) -> list[str]:
-        return [*self.keys, BLOCK] if self.blocked else list(self.keys)
+        return [*self._sequence_keys(), BLOCK] if self.blocked else self._sequence_keys()
 
     def _carried(self, outputs: Mapping[str, Running]) -> DataFrame:
         """Return what each block takes from the others; sequences of one block need no row."""
@@ -250,12 +269,12 @@ class Sequences:
         summaries = self.rows.groupBy(*self._block_keys()).agg(
             *[output.summarise(output.value, order).alias(name) for name, output in outputs.items()]
         )
-        across = _Windows(self.keys, [BLOCK])
+        across = _Windows(self._sequence_keys(), [BLOCK])
         carried = [
             output.fold(F.col(name), across).alias(f"carried_{name}")
             for name, output in outputs.items()
         ]
-        n_blocks = F.count("*").over(Window.partitionBy(*self.keys))
+        n_blocks = F.count("*").over(Window.partitionBy(*across.keys))
         return (
             summaries.select(*self._block_keys(), *carried, n_blocks.alias("n_blocks"))
             .where(F.col("n_blocks") > 1)
@@ -286,7 +305,8 @@ class PairTotals:
     def of(self, rows: DataFrame) -> DataFrame:
         """Return one row per key: the totals, and its ``first_<name>`` and ``last_<name>``."""
         block = block_of(self.number, block_rows(rows.sparkSession))
-        return self.merge_blocks(self.per_block(rows.withColumn(BLOCK, block)))
+        distributed = rows.withColumn(BLOCK, block).repartition(*self.keys, BLOCK)
+        return self.merge_blocks(self.per_block(distributed))
 
     def per_block(self, rows: DataFrame, *extra: Column) -> DataFrame:
         """Reduce rows that have a ``block`` to its first and last values, totals and extras."""

@@ -71,6 +71,11 @@ def measured(rows: DataFrame, label: str) -> DataFrame:
     it with a few rows. Unless the estimate is small already, the selection is written first, so
     that its real size decides between a broadcast and a shuffle.
     """
+    return rows if fits_broadcast(rows) else materialize(rows, label)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Tell whether the planner takes the rows to be small enough to broadcast."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows if estimate <= limit else materialize(rows, label)
+    return estimate <= limit

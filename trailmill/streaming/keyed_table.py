@@ -33,7 +33,7 @@ class KeyedTable:
         stored = state.read(self.name)
         changes = narrow(stored).select(stored.columns)
         if len(state.folders(self.name)) > 1:
-            changes = first_per_group(changes, self.keys, F.desc("version"))
+            changes = first_per_group(changes.repartition(*self.keys), self.keys, F.desc("version"))
         return changes.where(~F.col("is_withdrawn")).drop("version", "is_withdrawn")
 
     def read_groups(self, state: Snapshot, groups: DataFrame) -> DataFrame:
