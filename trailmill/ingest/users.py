@@ -16,6 +16,12 @@ def listed_users(labeled_ids: DataFrame) -> DataFrame:
     return labeled_ids.select(trimmed(F.col("line_text")).alias("user_id")).distinct()
 
 
+def user_folders(folders: DataFrame) -> DataFrame:
+    """Keep the folders that make a user, each with the ``user_id`` taken from its path."""
+    chosen = folders.where(F.col("folder_path").rlike(_USER_FOLDER))
+    return chosen.withColumn("user_id", F.regexp_extract("folder_path", _USER_FOLDER, 1))
+
+
 def delivered_users(delivery: Delivery, files: DataFrame | None = None) -> DataFrame:
     """Return the users with a ``Trajectory`` folder, even an empty one, or any trajectory line.
 
@@ -24,12 +30,9 @@ def delivered_users(delivery: Delivery, files: DataFrame | None = None) -> DataF
     """
     if files is None:
         files = delivery.trajectory_lines.select(*FILE_KEY).distinct()
-    folders = delivery.folders.where(F.col("folder_path").rlike(_USER_FOLDER)).select(
-        F.regexp_extract("folder_path", _USER_FOLDER, 1).alias("user_id")
-    )
     sources = {
         "file": files,
-        "folder": folders,
+        "folder": user_folders(delivery.folders),
         "list": listed_users(delivery.labeled_ids),
         "label": delivery.label_lines,
     }

@@ -1,5 +1,7 @@
 """Recognising how a recording was travelled from the spread of its speeds."""
 
+import logging
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -24,6 +26,8 @@ SCORES = "mode_accuracy"
 
 MIN_POINTS = 10
 
+_log = logging.getLogger(__name__)
+
 
 def speed_profiles(trackpoints: DataFrame) -> DataFrame:
     """Return each activity's ``n_points`` and ``profile``, which depends on its points alone.
@@ -95,4 +99,5 @@ def learn_and_predict(activities: DataFrame, trackpoints: DataFrame, target: Tar
             predicted = predict(model, rows)
         commit.replace({PREDICTIONS: predicted.drop("profile")})
         commit.replace({SCORES: accuracy(commit.read(PREDICTIONS))})
+    _log.info("on the test rows: %s", commit.read(SCORES).first().asDict())
     return commit.read(PREDICTIONS)

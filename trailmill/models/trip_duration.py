@@ -1,5 +1,6 @@
 """Predicting how long a trip takes from where it starts and ends, its mode and its departure."""
 
+import logging
 import math
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -26,6 +27,8 @@ _RUSH_HOURS = (7, 8, 9, 17, 18, 19)
 # A trip that ends this close to its start went out and back, so its ends say little of its length.
 _LOOP_KM = 0.1
 
+_log = logging.getLogger(__name__)
+
 
 def timed_trips(activities: DataFrame, trackpoints: DataFrame) -> DataFrame:
     """Return the labelled trips of plausible length, with ``actual_seconds`` and their features."""
@@ -99,4 +102,5 @@ def learn_and_predict(activities: DataFrame, trackpoints: DataFrame, target: Tar
         columns = ["activity_id", "split", "actual_seconds", "predicted_seconds"]
         commit.replace({PREDICTIONS: predicted.select(columns)})
         commit.replace({SCORES: mean_errors(commit.read(PREDICTIONS))})
+    _log.info("on the test rows: %s", commit.read(SCORES).first().asDict())
     return commit.read(PREDICTIONS)

@@ -11,7 +11,6 @@ from trailmill.ingest.parsing import FILE_KEY, MAX_POINTS
 from trailmill.schemas import ACTIVITIES, TRACKPOINTS, USERS
 from trailmill.sources.deliveries import read_delivery, read_raw
 from trailmill.sources.target import Target
-from trailmill.sources.tree import trajectory_keys, trajectory_path
 
 
 def scan_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,11 +29,10 @@ def label_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def path_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each trajectory file's path, and the user, name and stem that are taken from it."""
-    files = _lines(spark, data_dir).select(*FILE_KEY).distinct()
-    paths = files.select(trajectory_path().alias("path"))
-    keyed = paths.select("path", *trajectory_keys(F.col("path")))
-    return keyed.withColumn("file_stem", file_stem(F.col("file_name")))
+    """Show the user that each trajectory folder names, and the stem of each file in it."""
+    lines, folders = read_raw(spark, data_dir, "trajectory_lines", "dataset_folders")
+    files = lines.select(*FILE_KEY).distinct().join(users.user_folders(folders), "user_id")
+    return files.select("folder_path", *FILE_KEY, file_stem(F.col("file_name")).alias("file_stem"))
 
 
 def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:

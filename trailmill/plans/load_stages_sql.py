@@ -18,9 +18,10 @@ SCAN_LABELED_IDS = f"WITH {LISTED} SELECT * FROM listed"
 LABEL_KEYS = f"WITH {LABELS} SELECT user_id, line_no, label_key FROM all_labels"
 
 PATH_KEYS = f"""
-    SELECT DISTINCT 'Data/' || user_id || '/Trajectory/' || file_name AS path, user_id, file_name,
-           {stem("file_name")} AS file_stem
-    FROM trajectory_lines"""
+    SELECT DISTINCT folder_path, user_id, file_name, {stem("file_name")} AS file_stem
+    FROM trajectory_lines
+    JOIN dataset_folders ON folder_path = 'Data/' || user_id || '/Trajectory'
+"""
 
 TOKENIZE_LINES = f"SELECT user_id, file_name, line_no, {TOKENS} AS tokens FROM trajectory_lines"
 

@@ -40,19 +40,6 @@ _ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "size": pa.int
 _RANGE = pa.schema({"path": pa.string(), "start": pa.int64(), "lines": pa.list_(pa.binary())})
 
 
-def trajectory_path() -> Column:
-    """Return the path of a row's file within the tree."""
-    return F.concat(F.lit("Data/"), _name("user_id"), F.lit("/Trajectory/"), _name("file_name"))
-
-
-def trajectory_keys(path: Column) -> list[Column]:
-    """Take ``user_id`` and ``file_name`` from the end of a trajectory file's path."""
-    return [
-        F.regexp_extract(path, TRAJECTORY_PATH, 1).alias("user_id"),
-        F.regexp_extract(path, TRAJECTORY_PATH, 2).alias("file_name"),
-    ]
-
-
 def read_tree(spark: SparkSession, root: str, range_bytes: int = RANGE_BYTES) -> Delivery:
     """Read a tree into the tables of a delivery. Lines may end in LF, CRLF or CR."""
     uri = SharedPath(spark, root).uri()
@@ -77,19 +64,19 @@ def read_trajectory_files(files: DataFrame, root: str, range_bytes: int = RANGE_
     path = F.col("path")
     chosen = files.where(path.rlike(rf"\A{TRAJECTORY_PATH}"))
     lines = _read_lines(chosen, SharedPath(files.sparkSession, root).uri(), range_bytes)
-    return lines.select(*trajectory_keys(path), "line_no", "line_text")
+    return lines.select(*_trajectory_keys(path), "line_no", "line_text")
 
 
 def write_trajectory_files(trajectory_lines: DataFrame, root: str, line_end: str = "\n") -> None:
     """Write trajectory lines as the files of a new tree."""
-    _write_files(_with_path(trajectory_lines, trajectory_path()), root, line_end)
+    _write_files(_with_path(trajectory_lines, _trajectory_path()), root, line_end)
 
 
 def write_tree(delivery: Delivery, root: str, line_end: str = "\n") -> None:
     """Write a whole delivery as a new tree, empty folders included."""
     labels_path = F.concat(F.lit("Data/"), _name("user_id"), F.lit("/labels.txt"))
     lines = stack(
-        _with_path(delivery.trajectory_lines, trajectory_path()),
+        _with_path(delivery.trajectory_lines, _trajectory_path()),
         _with_path(delivery.label_lines, labels_path),
         _with_path(delivery.labeled_ids.withColumn("line_no", F.lit(1)), F.lit(_LABELED_IDS_PATH)),
     )
@@ -99,6 +86,19 @@ def write_tree(delivery: Delivery, root: str, line_end: str = "\n") -> None:
     _run(delivery.folders.select(folder.alias("path")), partial(_make_folders, uri=uri))
 
 
+def _trajectory_path() -> Column:
+    """Return the path of a row's file within the tree."""
+    return F.concat(F.lit("Data/"), _name("user_id"), F.lit("/Trajectory/"), _name("file_name"))
+
+
+def _trajectory_keys(path: Column) -> list[Column]:
+    """Take ``user_id`` and ``file_name`` from the end of a trajectory file's path."""
+    return [
+        F.regexp_extract(path, TRAJECTORY_PATH, 1).alias("user_id"),
+        F.regexp_extract(path, TRAJECTORY_PATH, 2).alias("file_name"),
+    ]
+
+
 def _with_path(lines: DataFrame, path: Column) -> DataFrame:
     return lines.select(path.alias("path"), "line_no", "line_text")
 
