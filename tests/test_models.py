@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.building import METRES_PER_DEGREE, NOON, at, frame, point, rows_of
@@ -117,7 +118,20 @@ def test_most_next_districts_are_predicted(spark, samples, recordings):
     moves = next_cell.learn_and_predict(*recordings, Target(spark))
     expected = run_duckdb(LATER_MOVES, samples / "sf0.1")
     assert_same_rows(moves.drop("predicted_lat", "predicted_lon"), expected)
-    assert np.mean([row[4:6] == row[6:] for row in rows_of(moves)]) > 0.58
+    assert np.mean([row[4:6] == row[6:] for row in rows_of(moves)]) > 0.62
+
+
+def test_a_prediction_never_looks_ahead(spark, recordings):
+    activities, trackpoints = recordings
+    model = Target(spark).save("model", next_cell.fit(next_cell.district_moves(*recordings)))
+    place = F.row_number().over(Window.partitionBy("activity_id").orderBy("id"))
+    beginnings = trackpoints.withColumn("place", place).where("place <= 15").drop("place")
+    blinded = next_cell.district_moves(activities, beginnings).withColumn("next_lat", F.lit(0))
+    early, whole = (
+        set(rows_of(next_cell.predict(model, moves).drop("next_lat")))
+        for moves in (blinded, next_cell.district_moves(*recordings))
+    )
+    assert early and early < whole
 
 
 def test_a_next_district_is_always_another_one(spark, awkward, as_if_huge):

@@ -66,6 +66,7 @@ def test_running_values_cross_the_edges_of_blocks(spark, rng, by_number):
         "first": sequences.first_before(value),
         "last": sequences.last_known(value),
         "next": sequences.next_known(value),
+        "recent": sequences.recent(value, 5),
         "largest": sequences.max_before(value),
         "before": sequences.sum_before(value),
         "after": sequences.sum_after(value),
@@ -77,7 +78,7 @@ def test_running_values_cross_the_edges_of_blocks(spark, rng, by_number):
         coming = [v for k, m, v in rows if k == key and m > n]
         later = [v for v in coming if v is not None]
         sides = (earlier[::-1], coming, known, known[::-1], later)
-        picks = [next(iter(side), None) for side in sides]
+        picks = [next(iter(side), None) for side in sides] + [earlier[::-1][:5]]
         expected.append((n, len(earlier), *picks, max(known, default=None), sum(known), sum(later)))
     assert rows_of(ordered.with_running(**outputs).rows, "id", *outputs) == expected
 

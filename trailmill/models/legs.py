@@ -31,7 +31,7 @@ from trailmill.sources.workspace import materialize
 MODEL = "speeds_by_mode"
 
 # The log-likelihood that a change of mode must gain. A minute of travel counts as one observation.
-SWITCH_COST = 8.0
+SWITCH_COST = 5.0
 
 _PIECE = ["activity_id", "piece"]
 # Every mode gives each band at least this probability, so a wild position can't start a leg.

@@ -1,113 +1,121 @@
-"""Predicting the district a traveller enters next from where they are and how they came.
+"""Predicting the district a traveller enters next, with a Markov chain of variable order.
 
-The model is a Markov chain over turns. A district's own habits count as far as it has evidence
-for them, and otherwise those of travellers everywhere with the same heading do.
+A move is predicted from the most specific context that training has seen often enough: first the
+same recent moves in the same district, then ever fewer recent moves anywhere. Moves are described
+as the traveller sees them, so many cells ahead and aside. What is learned heading north therefore
+also holds heading west, and for the mirror image.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmill.analytics.tracks import by_activity_id, cell_entries
 from trailmill.functions.geo import CELL, DISTRICT_DECIMALS, unpack_cell
 from trailmill.models.features import is_training_period
-from trailmill.operators.sequences import position, previous
+from trailmill.operators.ranking import first_per_group
+from trailmill.operators.sequences import position, recent
 from trailmill.sources.target import Target
 from trailmill.sources.workspace import materialize
 
-USUAL_TURNS = "usual_turns"
-LOCAL_TURNS = "local_turns"
-
-# The general habit weighs as much as this many moves seen in the district itself.
-_PRIOR_MOVES = 4
-
-_HEADING = ["heading_lat", "heading_lon"]
+MODEL = "likeliest_moves"
 
+# The numbers of recent moves that make a context, and how often a move must have followed one.
+_ORDERS = (6, 4, 2, 1)
+_MIN_SUPPORT = 4
 
-class TurnModel(NamedTuple):
-    """The likeliest turn for each heading, and the districts where another is likelier."""
-
-    usual: DataFrame
-    local: DataFrame
+_MOVE = ["activity_id", "move_no", *CELL, "next_lat", "next_lon"]
 
 
 def district_moves(activities: DataFrame, trackpoints: DataFrame) -> DataFrame:
-    """Return each dated activity's moves between districts, numbered from 1.
-
-    A move's heading is the offset of the move before it, and zero for the first.
-    """
+    """Return each dated activity's moves between districts, with the ``history`` before each."""
     dated = by_activity_id(activities).where(F.col("start_date_time").isNotNull())
     dated = dated.select("activity_id", is_training_period().alias("is_training"))
-    entries = cell_entries(trackpoints, DISTRICT_DECIMALS).with_running(
-        move_no=position(), came_from=previous(F.col("prev_cell"))
+    ends = [*unpack_cell(F.col("prev_cell")), *unpack_cell(F.col("cell"), "next_")]
+    moves = (
+        cell_entries(trackpoints, DISTRICT_DECIMALS)
+        .where(F.col("prev_cell").isNotNull())
+        .transform(lambda entries: entries.select("*", *ends))
+        .with_running(place=position(), history=recent(_offset(), max(_ORDERS)))
     )
-    moves = entries.rows.where(F.col("move_no") > 0).select(
-        "activity_id",
-        F.col("move_no").cast("int"),
-        *unpack_cell(F.col("prev_cell")),
-        *unpack_cell(F.col("cell"), "next_"),
-        *unpack_cell(F.coalesce("came_from", "prev_cell"), "last_"),
+    numbered = moves.rows.withColumn("move_no", (F.col("place") + 1).cast("int"))
+    return numbered.select(*_MOVE, "history").join(dated, "activity_id")
+
+
+def fit(moves: DataFrame) -> DataFrame:
+    """Return the move, ``ahead`` and ``aside``, that most often followed each ``context``."""
+    counts = (
+        _as_travellers_see(moves)
+        .withColumn("move", _turned(_offset()))
+        .withColumn("context", F.explode(F.array(*_contexts())))
+        .groupBy("context", "move.ahead", "move.aside")
+        .count()
+        .where(F.col("count") >= _MIN_SUPPORT)
     )
-    heading = {f"heading_{a}": F.col(f"cell_{a}") - F.col(f"last_{a}") for a in ("lat", "lon")}
-    return moves.withColumns(heading).drop("last_lat", "last_lon").join(dated, "activity_id")
-
-
-def fit(moves: DataFrame) -> TurnModel:
-    """Count the turns of the given moves."""
-    turn = _offset(F.col("next_lat") - F.col("cell_lat"), F.col("next_lon") - F.col("cell_lon"))
-    here = moves.groupBy(*CELL, *_HEADING, turn.alias("turn")).agg(F.count("*").alias("n"))
-    best = F.max(F.struct("n", "turn"))
-    usual = (
-        here.groupBy(*_HEADING, "turn")
-        .agg(F.sum("n").alias("n"))
-        .groupBy(*_HEADING)
-        .agg(best["turn"].alias("usual_turn"), (best["n"] / F.sum("n")).alias("usual_share"))
+    return first_per_group(counts, ["context"], F.desc("count"), "ahead", "aside")
+
+
+def predict(model: DataFrame, moves: DataFrame) -> DataFrame:
+    """Return the moves with the predicted district; one cell ahead if no context is known."""
+    rows, guesses = _as_travellers_see(moves), []
+    for n, context in enumerate(_contexts()):
+        guesses.append(f"guess_{n}")
+        known = model.select("context", F.struct("ahead", "aside").alias(guesses[-1]))
+        rows = rows.withColumn("context", context).join(known, "context", "left")
+
+    guess = F.coalesce(*guesses)
+    along = F.coalesce(guess["ahead"], F.lit(1)) * F.col("ahead_sign")
+    across = F.coalesce(guess["aside"], F.lit(0)) * F.col("aside_sign")
+    north, east = _swapped(along, across)
+    return rows.select(
+        *_MOVE,
+        (F.col("cell_lat") + north).alias("predicted_lat"),
+        (F.col("cell_lon") + east).alias("predicted_lon"),
     )
-    usual = materialize(usual, "turns")
-    n_usual = F.sum(F.when(F.col("turn") == F.col("usual_turn"), F.col("n")).otherwise(0))
-    lead = best["n"] - n_usual - F.max("usual_share") * _PRIOR_MOVES
-    local = (
-        here.join(usual, _HEADING)
-        .groupBy(*CELL, *_HEADING)
-        .agg(best["turn"].alias("local_turn"), lead.alias("lead"))
-        .where(F.col("lead") > 0)
-    )
-    return TurnModel(usual, local)
 
 
-def predict(model: TurnModel, moves: DataFrame) -> DataFrame:
-    """Return the moves with the predicted district beside the real one.
+def learn_and_predict(activities: DataFrame, trackpoints: DataFrame, target: Target) -> DataFrame:
+    """Learn from the earlier activities, save the model as a table, and predict the later ones."""
+    moves = materialize(district_moves(activities, trackpoints), "moves")
+    model = target.save(MODEL, fit(moves.where("is_training")))
+    return predict(model, moves.where(~F.col("is_training")))
+
+
+def _offset() -> Column:
+    north, east = (F.col(f"next_{axis}") - F.col(f"cell_{axis}") for axis in ("lat", "lon"))
+    return F.struct(north.alias("north"), east.alias("east"))
+
 
-    A heading that was never seen is nearly always a wild position, from which the track returns.
-    """
-    lat, lon = F.col("heading_lat"), F.col("heading_lon")
-    back = F.when((lat != 0) | (lon != 0), _offset(-lat, -lon))
-    turn = F.coalesce("local_turn", "usual_turn", back, _offset(F.lit(1), F.lit(0)))
+def _as_travellers_see(moves: DataFrame) -> DataFrame:
+    """Choose axes in which the last move goes mostly ahead and the latest swerve is positive."""
+    last = F.get("history", 0)
+    along, _ = _swapped(last["north"], last["east"])
+    across = F.transform("history", lambda move: _swapped(move["north"], move["east"])[1])
+    swerve = F.get(F.array_remove(across, 0), 0)
     return (
-        moves.join(model.local, [*CELL, *_HEADING], "left")
-        .join(model.usual, _HEADING, "left")
-        .select(
-            "activity_id",
-            "move_no",
-            *CELL,
-            "next_lat",
-            "next_lon",
-            (F.col("cell_lat") + turn["north"]).alias("predicted_lat"),
-            (F.col("cell_lon") + turn["east"]).alias("predicted_lon"),
-        )
+        moves.withColumn("goes_sideways", F.abs(last["east"]) > F.abs(last["north"]))
+        .withColumn("ahead_sign", F.when(along < 0, -1).otherwise(1))
+        .withColumn("aside_sign", F.when(swerve < 0, -1).otherwise(1))
+        .withColumn("seen", F.transform("history", _turned))
     )
 
 
-def learn_and_predict(activities: DataFrame, trackpoints: DataFrame, target: Target) -> DataFrame:
-    """Learn from the earlier activities, save the model as two tables, and predict the later."""
-    moves = materialize(district_moves(activities, trackpoints), "moves")
-    model = fit(moves.where("is_training"))
-    with target.commit() as commit:
-        commit.replace({USUAL_TURNS: model.usual, LOCAL_TURNS: model.local})
-    saved = TurnModel(commit.read(USUAL_TURNS), commit.read(LOCAL_TURNS))
-    return predict(saved, moves.where(~F.col("is_training")))
+def _swapped(first: Column, second: Column) -> tuple[Column, Column]:
+    """Exchange two values for a traveller who is going east or west."""
+    goes_sideways = F.col("goes_sideways")
+    return (
+        F.when(goes_sideways, second).otherwise(first),
+        F.when(goes_sideways, first).otherwise(second),
+    )
+
+
+def _turned(move: Column) -> Column:
+    along, across = _swapped(move["north"], move["east"])
+    return F.struct(
+        (along * F.col("ahead_sign")).alias("ahead"), (across * F.col("aside_sign")).alias("aside")
+    )
 
 
-def _offset(north: Column, east: Column) -> Column:
-    return F.struct(north.cast("long").alias("north"), east.cast("long").alias("east"))
+def _contexts() -> list[Column]:
+    """Return a move's contexts as hashes, from the most specific to the least."""
+    anywhere = [F.xxhash64(F.lit(order), F.slice("seen", 1, order)) for order in _ORDERS]
+    return [F.xxhash64(*CELL, "history"), *anywhere]

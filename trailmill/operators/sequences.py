@@ -92,6 +92,20 @@ def following(value: Column) -> Running:
     )
 
 
+def recent(value: Column, n: int) -> Running:
+    """The values of up to ``n`` rows before, as an array with the latest first."""
+
+    def latest(arrays_in_order: Column) -> Column:
+        return F.slice(F.flatten(F.reverse(arrays_in_order)), 1, n)
+
+    return Running(
+        F.array(value),
+        lambda v, windows: latest(F.collect_list(v).over(windows.ordered().rowsBetween(-n, -1))),
+        lambda v, order: latest(F.sort_array(F.collect_list(F.struct(order, v.alias("v"))))["v"]),
+        lambda own, carried, _: F.slice(F.concat(own, F.coalesce(carried, F.array())), 1, n),
+    )
+
+
 def last_known(value: Column) -> Running:
     """The nearest earlier value that is not null."""
     return Running(
