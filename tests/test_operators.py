@@ -15,9 +15,10 @@ from trailmill.operators.components import connected_components
 from trailmill.operators.density import density_clusters
 from trailmill.operators.intervals import with_covering_span
 from trailmill.operators.joins import BoxIndex, Extent
+from trailmill.operators.meetings import close_tracks
+from trailmill.operators.nearest import nearest_site
 from trailmill.operators.pagerank import pagerank
 from trailmill.operators.paths import earliest_arrivals, shortest_paths
-from trailmill.operators.proximity import close_pairs, nearest_site
 from trailmill.operators.ranking import exact_median, with_running_totals
 from trailmill.operators.sequences import PairTotals, Sequences
 from trailmill.operators.similarity import similar_partners
@@ -203,21 +204,21 @@ def test_nearest_site_anywhere_on_the_globe(spark, rng):
     ]
 
 
-def test_close_pairs_in_a_crowd_and_at_the_seams_of_the_map(spark, rng):
+def test_close_tracks_in_a_crowd_and_at_the_seams_of_the_map(spark, rng):
     points = [(n, rng.gauss(40, 2e-4), rng.gauss(116, 2e-4), rng.randrange(90)) for n in range(400)]
     for _ in range(150):
         owner, time = rng.randrange(10), rng.randrange(-300, 300)
         points.append((owner, rng.gauss(0, 6e-4), rng.gauss(0, 6e-4) % 360 - 180, time))
         points.append((owner, 90 - rng.uniform(0, 1e-3), rng.uniform(-180, 180), time))
     rows = [(n, *point) for n, point in enumerate(points)]
-    table = frame(spark, "id long, owner long, lat double, lon double, time long", rows)
+    table = frame(spark, "track long, owner long, lat double, lon double, time long", rows)
     expected = [
-        (a[0], b[0]) if a[1] < b[1] else (b[0], a[0])
+        (a[0], b[0])
         for a, b in combinations(rows, 2)
         if a[1] != b[1] and abs(a[4] - b[4]) <= 60 and metres(a[2:4], b[2:4]) <= 50
     ]
-    result = close_pairs(table.drop("owner"), table.select("id", "owner"), metres=50, seconds=60)
-    assert rows_of(result.select("a_id", "b_id").distinct()) == sorted(expected)
+    found = close_tracks(table.drop("owner"), table.select("track", "owner"), metres=50, seconds=60)
+    assert rows_of(found.moments.select("a_shape", "b_shape").distinct()) == expected
 
 
 def test_density_clusters_with_crowds_that_barely_touch(spark, rng):

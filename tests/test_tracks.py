@@ -15,7 +15,7 @@ from trailmill.analytics import cleaning, questions, report
 from trailmill.analytics.simplify import simplify
 from trailmill.functions.geo import has_position
 from trailmill.operators.sequences import BLOCK_ROWS_SETTING
-from trailmill.plans import movement
+from trailmill.plans import geography, movement
 from trailmill.schemas import TRACKPOINTS
 from trailmill.session import using_settings
 from trailmill.sources.tables import read_store, read_table
@@ -87,6 +87,23 @@ def test_stays_longer_than_a_piece_are_found_whole(spark, tmp_path):
         assert_matches_statement(spark, movement.stay_points, folder)
 
 
+@pytest.mark.parametrize(
+    "job", [geography.close_encounters, geography.encounter_groups, geography.contact_chain]
+)
+def test_meetings_among_many_copies_of_few_recordings(spark, tmp_path, job):
+    rng, activities, points = random.Random(4), [], []
+    owners = [["112", "112"], ["a"], ["a", "a"], ["112", "b"], list(map(str, range(300)))]
+    owners += [rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(1, 3)) for _ in range(25)]
+    for users in owners:
+        fixes = [(40 + rng.randrange(9) * 0.0008, rng.randrange(1_200)) for _ in range(2)]
+        for user in users:
+            activities.append((len(activities) + 1, user, None, None, None))
+            for lat, seconds in fixes:
+                points.append(point(len(points), len(activities), lat, seconds=seconds))
+    folder = write_tables(tmp_path, activities=activities, trackpoints=points)
+    assert_matches_statement(spark, job, folder)
+
+
 def test_cleaning_writes_every_point_to_one_of_two_tables(spark, awkward, tmp_path):
     points, target = read_table(spark, str(awkward), TRACKPOINTS), Target(spark, tmp_path)
     for _ in range(2):

@@ -8,9 +8,9 @@ from trailmill.analytics.tracks import owners_of
 from trailmill.functions.steps import is_usable
 from trailmill.functions.times import epoch_seconds, from_epoch_seconds
 from trailmill.operators.components import with_components
-from trailmill.operators.joins import stack, with_membership
+from trailmill.operators.joins import join_lookup, stack, with_membership
+from trailmill.operators.meetings import Meetings, close_tracks
 from trailmill.operators.paths import earliest_arrivals
-from trailmill.operators.proximity import close_pairs
 from trailmill.sources.workspace import materialize
 
 MEETING_METRES = 100.0
@@ -22,35 +22,34 @@ def find_meetings(
     trackpoints: DataFrame,
     metres: float = MEETING_METRES,
     seconds: int = MEETING_SECONDS,
-) -> DataFrame:
-    """Return the meetings of points of different users, possibly with repeats.
-
-    ``user_a`` sorts before ``user_b``. ``time`` is that of the later point, in epoch seconds.
-    """
-    points = trackpoints.where(is_usable()).select(
-        "activity_id", "lat", "lon", epoch_seconds(F.col("date_time")).alias("time")
-    )
-    return close_pairs(points, owners_of(activities), metres, seconds).select(
-        F.col("a_user_id").alias("user_a"),
-        F.col("b_user_id").alias("user_b"),
-        F.col("a_activity_id").alias("activity_a"),
-        F.col("b_activity_id").alias("activity_b"),
-        F.greatest("a_time", "b_time").alias("time"),
+) -> Meetings:
+    """Find when the activities of different users came close. Times are in epoch seconds."""
+    points = trackpoints.where(is_usable()).withColumns(
+        {"track": F.col("activity_id"), "time": epoch_seconds(F.col("date_time"))}
     )
+    return close_tracks(points, owners_of(activities).toDF("track", "owner"), metres, seconds)
 
 
-def pairs_who_met(meetings: DataFrame) -> DataFrame:
+def pairs_who_met(meetings: Meetings) -> DataFrame:
     """Count the pairs of activities in which two users met, with their first and last meeting."""
-    return meetings.groupBy("user_a", "user_b").agg(
-        F.count_distinct("activity_a", "activity_b").alias("n_activity_pairs"),
-        from_epoch_seconds(F.min("time")).alias("first_met"),
-        from_epoch_seconds(F.max("time")).alias("last_met"),
+    spans = meetings.moments.groupBy("a_shape", "b_shape").agg(
+        F.min("time").alias("first"), F.max("time").alias("last")
+    )
+    return (
+        meetings.between_owners(spans)
+        .groupBy(F.col("a_owner").alias("user_a"), F.col("b_owner").alias("user_b"))
+        .agg(
+            F.sum("n_track_pairs").alias("n_activity_pairs"),
+            from_epoch_seconds(F.min("first")).alias("first_met"),
+            from_epoch_seconds(F.max("last")).alias("last_met"),
+        )
     )
 
 
-def encounter_groups(activities: DataFrame, meetings: DataFrame) -> DataFrame:
+def encounter_groups(activities: DataFrame, meetings: Meetings) -> DataFrame:
     """Put every user with an activity in the group of all they are linked to by any meetings."""
-    links = materialize(_as_edges(meetings).drop("time").distinct(), "links")
+    pairs = pairs_who_met(meetings).select("user_a", "user_b")
+    links = materialize(pairs.toDF("src", "dst"), "links")
     ends = links.select(F.explode(F.array("src", "dst")).alias("user_id"))
     contacts = ends.groupBy("user_id").agg(F.count("*").alias("n_contacts"))
     return (
@@ -61,16 +60,30 @@ def encounter_groups(activities: DataFrame, meetings: DataFrame) -> DataFrame:
     )
 
 
-def contact_chain(meetings: DataFrame, source: str = FOCUS_USER) -> DataFrame:
-    """Return whom something could have reached from ``source`` through meetings in time order."""
-    one_way = materialize(_as_edges(meetings).distinct(), "meetings")
-    edges = stack(one_way, one_way.toDF("dst", "src", "time"))
-    direct = edges.where(F.col("src") == source).select(F.col("dst").alias("user_id"))
-    reached = earliest_arrivals(edges, source).select(
+def contact_chain(meetings: Meetings, source: str = FOCUS_USER) -> DataFrame:
+    """Return whom something could have reached from ``source`` through meetings in time order.
+
+    Whoever is reached at a meeting can pass it on at that same time. So it is enough to link all
+    who take part in a meeting to one host among them, instead of to each other.
+    """
+    moments = materialize(meetings.moments.distinct(), "moments")
+    hosts = meetings.owners.groupBy("shape").agg(F.min("owner")).toDF("a_shape", "src")
+    spokes = (
+        join_lookup(moments, hosts, "a_shape")
+        .withColumn("shape", F.explode(F.array_distinct(F.array("a_shape", "b_shape"))))
+        .join(meetings.owners, "shape")
+        .where(F.col("src") != F.col("owner"))
+        .select("src", F.col("owner").alias("dst"), "time")
+    )
+    reached = earliest_arrivals(stack(spokes, spokes.toDF("dst", "src", "time")), source).select(
         F.col("node").alias("user_id"), from_epoch_seconds(F.col("time")).alias("reached_at")
     )
-    return with_membership(reached, direct, "met_source")
+    return with_membership(reached, _met_directly(moments, meetings.owners, source), "met_source")
 
 
-def _as_edges(meetings: DataFrame) -> DataFrame:
-    return meetings.select(F.col("user_a").alias("src"), F.col("user_b").alias("dst"), "time")
+def _met_directly(moments: DataFrame, owners: DataFrame, user_id: str) -> DataFrame:
+    pairs = moments.select("a_shape", "b_shape")
+    both_ways = stack(pairs.toDF("shape", "other"), pairs.toDF("other", "shape"))
+    theirs = both_ways.join(owners.where(F.col("owner") == user_id), "shape", "left_semi")
+    met = theirs.select(F.col("other").alias("shape")).distinct()
+    return join_lookup(owners, met, "shape", "left_semi").select(F.col("owner").alias("user_id"))

@@ -15,7 +15,7 @@ from trailmill.functions.geo import (
 )
 from trailmill.operators.density import density_clusters
 from trailmill.operators.joins import BoxIndex, Extent
-from trailmill.operators.proximity import nearest_site
+from trailmill.operators.nearest import nearest_site
 from trailmill.operators.sequences import position
 
 CLUSTER_METRES = 100.0

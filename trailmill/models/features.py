@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trailmill.functions.steps import has_speed, speed_kmh, step_km, step_seconds
 from trailmill.functions.times import start_year
+from trailmill.session import shuffle_partitions
 
 COMMON_MODES = ("walk", "bike", "bus", "car", "taxi", "subway", "train")
 FIRST_TEST_YEAR = 2010
@@ -44,6 +45,6 @@ def speed_band() -> Column:
 
 def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
     """Lay training rows out by their key alone, so that the same rows give the same model."""
-    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = shuffle_partitions(rows.sparkSession)
     n_partitions = min(rows.count() // _TRAINING_ROWS_PER_TASK + 2, most)
     return rows.repartition(n_partitions, key).sortWithinPartitions(key)

@@ -1,4 +1,4 @@
-"""Joins that need more than a plain ``join`` to scale: hot lookups, and points within boxes."""
+"""Joins that need more than a plain ``join`` to scale: hot keys, fan-outs, points in boxes."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -8,6 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailmill.session import shuffle_partitions
+
 BROADCAST_ROWS_SETTING = "spark.trailmill.broadcastRows"
 
 # Each grid level has cells this many times wider than the one below.
@@ -25,6 +27,15 @@ def join_lookup(
     return rows.join(lookup.hint("rebalance"), on, how)
 
 
+def join_fanning_out(rows: DataFrame, partners: DataFrame, keys: list[str]) -> DataFrame:
+    """Join where few rows give very many, on all shuffle partitions.
+
+    Adaptive execution sizes a join by its input, and would leave this one to a single task.
+    """
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return spread.join(partners.hint("merge"), keys)
+
+
 def with_membership(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: whether ``members`` has a row that equals this one in all its columns."""
     marked = members.distinct().withColumn(flag, F.lit(True))

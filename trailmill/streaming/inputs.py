@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from trailmill.schemas import SCHEMAS
+from trailmill.session import shuffle_partitions
 from trailmill.sources.tables import read_table, table_bytes
 from trailmill.sources.target import Target
 from trailmill.sources.tree import TRAJECTORY_PATH
@@ -82,5 +83,4 @@ class Replay:
 
     def _fit_to_cluster(self, wanted: float) -> int:
         """Round up to a number of partitions, but not beyond what the session shuffles into."""
-        most = int(self._target.spark.conf.get("spark.sql.shuffle.partitions"))
-        return min(max(math.ceil(wanted), 2), most)
+        return min(max(math.ceil(wanted), 2), shuffle_partitions(self._target.spark))
