@@ -62,8 +62,7 @@ MALFORMED_LINES = [
 
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
-    store = _store(rng)
-    tables = store | _delivery(rng, store["activities"]) | _side_inputs(rng)
+    tables = _store(rng) | _delivery(rng) | _side_inputs(rng)
     for rows in tables.values():
         rng.shuffle(rows)
     return tables
@@ -135,7 +134,7 @@ def _store(rng: random.Random) -> dict[str, list[tuple]]:
     return {"gps_users": users, "activities": activities, "trackpoints": points}
 
 
-def _delivery(rng: random.Random, activities: list[tuple]) -> dict[str, list[tuple]]:
+def _delivery(rng: random.Random) -> dict[str, list[tuple]]:
     users = ["112", "007", "7", "1000", "113", "new"]
     lines, labels = [], {user: [] for user in [*users[:-1], "no files"]}
     for user in users:

@@ -1,4 +1,4 @@
-"""The shared Spark session, the sample tables, and the settings that imitate a large cluster."""
+"""The shared Spark session and input tables."""
 
 import os
 from pathlib import Path
@@ -7,20 +7,9 @@ import pytest
 
 from tests.awkward_tables import awkward_tables
 from tests.building import write_tables
-from trailmill.operators.joins import BROADCAST_ROWS_SETTING
-from trailmill.operators.sequences import BLOCK_ROWS_SETTING
+from tests.large_cluster import AS_IF_HUGE
 from trailmill.session import build_session, using_settings
 
-# Under these settings small tables take the paths of huge ones: sequences are cut into blocks,
-# nothing is broadcast, and no shuffle is merged into a single task.
-AS_IF_HUGE = {
-    BLOCK_ROWS_SETTING: 4,
-    BROADCAST_ROWS_SETTING: 0,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.coalescePartitions.enabled": False,
-    "spark.sql.shuffle.partitions": 3,
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

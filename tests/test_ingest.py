@@ -14,6 +14,7 @@ from trailmill.ingest.recordings import (
     MalformedDelivery,
 )
 from trailmill.maintenance.integrity import orphans
+from trailmill.plans import loading
 from trailmill.schemas import ACTIVITIES, STORE_SCHEMAS, TRACKPOINTS, USERS
 from trailmill.sources.deliveries import read_delivery
 from trailmill.sources.tables import read_store
@@ -84,7 +85,7 @@ def test_a_load_that_crashes_resumes_to_the_same_tables(
 
 def test_a_merge_keeps_the_store_and_can_be_repeated(spark, awkward, delivery, unbroken, tmp_path):
     store, target = read_store(spark, str(awkward)), Target(spark, tmp_path)
-    once = load.merge_delivery(store, delivery, target)
+    once = load.merge_delivery(delivery, target, base=store)
     merged = read_store(spark, target.path)
 
     is_new = F.col("id") > 2**41
@@ -95,7 +96,10 @@ def test_a_merge_keeps_the_store_and_can_be_repeated(spark, awkward, delivery, u
     assert merged.trackpoints.select("id").distinct().count() == merged.trackpoints.count()
     assert_same_rows(orphans(merged), orphans(store))
 
-    twice = load.merge_delivery(merged, delivery, target)
+    again = loading.ingest_merge_delivery(spark, str(awkward), target.path)
+    assert set(rows_of(again, "is_new", "n_added")) == {(False, 0)}
+    twice = target.snapshot()
+    assert set(once.folders(TRACKPOINTS)) <= set(twice.folders(TRACKPOINTS))
     assert twice.read(load.SKIPPED_FILES).count() == once.read(SOURCE_FILES).count()
     for table in STORE_SCHEMAS:
         assert_same_rows(twice.read(table), once.read(table))

@@ -16,7 +16,7 @@ from trailmill.sources.deliveries import read_delivery
 from trailmill.sources.files import SharedPath
 from trailmill.sources.tables import read_store
 from trailmill.sources.target import Target
-from trailmill.sources.tree import read_tree, write_trajectory_files, write_tree
+from trailmill.sources.tree import Tree, write_trajectory_files, write_tree
 
 
 def test_a_failed_commit_leaves_the_target_as_it_was(spark, tmp_path):
@@ -75,7 +75,7 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
 def test_a_delivery_survives_being_a_folder_tree(spark, awkward, tmp_path):
     delivery, root = read_delivery(spark, str(awkward)), str(tmp_path / "a tree")
     write_tree(delivery, root, line_end="\r")
-    read_back = read_tree(spark, root)
+    read_back = read_delivery(spark, root)
     for actual, expected in zip(read_back[:3], delivery[:3]):
         assert_same_rows(actual, expected)
     assert delivery.folders.subtract(read_back.folders).isEmpty()
@@ -95,7 +95,7 @@ def test_large_files_are_read_in_ranges_with_any_line_ends(spark, tmp_path, rang
     folder.mkdir(parents=True)
     for name, content in contents.items():
         (folder / name).write_bytes(content.encode())
-    assert rows_of(read_tree(spark, str(tmp_path), range_bytes).trajectory_lines) == [
+    assert rows_of(Tree(spark, str(tmp_path), range_bytes).trajectory_lines()) == [
         ("1", name, line_no, line.decode())
         for name, content in sorted(contents.items())
         for line_no, line in enumerate(content.encode().splitlines(), 1)

@@ -67,6 +67,7 @@ def _winners(moments: DataFrame, spans: DataFrame, key: str) -> DataFrame:
         .agg(F.max("value").alias("value"))
     )
     probes = moments.select("*", level).withColumn("node", node_of(F.col("time")))
-    hits = join_lookup(probes, nodes, [key, "level", "node"]).select(key, "time", "value")
-    covered_or_not = hits.unionByName(moments, allowMissingColumns=True)
-    return covered_or_not.groupBy(key, "time").agg(F.max("value").alias("value"))
+    # Spark's estimates miss the growth by explode, so neither side may be broadcast on their word.
+    hits = join_lookup(probes.hint("merge"), nodes, [key, "level", "node"])
+    offers = hits.select(key, "time", "value").unionByName(moments, allowMissingColumns=True)
+    return offers.groupBy(key, "time").agg(F.max("value").alias("value"))

@@ -2,7 +2,8 @@
 
 A plain window sorts all rows of a key in one place. Here a long sequence is cut into consecutive
 blocks of bounded size. The window runs within each block, and what has to cross a block's edge
-travels as one summary row per block.
+travels as one summary row per block. Results never depend on how the ids are spread, but a key has
+few summaries only if its ids are reasonably dense, as those from a counter are.
 """
 
 from collections.abc import Callable, Mapping, Sequence

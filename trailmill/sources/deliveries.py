@@ -5,15 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from trailmill.schemas import DELIVERY_SCHEMAS
 from trailmill.sources.files import SharedPath
 from trailmill.sources.tables import Delivery, read_tables
-from trailmill.sources.tree import read_tree
+from trailmill.sources.tree import Tree
+from trailmill.sources.workspace import materialize
 
 
 def read_raw(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Read some of a delivery's tables. A folder that has a ``Data`` folder is taken as a tree."""
+    """Read some of a delivery's tables. A folder that has a ``Data`` folder is taken as a tree.
+
+    A tree's many small files are read only once, into Parquet, however often a job goes over them.
+    """
     if not SharedPath(spark, f"{data_dir}/Data").exists():
         return read_tables(spark, data_dir, *names)
-    tables = dict(zip(DELIVERY_SCHEMAS, read_tree(spark, data_dir)))
-    return [tables[name] for name in names]
+    tree = Tree(spark, data_dir)
+    return [materialize(getattr(tree, name)(), name) for name in names]
 
 
 def read_delivery(spark: SparkSession, data_dir: str) -> Delivery:

@@ -27,7 +27,7 @@ from trailmill.operators.batches import rows_of, to_batches
 from trailmill.operators.joins import stack
 from trailmill.sources.files import SharedPath
 from trailmill.sources.tables import Delivery
-from trailmill.sources.workspace import materialize
+from trailmill.sources.workspace import fits_broadcast, materialize
 
 RANGE_BYTES = 16 << 20
 _TASK_BYTES = 128 << 20
@@ -40,31 +40,38 @@ _ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "size": pa.int
 _RANGE = pa.schema({"path": pa.string(), "start": pa.int64(), "lines": pa.list_(pa.binary())})
 
 
-def read_tree(spark: SparkSession, root: str, range_bytes: int = RANGE_BYTES) -> Delivery:
-    """Read a tree into the tables of a delivery. Lines may end in LF, CRLF or CR."""
-    uri = SharedPath(spark, root).uri()
-    entries = materialize(_list_tree(spark, uri), "listing")
-    files, path = entries.where(~F.col("is_folder")), F.col("path")
+class Tree:
+    """Lists a tree once and reads it as the tables of a delivery. Lines end in LF, CRLF or CR.
 
-    def lines(chosen: Column, *keys: Column) -> DataFrame:
-        found = _read_lines(files.where(chosen), uri, range_bytes)
-        return found.select(*keys, "line_no", "line_text")
+    Spark takes these tables to be as small as the listing, so write them down before joining them.
+    """
 
-    label_user = F.regexp_extract(path, _LABELS_PATH, 1).alias("user_id")
-    return Delivery(
-        trajectory_lines=read_trajectory_files(files, root, range_bytes),
-        label_lines=lines(path.rlike(_LABELS_PATH), label_user),
-        labeled_ids=lines(path == _LABELED_IDS_PATH).select("line_text"),
-        folders=entries.where("is_folder").select(path.alias("folder_path")),
-    )
+    def __init__(self, spark: SparkSession, root: str, range_bytes: int = RANGE_BYTES):
+        self._root, self._range_bytes = root, range_bytes
+        self._entries = materialize(_list_tree(spark, SharedPath(spark, root).uri()), "listing")
+        self._files = self._entries.where(~F.col("is_folder"))
+
+    def trajectory_lines(self) -> DataFrame:
+        return read_trajectory_files(self._files, self._root, self._range_bytes)
+
+    def label_lines(self) -> DataFrame:
+        files = self._files.where(F.col("path").rlike(_LABELS_PATH))
+        user_id = F.regexp_extract("path", _LABELS_PATH, 1)
+        return _read_lines(files, self._root, self._range_bytes, user_id=user_id)
+
+    def labeled_ids(self) -> DataFrame:
+        files = self._files.where(F.col("path") == _LABELED_IDS_PATH)
+        return _read_lines(files, self._root, self._range_bytes).select("line_text")
+
+    def dataset_folders(self) -> DataFrame:
+        return self._entries.where("is_folder").select(F.col("path").alias("folder_path"))
 
 
 def read_trajectory_files(files: DataFrame, root: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Read the trajectory files among ``files``, given by their ``path`` in a tree and ``size``."""
-    path = F.col("path")
-    chosen = files.where(path.rlike(rf"\A{TRAJECTORY_PATH}"))
-    lines = _read_lines(chosen, SharedPath(files.sparkSession, root).uri(), range_bytes)
-    return lines.select(*_trajectory_keys(path), "line_no", "line_text")
+    chosen = files.where(F.col("path").rlike(rf"\A{TRAJECTORY_PATH}"))
+    user_id, file_name = (F.regexp_extract("path", TRAJECTORY_PATH, group) for group in (1, 2))
+    return _read_lines(chosen, root, range_bytes, user_id=user_id, file_name=file_name)
 
 
 def write_trajectory_files(trajectory_lines: DataFrame, root: str, line_end: str = "\n") -> None:
@@ -81,7 +88,8 @@ def write_tree(delivery: Delivery, root: str, line_end: str = "\n") -> None:
         _with_path(delivery.labeled_ids.withColumn("line_no", F.lit(1)), F.lit(_LABELED_IDS_PATH)),
     )
     _write_files(lines, root, line_end)
-    folder = _checked(F.col("folder_path"), r"\AData(?:/(?!\.\.(?:/|\z))[^/]+)+\z")
+    path = F.col("folder_path")
+    folder = _checked(path, path.startswith("Data/") & ~F.array_contains(F.split(path, "/"), ".."))
     uri = SharedPath(lines.sparkSession, root).uri()
     _run(delivery.folders.select(folder.alias("path")), partial(_make_folders, uri=uri))
 
@@ -91,26 +99,19 @@ def _trajectory_path() -> Column:
     return F.concat(F.lit("Data/"), _name("user_id"), F.lit("/Trajectory/"), _name("file_name"))
 
 
-def _trajectory_keys(path: Column) -> list[Column]:
-    """Take ``user_id`` and ``file_name`` from the end of a trajectory file's path."""
-    return [
-        F.regexp_extract(path, TRAJECTORY_PATH, 1).alias("user_id"),
-        F.regexp_extract(path, TRAJECTORY_PATH, 2).alias("file_name"),
-    ]
-
-
 def _with_path(lines: DataFrame, path: Column) -> DataFrame:
     return lines.select(path.alias("path"), "line_no", "line_text")
 
 
-def _checked(text: Column, pattern: str) -> Column:
+def _checked(text: Column, is_usable: Column) -> Column:
     """Fail the job rather than let a value from the data lead outside the tree."""
     problem = F.raise_error(F.concat(F.lit("not usable as a name in a folder tree: "), text))
-    return F.when(text.rlike(pattern), text).otherwise(problem)
+    return F.when(is_usable, text).otherwise(problem)
 
 
 def _name(column: str) -> Column:
-    return _checked(F.col(column), r"\A(?!\.\.?\z)[^/]+\z")
+    name = F.col(column)
+    return _checked(name, ~name.contains("/") & ~name.isin("", ".", ".."))
 
 
 def _open(uri: str) -> pyarrow.fs.FileSystem:
@@ -153,8 +154,12 @@ def _list_below(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.Reco
     return to_batches(entries(), _ENTRY)
 
 
-def _read_lines(files: DataFrame, uri: str, range_bytes: int) -> DataFrame:
-    """Return ``path``, ``line_no`` and ``line_text``. Files of several ranges are counted first."""
+def _read_lines(files: DataFrame, root: str, range_bytes: int, **keys: Column) -> DataFrame:
+    """Return the ``keys`` taken from each file's path, ``line_no`` and ``line_text``.
+
+    A file of several ranges is read twice, the first time to count the lines in each range.
+    """
+    uri = SharedPath(files.sparkSession, root).uri()
     total, largest = files.agg(F.sum("size"), F.max("size")).fillna(0).first()
     cores = files.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(cores, math.ceil(total / _TASK_BYTES))
@@ -175,9 +180,12 @@ def _read_lines(files: DataFrame, uri: str, range_bytes: int) -> DataFrame:
         offsets = large.withColumn("n_lines", F.size("lines")).select(
             "path", "start", (so_far - F.col("n_lines")).alias("lines_before")
         )
-        ranges = stack(ranges, large.join(materialize(offsets, "offsets"), ["path", "start"]))
-    return ranges.select("path", "lines_before", F.posexplode("lines")).select(
-        "path",
+        offsets = materialize(offsets, "offsets")
+        strategy = "broadcast" if fits_broadcast(offsets) else "merge"
+        ranges = stack(ranges, large.join(offsets.hint(strategy), ["path", "start"]))
+    lines = ranges.withColumns(keys).select(*keys, "lines_before", F.posexplode("lines"))
+    return lines.select(
+        *keys,
         (F.col("lines_before") + F.col("pos") + 1).alias("line_no"),
         F.make_valid_utf8(F.col("col").cast("string")).alias("line_text"),
     )
