@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmill.analytics.tracks import tracks_of
+from trailmill.analytics.tracks import PIECE, tracks_of
 from trailmill.functions.geo import has_position, wrap_longitude
 from trailmill.operators.batches import group_starts, whole_groups
 from trailmill.operators.sequences import first_before
@@ -16,8 +16,6 @@ from trailmill.operators.sequences import first_before
 TOLERANCE_M = 25.0
 METRES_PER_DEGREE = 111_195
 
-_PIECE = ["activity_id", "piece"]
-
 
 def simplify(trackpoints: DataFrame, tolerance_m: float = TOLERANCE_M) -> DataFrame:
     """Keep a few valid positions, such that every other lies within the tolerance of their line.
@@ -34,7 +32,7 @@ def simplify(trackpoints: DataFrame, tolerance_m: float = TOLERANCE_M) -> DataFr
         .where(has_position())
         .with_running(origin_lat=first_before(F.col("lat")), origin_lon=first_before(F.col("lon")))
         .in_pieces()
-        .select(*_PIECE, "id", "lat", "lon", x, y)
+        .select(*PIECE, "id", "lat", "lon", x, y)
     )
     kept = pieces.mapInArrow(partial(_simplify_pieces, tolerance=tolerance_m), pieces.schema)
     return kept.select(F.col("id").alias("point_id"), "activity_id", "lat", "lon")
@@ -43,9 +41,9 @@ def simplify(trackpoints: DataFrame, tolerance_m: float = TOLERANCE_M) -> DataFr
 def _simplify_pieces(
     batches: Iterable[pa.RecordBatch], tolerance: float
 ) -> Iterator[pa.RecordBatch]:
-    for points in whole_groups(batches, _PIECE):
+    for points in whole_groups(batches, PIECE):
         plane = points["x"].to_numpy() + 1j * points["y"].to_numpy()
-        keep = _shape_points(plane, group_starts(points, _PIECE), tolerance)
+        keep = _shape_points(plane, group_starts(points, PIECE), tolerance)
         yield from points.filter(keep).to_batches()
 
 

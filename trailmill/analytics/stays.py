@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from trailmill.analytics.tracks import tracks_of
+from trailmill.analytics.tracks import PIECE, tracks_of
 from trailmill.functions.geo import EARTH_RADIUS_M, SLACK_M, chord_m
 from trailmill.functions.steps import is_usable
 from trailmill.functions.times import epoch_seconds, from_epoch_seconds
@@ -33,7 +33,6 @@ STAY_SECONDS = 1_200
 # one running minimum or maximum serve all groups.
 _ALL_TIMES = 1 << 39
 
-_PIECE = ["activity_id", "piece"]
 _STAY = (
     "activity_id long, first_point_id long, last_point_id long, lat double, lon double, "
     "arrived_at long, left_at long, n_points long"
@@ -48,7 +47,7 @@ def stay_points(
     tracks = tracks_of(trackpoints).where(is_usable())
     time = epoch_seconds(F.col("date_time")).alias("time")
     weight = F.lit(1).cast("long").alias("weight")
-    pieces = tracks.in_pieces().select(*_PIECE, "id", "lat", "lon", time, weight)
+    pieces = tracks.in_pieces().select(*PIECE, "id", "lat", "lon", time, weight)
     if tracks.blocked:
         pieces = _cut_between_stays(pieces, scan)
     stays = pieces.mapInArrow(scan.stays, _STAY)
@@ -62,13 +61,13 @@ def _cut_between_stays(pieces: DataFrame, scan: "_Scan") -> DataFrame:
     in_order = Window.partitionBy("activity_id").orderBy("piece")
     last_cut = F.max("cut").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     own_cut = F.when(F.col("is_after_cut"), F.col("piece"))
-    cuts = marked.groupBy(*_PIECE).agg(F.max(own_cut).alias("cut")).withColumn("cut", last_cut)
+    cuts = marked.groupBy(*PIECE).agg(F.max(own_cut).alias("cut")).withColumn("cut", last_cut)
     return (
-        marked.join(materialize(cuts.dropna(), "cuts"), _PIECE, "left")
+        marked.join(materialize(cuts.dropna(), "cuts"), PIECE, "left")
         .withColumn("piece", F.coalesce(own_cut, "cut", F.lit(0)))
         .select(pieces.columns)
-        .repartition(*_PIECE)
-        .sortWithinPartitions(*_PIECE, "id")
+        .repartition(*PIECE)
+        .sortWithinPartitions(*PIECE, "id")
     )
 
 
@@ -85,7 +84,7 @@ class _Scan:
         return 2 * self.reach + SLACK_M
 
     def stays(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for points in whole_groups(batches, _PIECE):
+        for points in whole_groups(batches, PIECE):
             runs = list(self._long_runs(*_arrays(points)))
             first, last = np.array(runs, dtype=np.int64).reshape(-1, 2).T
             anchors, ends = points.take(first), points.take(last)
@@ -103,7 +102,7 @@ class _Scan:
             yield from pa.table(columns).to_batches()
 
     def cut_and_fold(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for points in whole_groups(batches, _PIECE):
+        for points in whole_groups(batches, PIECE):
             space, time, bounds = _arrays(points)
             is_after_cut = points["piece"].to_numpy() == 0
             for start, stop in pairwise(bounds):
@@ -169,7 +168,7 @@ def _arrays(points: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lat, lon = np.radians(points["lat"].to_numpy()), np.radians(points["lon"].to_numpy())
     ring = np.cos(lat)
     space = np.column_stack([ring * np.cos(lon), ring * np.sin(lon), np.sin(lat)]) * EARTH_RADIUS_M
-    return space, points["time"].to_numpy(), np.append(group_starts(points, _PIECE), len(space))
+    return space, points["time"].to_numpy(), np.append(group_starts(points, PIECE), len(space))
 
 
 def _rows_that_matter(space: np.ndarray, time: np.ndarray, bounds: np.ndarray) -> np.ndarray:

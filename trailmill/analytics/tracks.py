@@ -23,6 +23,9 @@ from trailmill.functions.times import duration_seconds, start_year
 from trailmill.operators.sequences import PairTotals, Sequences, position, sum_before
 from trailmill.sources.workspace import measured
 
+# What tells the pieces of ``tracks_of(...).in_pieces()`` apart.
+PIECE = ["activity_id", "piece"]
+
 # The levels of the distance report, with the columns each one groups by.
 _ROLLUP_LEVELS = {
     "user_mode_year": ["user_id", "transportation_mode", "year"],

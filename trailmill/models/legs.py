@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from trailmill.analytics.tracks import steps_of, summarise_runs, tracks_of
+from trailmill.analytics.tracks import PIECE, steps_of, summarise_runs, tracks_of
 from trailmill.functions.steps import step_km, step_seconds
 from trailmill.functions.times import MINUTE
 from trailmill.models.features import (
@@ -33,7 +33,6 @@ MODEL = "speeds_by_mode"
 # The log-likelihood that a change of mode must gain. A minute of travel counts as one observation.
 SWITCH_COST = 5.0
 
-_PIECE = ["activity_id", "piece"]
 # Every mode gives each band at least this probability, so a wild position can't start a leg.
 _FLOOR = 0.005
 
@@ -57,7 +56,7 @@ def find_legs(
     recording that never moves, and where nothing was learned.
     """
     pieces = _observed(trackpoints, activities).in_pieces()
-    pieces = pieces.select(*_PIECE, "id", "date_time", "km", "band", "minutes")
+    pieces = pieces.select(*PIECE, "id", "date_time", "km", "band", "minutes")
     decoded = pieces.mapInArrow(
         partial(_decode_pieces, scores=_log_likelihoods(model), switch_cost=switch_cost),
         StructType([*pieces.schema, StructField("mode", LongType())]),
@@ -99,8 +98,8 @@ def _decode_pieces(
     batches: Iterable[pa.RecordBatch], scores: np.ndarray, switch_cost: float
 ) -> Iterator[pa.RecordBatch]:
     known = np.flatnonzero(~np.isnan(scores[0]))
-    for points in whole_groups(batches, _PIECE):
-        minutes, starts = points["minutes"].to_numpy(), group_starts(points, _PIECE)
+    for points in whole_groups(batches, PIECE):
+        minutes, starts = points["minutes"].to_numpy(), group_starts(points, PIECE)
         lengths = np.diff(starts, append=len(minutes))
         modes = np.full(len(minutes), -1)
         if len(known):

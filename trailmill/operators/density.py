@@ -19,7 +19,7 @@ from trailmill.sources.workspace import materialize
 
 # Two boxes with at most this many pairs of spots are settled by comparing the spots.
 _FEW_PAIRS = 4_096
-# Parts per axis into which a box is divided when its corners leave a link undecided.
+# Parts per axis into which a box is divided when its extent leaves a link undecided.
 _SUBDIVISIONS = 4
 
 

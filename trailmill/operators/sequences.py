@@ -173,10 +173,10 @@ def position() -> Running:
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows that form one sequence per key. Keys and order are not null, and the order has no ties.
+    """Rows that form one sequence per key. Running values need an order without nulls or ties.
 
-    The constructors run one small job that counts the rows per key. Where no sequence exceeds a
-    block, the rows are shuffled once and all further steps are plain windows on that partitioning.
+    The constructors run one job that counts the rows per key. Where no sequence exceeds a block,
+    the rows are shuffled once and all further steps are plain windows on that partitioning.
     """
 
     rows: DataFrame
