@@ -4,6 +4,8 @@ import math
 import random
 from itertools import groupby, pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +15,7 @@ from tests.building import METRES_PER_DEGREE, frame, point, rows_of, write_table
 from tests.comparison import assert_matches_statement, assert_same_rows
 from trailmill.analytics import cleaning, questions, report
 from trailmill.analytics.simplify import simplify
+from trailmill.analytics.stay_scan import StayScan
 from trailmill.functions.geo import has_position
 from trailmill.operators.sequences import BLOCK_ROWS_SETTING
 from trailmill.plans import geography, movement
@@ -87,6 +90,26 @@ def test_stays_longer_than_a_piece_are_found_whole(spark, tmp_path):
         assert_matches_statement(spark, movement.stay_points, folder)
 
 
+def test_a_stretch_without_any_cut_is_scanned_in_several_passes(spark, tmp_path):
+    rng, points, north, seconds = random.Random(8), [], 0.0, 0
+    for n_points, metres, pause in [(400, 0, 20), (150, 3, 60), (200, 0, 0), (300, 0, 9)]:
+        for _ in range(n_points):
+            north, seconds = north + metres, seconds + pause
+            lat, lon = (rng.gauss(mean, 25) / METRES_PER_DEGREE for mean in (north, 0))
+            points.append(point(len(points), 1, lat, lon, seconds=seconds))
+    folder = write_tables(tmp_path, trackpoints=points)
+    with using_settings(spark, {BLOCK_ROWS_SETTING: 32}):
+        assert_matches_statement(spark, movement.stay_points, folder)
+
+
+def test_the_outline_of_a_long_stop_is_a_tiny_part_of_it():
+    lat, lon = np.random.default_rng(1).normal([[40], [116]], 1e-4, (2, 60_000))
+    key, time = np.ones(60_000, np.int64), np.arange(60_000)
+    rows = pa.record_batch({"activity_id": key, "piece": key, "lat": lat, "lon": lon, "time": time})
+    (marked,) = StayScan(reach=200, min_seconds=1_200).prepare([rows])
+    assert marked["is_outline"].true_count < 300
+
+
 @pytest.mark.parametrize(
     "job", [geography.close_encounters, geography.encounter_groups, geography.contact_chain]
 )

@@ -4,190 +4,110 @@ A scan starts with the first point as its anchor. The anchor's run lasts until a
 from it. If the run took long enough it is a stay and the scan continues after it; otherwise the
 next point becomes the anchor. Each decision depends on the one before, so no window expresses it.
 
-A long activity is scanned in parallel all the same. It is cut at points that provably lie in no
-stay, and fixes that only repeat a position are folded into one row with a ``weight``. What can't be
-divided is an unbroken stretch of differing positions that all move at less than a slow walk.
+A long activity is scanned in parallel all the same, in stretches between points that provably lie
+in no stay. A stretch that is itself long, such as a logger left on a desk, is taken a few pieces at
+a time. Of its later pieces the scan sees only the outline: the few points at which a run can end.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import pairwise
+from collections.abc import Iterator
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from trailmill.analytics.stay_scan import StayScan
 from trailmill.analytics.tracks import PIECE, tracks_of
-from trailmill.functions.geo import EARTH_RADIUS_M, SLACK_M, chord_m
+from trailmill.functions.geo import chord_m
 from trailmill.functions.steps import is_usable
 from trailmill.functions.times import epoch_seconds, from_epoch_seconds
-from trailmill.operators.batches import group_starts, whole_groups
+from trailmill.operators.joins import stack
+from trailmill.operators.sequences import block_rows
 from trailmill.sources.workspace import materialize
 
 STAY_RADIUS_M = 200.0
 STAY_SECONDS = 1_200
 
-# More seconds than lie between any two times. Shifting each group of rows by a multiple of it lets
-# one running minimum or maximum serve all groups.
-_ALL_TIMES = 1 << 39
-
-_STAY = (
-    "activity_id long, first_point_id long, last_point_id long, lat double, lon double, "
-    "arrived_at long, left_at long, n_points long"
-)
+_STRETCH = ["activity_id", "stretch"]
+_PIECES_PER_SCAN = 4
 
 
 def stay_points(
     trackpoints: DataFrame, radius_m: float = STAY_RADIUS_M, min_seconds: int = STAY_SECONDS
 ) -> DataFrame:
     """Return the runs of usable points that remain within ``radius_m`` for ``min_seconds``."""
-    scan = _Scan(chord_m(radius_m), min_seconds)
+    scan = StayScan(chord_m(radius_m), min_seconds)
     tracks = tracks_of(trackpoints).where(is_usable())
-    time = epoch_seconds(F.col("date_time")).alias("time")
-    weight = F.lit(1).cast("long").alias("weight")
-    pieces = tracks.in_pieces().select(*PIECE, "id", "lat", "lon", time, weight)
+    values = [*PIECE, "id", "lat", "lon", epoch_seconds(F.col("date_time")).alias("time")]
     if tracks.blocked:
-        pieces = _cut_between_stays(pieces, scan)
-    stays = pieces.mapInArrow(scan.stays, _STAY)
-    return stays.withColumns({n: from_epoch_seconds(F.col(n)) for n in ("arrived_at", "left_at")})
+        stays = stack(*_scan_stretches(tracks.in_pieces().select(*values, "seq"), scan))
+        n_points = F.col("last.seq") - F.col("first.seq") + 1
+    else:
+        points = tracks.in_pieces().select(*values, F.lit(True).alias("may_anchor"))
+        stays, n_points = _long_runs(points.drop("piece"), ["activity_id"], scan), F.col("n_rows")
+    return stays.select(
+        "first.activity_id",
+        F.col("first.id").alias("first_point_id"),
+        F.col("last.id").alias("last_point_id"),
+        "first.lat",
+        "first.lon",
+        from_epoch_seconds(F.col("first.time")).alias("arrived_at"),
+        from_epoch_seconds(F.col("last.time")).alias("left_at"),
+        n_points.alias("n_points"),
+    )
+
 
+def _long_runs(points: DataFrame, keys: list[str], scan: StayScan) -> DataFrame:
+    """Scan groups that lie in order, and return the ``first`` and ``last`` row of each stay."""
+    ends = StructType().add("first", points.schema).add("last", points.schema)
+    return points.mapInArrow(partial(scan.stays, keys=keys), ends.add("n_rows", "long"))
+
+
+def _in_stretches(pieces: DataFrame, scan: StayScan) -> DataFrame:
+    """Number each activity's remaining points by ``row``; a ``stretch`` is named by its first."""
+    marks = StructType.fromDDL("row long, is_after_cut boolean, is_outline boolean")
+    marked = pieces.mapInArrow(scan.prepare, StructType([*pieces.schema, *marks]))
+    marked = materialize(marked, "pieces")
 
-def _cut_between_stays(pieces: DataFrame, scan: "_Scan") -> DataFrame:
-    """Hand the points before each piece's cut to the last piece that has one."""
-    schema = StructType([*pieces.schema, StructField("is_after_cut", BooleanType())])
-    marked = materialize(pieces.mapInArrow(scan.cut_and_fold, schema), "pieces")
     in_order = Window.partitionBy("activity_id").orderBy("piece")
-    last_cut = F.max("cut").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    own_cut = F.when(F.col("is_after_cut"), F.col("piece"))
-    cuts = marked.groupBy(*PIECE).agg(F.max(own_cut).alias("cut")).withColumn("cut", last_cut)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    is_after_cut, rows_before = F.col("is_after_cut"), F.col("rows_before")
+    summaries = (
+        marked.groupBy(*PIECE)
+        .agg(F.count("*").alias("size"), F.min(F.when(is_after_cut, F.col("row"))).alias("cut"))
+        .withColumn("rows_before", F.sum("size").over(earlier))
+        .withColumn("cut", F.col("cut") + rows_before)
+        .withColumn("last_cut", F.max("cut").over(earlier))
+        .where(rows_before > 0)
+    )
+    stretch = F.when(is_after_cut, F.col("cut")).otherwise(F.col("last_cut"))
     return (
-        marked.join(materialize(cuts.dropna(), "cuts"), PIECE, "left")
-        .withColumn("piece", F.coalesce(own_cut, "cut", F.lit(0)))
-        .select(pieces.columns)
-        .repartition(*PIECE)
-        .sortWithinPartitions(*PIECE, "id")
+        marked.join(materialize(summaries, "cuts"), PIECE, "left")
+        .fillna(0, ["rows_before", "cut", "last_cut"])
+        .withColumns({"row": F.col("row") + rows_before, "stretch": stretch})
     )
 
 
-@dataclass(frozen=True)
-class _Scan:
-    """The work inside a task. ``reach`` is the radius of a stay as a straight line."""
-
-    reach: float
-    min_seconds: int
-
-    @property
-    def width(self) -> float:
-        """The distance beyond which two points can't belong to the same run."""
-        return 2 * self.reach + SLACK_M
-
-    def stays(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for points in whole_groups(batches, PIECE):
-            runs = list(self._long_runs(*_arrays(points)))
-            first, last = np.array(runs, dtype=np.int64).reshape(-1, 2).T
-            anchors, ends = points.take(first), points.take(last)
-            points_before = np.append(0, np.cumsum(points["weight"].to_numpy()))
-            columns = {
-                "activity_id": anchors["activity_id"],
-                "first_point_id": anchors["id"],
-                "last_point_id": ends["id"],
-                "lat": anchors["lat"],
-                "lon": anchors["lon"],
-                "arrived_at": anchors["time"],
-                "left_at": ends["time"],
-                "n_points": points_before[last + 1] - points_before[first],
-            }
-            yield from pa.table(columns).to_batches()
-
-    def cut_and_fold(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for points in whole_groups(batches, PIECE):
-            space, time, bounds = _arrays(points)
-            is_after_cut = points["piece"].to_numpy() == 0
-            for start, stop in pairwise(bounds):
-                if not is_after_cut[start]:
-                    is_after_cut[self._cut(space[:stop], time, start) : stop] = True
-            kept = _rows_that_matter(space, time, bounds)
-            folded = points.drop_columns("weight").take(kept)
-            folded = folded.append_column("weight", pa.array(np.diff(kept, append=len(time))))
-            yield from folded.append_column("is_after_cut", [is_after_cut[kept]]).to_batches()
-
-    def _long_runs(
-        self, space: np.ndarray, time: np.ndarray, bounds: np.ndarray
-    ) -> Iterator[tuple[int, int]]:
-        """Yield the first and last row of each stay."""
-        is_jump = np.linalg.norm(np.diff(space, axis=0), axis=1) > self.width
-        bounds = np.union1d(bounds, np.flatnonzero(is_jump) + 1)
-        stop = np.repeat(bounds[1:], np.diff(bounds))
-        last_of, free = np.full(len(time), -1), 0
-        for anchor in self._hopeful_anchors(space, time, stop).tolist():
-            if anchor < free:
-                continue
-            if last_of[anchor] < 0:
-                self._follow_run(space[: stop[anchor]], anchor, last_of)
-            if time[last_of[anchor]] - time[anchor] >= self.min_seconds:
-                yield anchor, last_of[anchor]
-                free = last_of[anchor] + 1
-
-    def _follow_run(self, space: np.ndarray, anchor: int, last_of: np.ndarray) -> None:
-        """Note where the anchor's run ends, also for the rows in it whose run must end there too.
-
-        Without that, a long stop that ends with a clock fault would be walked once for each point.
-        """
-        stop = anchor + _run_length(space[anchor:], self.reach)
-        run = space[anchor:stop]
-        from_centre = np.linalg.norm(run - run.mean(axis=0), axis=1)
-        ends_alike = from_centre + from_centre.max() + SLACK_M <= self.reach
-        if stop < len(space):
-            ends_alike &= np.linalg.norm(run - space[stop], axis=1) > self.reach
-        last_of[anchor] = last_of[anchor + np.flatnonzero(ends_alike)] = stop - 1
-
-    def _hopeful_anchors(self, space: np.ndarray, time: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        """Rule out, all at once, the points that are out of reach when their time is first up."""
-        clock = time + stop * _ALL_TIMES
-        due = np.searchsorted(np.maximum.accumulate(clock), clock + self.min_seconds)
-        due = np.maximum(due, np.arange(len(time)))
-        anchors = np.flatnonzero(due < stop)
-        return anchors[np.linalg.norm(space[due[anchors]] - space[anchors], axis=1) <= self.reach]
-
-    def _cut(self, space: np.ndarray, time: np.ndarray, start: int) -> int:
-        """Find a row after ``start`` that no stay shares with the row before it, or the end."""
-        row = start + _run_length(space[start:], self.width)
-        while row < len(space):
-            first = row - _run_length(space[row::-1], self.width) + 1
-            stop = row + _run_length(space[row:], self.width)
-            if first == row or (stop < len(space) and np.ptp(time[first:stop]) < self.min_seconds):
-                break
-            row = stop
-        return row
-
-
-def _arrays(points: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the positions as x, y and z in metres, the times, and the bounds of the pieces."""
-    lat, lon = np.radians(points["lat"].to_numpy()), np.radians(points["lon"].to_numpy())
-    ring = np.cos(lat)
-    space = np.column_stack([ring * np.cos(lon), ring * np.sin(lon), np.sin(lat)]) * EARTH_RADIUS_M
-    return space, points["time"].to_numpy(), np.append(group_starts(points, PIECE), len(space))
-
-
-def _rows_that_matter(space: np.ndarray, time: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Of consecutive rows at one position, keep the last and each that is the earliest so far.
-
-    Their runs all end at the same point, so no other can start a stay where those have failed to.
-    """
-    is_first = np.append(True, (space[1:] != space[:-1]).any(axis=1))
-    is_first[bounds[:-1]] = True
-    earliest = np.minimum.accumulate(time - np.cumsum(is_first) * _ALL_TIMES)
-    return np.flatnonzero(np.append(True, np.diff(earliest) < 0) | np.roll(is_first, -1))
-
-
-def _run_length(space: np.ndarray, reach: float) -> int:
-    """Count the rows before the first one that is farther than ``reach`` from row 0."""
-    start, width = 0, 64
-    while start < len(space):
-        is_far = np.linalg.norm(space[start : start + width] - space[0], axis=1) > reach
-        if is_far.any():
-            return start + int(is_far.argmax())
-        start, width = start + width, width * 4
-    return len(space)
+def _scan_stretches(pieces: DataFrame, scan: StayScan) -> Iterator[DataFrame]:
+    """Yield the stays of each pass. The first pass finishes every stretch of ordinary length."""
+    points = _in_stretches(pieces, scan)
+    limit = F.col("start") + _PIECES_PER_SCAN * block_rows(pieces.sparkSession)
+    cursors = points.groupBy(*_STRETCH).agg(F.min("row").alias("start"), F.max("row").alias("end"))
+    waiting = points.withColumn("start", F.col("stretch"))
+    while True:
+        visible = (
+            waiting.withColumn("may_anchor", F.col("rows_before") < limit)
+            .where((F.col("row") >= F.col("start")) & (F.col("may_anchor") | F.col("is_outline")))
+            .select(*_STRETCH, "row", "seq", "id", "lat", "lon", "time", "may_anchor")
+            .repartition(*_STRETCH)
+            .sortWithinPartitions(*_STRETCH, "row")
+        )
+        stays = materialize(_long_runs(visible, _STRETCH, scan), "stays")
+        yield stays
+
+        found = stays.select("last.*").groupBy(*_STRETCH).agg((F.max("row") + 1).alias("free"))
+        moved = cursors.join(found, _STRETCH, "left").withColumn("start", F.greatest(limit, "free"))
+        cursors = materialize(moved.where(F.col("start") <= F.col("end")).drop("free"), "cursors")
+        if cursors.isEmpty():
+            return
+        waiting = points.join(cursors, _STRETCH)

@@ -252,13 +252,14 @@ class Sequences:
         """Lay the rows out for ``mapInArrow``: every ``piece`` of a key is contiguous and in order.
 
         Pieces are counted in rows, so a sequence no longer than a block is always a single piece.
+        If any is longer, the rows also get their place in the sequence as ``seq``.
         """
         if not self.blocked:
             ordered = self._distributed().sortWithinPartitions(*self.keys, *self.order)
             return ordered.withColumn("piece", F.lit(0).cast("long"))
-        numbered = self.with_running(piece=position()).rows.drop(BLOCK)
+        numbered = self.with_running(seq=position()).rows.drop(BLOCK)
         return (
-            numbered.withColumn("piece", block_of("piece", block_rows(self.rows.sparkSession)))
+            numbered.withColumn("piece", block_of("seq", block_rows(self.rows.sparkSession)))
             .repartition(*self.keys, "piece")
             .sortWithinPartitions(*self.keys, "piece", *self.order)
         )
