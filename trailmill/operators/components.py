@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trailmill.operators.batches import chunks, number_nodes
 from trailmill.operators.joins import join_lookup
-from trailmill.sources.workspace import materialize
+from trailmill.sources.workspace import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = _collapse(edges.select("src", "dst"))
     while not _are_stars(links):
-        links = _collapse(_small_star(_large_star(links)))
+        superseded, links = links, _collapse(_small_star(_large_star(links)))
+        release(superseded)
     members = links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     centres = members.select(F.col("component").alias("node"), "component").distinct()
     return members.unionByName(centres)
@@ -41,6 +42,18 @@ def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     )
 
 
+def smallest_reachable(n_nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Return the smallest node that each reaches, in a graph that one task holds."""
+    root = np.arange(n_nodes)
+    while len(src):
+        np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        apart = root[src] != root[dst]
+        src, dst = root[src[apart]], root[dst[apart]]
+    return root
+
+
 def _collapse(edges: DataFrame) -> DataFrame:
     """Return links with the same components, each leading from a larger node to a smaller one."""
     collapsed = edges.hint("rebalance", "dst").mapInArrow(_collapse_partition, edges.schema)
@@ -50,13 +63,7 @@ def _collapse(edges: DataFrame) -> DataFrame:
 def _collapse_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for edges in chunks(batches):
         nodes, src, dst = number_nodes(edges)
-        root = np.arange(len(nodes))
-        while len(src):
-            np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            apart = root[src] != root[dst]
-            src, dst = root[src[apart]], root[dst[apart]]
+        root = smallest_reachable(len(nodes), src, dst)
         linked = np.flatnonzero(root != np.arange(len(nodes)))
         yield pa.record_batch({"src": nodes.take(linked), "dst": nodes.take(root[linked])})
 

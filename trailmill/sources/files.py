@@ -1,10 +1,20 @@
 """Small file operations through Hadoop, so that they work on every path Spark can write to."""
 
+import re
 import uuid
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
+def open_folder(uri: str) -> pyarrow.fs.FileSystem:
+    """Return a file system whose paths are relative to a folder that Hadoop names ``uri``."""
+    if uri.startswith("file:"):
+        return pyarrow.fs.SubTreeFileSystem(uri.removeprefix("file:"), pyarrow.fs.LocalFileSystem())
+    files, folder = pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
+    return pyarrow.fs.SubTreeFileSystem(folder, files)
+
+
 class SharedPath:
     """A file or folder on the file system that its URI names."""
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from trailmill.operators.batches import rows_of, to_batches
 from trailmill.operators.joins import stack
-from trailmill.sources.files import SharedPath
+from trailmill.sources.files import SharedPath, open_folder
 from trailmill.sources.tables import Delivery
 from trailmill.sources.workspace import fits_broadcast, materialize
 
@@ -114,14 +114,6 @@ def _name(column: str) -> Column:
     return _checked(name, ~name.contains("/") & ~name.isin("", ".", ".."))
 
 
-def _open(uri: str) -> pyarrow.fs.FileSystem:
-    """Return a file system whose paths are relative to a folder that Hadoop names ``uri``."""
-    if uri.startswith("file:"):
-        return pyarrow.fs.SubTreeFileSystem(uri.removeprefix("file:"), pyarrow.fs.LocalFileSystem())
-    files, folder = pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
-    return pyarrow.fs.SubTreeFileSystem(folder, files)
-
-
 def _list_tree(spark: SparkSession, uri: str) -> DataFrame:
     """List the top of the tree in one task, then the users' folders in parallel."""
     schema = "path string, is_folder boolean, size long"
@@ -137,14 +129,14 @@ def _entries(found: Iterable[pyarrow.fs.FileInfo]) -> Iterator[tuple]:
 
 
 def _list_top(_: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    files = _open(uri)
+    files = open_folder(uri)
     found = files.get_file_info(pyarrow.fs.FileSelector("Data"))
     return to_batches(_entries([*found, files.get_file_info(_LABELED_IDS_PATH)]), _ENTRY)
 
 
 def _list_below(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     def entries() -> Iterator[tuple]:
-        files = _open(uri)
+        files = open_folder(uri)
         for path, is_folder, size in rows_of(batches):
             yield path, is_folder, size
             if is_folder:
@@ -195,7 +187,7 @@ def _read_ranges(
     batches: Iterable[pa.RecordBatch], uri: str, range_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Read the lines that start within each range."""
-    files, held, held_bytes = _open(uri), [], 0
+    files, held, held_bytes = open_folder(uri), [], 0
     for path, size, start in rows_of(batches):
         with files.open_input_file(path) as file:
             first, stop = (_line_start(file, size, at) for at in (start, start + range_bytes))
@@ -241,7 +233,7 @@ def _write_files(lines: DataFrame, root: str, line_end: str) -> None:
 
 def _write_partition(rows: Iterable[tuple], uri: str) -> None:
     """Write each file under a private name first, so a repeated task never leaves half of one."""
-    files, draft = _open(uri), f".draft-{uuid.uuid4().hex}"
+    files, draft = open_folder(uri), f".draft-{uuid.uuid4().hex}"
     for path, lines in groupby(rows, key=itemgetter(0)):
         if "/" in path:
             files.create_dir(posixpath.dirname(path))
@@ -251,6 +243,6 @@ def _write_partition(rows: Iterable[tuple], uri: str) -> None:
 
 
 def _make_folders(rows: Iterable[tuple], uri: str) -> None:
-    files = _open(uri)
+    files = open_folder(uri)
     for (path,) in rows:
         files.create_dir(path)

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from trailmill.sources.files import SharedPath
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[SharedPath]] = ContextVar("made_in_scope")
+_folder_of: WeakKeyDictionary[DataFrame, SharedPath] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -39,8 +41,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder and return them as a plain Parquet scan.
 
     This cuts the lineage, fixes values that a recomputation could change, and gives the planner
-    a measured size to choose joins by. The table lasts until the application ends, or until the
-    enclosing ``short_lived_tables`` block does.
+    a measured size to choose joins by. The table lasts until it is released, the enclosing
+    ``short_lived_tables`` block ends, or the application does.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, f"intermediate/{label}")
@@ -48,7 +50,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     made = SharedPath(spark, folder)
     made.remove_when_application_ends()
     _made_in_scope.get([]).append(made)
-    return spark.read.schema(rows.schema).parquet(folder)
+    written = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of[written] = made
+    return written
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and nothing will read again; ignore others."""
+    for table in tables:
+        if folder := _folder_of.pop(table, None):
+            folder.remove()
 
 
 @contextmanager
@@ -76,6 +87,10 @@ def measured(rows: DataFrame, label: str) -> DataFrame:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Tell whether the planner takes the rows to be small enough to broadcast."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimate <= limit
+    return estimated_bytes(rows) <= limit
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Return the planner's idea of the size, which for a plain scan is that of the files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
