@@ -46,8 +46,9 @@ def in_fold(n_folds: int, fold: int) -> Column:
 
 def with_results(rows: DataFrame, *results: str) -> DataFrame:
     """Unfold the struct ``row`` beside the results, which replace fields of the same name."""
-    fields = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
-    return rows.select(*[F.col("row")[name].alias(name) for name in fields], *results)
+    fields = rows.schema["row"].dataType.names
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in fields}
+    return rows.select(*(columns | {name: name for name in results}).values())
 
 
 def block_bytes(spark: SparkSession) -> int:

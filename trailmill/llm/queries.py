@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmill.llm.byte_bpe import decode_ids, encode_texts, read_ranked_tokens
-from trailmill.llm.corpus import on_all_cores, read_corpus_table
+from trailmill.llm.corpus import WHITE_SPACE, in_fold, on_all_cores, read_corpus_table, whole_text
+from trailmill.llm.language_model import score_texts, train_language_model
+from trailmill.llm.near_duplicates import jaccard_join
 from trailmill.llm.packing import pack_documents
+from trailmill.llm.repeats import remove_repeats
 from trailmill.llm.secret_scan import (
     RULE_KINDS,
     find_secrets,
@@ -15,6 +18,7 @@ from trailmill.llm.secret_scan import (
 from trailmill.llm.token_files import read_token_files, write_token_files
 from trailmill.llm.tokenizing import DocumentTokenizer, vocabulary_path
 from trailmill.llm.top_k import quantize, top_k_inner_products
+from trailmill.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from trailmill.sources.workspace import fresh_folder
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -64,6 +68,27 @@ def byte_bpe_round_trip(
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a trigram model, and with its unigrams, holding a seventh out."""
+    docs, held_out = _documents(spark, data_dir), in_fold(7, 2)
+    return score_texts(docs, train_language_model(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+def near_duplicate_groups(
+    spark: SparkSession, data_dir: str, shingle_words: int = 3, threshold: float = 0.9
+) -> DataFrame:
+    """Give each document the size of its shingle set, its group, and its number of links."""
+    return jaccard_join(_documents(spark, data_dir), shingle_words, threshold)
+
+
 def token_file_index(
     spark: SparkSession, data_dir: str, target: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -76,6 +101,13 @@ def token_file_index(
     )
 
 
+def repeat_removal(spark: SparkSession, data_dir: str, window: int = 35) -> DataFrame:
+    """Cut repeated passages; return each document's word counts and a digest of the kept words."""
+    kept = F.trim(F.regexp_replace(whole_text(), f"[{WHITE_SPACE}]{{2,}}|[\t-\r]", " "))
+    cleaned = remove_repeats(_documents(spark, data_dir).select("doc_id", "text"), window)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, capacity: int = 4096, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -93,5 +125,26 @@ def packed_pieces(
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Score all documents for toxicity, and mark those whose labels the model hasn't seen."""
+    model = learn_toxicity(spark, data_dir)
+    return score_toxicity(_documents(spark, data_dir), model).select(
+        "doc_id",
+        _label_is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+    )
+
+
+def learn_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Train on a folder's documents, keeping a quarter of its labels back for evaluation."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_label_is_held_out())
+    return train_toxicity_model(_documents(spark, data_dir), labels)
+
+
+def _label_is_held_out() -> Column:
+    return in_fold(4, 2)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
