@@ -6,29 +6,37 @@ its rank as score. The model is serialised here, so nothing is trained.
 """
 
 import base64
+import codecs
 import struct
-from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
-from trailmill.llm.arrays import from_binary
-from trailmill.llm.corpus import whole_text
+from trailmill.llm.arrays import from_binary, offsets_of, text_chunks
+from trailmill.llm.corpus import WHITE_SPACE, block_bytes, texts_of
+from trailmill.llm.span_memory import SpanMemory, per_worker
+from trailmill.llm.words import Words
 
 # The usual pre-tokens: contractions, then words, numbers and signs with one leading space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Byte b is the letter U+0100 + b, so that no piece holds white space or a control character.
-_BYTE_CHARACTERS = {byte: 0x100 + byte for byte in range(256)}
+_BYTE_CHARACTERS = "".join(chr(0x100 + byte) for byte in range(256))
 
-_REMEMBERED_PRE_TOKENS = 1 << 18
+# No pre-token reaches across the end of a word, unless the word ends in other white space.
+_MIXED_WHITE_SPACE = rf"(\x85|[^\PZ\x20])[{WHITE_SPACE}]"
+
+_DECODED_ROWS = 256
 
 
 def read_ranked_tokens(path: str) -> list[bytes]:
@@ -40,66 +48,74 @@ def read_ranked_tokens(path: str) -> list[bytes]:
     return [by_rank[rank] for rank in range(len(lines))]
 
 
-def encode_texts(
-    docs: DataFrame, tokens: Sequence[bytes], split_pattern: str = SPLIT_PATTERN
-) -> DataFrame:
-    """Return ``doc_id`` and ``ids``: the ranks of the tokens, pre-token by pre-token.
+class ByteBpe:
+    """Encodes and decodes with a vocabulary of ``tokens``, whose positions are their ranks."""
+
+    def __init__(self, spark: SparkSession, tokens: Sequence[bytes]):
+        self._shared = spark.sparkContext.broadcast({"model": serialise_model(tokens)})
+
+    def encode(self, docs: DataFrame) -> DataFrame:
+        """Return ``doc_id`` and ``ids``, encoding each match of ``SPLIT_PATTERN`` on its own.
 
-    There are no special tokens. Every row gets a result, also a repeated one or one with a null id.
-    A null or empty text has no ids, a text of any length is encoded whole, and other columns are
-    ignored. Of equally ranked merges the leftmost comes first.
-    """
-    model = serialise_model(tokens)
+        There are no special tokens. Every row gets a result, also a repeated one or one with a null
+        id. A null or empty text has no ids, a text of any length is encoded whole, and other
+        columns are ignored. Of equally ranked merges the leftmost comes first.
+        """
+        chunk_bytes = block_bytes(docs.sparkSession)
 
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        unknown, split = processor.unk_id(), regex.compile(split_pattern).findall
+        def encode_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            memory = per_worker(self._shared, "memory", lambda: SpanMemory(self._encode_spans))
+            for chunk in text_chunks(batches, chunk_bytes):
+                ids, offsets = from_binary(memory.encode(*_spans(chunk["text"])), np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
+                yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": lists})
 
-        @lru_cache(_REMEMBERED_PRE_TOKENS)
-        def packed_ids(pre_token: str) -> bytes:
-            piece = _as_piece(pre_token.encode())
-            whole = processor.piece_to_id(piece)
-            # A pre-token that is a token stays one, even if no order of merges leads to it.
-            ids = processor.encode(piece) if whole == unknown else [whole]
-            return struct.pack(f"{len(ids)}i", *ids)
+        return texts_of(docs).mapInArrow(encode_partition, "doc_id long, ids array<int>")
 
-        for texts in batches:
-            packed = [b"".join(map(packed_ids, split(text.as_py()))) for text in texts]
-            ids, offsets = from_binary(packed, np.int32)
-            del packed
-            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
+    def decode(self, ids: Column) -> Column:
+        """Return the bytes that a list of ids stands for; null if it or any id is null or unknown."""
 
-    return docs.select("doc_id", encode(whole_text()).alias("ids"))
+        @F.arrow_udf("binary")
+        def decode_batch(lists: pa.Array) -> pa.Array:
+            starts = range(0, len(lists), _DECODED_ROWS)
+            return pa.concat_arrays([self._spell(lists.slice(n, _DECODED_ROWS)) for n in starts])
 
+        return decode_batch(ids.cast("array<int>"))
 
-def decode_ids(encoded: DataFrame, tokens: Sequence[bytes]) -> DataFrame:
-    """Add ``decoded``, the bytes that each row's ``ids`` stand for, in place of any such column.
+    def _processor(self) -> SentencePieceProcessor:
+        build = partial(SentencePieceProcessor, model_proto=self._shared.value["model"])
+        return per_worker(self._shared, "processor", build)
 
-    It is null if the list is null, or holds a null or an id outside the vocabulary.
-    """
-    model = serialise_model(tokens)
+    def _ranks(self) -> dict[str, int]:
+        def build() -> dict[str, int]:
+            pieces = self._processor().id_to_piece(list(range(self._processor().unk_id())))
+            return {piece: rank for rank, piece in enumerate(pieces)}
 
-    @F.arrow_udf("binary")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        pieces = processor.id_to_piece(list(range(processor.unk_id())))
-        inverse = {character: byte for byte, character in _BYTE_CHARACTERS.items()}
-        spellings = pa.array([piece.translate(inverse).encode("latin-1") for piece in pieces])
+        return per_worker(self._shared, "ranks", build)
 
-        def spell(lists: pa.ListArray) -> pa.Array:
-            lists = pa.concat_arrays([lists])
-            ids = lists.values
-            is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings)))
-            spelt = spellings.take(pc.if_else(is_known, ids, None))
-            nested = pa.ListArray.from_arrays(lists.offsets, spelt, mask=lists.is_null())
-            return pc.binary_join(nested, b"")
+    def _encode_spans(self, spans: list[bytes]) -> list[bytes]:
+        split, ranks = regex.compile(SPLIT_PATTERN).findall, self._ranks()
+        pre_tokens = [split(span.decode()) for span in spans]
+        distinct = list(set(chain.from_iterable(pre_tokens)))
+        pieces = [_as_piece(pre_token.encode()) for pre_token in distinct]
+        merged = self._processor().encode(pieces, num_threads=1)
+        # A pre-token that is a token stays one, even if no order of merges leads to it.
+        packed = {
+            pre_token: array("i", [ranks[piece]] if piece in ranks else ids).tobytes()
+            for pre_token, piece, ids in zip(distinct, pieces, merged)
+        }
+        return [b"".join(map(packed.get, parts)) for parts in pre_tokens]
 
-        for lists in batches:
-            parts = [spell(lists[start : start + 256]) for start in range(0, len(lists), 256)]
-            yield pa.chunked_array(parts, pa.binary()).combine_chunks()
+    def _spell(self, lists: pa.ListArray) -> pa.Array:
+        def build() -> pa.Array:
+            inverse = {ord(character): byte for byte, character in enumerate(_BYTE_CHARACTERS)}
+            return pa.array([piece.translate(inverse).encode("latin-1") for piece in self._ranks()])
 
-    return encoded.withColumn("decoded", decode(F.col("ids").cast("array<int>")))
+        spellings, ids = per_worker(self._shared, "spellings", build), lists.flatten()
+        is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings)))
+        spelt = spellings.take(pc.if_else(is_known, ids, None))
+        offsets = pa.array(offsets_of(lists.value_lengths().fill_null(0).to_numpy()), pa.int32())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, spelt, mask=lists.is_null()), b"")
 
 
 def serialise_model(tokens: Sequence[bytes]) -> bytes:
@@ -121,7 +137,18 @@ def serialise_model(tokens: Sequence[bytes]) -> bytes:
 
 
 def _as_piece(token: bytes) -> str:
-    return token.decode("latin-1").translate(_BYTE_CHARACTERS)
+    return codecs.charmap_decode(token, "strict", _BYTE_CHARACTERS)[0]
+
+
+def _spans(texts: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts at the ends of their words, where that leaves the pre-tokens as they are."""
+    words = Words(texts)
+    is_mixed = pc.match_substring_regex(texts, _MIXED_WHITE_SPACE).to_numpy(zero_copy_only=False)
+    cuts, n_cuts = words.ends[~is_mixed[words.rows]], np.where(is_mixed, 0, words.counts)
+    bounds = offsets_of(n_cuts)
+    starts = np.insert(cuts, bounds[:-1], words.text_starts[:-1])
+    ends = np.insert(cuts, bounds[1:], words.text_starts[1:] - 1)
+    return words.data, starts, ends, offsets_of(n_cuts + 1)
 
 
 def _field(number: int, value: int | float | bytes) -> bytes:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmill.llm.byte_bpe import decode_ids, encode_texts, read_ranked_tokens
+from trailmill.llm.byte_bpe import ByteBpe, read_ranked_tokens
 from trailmill.llm.corpus import WHITE_SPACE, in_fold, on_all_cores, read_corpus_table, whole_text
 from trailmill.llm.language_model import score_texts, train_language_model
 from trailmill.llm.near_duplicates import jaccard_join
@@ -58,13 +58,12 @@ def byte_bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode each document; return its token count and digests of ids and bytes."""
-    tokens = read_ranked_tokens(vocabulary_path(BYTE_RANKS, tokenizer_dir))
-    encoded = encode_texts(on_all_cores(_documents(spark, data_dir)), tokens)
-    return decode_ids(encoded, tokens).select(
+    bpe = ByteBpe(spark, read_ranked_tokens(vocabulary_path(BYTE_RANKS, tokenizer_dir)))
+    return bpe.encode(on_all_cores(_documents(spark, data_dir))).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"),
     )
 
 

@@ -19,6 +19,25 @@ def extend(gram: np.ndarray, word: np.ndarray) -> np.ndarray:
     return (gram ^ (gram >> 29)) * 0x9E3779B97F4A7C15 + word
 
 
+def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash spans eight bytes at a time, and the rare long ones singly. Seven bytes must follow."""
+    eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    lengths = ends - starts
+
+    def part(starts: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
+        return eight_bytes_at[starts] & _LEADING_BYTES.take(n_bytes, mode="clip")
+
+    hashes = _scramble(extend(lengths.astype(np.uint64) + 1, part(starts, lengths)))
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONGEST_SHORT_WORD, 8):
+        more = part(starts[longer] + done, lengths[longer] - done)
+        hashes[longer] = _scramble(hashes[longer] ^ more)
+        longer = longer[lengths[longer] > done + 8]
+    for span in longer:
+        hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] : ends[span]])
+    return hashes
+
+
 def _scramble(bits: np.ndarray) -> np.ndarray:
     """Mix bits in place, as the SplitMix64 generator does."""
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
@@ -60,22 +79,7 @@ class Words:
         return text_ends - np.arange(len(self), dtype=np.int32)
 
     def hashes(self) -> np.ndarray:
-        """Hash all words together, eight bytes at a time, and the rare long ones singly."""
-        eight_bytes_at = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        lengths = self.ends - self.starts
-
-        def part(starts: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
-            return eight_bytes_at[starts] & _LEADING_BYTES[np.minimum(n_bytes, 8)]
-
-        hashes = _scramble(_scramble(lengths.astype(np.uint64)) ^ part(self.starts, lengths))
-        longer = np.flatnonzero(lengths > 8)
-        for done in range(8, _LONGEST_SHORT_WORD, 8):
-            more = part(self.starts[longer] + done, lengths[longer] - done)
-            hashes[longer] = _scramble(hashes[longer] ^ more)
-            longer = longer[lengths[longer] > done + 8]
-        for word in longer:
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
-        return hashes
+        return hash_spans(self.data, self.starts, self.ends)
 
     def shingle_starts(self, n: int) -> np.ndarray:
         """Return the words at which n words begin. A shorter text is one shingle as a whole."""
