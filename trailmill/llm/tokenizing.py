@@ -5,6 +5,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +14,8 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from trailmill.llm.arrays import from_binary
+from trailmill.llm.span_memory import SpanMemory, per_worker
+from trailmill.llm.words import Words
 
 # The steps of a tokenizer that folds case, drops white space, and keeps letters and signs apart.
 _CASELESS_NORMALISERS = [
@@ -33,9 +36,6 @@ _WORDWISE_PRE_TOKENIZERS = [
 # Latin-1 letters, and the signs that may follow them.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
 
-_REMEMBERED_WORDS = 650_000
-_LONGEST_REMEMBERED_WORD = 48
-
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """Locate a vocabulary file in ``folder``, or else in the one that TOKENIZER_DIR names."""
@@ -57,29 +57,44 @@ class DocumentTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts, end to end, and the offsets between the texts."""
-        # A worker keeps a broadcast value from task to task, and with it the words it has seen.
-        state = self._shared.value
-        if "encoder" not in state:
-            state["encoder"] = _text_encoder(state["definition"], self.dtype.char)
-        encoder, end = state["encoder"], array(self.dtype.char, [self.end_id]).tobytes()
-        encoded = [encoder(text) + end for text in texts.cast(pa.binary()).to_pylist()]
-        return from_binary(encoded, self.dtype)
+        shared, code = self._shared, self.dtype.char
+        encode = per_worker(shared, "encoder", lambda: _encoder(shared.value["definition"], code))
+        end = array(code, [self.end_id]).tobytes()
+        return from_binary([ids + end for ids in encode(texts)], self.dtype)
 
 
-def _text_encoder(definition: str, type_code: str) -> Callable[[bytes], bytes]:
-    """Return a function from a UTF-8 text to its packed ids."""
+def _encoder(definition: str, type_code: str) -> Callable[[pa.Array], list[bytes]]:
+    """Return a function from texts to their packed ids."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(text: bytes) -> bytes:
-        ids = tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return array(type_code, ids).tobytes()
+    def encode_text(text: str) -> bytes:
+        return array(type_code, tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     if not _encodes_word_by_word(json.loads(definition)):
-        return encode
-    ids_of = _WordMemory(encode).__getitem__
-    return lambda text: b"".join(map(ids_of, text.split()))
+        return lambda texts: [encode_text(text) for text in texts.to_pylist()]
+
+    # What the steps before the model make of each character. Plain words skip those steps.
+    prepare, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+    prepared = ["".join(part for part, _ in prepare(chr(code).lower())) for code in range(256)]
+
+    def encode_run(run: str) -> bytes:
+        return array(type_code, [token.id for token in merge(run.translate(prepared))]).tobytes()
+
+    encode_signs = lru_cache(1024)(encode_run)
+
+    def encode_word(word: str) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word)
+        return encode_run(plain[1]) + encode_signs(plain[2]) if plain else encode_text(word)
+
+    memory = SpanMemory(lambda words: [encode_word(word.decode()) for word in words])
+
+    def encode_texts(texts: pa.Array) -> list[bytes]:
+        words = Words(texts)
+        return memory.encode(words.data, words.starts, words.ends, words.firsts)
+
+    return encode_texts
 
 
 def _encodes_word_by_word(definition: dict) -> bool:
@@ -90,28 +105,3 @@ def _encodes_word_by_word(definition: dict) -> bool:
         and not definition["model"].get("dropout")
         and all(re.fullmatch(r"<\S+", token["content"]) for token in definition["added_tokens"])
     )
-
-
-class _WordMemory(dict):
-    """The packed ids of words, worked out on first use. This is many times faster than encoding."""
-
-    def __init__(self, encode: Callable[[bytes], bytes]):
-        self._encode = encode
-
-    def __missing__(self, word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word.decode())
-        if plain and (letters := plain[1].lower().encode()) != word:
-            is_common = letters in self
-            ids = self[letters] + self[plain[2].encode()]
-        else:
-            is_common, ids = True, self._encode(word)
-        if is_common and len(word) <= _LONGEST_REMEMBERED_WORD:
-            self._make_room()
-            self[word] = ids
-        return ids
-
-    def _make_room(self) -> None:
-        """When full, forget the newest words: frequent ones tend to have come early."""
-        if len(self) >= _REMEMBERED_WORDS:
-            for _ in range(_REMEMBERED_WORDS // 10):
-                self.popitem()
