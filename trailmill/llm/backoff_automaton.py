@@ -41,7 +41,12 @@ class BackoffAutomaton:
     """
 
     def __init__(
-        self, grams: np.ndarray, counts: np.ndarray, kept: np.ndarray, tokens: np.ndarray, order: int
+        self,
+        grams: np.ndarray,
+        counts: np.ndarray,
+        kept: np.ndarray,
+        tokens: np.ndarray,
+        order: int,
     ):
         # A model of no texts lacks even the root.
         states = pd.Index(np.append(grams, ROOT))
@@ -92,7 +97,8 @@ class BackoffAutomaton:
             here = states[lanes]
             target = self.states_of(extend(self._states.values[here], labels[lanes]))
             arrives = (target >= 0) | (here == self._root)
-            weights[lanes] += np.where(arrives, self.arc_weights[target], self._failure_weights[here])
+            passed = np.where(arrives, self.arc_weights[target], self._failure_weights[here])
+            weights[lanes] += passed
             states[lanes] = np.where(target >= 0, target, self._failure_targets[here])
             lanes = lanes[~arrives]
         return weights

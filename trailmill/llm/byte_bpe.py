@@ -73,7 +73,7 @@ class ByteBpe:
         return texts_of(docs).mapInArrow(encode_partition, "doc_id long, ids array<int>")
 
     def decode(self, ids: Column) -> Column:
-        """Return the bytes that a list of ids stands for; null if it or any id is null or unknown."""
+        """Return the bytes that ids stand for; null if the list or an id is null or unknown."""
 
         @F.arrow_udf("binary")
         def decode_batch(lists: pa.Array) -> pa.Array:

@@ -42,7 +42,7 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_label_model(
-    votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, n_iterations: int = 20
+    votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, n_iterations: int = 100
 ) -> LabelModel:
     """Fit to boolean rows of votes, each seen ``counts`` times. Unknown ``labels`` are NaN."""
     beliefs = np.where(votes.any(axis=1), 0.99, 0.01)

@@ -38,7 +38,8 @@ _SIGHTINGS = Parcels(grams=np.uint64, histories=np.uint64, counts=np.uint32)
 _STATES = Parcels(grams=np.uint64, counts=np.int64, kept=np.int64)
 _REQUESTS = Parcels(tags=np.uint32)
 _SCORES = (
-    "doc_id long, n_tokens long, n_known long, train_tokens long, unigram_score double, score double"
+    "doc_id long, n_tokens long, n_known long, train_tokens long,"
+    " unigram_score double, score double"
 )
 
 
@@ -59,9 +60,9 @@ def train_language_model(docs: DataFrame, order: int = 3, n_passes: int = 3) ->
     """
     texts = texts_of(docs).select("text")
     n_shards = math.ceil(count_blocks(docs) / 3)
-    tallies = []
+    tallies, chunk_bytes = [], block_bytes(docs.sparkSession)
     for this_pass in range(n_passes):
-        sight = partial(_sight, order, n_shards, this_pass, n_passes, block_bytes(docs.sparkSession))
+        sight = partial(_sight, order, n_shards, this_pass, n_passes, chunk_bytes)
         by_shard = texts.mapInArrow(sight, _SIGHTINGS.schema).groupBy("address")
         tallied = by_shard.applyInArrow(lambda shard: _tally(shard, n_shards), _STATES.schema)
         tallies.append(finish_step(tallied, "n-gram-tallies"))
@@ -128,7 +129,8 @@ def _sight(
             history_of = np.empty_like(distinct)
             history_of[codes] = histories[at]
             shards = shard_of(distinct, n_shards)
-            yield from _SIGHTINGS.pack(shards, distinct, history_of, np.bincount(codes)).to_batches()
+            parcels = _SIGHTINGS.pack(shards, distinct, history_of, np.bincount(codes))
+            yield from parcels.to_batches()
 
 
 def _tally(sightings: pa.Table, n_shards: int) -> pa.Table:

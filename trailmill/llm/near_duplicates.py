@@ -220,7 +220,8 @@ def _compare_tiles(share: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterat
 def _compare(share: Fraction, left: pa.StructArray, right: pa.StructArray | None) -> np.ndarray:
     """Return each linked text's node, one node that it reaches, and the documents it links to."""
     both = left if right is None else pa.concat_arrays([left, right])
-    nodes, copies, sizes = (both.field(name).to_numpy() for name in ("node", "copies", "n_shingles"))
+    nodes, copies = both.field("node").to_numpy(), both.field("copies").to_numpy()
+    sizes = both.field("n_shingles").to_numpy()
     first_right = 0 if right is None else len(left)
     common = _intersection_sizes(left.field("shared"), both[first_right:].field("shared"))
     unions = sizes[: len(left), None] + sizes[first_right:] - common

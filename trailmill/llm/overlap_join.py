@@ -1,7 +1,7 @@
 """Finding the pairs of sets that share at least two tokens, with a size-aware join.
 
 Light sets list all their subsets of two tokens and meet on equal subsets, which never walks a long
-inverted list. Heavy sets have too many subsets, and scan the inverted lists of their tokens instead.
+inverted list. Heavy sets have too many subsets, and scan their tokens' inverted lists instead.
 The boundary is the size at which the estimated work of both is least (Deng, Tao and Li, "Overlap
 Set Similarity Joins with Theoretical Guarantees", SIGMOD 2018).
 """

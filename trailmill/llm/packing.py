@@ -65,7 +65,7 @@ def piece_cost(length: int | np.ndarray, break_even: float) -> float | np.ndarra
 
 
 def assign_pieces(lengths: np.ndarray, capacity: int, break_even: float) -> np.ndarray:
-    """Place documents of these lengths; return rows of sequence, offset, document, start, length."""
+    """Place documents by their lengths; give rows of sequence, offset, document, start, length."""
     pieces = [
         (-min(capacity, length - start), document, start)
         for document, length in enumerate(lengths.tolist())

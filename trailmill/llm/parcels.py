@@ -56,5 +56,5 @@ def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
 
 
 def tag_of(hashes: np.ndarray) -> np.ndarray:
-    """Return the half of each hash that doesn't decide its shard, and nearly identifies it there."""
+    """Return the half of a hash that doesn't decide its shard, and nearly identifies it there."""
     return (hashes >> 32).astype(np.uint32)

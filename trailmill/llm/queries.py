@@ -1,4 +1,4 @@
-"""Ready-made jobs: each applies one operator to a folder's tables and sums up every row's result."""
+"""Ready-made jobs: each applies one operator to a folder's tables and sums up each row's result."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

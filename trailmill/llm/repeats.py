@@ -37,7 +37,7 @@ from trailmill.sources.workspace import release
 
 _PASSAGES = "block int, row_key long, first_word long, anchor long, passage string"
 _MATCHES = "anchor long, passage_key long, start long, end long"
-_RESULTS = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
+_RESULTS = "text string, n_words long, n_removed long, removed array<struct<start long, end long>>"
 
 _ANCHOR_WORDS = 8
 _MOST_WINDOWS_PER_PASSAGE = 64
@@ -158,7 +158,8 @@ def _window_by_window(passages: DataFrame, window: int) -> DataFrame:
     return (
         passages.withColumn("words", F.split("passage", f"[{WHITE_SPACE}]+"))
         .select("block", "row_key", "first_word", F.posexplode(windows).alias("shift", "passage"))
-        .withColumns({"first_word": F.col("first_word") + F.col("shift"), "anchor": F.crc32("passage")})
+        .withColumn("first_word", F.col("first_word") + F.col("shift"))
+        .withColumn("anchor", F.crc32("passage"))
         .drop("shift")
     )
 
@@ -167,7 +168,7 @@ def _match_shard(distinct: pa.Table, window: int) -> pa.Table:
     split = pc.ascii_split_whitespace(distinct["passage"].combine_chunks())
     numbers = split.flatten().dictionary_encode().indices.to_numpy() + 1
     symbols = np.insert(numbers, split.offsets.to_numpy()[1:], SEPARATOR)
-    # Every passage finds itself in the index. That is a repeat only if it stands for several copies.
+    # Every passage finds itself in the index, which is a repeat only if it stands for several.
     min_occurrences = np.where(distinct["has_copies"].to_numpy(), 1, 2)
     passages, starts, ends = long_matches(FMIndex(symbols), symbols, min_occurrences, window)
     keys = {name: distinct[name].take(passages) for name in ("anchor", "passage_key")}

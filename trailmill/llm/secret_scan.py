@@ -76,7 +76,8 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     Rows with a null in either column are ignored and repeated rows count again. Without samples
     the two chains are equal, and nothing looks random. At most 2 × 66² counts are collected.
     """
-    steps = samples.select("is_random", F.explode_outer(_transitions(F.col("sample"))).alias("step"))
+    transitions = F.explode_outer(_transitions(F.col("sample")))
+    steps = samples.select("is_random", transitions.alias("step"))
     counts = {True: Counter(), False: Counter()}
     for is_random, step, count in steps.dropna().groupBy("is_random", "step").count().collect():
         counts[is_random][divmod(step, len(_ALPHABET))] = count

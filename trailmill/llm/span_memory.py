@@ -1,4 +1,4 @@
-"""Encoding texts span by span, so that a tokenizer sees each distinct word about once per worker."""
+"""Encoding texts span by span, so that a tokenizer sees each word about once per worker."""
 
 from collections.abc import Callable
 

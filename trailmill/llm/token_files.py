@@ -1,6 +1,6 @@
 """A tokenised corpus as flat binary files that a trainer can map into memory.
 
-A folder holds shards in ascending order of ``doc_id``. Each is three files of little-endian numbers:
+A folder holds shards in ascending order of ``doc_id``, each three files of little-endian numbers:
 
     <name>.tokens    all ids, end to end: unsigned, 16 bits if the vocabulary allows, else 32
     <name>.offsets   unsigned 64 bits: where each document starts, and where the last one ends

@@ -59,7 +59,7 @@ def train_toxicity_model(
 
     Votes are counted over all documents. Lexicons and classifier are fitted on a sample of up to
     ``max_sample`` labelled documents and as many others, and have up to ``max_terms`` learnt terms.
-    Null labels and ids are ignored, an id that is labelled both ways is toxic, and a group of copies
+    Null labels and ids are ignored, an id labelled both ways is toxic, and a group of copies
     enters the sample once. Other columns are ignored, and either table may be empty.
     """
     sample = _draw_sample(docs, labels, max_sample)
@@ -67,7 +67,10 @@ def train_toxicity_model(
     voters = Voters([*voters.lexicons, *_mine_lexicons(labelled, max_terms)], voters.patterns)
     label_model = _fit_to_votes(docs, labelled, voters)
 
-    posterior = _text_function(docs, lambda texts: label_model.posterior(voters.vote(Reading(texts))))
+    def believe(texts: pa.Array) -> np.ndarray:
+        return label_model.posterior(voters.vote(Reading(texts)))
+
+    posterior = _text_function(docs, believe)
     taught = finish_step(sample.withColumn("target", F.coalesce("target", posterior)), "taught")
     terms = sorted({*voters.terms(), *_suspect_terms(taught, max_terms)})
     weights, intercept = _fit_logistic(*_term_matrix(taught, terms), len(terms))
@@ -102,13 +105,15 @@ def _text_function(docs: DataFrame, function, returns: str = "double") -> Column
 
 
 def _draw_sample(docs: DataFrame, labels: DataFrame, max_sample: int) -> DataFrame:
-    """Return texts with their label as ``target``, null if unknown, and a distinct ``signature``."""
+    """Return texts with their label as ``target``, null if unknown, and a unique ``signature``."""
 
     def some(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("doc_id").isNotNull()).orderBy(F.xxhash64("doc_id")).limit(max_sample)
+        return rows.dropna(subset="doc_id").orderBy(F.xxhash64("doc_id")).limit(max_sample)
 
     def smallest_triple(words: Column) -> Column:
-        triples = F.transform(words, lambda w, n: F.xxhash64(w, F.get(words, n + 1), F.get(words, n + 2)))
+        triples = F.transform(
+            words, lambda word, n: F.xxhash64(word, F.get(words, n + 1), F.get(words, n + 2))
+        )
         return F.array_min(triples)
 
     texts = texts_of(docs)
@@ -117,7 +122,7 @@ def _draw_sample(docs: DataFrame, labels: DataFrame, max_sample: int) -> DataFra
     chosen = known.unionByName(some(texts.select("doc_id")), allowMissingColumns=True)
     drawn = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id")
     drawn = drawn.agg(F.max("text").alias("text"), F.max("target").alias("target"))
-    # Near copies would pass for independent evidence. Most share their smallest hash of three words.
+    # Near copies would pass for independent evidence. Most share their smallest hash of 3 words.
     signature = let(F.split("text", f"[{WHITE_SPACE}]+"), smallest_triple).alias("signature")
     distinct = drawn.groupBy(signature).agg(F.max(F.struct("target", "text")).alias("best"))
     return finish_step(distinct.select("signature", "best.*"), "toxicity-sample")
@@ -133,18 +138,21 @@ def _suspect_terms(sample: DataFrame, max_terms: int) -> list[str]:
             encoded = reading.words.dictionary_encode()
             rows, words = divmod(reading.count_pairs(encoded.indices)[0], 1 << 32)
             toxic = np.bincount(words, chunk["target"].to_numpy()[rows])
-            yield pa.record_batch({"word": encoded.dictionary, "n": np.bincount(words), "toxic": toxic})
+            columns = {"word": encoded.dictionary, "n": np.bincount(words), "toxic": toxic}
+            yield pa.record_batch(columns)
 
     sums = F.sum("n").alias("n"), F.sum("toxic").alias("toxic")
     counted = sample.mapInArrow(count_words, "word string, n long, toxic double")
-    words = finish_step(counted.where(F.col("word") != "").groupBy("word").agg(*sums), "word-counts")
+    words = counted.where(F.col("word") != "").groupBy("word").agg(*sums)
+    words = finish_step(words, "word-counts")
     n_all, toxic_all = words.agg(*sums).first()
     background = ((toxic_all or 0) + 1) / ((n_all or 0) + 2)
 
     n, toxic = F.col("n"), F.col("toxic")
     share = (toxic + 1e-6) / (n + 2e-6)
     is_lifted = share - background >= _LEAST_LIFT * (1 - background)
-    evidence = toxic * F.log(share / background) + (n - toxic) * F.log((1 - share) / (1 - background))
+    evidence = toxic * F.log(share / background)
+    evidence += (n - toxic) * F.log((1 - share) / (1 - background))
     words = words.withColumn("stem", F.concat(F.left("word", F.lit(STEM_LETTERS)), F.lit("*")))
 
     def strongest(rows: DataFrame, term: str, is_proven: Column) -> list[str]:
@@ -153,10 +161,13 @@ def _suspect_terms(sample: DataFrame, max_terms: int) -> list[str]:
 
     by_stem = words.where(F.length("word") > STEM_LETTERS).groupBy("stem").agg(*sums)
     stems = strongest(by_stem, "stem", evidence >= _LEAST_EVIDENCE)
-    return stems + strongest(words, "word", (evidence >= _LEAST_EVIDENCE) | F.col("stem").isin(stems))
+    is_suspect = (evidence >= _LEAST_EVIDENCE) | F.col("stem").isin(stems)
+    return stems + strongest(words, "word", is_suspect)
 
 
-def _term_matrix(sample: DataFrame, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _term_matrix(
+    sample: DataFrame, terms: Sequence[str]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Collect the sample's targets, and the pairs of a row and a term that it has."""
 
     def list_terms(texts: pa.Array) -> pa.Array:
@@ -182,7 +193,7 @@ def _mine_lexicons(labelled: DataFrame, max_terms: int) -> list[list[str]]:
 
 
 def _fit_to_votes(docs: DataFrame, labelled: DataFrame, voters: Voters) -> LabelModel:
-    """Fit the label model to the count of each pattern of votes: at most 2 ** voters rows a label."""
+    """Fit the label model to the count of each pattern of votes, at most 2 ** voters of them."""
 
     def ballots(texts: pa.Array) -> list[bytes]:
         return [row.tobytes() for row in voters.vote(Reading(texts))]
@@ -200,7 +211,9 @@ def _fit_logistic(
     targets: np.ndarray, rows: np.ndarray, found: np.ndarray, n_terms: int, n_steps: int = 600
 ) -> tuple[np.ndarray, float]:
     """Minimise the cross-entropy with soft targets by Adam. No term may make a text less toxic."""
-    rows, found = np.append(rows, np.arange(len(targets))), np.pad(found, (0, len(targets)), constant_values=n_terms)
+    # The intercept is the weight of one more term, which every row has.
+    rows = np.append(rows, np.arange(len(targets)))
+    found = np.append(found, np.full(len(targets), n_terms))
     is_term = np.arange(n_terms + 1) < n_terms
     weights = np.where(is_term, 0.0, -3.0)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)

@@ -17,7 +17,7 @@ STEM_LETTERS = 5
 
 # Common English abuse: of someone's mind, of their worth, disgust, ridicule, and profanity.
 GENERAL_LEXICONS = (
-    "cretin dimwit dumbass halfwit idiot idiotic idiots imbecile moron moronic morons stupid".split(),
+    "cretin dimwit dumbass halfwit idiot idiotic idiots imbecile moron morons stupid".split(),
     "deadbeat loser losers lowlife pathetic scum scumbag worthless".split(),
     "despicable disgusting filth repulsive revolting trash vermin vile".split(),
     "buffoon clown creep freak jackass jerk".split(),
@@ -35,7 +35,7 @@ GENERAL_PATTERNS = (
 _LEAST_STEM_WORDS = 2
 _LEAST_STEM_SHARE = 0.004
 
-_ASCII_SIGNS_TO_SPACE = bytes(code if chr(code).isalpha() or code > 127 else 32 for code in range(256))
+_ASCII_SIGNS_TO_SPACE = bytes(n if n > 127 or chr(n).isalpha() else ord(" ") for n in range(256))
 _OTHER_SIGNS = "¡¿«»‘’‚“”„–—…"
 
 
