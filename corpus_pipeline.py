@@ -30,7 +30,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more that repeat, and drop the documents that were nothing else."""
+    """Cut repeated passages of 50 words or more, and drop the documents that were nothing else."""
     original = F.struct("*").withField("text", F.lit("")).alias("original")
     cleaned = remove_repeats(docs.select("doc_id", "text", original), window=50)
     kept = cleaned.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
