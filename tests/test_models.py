@@ -23,7 +23,9 @@ from trailmill.models import (
     unusual_trips,
 )
 from trailmill.models.features import COMMON_MODES
+from trailmill.operators.sequences import BLOCK_ROWS_SETTING
 from trailmill.plans.shared_sql import LOCATED, cell
+from trailmill.session import using_settings
 from trailmill.sources.tables import read_recordings
 from trailmill.sources.target import Target
 
@@ -193,6 +195,22 @@ def test_legs_are_cut_where_the_mode_changes(spark, recordings):
     ]
 
 
+def test_legs_do_not_depend_on_the_size_of_a_block(spark, recordings):
+    rng, model = random.Random(6), Target(spark).save("model", legs.speeds_by_mode(*recordings))
+    stretches = [(rng.choice([0, 4.5, 14, 40, 110]), rng.choice([3, 9, 30])) for _ in range(25)]
+    mixed = [kmh * rng.uniform(0.7, 1.3) for kmh, n_steps in stretches for _ in range(n_steps)]
+    points = travel(1, mixed) + travel(2, [4.5] * 60 + [0] * 70) + travel(3, [0] * 70)
+    table, results = frame(spark, "trackpoints", points + travel(4, [14])), []
+    for size in (4, 32, 65_536):
+        with using_settings(spark, {BLOCK_ROWS_SETTING: size}):
+            found = legs.find_legs(model, table)
+            found = found.select("activity_id", "leg_no", "transportation_mode", "n_points")
+            results.append(rows_of(found))
+    assert results[0] == results[1] == results[2]
+    assert len(results[0]) > 8
+    assert results[0][-3:-1] == [(2, 1, "walk", 131), (3, 1, None, 71)]
+
+
 def test_legs_recover_hidden_labels(spark, recordings):
     activities, trackpoints = recordings
     mode = F.col("transportation_mode")

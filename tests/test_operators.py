@@ -51,15 +51,10 @@ def keyed_values(rng) -> list[tuple]:
     return [(rng.choice([0, 0, 0, 1, 2]), n, rng.choice([None, None, n % 7])) for n in ids]
 
 
-@pytest.mark.parametrize("by_number", [True, False])
-def test_running_values_cross_the_edges_of_blocks(spark, rng, by_number):
+@pytest.mark.parametrize("order", [["id"], ["id", "value"]])
+def test_running_values_cross_the_edges_of_blocks(spark, rng, order):
     rows, value = keyed_values(rng) + [(9, 500, 1)], F.col("value")
-    table = frame(spark, "key long, id long, value long", rows)
-    ordered = (
-        Sequences.by_number(table, ["key"], "id")
-        if by_number
-        else Sequences.by_columns(table, ["key"], ["id", "value"])
-    )
+    ordered = Sequences.of(frame(spark, "key long, id long, value long", rows), ["key"], order)
     outputs = {
         "place": sequences.position(),
         "previous": sequences.previous(value),
@@ -221,6 +216,24 @@ def test_close_tracks_in_a_crowd_and_at_the_seams_of_the_map(spark, rng):
     assert rows_of(found.moments.select("a_shape", "b_shape").distinct()) == expected
 
 
+def test_dense_tracks_meet_at_exactly_the_right_times(spark, rng):
+    def fix(spread: float) -> tuple:
+        return rng.gauss(40, spread), rng.gauss(116, spread), rng.randrange(-40, 90)
+
+    # Some tracks lie wholly within range of each other, some partly, and one fills several boxes.
+    sizes = [(1e-5, 8)] * 40 + [(6e-4, 8)] * 40 + [(2e-4, 400)]
+    rows = [(n, n % 2, *fix(spread)) for n, (spread, size) in enumerate(sizes) for _ in range(size)]
+    table = frame(spark, "track long, owner long, lat double, lon double, time long", rows)
+    expected = {
+        (a[0], b[0], max(a[4], b[4]))
+        for a, b in combinations(rows, 2)
+        if a[1] != b[1] and abs(a[4] - b[4]) <= 60 and metres(a[2:4], b[2:4]) <= 50
+    }
+    owners = table.select("track", "owner").distinct()
+    found = close_tracks(table.drop("owner"), owners, metres=50, seconds=60).moments.distinct()
+    assert set(zip(*found.toArrow().to_pydict().values())) == expected
+
+
 def test_density_clusters_with_crowds_that_barely_touch(spark, rng):
     def crowd(north_m: float, spread_m: float, size: int) -> list[tuple]:
         return [

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from trailmill.analytics import tracks
 from trailmill.functions.steps import step_km
-from trailmill.operators.joins import join_lookup
-from trailmill.operators.sequences import BLOCK_ROWS_SETTING
+from trailmill.operators.joins import join_lookup, join_salted
+from trailmill.operators.meetings import close_tracks
+from trailmill.operators.paths import edges_near
+from trailmill.operators.sequences import BLOCK, BLOCK_ROWS_SETTING, in_counted_blocks, position
+from trailmill.operators.similarity import may_have_a_partner
 from trailmill.plans import geography, movement, reports
 from trailmill.session import using_settings
 
@@ -117,3 +120,51 @@ def test_a_hot_key_is_split_in_a_join_to_its_own_aggregate(hot_points):
     sizes = hot_points.groupBy("activity_id").count()
     assert largest_share(hot_points.join(sizes, "activity_id")) > 0.33
     assert largest_share(join_lookup(hot_points, sizes, "activity_id")) < 0.1
+
+
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, hot_points):
+    lookup = spark.range(-1, 600).toDF("activity_id").withColumn("known", F.lit(1))
+    with using_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        joined = join_salted(hot_points, lookup, "activity_id", ["id"])
+        assert largest_share(joined) < 0.1
+        assert tuple(joined.agg(F.count("*"), F.sum("known")).first()) == (60_000, 40_000)
+
+
+def test_blocks_are_counted_in_rows_however_far_apart_the_ids_are(hot_points):
+    sparse = tracks.tracks_of(hot_points.withColumn("id", F.col("id") * 100_000))
+    sizes = [size for _, size in sparse.long.groupBy(BLOCK).count().collect()]
+    assert sum(sizes) == 20_000
+    assert max(sizes) <= 512 and len(sizes) < 20_000 / 512 + 32
+
+
+def test_one_long_activity_leaves_the_others_on_a_single_shuffle(spark, hot_points, capsys):
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        steps = tracks.steps_of(hot_points).with_running(place=position())
+        assert steps.long is not None
+        assert plan_of(steps.short, capsys).count("Exchange hashpartitioning") == 1
+
+
+def test_two_dense_owners_in_one_spot_are_compared_in_many_tasks(spark):
+    n = F.col("id")
+    points = spark.range(200_000, numPartitions=4).withColumns(
+        {"track": n % 200, "lat": 40 + F.sin(n) * 1e-4, "lon": 116 + F.cos(n * 3) * 1e-4}
+    )
+    owners = spark.range(200).select(n.alias("track"), (n % 2).alias("owner"))
+    with using_settings(spark, {"spark.sql.shuffle.partitions": 8}):
+        moments = close_tracks(points.withColumn("time", 100 + n % 3), owners, 100, 60).moments
+        loads = moments.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert loads.max() < 0.2 * loads.sum()
+
+
+def test_a_step_of_a_path_search_opens_only_the_edges_near_its_frontier(spark):
+    chain = spark.range(5_000).selectExpr("id AS src", "id + 1 AS dst")
+    frontier = spark.range(77, 78).toDF("node")
+    assert 0 < edges_near(in_counted_blocks(chain, ["src"], 100), frontier).count() <= 100
+
+
+def test_sets_that_only_share_a_trunk_are_dismissed_before_pairing(spark):
+    n = F.col("id")
+    own = F.sequence(1_000 + F.least(n, F.lit(498)) * 20, 1_011 + F.least(n, F.lit(498)) * 20)
+    sets = spark.range(500).withColumn("items", F.concat(F.sequence(F.lit(1), F.lit(20)), own))
+    hopeful = may_have_a_partner(sets, sets.select("id", F.size("items").alias("size")), 0.5)
+    assert sorted(row.id for row in hopeful.collect()) == [498, 499]

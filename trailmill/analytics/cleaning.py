@@ -113,7 +113,7 @@ def resample(trackpoints: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFram
     """
     timed = in_an_activity(trackpoints).withColumn("second", epoch_seconds(F.col("date_time")))
     steps = (
-        Sequences.by_number(timed, ["activity_id"], "second")
+        Sequences.of(timed, ["activity_id"], ["second"])
         .where(is_usable())
         .merge_ties(*[F.min_by(axis, "id").alias(axis) for axis in ("lat", "lon")])
         .with_previous("second", "lat", "lon")

@@ -75,7 +75,7 @@ def mode_transitions(activities: DataFrame, max_wait_seconds: int = MAX_WAIT_SEC
     An activity without a mode makes no transition, but still separates its neighbours.
     """
     started = activities.where(F.col("start_date_time").isNotNull())
-    ordered = Sequences.by_columns(started, ["user_id"], ["start_date_time", "id"])
+    ordered = Sequences.of(started, ["user_id"], ["start_date_time", "id"])
     changes = ordered.with_previous("transportation_mode", "end_date_time").rows.select(
         "user_id",
         F.col("prev_transportation_mode").alias("from_mode"),

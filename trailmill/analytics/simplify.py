@@ -1,70 +1,159 @@
-"""Shrinking tracks to the points that carry their shape (Douglas and Peucker, 1973)."""
+"""Shrinking tracks to the points that carry their shape (Douglas and Peucker, 1973).
 
-from collections.abc import Iterable, Iterator
+A segment is split at its farthest point until no point is too far from it. Segments longer than a
+block are split by aggregation across the cluster, and the rest inside tasks. Both follow the same
+rule with the same arithmetic, so the result doesn't depend on the size of a block.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmill.analytics.tracks import PIECE, tracks_of
 from trailmill.functions.geo import has_position, wrap_longitude
 from trailmill.operators.batches import group_starts, whole_groups
-from trailmill.operators.sequences import first_before
+from trailmill.operators.joins import stack
+from trailmill.operators.sequences import block_of, block_rows, first_before
+from trailmill.sources.workspace import materialize, release
 
 TOLERANCE_M = 25.0
 METRES_PER_DEGREE = 111_195
 
+# A zigzag or spiral loses one corner per split, which takes quadratic time. After this many splits
+# in a row that left over 15/16 of a segment, the next one is made in its middle.
+_MOST_LOPSIDED_SPLITS = 24
+
 
 def simplify(trackpoints: DataFrame, tolerance_m: float = TOLERANCE_M) -> DataFrame:
     """Keep a few valid positions, such that every other lies within the tolerance of their line.
 
-    Distances are measured in a plane around each activity's first position. A very long activity
-    is simplified piece by piece, which keeps two extra points at each cut.
+    Distances are measured in a plane around each activity's first position.
     """
     origin_lat, origin_lon = F.coalesce("origin_lat", "lat"), F.coalesce("origin_lon", "lon")
     east = wrap_longitude(F.col("lon") - origin_lon)
     x = (east * METRES_PER_DEGREE * F.cos(F.radians(origin_lat))).alias("x")
     y = (F.col("lat") * METRES_PER_DEGREE).alias("y")
-    pieces = (
+    values = [*PIECE, "id", "lat", "lon", x, y]
+    tracks = (
         tracks_of(trackpoints)
         .where(has_position())
         .with_running(origin_lat=first_before(F.col("lat")), origin_lon=first_before(F.col("lon")))
-        .in_pieces()
-        .select(*PIECE, "id", "lat", "lon", x, y)
     )
-    kept = pieces.mapInArrow(partial(_simplify_pieces, tolerance=tolerance_m), pieces.schema)
-    return kept.select(F.col("id").alias("point_id"), "activity_id", "lat", "lon")
+
+    def kept_points(pieces: DataFrame) -> DataFrame:
+        kept = pieces.mapInArrow(partial(_simplify_pieces, tolerance=tolerance_m), pieces.schema)
+        return kept.select(F.col("id").alias("point_id"), "activity_id", "lat", "lon")
+
+    of_short = kept_points(tracks.short_pieces().select(*values, F.lit(0).alias("n_lopsided")))
+    if tracks.long is None:
+        return of_short
+    points = materialize(tracks.long_pieces().select(*values, "seq"), "long-tracks")
+    pieces = (
+        _points_of(_short_segments(points, tolerance_m), points)
+        .withColumn("piece", F.col("first.seq"))
+        .select(*points.columns, "n_lopsided")
+        .repartition(*PIECE)
+        .sortWithinPartitions(*PIECE, "seq")
+    )
+    return stack(of_short, kept_points(pieces).dropDuplicates(["point_id"]))
+
+
+def _squared_offset[T: (Column, np.ndarray)](
+    x: T, y: T, end_x: T, end_y: T, clip: Callable[[T, float, float], T]
+) -> T:
+    """Return the squared distance of (x, y) from the segment between the origin and its end."""
+    squared_length = clip(end_x * end_x + end_y * end_y, 1e-300, 1e300)
+    along = clip((x * end_x + y * end_y) / squared_length, 0.0, 1.0)
+    aside_x, aside_y = x - along * end_x, y - along * end_y
+    return aside_x * aside_x + aside_y * aside_y
+
+
+def _points_of(segments: DataFrame, points: DataFrame) -> DataFrame:
+    """Pair each segment with its points. One that ``is_straight`` has only its ends."""
+    size = block_rows(points.sparkSession)
+    first, last = F.col("first.seq"), F.col("last.seq")
+    pieces = F.sequence(block_of("first.seq", size), block_of("last.seq", size))
+    is_inside = F.col("seq").between(first, last) & ~F.col("is_straight")
+    joined = segments.withColumn("piece", F.explode(pieces)).join(points, PIECE)
+    return joined.where(is_inside | F.col("seq").isin(first, last))
+
+
+def _short_segments(points: DataFrame, tolerance: float) -> DataFrame:
+    """Split whole tracks until each segment, ``first`` to ``last``, is straight or fits a block."""
+    spot, first, last = F.struct("seq", "x", "y"), F.col("first"), F.col("last")
+    span, n_lopsided = last["seq"] - first["seq"], F.col("n_lopsided")
+    is_open = ~F.col("is_straight") & (span > block_rows(points.sparkSession))
+
+    offset = _squared_offset(
+        *[F.col(axis) - first[axis] for axis in "xy"],
+        *[last[axis] - first[axis] for axis in "xy"],
+        lambda value, low, high: F.least(F.greatest(value, F.lit(low)), F.lit(high)),
+    )
+    farthest = F.max_by(spot, F.struct(offset, -F.col("seq")))
+    middle = F.max(F.when(F.col("seq") == F.shiftright(first["seq"] + last["seq"], 1), spot))
+    cut = F.when(n_lopsided < _MOST_LOPSIDED_SPLITS, farthest).otherwise(middle)
+
+    def segment(start: Column, end: Column, is_straight: bool = False) -> Column:
+        count = F.when(16 * (end["seq"] - start["seq"]) > 15 * span, n_lopsided + 1).otherwise(0)
+        values = {"first": start, "last": end, "n_lopsided": count, "is_straight": is_straight}
+        return F.struct(*[F.lit(value).alias(name) for name, value in values.items()])
+
+    halves = F.array(segment(first, F.col("cut")), segment(F.col("cut"), last))
+    outcome = F.when(F.col("bends"), halves).otherwise(F.array(segment(first, last, True)))
+
+    whole = points.groupBy("activity_id").agg(F.min(spot).alias("first"), F.max(spot).alias("last"))
+    whole = whole.withColumns({"n_lopsided": F.lit(0), "is_straight": F.lit(False)})
+    segments = materialize(whole, "segments")
+    while not segments.where(is_open).isEmpty():
+        split = (
+            _points_of(segments.where(is_open), points)
+            .groupBy("activity_id", first, last, n_lopsided)
+            .agg(cut.alias("cut"), (F.max(offset) > tolerance**2).alias("bends"))
+            .select("activity_id", F.inline(outcome))
+        )
+        superseded = segments
+        segments = materialize(stack(segments.where(~is_open), split), "segments")
+        release(superseded)
+    return segments
 
 
 def _simplify_pieces(
     batches: Iterable[pa.RecordBatch], tolerance: float
 ) -> Iterator[pa.RecordBatch]:
     for points in whole_groups(batches, PIECE):
-        plane = points["x"].to_numpy() + 1j * points["y"].to_numpy()
-        keep = _shape_points(plane, group_starts(points, PIECE), tolerance)
+        x, y, n_lopsided = (points[name].to_numpy() for name in ("x", "y", "n_lopsided"))
+        starts = group_starts(points, PIECE)
+        keep = _shape_points(x, y, starts, n_lopsided[starts], tolerance)
         yield from points.filter(keep).to_batches()
 
 
-def _shape_points(plane: np.ndarray, starts: np.ndarray, tolerance: float) -> np.ndarray:
+def _shape_points(
+    x: np.ndarray, y: np.ndarray, first: np.ndarray, n_lopsided: np.ndarray, tolerance: float
+) -> np.ndarray:
     """Mark the points to keep, splitting all segments of all pieces at once, level by level."""
-    keep = np.zeros(len(plane), dtype=bool)
-    keep[starts] = keep[starts - 1] = True
-    undecided = np.flatnonzero(~keep)
-    while len(undecided):
-        kept = np.flatnonzero(keep)
-        segment = np.searchsorted(kept, undecided)
-        start, end = plane[kept[segment - 1]], plane[kept[segment]]
-        offset, direction = plane[undecided] - start, end - start
-        along = (offset / np.where(direction == 0, 1, direction)).real.clip(0, 1)
-        distance = np.abs(offset - along * direction)
-
-        farthest = np.zeros(len(kept))
-        np.maximum.at(farthest, segment, distance)
-        splits = farthest[segment] > tolerance
-        tops = np.flatnonzero(splits & (distance == farthest[segment]))
-        first_tops = tops[np.diff(segment[tops], prepend=0) > 0]
-        keep[undecided[first_tops]] = True
-        undecided = undecided[splits & ~keep[undecided]]
+    last = np.append(first[1:], len(x)) - 1
+    keep = np.zeros(len(x), dtype=bool)
+    while len(first):
+        keep[first] = keep[last] = True
+        sizes = last - first + 1
+        starts = np.cumsum(sizes) - sizes
+        a, b = np.repeat(first, sizes), np.repeat(last, sizes)
+        rows = a + np.arange(len(a)) - np.repeat(starts, sizes)
+        offsets = _squared_offset(x[rows] - x[a], y[rows] - y[a], x[b] - x[a], y[b] - y[a], np.clip)
+
+        largest = np.maximum.reduceat(offsets, starts)
+        is_farthest = offsets == np.repeat(largest, sizes)
+        farthest = np.minimum.reduceat(np.where(is_farthest, rows, len(x)), starts)
+        cut = np.where(n_lopsided < _MOST_LOPSIDED_SPLITS, farthest, (first + last) // 2)
+
+        first, cut, last, n_lopsided = np.stack([first, cut, last, n_lopsided])[
+            :, largest > tolerance**2
+        ]
+        span = np.tile(last - first, 2)
+        first, last = np.append(first, cut), np.append(cut, last)
+        n_lopsided = np.where(16 * (last - first) > 15 * span, np.tile(n_lopsided, 2) + 1, 0)
     return keep

@@ -15,7 +15,7 @@ from trailmill.operators.batches import group_starts, whole_groups
 # one running minimum or maximum serve all groups.
 _ALL_TIMES = 1 << 39
 
-_DIRECTIONS = np.exp(2j * np.pi * np.arange(32) / 32)
+_PAIRS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -43,20 +43,39 @@ class StayScan:
                 yield from table.to_batches()
 
     def prepare(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Mark each piece's cut and the outline before it, and drop idle repeats of a position."""
+        """Mark each piece's cut, and drop idle repeats of a position."""
         for points in whole_groups(batches, PIECE):
             points = points.take(_rows_that_matter(*_arrays(points, PIECE)))
             space, time, bounds = _arrays(points, PIECE)
-            is_after_cut, is_outline = points["piece"].to_numpy() == 0, np.zeros(len(time), bool)
+            is_after_cut = points["piece"].to_numpy() == 0
             for start, stop in pairwise(bounds):
                 if not is_after_cut[start]:
-                    cut = self._cut(space[:stop], time, start)
-                    is_after_cut[cut:stop] = True
-                    is_outline[start:cut] = self._outline(space[start:cut])
+                    is_after_cut[self._cut(space[:stop], time, start) : stop] = True
             row = np.arange(len(time)) - np.repeat(bounds[:-1], np.diff(bounds))
-            marks = {"row": row, "is_after_cut": is_after_cut, "is_outline": is_outline}
+            marks = {"row": row, "is_after_cut": is_after_cut}
             yield from pa.table(dict(zip(points.column_names, points.columns)) | marks).to_batches()
 
+    def exits(self, points: pa.Table) -> pa.Table:
+        """Give the rows with ``may_anchor`` their ``exit``: the first other row out of reach."""
+        points = points.sort_by("row")
+        space, may_anchor = _arrays(points, [])[0], points["may_anchor"].to_numpy()
+        exits = np.full(len(points), -1)
+        pending = [(np.flatnonzero(may_anchor), np.flatnonzero(~may_anchor))]
+        while pending:
+            anchors, rows = pending.pop()
+            low, high, spots = space[anchors].min(axis=0), space[anchors].max(axis=0), space[rows]
+            ends_all = np.linalg.norm(spots - spots.clip(low, high), axis=1) > self.reach
+            may_end_any = np.linalg.norm(np.maximum(spots - low, high - spots), axis=1) > self.reach
+            rows = rows[may_end_any & (np.cumsum(ends_all) <= ends_all)]
+            if len(anchors) > 1 and len(anchors) * len(rows) > _PAIRS_AT_ONCE:
+                in_line = anchors[np.argsort(space[anchors, np.argmax(high - low)])]
+                pending += [(half, rows) for half in np.array_split(in_line, 2)]
+            elif len(rows):
+                is_far = np.linalg.norm(space[anchors, None] - space[rows], axis=2) > self.reach
+                exits[anchors] = np.where(is_far.any(axis=1), rows[is_far.argmax(axis=1)], -1)
+        has_exit = exits >= 0
+        return points.filter(has_exit).append_column("exit", points["row"].take(exits[has_exit]))
+
     def _long_runs(
         self, space: np.ndarray, time: np.ndarray, bounds: np.ndarray, may_anchor: np.ndarray
     ) -> Iterator[tuple[int, int]]:
@@ -106,17 +125,6 @@ class StayScan:
             row = stop
         return row
 
-    def _outline(self, space: np.ndarray) -> np.ndarray:
-        """Mark the rows that can break a run from an earlier piece, and those that can be its last.
-
-        The reach of an anchor is convex, so a row that earlier rows enclose never leaves it first.
-        """
-        n_near = _run_length(space, self.width)
-        can_break = np.zeros(len(space) + 1, bool)
-        can_break[:n_near] = ~_is_enclosed(space[:n_near])
-        can_break[[n_near, -1]] = True
-        return can_break[:-1] | can_break[1:]
-
 
 def _arrays(points: pa.Table, keys: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return the positions as x, y and z in metres, the times, and the bounds of the groups."""
@@ -137,25 +145,6 @@ def _rows_that_matter(space: np.ndarray, time: np.ndarray, bounds: np.ndarray) -
     return np.flatnonzero(np.append(True, np.diff(earliest) < 0) | np.roll(is_first, -1))
 
 
-def _is_enclosed(space: np.ndarray) -> np.ndarray:
-    """Mark nearby positions that lie inside a polygon of earlier ones. A few may be missed."""
-    # Projecting from the Earth's centre onto the nearest face of a cube keeps convex shapes convex.
-    first, second, up = space[:, np.argsort(np.abs(space[0]))].T
-    plane = (first + 1j * second) / up * EARTH_RADIUS_M
-    is_enclosed, start = np.zeros(len(plane), bool), 4
-    while start < len(plane):
-        stop = start + start // 2
-        outer = plane[:start][~is_enclosed[:start]]
-        corners = outer[(outer[:, None] / _DIRECTIONS).real.argmax(axis=0)]
-        corners = corners[corners != np.roll(corners, -1)]
-        if len(corners) >= 3:
-            edges = np.roll(corners, -1) - corners
-            inside_by = ((plane[start:stop, None] - corners) * (np.abs(edges) / edges)).imag
-            is_enclosed[start:stop] = (inside_by > SLACK_M).all(axis=1)
-        start = stop
-    return is_enclosed
-
-
 def _run_length(space: np.ndarray, reach: float) -> int:
     """Count the rows before the first one that is farther than ``reach`` from row 0."""
     start, width = 0, 64

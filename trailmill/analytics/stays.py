@@ -6,30 +6,40 @@ next point becomes the anchor. Each decision depends on the one before, so no wi
 
 A long activity is scanned in parallel all the same, in stretches between points that provably lie
 in no stay. A stretch that is itself long, such as a logger left on a desk, is taken a few pieces at
-a time. Of its later pieces the scan sees only the outline: the few points at which a run can end.
+a time. Of its later pieces the scan sees only the points at which one of its runs ends. Those are
+looked for piece by piece, and only where a piece's bounding box allows a run to end.
 """
 
 from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trailmill.analytics.stay_scan import StayScan
 from trailmill.analytics.tracks import PIECE, tracks_of
-from trailmill.functions.geo import chord_m
+from trailmill.functions.geo import (
+    AXES,
+    SLACK_M,
+    bounding_box,
+    chord_m,
+    greatest_span,
+    in_space,
+    length,
+)
 from trailmill.functions.steps import is_usable
 from trailmill.functions.times import epoch_seconds, from_epoch_seconds
-from trailmill.operators.joins import stack
-from trailmill.operators.sequences import block_rows
-from trailmill.sources.workspace import materialize
+from trailmill.operators.joins import stack, with_prefix
+from trailmill.operators.sequences import block_of, block_rows
+from trailmill.sources.workspace import materialize, release
 
 STAY_RADIUS_M = 200.0
 STAY_SECONDS = 1_200
 
 _STRETCH = ["activity_id", "stretch"]
-_PIECES_PER_SCAN = 4
+_PART = [*_STRETCH, "part"]
+_PARTS_PER_SCAN = 4
 
 
 def stay_points(
@@ -39,12 +49,15 @@ def stay_points(
     scan = StayScan(chord_m(radius_m), min_seconds)
     tracks = tracks_of(trackpoints).where(is_usable())
     values = [*PIECE, "id", "lat", "lon", epoch_seconds(F.col("date_time")).alias("time")]
-    if tracks.blocked:
-        stays = stack(*_scan_stretches(tracks.in_pieces().select(*values, "seq"), scan))
-        n_points = F.col("last.seq") - F.col("first.seq") + 1
-    else:
-        points = tracks.in_pieces().select(*values, F.lit(True).alias("may_anchor"))
-        stays, n_points = _long_runs(points.drop("piece"), ["activity_id"], scan), F.col("n_rows")
+    short = tracks.short_pieces().select(*values, F.lit(True).alias("may_anchor")).drop("piece")
+    stays = _described(_long_runs(short, ["activity_id"], scan), F.col("n_rows"))
+    if tracks.long is None:
+        return stays
+    of_long = stack(*_scan_stretches(tracks.long_pieces().select(*values, "seq"), scan))
+    return stack(stays, _described(of_long, F.col("last.seq") - F.col("first.seq") + 1))
+
+
+def _described(stays: DataFrame, n_points: Column) -> DataFrame:
     return stays.select(
         "first.activity_id",
         F.col("first.id").alias("first_point_id"),
@@ -65,8 +78,9 @@ def _long_runs(points: DataFrame, keys: list[str], scan: StayScan) -> DataFrame:
 
 def _in_stretches(pieces: DataFrame, scan: StayScan) -> DataFrame:
     """Number each activity's remaining points by ``row``; a ``stretch`` is named by its first."""
-    marks = StructType.fromDDL("row long, is_after_cut boolean, is_outline boolean")
-    marked = pieces.mapInArrow(scan.prepare, StructType([*pieces.schema, *marks]))
+    marks = StructType.fromDDL("row long, is_after_cut boolean")
+    laid_out = pieces.repartition(*PIECE).sortWithinPartitions(*PIECE, "seq")
+    marked = laid_out.mapInArrow(scan.prepare, StructType([*pieces.schema, *marks]))
     marked = materialize(marked, "pieces")
 
     in_order = Window.partitionBy("activity_id").orderBy("piece")
@@ -90,24 +104,80 @@ def _in_stretches(pieces: DataFrame, scan: StayScan) -> DataFrame:
 
 def _scan_stretches(pieces: DataFrame, scan: StayScan) -> Iterator[DataFrame]:
     """Yield the stays of each pass. The first pass finishes every stretch of ordinary length."""
-    points = _in_stretches(pieces, scan)
-    limit = F.col("start") + _PIECES_PER_SCAN * block_rows(pieces.sparkSession)
-    cursors = points.groupBy(*_STRETCH).agg(F.min("row").alias("start"), F.max("row").alias("end"))
-    waiting = points.withColumn("start", F.col("stretch"))
+    size = block_rows(pieces.sparkSession)
+    points = _in_stretches(pieces, scan).select(
+        *_STRETCH, block_of("row", size).alias("part"), "row", "seq", "id", "lat", "lon", "time"
+    )
+    points = materialize(points, "stretches")
+    edge = [F.max_by(axis, "row").alias(f"edge_{axis}") for axis in AXES]
+    parts = points.withColumns(in_space()).groupBy(*_PART)
+    parts = parts.agg(*bounding_box(), *edge, F.max("row").alias("last_row"))
+    # The parts that remain, each with the row from which its stretch is still to be scanned.
+    parts = materialize(parts.withColumn("start", F.col("stretch")), "parts")
+    last_in_view = block_of("start", size) + _PARTS_PER_SCAN - 1
     while True:
-        visible = (
-            waiting.withColumn("may_anchor", F.col("rows_before") < limit)
-            .where((F.col("row") >= F.col("start")) & (F.col("may_anchor") | F.col("is_outline")))
-            .select(*_STRETCH, "row", "seq", "id", "lat", "lon", "time", "may_anchor")
-            .repartition(*_STRETCH)
-            .sortWithinPartitions(*_STRETCH, "row")
-        )
-        stays = materialize(_long_runs(visible, _STRETCH, scan), "stays")
+        in_view = parts.where(F.col("part") <= last_in_view).select(*_PART, "start")
+        visible = points.join(in_view, _PART).where(F.col("row") >= F.col("start")).drop("start")
+        visible = visible.withColumn("may_anchor", F.lit(True))
+        edges = parts.where(F.col("part") == last_in_view)
+        beyond = parts.where(F.col("part") > last_in_view)
+        is_last_pass = beyond.isEmpty()
+        if not is_last_pass:
+            visible = stack(visible, _run_ends(points, visible, edges, beyond, scan))
+        in_order = visible.repartition(*_STRETCH).sortWithinPartitions(*_STRETCH, "row")
+        stays = materialize(_long_runs(in_order, _STRETCH, scan), "stays")
         yield stays
+        if is_last_pass:
+            return
 
-        found = stays.select("last.*").groupBy(*_STRETCH).agg((F.max("row") + 1).alias("free"))
-        moved = cursors.join(found, _STRETCH, "left").withColumn("start", F.greatest(limit, "free"))
-        cursors = materialize(moved.where(F.col("start") <= F.col("end")).drop("free"), "cursors")
-        if cursors.isEmpty():
+        done = edges.select(*_STRETCH, "last_row").union(stays.select("last.*")[*_STRETCH, "row"])
+        cursors = done.groupBy(*_STRETCH).agg((F.max("last_row") + 1).alias("start"))
+        left = beyond.drop("start").join(cursors, _STRETCH).where("last_row >= start")
+        superseded, parts = parts, materialize(left, "parts")
+        release(superseded)
+        if parts.isEmpty():
             return
-        waiting = points.join(cursors, _STRETCH)
+
+
+def _run_ends(
+    points: DataFrame, visible: DataFrame, edges: DataFrame, beyond: DataFrame, scan: StayScan
+) -> DataFrame:
+    """Return the rows of the parts ``beyond`` the view that end or break a visible anchor's run."""
+
+    def distance_to_edge(prefix: str) -> Column:
+        return length([F.col(prefix + axis) - F.col(f"edge_{axis}") for axis in AXES])
+
+    # Only a run that holds the last visible point, the edge, can go on beyond the view.
+    edges = edges.select(*_STRETCH, *[f"edge_{axis}" for axis in AXES])
+    anchors = visible.withColumns(in_space()).join(edges, _STRETCH)
+    anchors = materialize(anchors.where(distance_to_edge("") <= scan.reach + SLACK_M), "anchors")
+
+    spread = anchors.groupBy(edges.columns).agg(*bounding_box())
+    ends_every_run = distance_to_edge("far_edge_") > scan.width + SLACK_M
+    horizon = F.min(F.when(ends_every_run, F.col("part"))).over(Window.partitionBy(*_STRETCH))
+    opened = (
+        with_prefix(beyond, "far_", *_PART)
+        .join(spread, _STRETCH)
+        .where(greatest_span("", "far_") > scan.reach - SLACK_M)
+        .withColumn("horizon", F.coalesce(horizon, "part"))
+        .where(F.col("part") <= F.col("horizon"))
+    )
+    opened = materialize(opened.select(_PART), "opened-parts")
+
+    later = points.withColumn("may_anchor", F.lit(False))
+    trials = stack(
+        later.join(opened, _PART),
+        anchors.select(visible.columns).drop("part").join(opened, _STRETCH),
+    )
+    exits = trials.groupBy(*_PART).applyInArrow(
+        lambda trial: scan.exits(trial), StructType([*trials.schema]).add("exit", "long")
+    )
+    first_exits = exits.groupBy(*_STRETCH, "row").agg(F.min("exit").alias("exit"))
+    wanted = stack(
+        first_exits.select(*_STRETCH, F.explode(F.array(F.col("exit") - 1, "exit")).alias("row")),
+        beyond.groupBy(*_STRETCH).agg(F.max("last_row").alias("row")),
+    )
+    wanted = wanted.distinct().withColumn("part", block_of("row", block_rows(points.sparkSession)))
+    wanted = materialize(wanted.join(beyond, _PART, "left_semi"), "run-ends")
+    release(anchors, opened)
+    return later.join(wanted, [*_PART, "row"], "left_semi")

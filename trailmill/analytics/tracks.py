@@ -23,7 +23,7 @@ from trailmill.functions.times import duration_seconds, start_year
 from trailmill.operators.sequences import PairTotals, Sequences, position, sum_before
 from trailmill.sources.workspace import measured
 
-# What tells the pieces of ``tracks_of(...).in_pieces()`` apart.
+# What tells the short or long pieces of ``tracks_of`` apart.
 PIECE = ["activity_id", "piece"]
 
 # The levels of the distance report, with the columns each one groups by.
@@ -65,7 +65,7 @@ def tracks_of(trackpoints: DataFrame, activities: DataFrame | None = None) -> Se
 
     Given ``activities``, only their points are kept, each with its ``transportation_mode``.
     """
-    tracks = Sequences.by_number(in_an_activity(trackpoints), ["activity_id"], "id")
+    tracks = Sequences.of(in_an_activity(trackpoints), ["activity_id"], ["id"])
     if activities is None:
         return tracks
     return tracks.join(by_activity_id(activities).select("activity_id", "transportation_mode"))

@@ -4,6 +4,7 @@ A position is a pair of columns ``<prefix>lat`` and ``<prefix>lon``, named by it
 """
 
 import math
+from collections.abc import Iterable
 from functools import reduce
 from operator import add
 
@@ -43,9 +44,12 @@ def wrap_longitude(degrees: Column) -> Column:
 
 def distance_km(start: str, end: str = "") -> Column:
     """Return the great-circle distance between two valid positions."""
-    lat_a, lat_b = F.col(f"{start}lat"), F.col(f"{end}lat")
+    return arc_km(*[F.col(prefix + axis) for prefix in (start, end) for axis in ("lat", "lon")])
+
+
+def arc_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
     north = F.sin(F.radians(lat_b - lat_a) / 2)
-    east = F.sin(F.radians(F.col(f"{end}lon") - F.col(f"{start}lon")) / 2)
+    east = F.sin(F.radians(lon_b - lon_a) / 2)
     share = F.pow(north, 2) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.pow(east, 2)
     return F.asin(F.sqrt(F.least(share, F.lit(1.0)))) * (2 * EARTH_RADIUS_KM)
 
@@ -71,6 +75,21 @@ def length(offsets: list[Column]) -> Column:
     return F.sqrt(reduce(add, [F.pow(offset, 2) for offset in offsets]))
 
 
+def bounding_box(axes: Iterable[str] = AXES) -> list[Column]:
+    """Aggregate each axis into its ``low_<axis>`` and ``high_<axis>``."""
+    ends = {"low": F.min, "high": F.max}
+    return [extreme(axis).alias(f"{end}_{axis}") for axis in axes for end, extreme in ends.items()]
+
+
+def greatest_span(one: str, other: str) -> Column:
+    """Return the longest straight line between two bounding boxes, named by their prefixes."""
+
+    def ahead(first: str, second: str, axis: str) -> Column:
+        return F.col(f"{first}high_{axis}") - F.col(f"{second}low_{axis}")
+
+    return length([F.greatest(ahead(one, other, axis), ahead(other, one, axis)) for axis in AXES])
+
+
 def chord_m(metres: float) -> float:
     """Return the straight-line length between positions ``metres`` apart along the surface."""
     return 2 * EARTH_RADIUS_M * math.sin(min(metres / EARTH_RADIUS_M, math.pi) / 2)

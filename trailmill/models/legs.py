@@ -4,16 +4,11 @@ The hidden state is the mode and the observation is a step's speed band. How lik
 under each mode is learned from the labelled recordings.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import partial
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from trailmill.analytics.tracks import PIECE, steps_of, summarise_runs, tracks_of
+from trailmill.analytics.tracks import steps_of, summarise_runs, tracks_of
 from trailmill.functions.steps import step_km, step_seconds
 from trailmill.functions.times import MINUTE
 from trailmill.models.features import (
@@ -23,7 +18,7 @@ from trailmill.models.features import (
     mode_name,
     speed_band,
 )
-from trailmill.operators.batches import group_starts, whole_groups
+from trailmill.models.viterbi import Viterbi, decode
 from trailmill.operators.sequences import Sequences
 from trailmill.sources.target import Target
 from trailmill.sources.workspace import materialize
@@ -55,13 +50,15 @@ def find_legs(
     Each point lies in one leg, and neighbouring legs differ in mode. The mode is null for a
     recording that never moves, and where nothing was learned.
     """
-    pieces = _observed(trackpoints, activities).in_pieces()
-    pieces = pieces.select(*PIECE, "id", "date_time", "km", "band", "minutes")
-    decoded = pieces.mapInArrow(
-        partial(_decode_pieces, scores=_log_likelihoods(model), switch_cost=switch_cost),
-        StructType([*pieces.schema, StructField("mode", LongType())]),
-    )
-    decoded = materialize(decoded.drop("piece", "band", "minutes"), "decoded")
+    steps, scores = _observed(trackpoints, activities), _log_likelihoods(model)
+    known, kept = np.flatnonzero(~np.isnan(scores[0])), ["date_time", "km"]
+    if len(known):
+        decoded = decode(Viterbi(scores[:, known], switch_cost), steps, *kept)
+        mode_number = F.coalesce(F.lit(known.tolist())[F.col("state")], F.lit(-1))
+    else:
+        decoded, mode_number = steps.rows, F.lit(-1)
+    decoded = decoded.select("activity_id", "id", *kept, mode_number.alias("mode"))
+    decoded = materialize(decoded, "decoded")
 
     changes = F.coalesce(F.col("mode") != F.col("prev_mode"), F.lit(False))
     mode = mode_name(F.max("mode")).alias("transportation_mode")
@@ -92,36 +89,3 @@ def _log_likelihoods(model: DataFrame) -> np.ndarray:
         minutes[row.band, COMMON_MODES.index(row.transportation_mode)] = row.minutes
     totals = minutes.sum(axis=0)
     return np.log(minutes / np.where(totals > 0, totals, np.nan) + _FLOOR)
-
-
-def _decode_pieces(
-    batches: Iterable[pa.RecordBatch], scores: np.ndarray, switch_cost: float
-) -> Iterator[pa.RecordBatch]:
-    known = np.flatnonzero(~np.isnan(scores[0]))
-    for points in whole_groups(batches, PIECE):
-        minutes, starts = points["minutes"].to_numpy(), group_starts(points, PIECE)
-        lengths = np.diff(starts, append=len(minutes))
-        modes = np.full(len(minutes), -1)
-        if len(known):
-            evidence = scores[:, known][points["band"].to_numpy()] * minutes[:, None]
-            moves = np.repeat(np.add.reduceat(minutes, starts) > 0, lengths)
-            modes[moves] = known[_viterbi(evidence, starts, lengths, switch_cost)][moves]
-        yield from points.append_column("mode", pa.array(modes)).to_batches()
-
-
-def _viterbi(
-    evidence: np.ndarray, starts: np.ndarray, lengths: np.ndarray, switch_cost: float
-) -> np.ndarray:
-    """Return the likeliest state of every row, advancing through all sequences side by side."""
-    rows_at = [starts[lengths > place] + place for place in range(1, lengths.max())]
-    best = evidence.copy()
-    for rows in rows_at:
-        before = best[rows - 1]
-        best[rows] += np.maximum(before, before.max(axis=1, keepdims=True) - switch_cost)
-
-    states = best.argmax(axis=1)
-    can_continue = best >= best.max(axis=1, keepdims=True) - switch_cost
-    for rows in reversed(rows_at):
-        unbroken = rows[can_continue[rows - 1, states[rows]]]
-        states[unbroken - 1] = states[unbroken]
-    return states

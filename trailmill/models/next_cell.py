@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trailmill.analytics.tracks import by_activity_id, cell_entries
 from trailmill.functions.geo import CELL, DISTRICT_DECIMALS, unpack_cell
 from trailmill.models.features import is_training_period
+from trailmill.operators.joins import join_salted
 from trailmill.operators.ranking import first_per_group
 from trailmill.operators.sequences import position, recent
 from trailmill.sources.target import Target
@@ -24,6 +25,7 @@ _ORDERS = (6, 4, 2, 1)
 _MIN_SUPPORT = 4
 
 _MOVE = ["activity_id", "move_no", *CELL, "next_lat", "next_lon"]
+_HEADING = ["goes_sideways", "ahead_sign", "aside_sign"]
 
 
 def district_moves(activities: DataFrame, trackpoints: DataFrame) -> DataFrame:
@@ -56,13 +58,14 @@ def fit(moves: DataFrame) -> DataFrame:
 
 def predict(model: DataFrame, moves: DataFrame) -> DataFrame:
     """Return the moves with the predicted district; one cell ahead if no context is known."""
-    rows, guesses = _as_travellers_see(moves), []
-    for n, context in enumerate(_contexts()):
-        guesses.append(f"guess_{n}")
-        known = model.select("context", F.struct("ahead", "aside").alias(guesses[-1]))
-        rows = rows.withColumn("context", context).join(known, "context", "left")
+    asked = _as_travellers_see(moves).select(
+        *_MOVE, *_HEADING, F.posexplode(F.array(*_contexts())).alias("generality", "context")
+    )
+    if_known = F.when(F.col("ahead").isNotNull(), F.struct("generality", "ahead", "aside"))
+    answered = join_salted(asked, model, "context", ["activity_id", "move_no"])
+    rows = answered.groupBy(*_MOVE, *_HEADING).agg(F.min(if_known).alias("guess"))
 
-    guess = F.coalesce(*guesses)
+    guess = F.col("guess")
     along = F.coalesce(guess["ahead"], F.lit(1)) * F.col("ahead_sign")
     across = F.coalesce(guess["aside"], F.lit(0)) * F.col("aside_sign")
     north, east = _swapped(along, across)

@@ -27,6 +27,18 @@ def join_lookup(
     return rows.join(lookup.hint("rebalance"), on, how)
 
 
+def join_salted(rows: DataFrame, lookup: DataFrame, key: str, identity: Sequence[str]) -> DataFrame:
+    """Left-join rows whose key is known to be hot to a lookup with one row per key.
+
+    A hash of ``identity`` spreads each key's rows over all partitions. The lookup is copied only to
+    the partitions that ask for a key, so a rare key costs no more than in a plain join.
+    """
+    salt = F.pmod(F.xxhash64(*identity), F.lit(shuffle_partitions(rows.sparkSession)))
+    salted = rows.withColumn("salt", salt)
+    answers = salted.select(key, "salt").distinct().join(lookup, key)
+    return salted.join(answers, [key, "salt"], "left").drop("salt")
+
+
 def join_fanning_out(rows: DataFrame, partners: DataFrame, keys: list[str]) -> DataFrame:
     """Join where few rows give very many, on all shuffle partitions.
 

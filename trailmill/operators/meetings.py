@@ -4,6 +4,10 @@ Every point is filed in the space-time cells within half the range of it, so clo
 cell of their midpoint. Three steps then keep the comparison of points small. Cells with a single
 owner are dropped. Tracks that are copies of each other become one ``shape``. Owners are paired by
 their extents within a cell, so nobody's points are ever compared with their own.
+
+The points of a track travel in small boxes, and two owners' boxes are paired in tiles, so a dense
+pair of owners is spread over many tasks. Boxes that are wholly in range need no distances, and in
+the others a point stops at its first partner. Pairs of points never become rows.
 """
 
 from collections.abc import Mapping
@@ -14,14 +18,27 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailmill.functions.geo import AXES, SLACK_M, distance_m, in_space
+from trailmill.functions.geo import (
+    AXES,
+    EARTH_RADIUS_M,
+    SLACK_M,
+    arc_km,
+    bounding_box,
+    chord_m,
+    greatest_span,
+    in_space,
+)
 from trailmill.operators.joins import join_fanning_out, join_lookup, with_prefix
+from trailmill.operators.sequences import Sequences, block_of, position
 from trailmill.sources.workspace import materialize
 
 # Cells are this many times as wide as the range of a meeting.
 _CELL_RANGES = 4
 # The owners in a crowd are paired in tiles of about this many.
 _TILE_OWNERS = 256
+# A box has at most so many points, and boxes are paired in tiles of about so many.
+_BOX_POINTS = 128
+_TILE_BOXES = 24
 
 _POINT = ["lat", "lon", "time"]
 
@@ -73,18 +90,12 @@ def close_tracks(points: DataFrame, owners: DataFrame, metres: float, seconds: i
     shapes = materialize(_shapes(shared, owners), "shapes")
 
     samples = shapes.where("is_sample").select("track", "shape", "owner")
-    compared = shared.join(samples, "track")
-    in_time = F.abs(F.col("a_time") - F.col("b_time")) <= seconds
-    a_points, b_points = (with_prefix(compared, side, "cell") for side in ("a_", "b_"))
-    seeking = _neighbouring_owners(compared, ranges).join(a_points, ["cell", "a_owner"])
-    moments = (
-        join_fanning_out(seeking, b_points, ["cell", "b_owner"])
-        .where(in_time & (distance_m("a_", "b_") <= metres))
-        .select(
-            F.least("a_shape", "b_shape").alias("a_shape"),
-            F.greatest("a_shape", "b_shape").alias("b_shape"),
-            F.greatest("a_time", "b_time").alias("time"),
-        )
+    boxes = materialize(_in_boxes(shared, ranges, seconds).join(samples, "track"), "boxes")
+    times = [_times_in_company(*sides, metres, seconds) for sides in (("a_", "b_"), ("b_", "a_"))]
+    moments = _neighbouring_boxes(boxes, ranges).select(
+        F.least("a_shape", "b_shape").alias("a_shape"),
+        F.greatest("a_shape", "b_shape").alias("b_shape"),
+        F.explode(F.array_union(*times)).alias("time"),
     )
     return Meetings(moments, shapes.select("shape", "owner", "n_tracks", "n_owners"))
 
@@ -140,26 +151,72 @@ def _every_tile() -> Column:
     return F.explode(F.sequence(F.lit(0), _n_tiles() - 1))
 
 
-def _neighbouring_owners(points: DataFrame, ranges: Mapping[str, float]) -> DataFrame:
-    """Return the pairs of owners whose extents within a cell come within range of each other."""
-    extents = (
-        points.withColumns(in_space())
-        .groupBy("cell", "n_owners", "owner")
-        .agg(
-            *[F.min(axis).alias(f"low_{axis}") for axis in ranges],
-            *[F.max(axis).alias(f"high_{axis}") for axis in ranges],
-        )
-    )
-    tile = ["cell", "tile_row", "tile_column"]
-    left = extents.withColumns({"tile_row": _tile_of("owner"), "tile_column": _every_tile()})
-    right = extents.withColumns({"tile_row": _every_tile(), "tile_column": _tile_of("owner")})
-    within_range = [
+def _in_boxes(shared: DataFrame, ranges: Mapping[str, float], seconds: int) -> DataFrame:
+    """Gather each track's ``points`` in a cell into boxes that last ``seconds`` at most."""
+    keys = ["cell", "n_owners", "track", "period"]
+    timed = shared.withColumn("period", F.floor(F.col("time") / (seconds + 1)))
+    placed = Sequences.of(timed, keys, _POINT).with_running(place=position()).rows
+    box = block_of("place", _BOX_POINTS).alias("box")
+    boxes = placed.withColumns(in_space()).groupBy(*keys, box)
+    return boxes.agg(*bounding_box(ranges), F.collect_list(F.struct(*_POINT)).alias("points"))
+
+
+def _may_meet(ranges: Mapping[str, float]) -> Column:
+    """Tell whether the extents of ``a`` and ``b`` come within range along every axis."""
+    along_axes = [
         F.col(f"{one}_low_{axis}") <= F.col(f"{other}_high_{axis}") + reach
         for axis, reach in ranges.items()
         for one, other in ("ab", "ba")
     ]
+    return reduce(and_, along_axes)
+
+
+def _neighbouring_owners(boxes: DataFrame, ranges: Mapping[str, float]) -> DataFrame:
+    """Return the pairs of owners who may meet in a cell, with the tiles that their boxes fill."""
+    extents = boxes.groupBy("cell", "n_owners", "owner").agg(
+        F.ceil(F.count("*") / _TILE_BOXES).alias("n_tiles"),
+        *[F.min(f"low_{axis}").alias(f"low_{axis}") for axis in ranges],
+        *[F.max(f"high_{axis}").alias(f"high_{axis}") for axis in ranges],
+    )
+    tile = ["cell", "tile_row", "tile_column"]
+    left = extents.withColumns({"tile_row": _tile_of("owner"), "tile_column": _every_tile()})
+    right = extents.withColumns({"tile_row": _every_tile(), "tile_column": _tile_of("owner")})
     return (
         join_fanning_out(with_prefix(left, "a_", *tile), with_prefix(right, "b_", *tile), tile)
-        .where(reduce(and_, within_range, F.col("a_owner") < F.col("b_owner")))
-        .select("cell", "a_owner", "b_owner")
+        .where((F.col("a_owner") < F.col("b_owner")) & _may_meet(ranges))
+        .select("cell", "a_owner", "b_owner", "a_n_tiles", "b_n_tiles")
     )
+
+
+def _neighbouring_boxes(boxes: DataFrame, ranges: Mapping[str, float]) -> DataFrame:
+    """Pair the boxes of different owners that may meet."""
+    owner_pairs = _neighbouring_owners(boxes, ranges)
+
+    def in_tiles(own: str, other: str) -> DataFrame:
+        identity = F.xxhash64(f"{own}track", f"{own}period", f"{own}box")
+        every_tile = F.sequence(F.lit(0), F.col(f"{other}n_tiles") - 1)
+        return (
+            owner_pairs.join(with_prefix(boxes, own, "cell"), ["cell", f"{own}owner"])
+            .withColumn(f"{own}tile", F.pmod(identity, f"{own}n_tiles"))
+            .withColumn(f"{other}tile", F.explode(every_tile))
+        )
+
+    tile = ["cell", "a_owner", "b_owner", "a_tile", "b_tile"]
+    pairs = join_fanning_out(in_tiles("a_", "b_"), in_tiles("b_", "a_"), tile)
+    return pairs.where(_may_meet(ranges))
+
+
+def _times_in_company(own: str, other: str, metres: float, seconds: int) -> Column:
+    """List the times of one box's points that are close to a point of the other, and no earlier."""
+    all_in_range = greatest_span(own, other) <= chord_m(metres) - SLACK_M
+    earliest, latest = F.col(f"{other}low_time"), F.col(f"{other}high_time") + seconds
+    in_time = F.filter(f"{own}points", lambda point: point["time"].between(earliest, latest))
+
+    def meets(point: Column, partner: Column) -> Column:
+        north = F.abs(F.radians(point["lat"] - partner["lat"])) * EARTH_RADIUS_M
+        distance = arc_km(point["lat"], point["lon"], partner["lat"], partner["lon"]) * 1000
+        waited = point["time"] - partner["time"]
+        return waited.between(0, seconds) & (north <= metres + SLACK_M) & (distance <= metres)
+
+    met = F.filter(in_time, lambda point: F.exists(f"{other}points", lambda q: meets(point, q)))
+    return F.when(all_in_range, in_time).otherwise(met)["time"]

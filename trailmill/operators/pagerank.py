@@ -4,45 +4,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmill.operators.joins import stack
-from trailmill.sources.workspace import materialize
-
-# An extra node whose score is the sum of the scores of all dead ends. No real node has this id.
-_DEAD_ENDS = -(2**63)
-_ITERATIONS_PER_JOB = 5
+from trailmill.sources.workspace import materialize, release
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Return each ``node`` with its ``score`` after ``iterations`` steps from equal scores.
 
     ``edges`` has the numeric columns ``src``, ``dst`` and ``weight``. A node splits its score by
-    the weights of its edges; a dead end splits it equally among all nodes. Lumping the dead ends
-    into one extra node (Ipsen and Selee, SIAM J. Matrix Anal. Appl. 29, 2007) turns that rule into
-    ordinary edges, so no iteration has to wait for a global sum.
+    the weights of its edges; a dead end splits it equally among all nodes. The scores add up to 1,
+    so whatever didn't travel along an edge is shared out equally, and dead ends need no edges.
     """
     edges = materialize(edges, "edges")
     nodes = materialize(_outflows(edges), "nodes")
-    n_nodes, n_dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("outflow") == 0)).first()
+    n_nodes = nodes.count()
     if n_nodes == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    lump = edges.sparkSession.range(1).select(
-        F.lit(_DEAD_ENDS).alias("node"), F.lit(n_dead_ends / n_nodes).alias("score")
-    )
-    scores = stack(nodes.select("node", F.lit(1 / n_nodes).alias("score")), lump)
-    shares = materialize(_shares(edges, nodes, scores), "shares")
-
-    # Grouping by a second column makes the scores shuffle again for the next join, which is what
-    # lets adaptive execution split a node with very many edges.
-    is_lump = (F.col("dst") == _DEAD_ENDS).alias("is_lump")
-    shares = shares.select(F.col("src").alias("node"), "dst", is_lump, "share")
-    restart = F.when(F.col("is_lump"), n_dead_ends).otherwise(1) * ((1 - damping) / n_nodes)
-    received = F.sum(F.col("score") * F.col("share")).alias("received")
-    updated = [F.col("dst").alias("node"), (restart + F.col("received") * damping).alias("score")]
-    for done in range(iterations):
-        if done and done % _ITERATIONS_PER_JOB == 0:
-            scores = materialize(scores, "scores")
-        scores = shares.join(scores, "node").groupBy("dst", "is_lump").agg(received).select(updated)
-    return scores.where(F.col("node") != _DEAD_ENDS)
+    shares = materialize(_shares(edges, nodes), "shares")
+    scores, superseded = nodes.select("node", F.lit(1 / n_nodes).alias("score")), edges
+    passed_on = (F.sum(F.col("score") * F.col("share")) * damping).alias("received")
+    for _ in range(iterations):
+        received = materialize(shares.join(scores, "node").groupBy("dst").agg(passed_on), "scores")
+        release(superseded)
+        rest = received.agg((1 - F.sum("received")) / n_nodes).scalar()
+        scores = received.select("dst", F.col("received") + rest).toDF("node", "score")
+        superseded = received
+    return scores
 
 
 def _outflows(edges: DataFrame) -> DataFrame:
@@ -51,14 +38,11 @@ def _outflows(edges: DataFrame) -> DataFrame:
     return stack(leaving, entering).groupBy("node").agg(F.sum("weight").alias("outflow"))
 
 
-def _shares(edges: DataFrame, nodes: DataFrame, equal_scores: DataFrame) -> DataFrame:
-    """Return the part of its score that each ``src`` passes to each ``dst``."""
-    along_edges = edges.join(nodes.withColumnRenamed("node", "src"), "src").select(
-        "src", "dst", (F.col("weight") / F.col("outflow")).alias("share")
-    )
-    dead_ends = nodes.where(F.col("outflow") == 0).select(F.col("node").alias("dst"))
-    into_lump = along_edges.join(dead_ends, "dst", "left_semi").withColumn("dst", F.lit(_DEAD_ENDS))
-    out_of_lump = equal_scores.select(
-        F.lit(_DEAD_ENDS).alias("src"), F.col("node").alias("dst"), F.col("score").alias("share")
-    )
-    return stack(along_edges, into_lump, out_of_lump)
+def _shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Return the part of its score that each ``node`` passes to each ``dst``.
+
+    Every node also passes nothing to itself, so that it keeps its row if no edge enters it.
+    """
+    leaving = edges.withColumnRenamed("src", "node").join(nodes, "node")
+    along_edges = leaving.select("node", "dst", (F.col("weight") / F.col("outflow")).alias("share"))
+    return along_edges.union(nodes.select("node", "node", F.lit(0.0)))

@@ -1,8 +1,9 @@
 """Cheapest paths from one node, over chains of any length.
 
-This is Bellman-Ford on a frontier: only nodes whose cost has just fallen are joined to their
-edges. Each task then follows the edges it holds as far as they lead before the costs are
-exchanged, so a long chain needs far fewer iterations than it has links.
+This is Bellman-Ford on a frontier. The edges are sorted by their start and cut into blocks, and an
+iteration opens only the blocks with a node whose cost has just fallen. Each task then follows the
+edges it holds as far as they lead before the costs are exchanged, so a long chain needs far fewer
+iterations than it has links.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -14,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmill.operators.batches import chunks, number_nodes
-from trailmill.sources.workspace import materialize
+from trailmill.operators.sequences import BLOCK, block_rows, in_counted_blocks
+from trailmill.sources.workspace import materialize, release
 
 _UNREACHED = int(np.iinfo(np.int64).max)
 _BEFORE_ALL_TIMES = int(np.iinfo(np.int64).min)
@@ -48,15 +50,16 @@ def _take_if_in_time(arrival: np.ndarray, time: np.ndarray) -> np.ndarray:
 
 
 def _spread(edges: DataFrame, source: Column | str, start_cost: int, extend: _Extend) -> DataFrame:
-    edges = materialize(edges.select("src", "dst", "weight").hint("rebalance", "src"), "edges")
+    edges = materialize(edges.select("src", "dst", "weight"), "edges")
+    blocks = in_counted_blocks(edges, edges.columns, block_rows(edges.sparkSession))
     frontier = edges.sparkSession.range(1).select(
         F.lit(source).cast(edges.schema["src"].dataType).alias("node"),
         F.lit(start_cost).cast("long").alias("cost"),
         F.lit(0).cast("long").alias("hops"),
     )
-    best = frontier
+    best, superseded = frontier, edges
     while not frontier.isEmpty():
-        started = edges.join(frontier.withColumnRenamed("node", "src"), "src", "left")
+        started = edges_near(blocks, frontier)
         offers = started.mapInArrow(partial(_follow_edges, extend=extend), best.schema)
         # On a tie the known row sorts first, so only a real improvement counts as new.
         candidates = best.withColumn("is_new", F.lit(False)).unionByName(
@@ -66,10 +69,19 @@ def _spread(edges: DataFrame, source: Column | str, start_cost: int, extend: _Ex
             F.min(F.struct("cost", "hops", "is_new")).alias("winner")
         )
         merged = materialize(winners.select("node", "winner.*"), "costs")
+        release(superseded)
         best, frontier = merged.drop("is_new"), merged.where("is_new").drop("is_new")
+        superseded = merged
     return best
 
 
+def edges_near(blocks: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Return the blocks of edges that the frontier touches, with the frontier's own columns."""
+    starts = frontier.withColumnRenamed("node", "src")
+    touched = blocks.join(starts, "src", "left_semi").select(BLOCK).distinct()
+    return blocks.join(touched, BLOCK, "left_semi").join(starts, "src", "left").repartition(BLOCK)
+
+
 def _follow_edges(batches: Iterable[pa.RecordBatch], extend: _Extend) -> Iterator[pa.RecordBatch]:
     for edges in chunks(batches):
         if edges["cost"].null_count == edges.num_rows:

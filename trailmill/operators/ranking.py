@@ -25,7 +25,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame
     """Return each group's ``median`` of a whole-number column, from the counts of its values."""
     counts = rows.where(F.col(number).isNotNull()).groupBy(*keys, number).count()
     count, below, above = F.col("count"), F.col("below"), F.col("above")
-    ranked = Sequences.by_number(counts, keys, number).with_running(
+    ranked = Sequences.of(counts, keys, [number]).with_running(
         below=sum_before(count), above=sum_after(count)
     )
     middle = ranked.rows.where(F.abs(below - above) <= count)

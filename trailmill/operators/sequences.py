@@ -1,9 +1,9 @@
 """Ordered computations per key that never put a long sequence into one task.
 
-A plain window sorts all rows of a key in one place. Here a long sequence is cut into consecutive
-blocks of bounded size. The window runs within each block, and what has to cross a block's edge
-travels as one summary row per block. Results never depend on how the ids are spread, but a key has
-few summaries only if its ids are reasonably dense, as those from a counter are.
+A plain window sorts all rows of a key in one place. That suits short sequences, which take a single
+shuffle. The long ones are set apart and cut into consecutive blocks of a bounded number of rows.
+The window runs within each block, and what has to cross a block's edge travels as one summary row
+per block.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,11 +12,14 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trailmill.sources.workspace import fits_broadcast, materialize, measured
+from trailmill.sources.workspace import estimated_bytes, fits_broadcast, materialize, measured
 
 BLOCK = "block"
 BLOCK_ROWS_SETTING = "spark.trailmill.blockRows"
 
+# A table that is smaller than a block of rows of this size isn't searched for long sequences.
+_ROW_BYTES = 128
+
 
 def block_rows(spark: SparkSession) -> int:
     """Return the most rows of one sequence that a task may be given."""
@@ -37,6 +40,14 @@ def in_range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(ranged, "ranges")
 
 
+def in_counted_blocks(rows: DataFrame, order: Sequence[Column | str], size: int) -> DataFrame:
+    """Like ``in_range_blocks``, but each range is cut further, into blocks of ``size`` rows."""
+    # This number has the partition in its upper bits, and counts that partition's rows below them.
+    block = F.call_function("div", F.monotonically_increasing_id(), F.lit(size))
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ranged.withColumn(BLOCK, block), "blocks")
+
+
 @dataclass(frozen=True)
 class _Windows:
     keys: Sequence[str]
@@ -173,49 +184,62 @@ def position() -> Running:
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows that form one sequence per key. Running values need an order without nulls or ties.
+    """Rows that form one sequence per key. Running values need an order without ties.
 
-    The constructors run one job that counts the rows per key. Where no sequence exceeds a block,
-    the rows are shuffled once and all further steps are plain windows on that partitioning.
+    ``short`` has the sequences that fit a block. They are shuffled once, and all further steps are
+    plain windows on that partitioning. ``long`` has any others, with a ``block`` on each row.
     """
 
-    rows: DataFrame
+    short: DataFrame
+    long: DataFrame | None
     keys: Sequence[str]
     order: Sequence[str]
-    blocked: bool
     subkeys: Sequence[str] = ()
 
     @classmethod
-    def by_number(cls, rows: DataFrame, keys: Sequence[str], number: str) -> "Sequences":
-        """Order by a whole number, such as an id, from which a row's block follows directly."""
-        if _all_short(rows, keys):
-            return cls(rows, keys, [number], blocked=False)
-        block = block_of(number, block_rows(rows.sparkSession))
-        return cls(rows.withColumn(BLOCK, block), keys, [number], blocked=True)
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
+        """Set the long sequences apart. Finding them takes a scan of the key columns."""
+        size = block_rows(rows.sparkSession)
+        if estimated_bytes(rows) <= size * _ROW_BYTES:
+            return cls(rows, None, keys, order)
+        lengths = rows.groupBy(*keys).agg(F.count("*").alias("length"))
+        long_keys = materialize(lengths.where(F.col("length") > size), "long-keys")
+        if long_keys.isEmpty():
+            return cls(rows, None, keys, order)
+
+        short, long = (
+            rows.join(long_keys, list(keys), how).select(rows.columns)
+            for how in ("left_anti", "left_semi")
+        )
+        # The hash lets ranges end among rows that are tied, which can be most of a sequence.
+        blocks = in_counted_blocks(long, [*keys, *order, F.hash(*rows.columns)], size)
+        return cls(short, blocks, keys, order)
 
-    @classmethod
-    def by_columns(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
-        """Order by any columns. Long sequences cost an extra range partitioning."""
-        if _all_short(rows, keys):
-            return cls(rows, keys, order, blocked=False)
-        return cls(in_range_blocks(rows, [*keys, *order]), keys, order, blocked=True)
+    @property
+    def rows(self) -> DataFrame:
+        return self.short if self.long is None else self.short.unionByName(self.long.drop(BLOCK))
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Sequences":
         """Apply a change that keeps the key, order and block columns."""
-        return replace(self, rows=change(self.rows))
+        return self._each(change, change)
 
     def where(self, condition: Column) -> "Sequences":
-        return replace(self, rows=self.rows.where(condition))
+        return self.transform(lambda rows: rows.where(condition))
 
     def join(self, details: DataFrame) -> "Sequences":
         """Keep the sequences that have a row in ``details``, and add its other columns.
 
         If that table is too large to broadcast, long sequences meet it block by block.
         """
-        details, on = measured(details, "details"), list(self.keys)
-        if self.blocked and not fits_broadcast(details):
-            details, on = self.rows.select(*on, BLOCK).distinct().join(details, on), [*on, BLOCK]
-        return replace(self, rows=self.rows.join(details, on))
+        details, keys = measured(details, "details"), list(self.keys)
+
+        def join_long(rows: DataFrame) -> DataFrame:
+            if fits_broadcast(details):
+                return rows.join(details, keys)
+            of_blocks = rows.select(*keys, BLOCK).distinct().join(details, keys)
+            return rows.join(of_blocks, [*keys, BLOCK])
+
+        return self._each(lambda rows: rows.join(details, keys), join_long)
 
     def split_by(self, key: str) -> "Sequences":
         """Treat the rows with each value of a further key as a sequence of their own."""
@@ -223,10 +247,11 @@ class Sequences:
 
     def merge_ties(self, *aggregates: Column) -> "Sequences":
         """Reduce rows that are equal in key and order to one."""
-        # Ties can be most of a long sequence, so there they are merged before any shuffle.
-        rows = self.rows if self.blocked else self._distributed()
-        grouped = rows.groupBy(*self._block_keys(), *self.order)
-        return replace(self, rows=grouped.agg(*aggregates))
+        tie = [*self._sequence_keys(), *self.order]
+        return self._each(
+            lambda rows: rows.repartition(*self.keys).groupBy(tie).agg(*aggregates),
+            lambda rows: rows.groupBy(tie).agg(*aggregates, F.min(BLOCK).alias(BLOCK)),
+        )
 
     def with_previous(self, *names: str, **outputs: Running) -> "Sequences":
         """Add the named columns of the row before as ``prev_<name>``, and any further outputs."""
@@ -235,77 +260,63 @@ class Sequences:
 
     def with_running(self, **outputs: Running) -> "Sequences":
         """Add one column per keyword."""
-        within = _Windows(self._block_keys(), self.order)
-        columns = {name: output.fold(output.value, within) for name, output in outputs.items()}
-        if not self.blocked:
-            return replace(self, rows=self._distributed().withColumns(columns))
-
-        combined = {
-            name: output.combine(columns[name], F.col(f"carried_{name}"), within)
-            for name, output in outputs.items()
-        }
-        joined = self._distributed().join(self._carried(outputs), self._block_keys(), "left")
-        rows = joined.withColumns(combined).drop(*[f"carried_{name}" for name in outputs])
-        return replace(self, rows=rows)
-
-    def in_pieces(self) -> DataFrame:
-        """Lay the rows out for ``mapInArrow``: every ``piece`` of a key is contiguous and in order.
-
-        Pieces are counted in rows, so a sequence no longer than a block is always a single piece.
-        If any is longer, the rows also get their place in the sequence as ``seq``.
-        """
-        if not self.blocked:
-            ordered = self._distributed().sortWithinPartitions(*self.keys, *self.order)
-            return ordered.withColumn("piece", F.lit(0).cast("long"))
-        numbered = self.with_running(seq=position()).rows.drop(BLOCK)
-        return (
-            numbered.withColumn("piece", block_of("seq", block_rows(self.rows.sparkSession)))
-            .repartition(*self.keys, "piece")
-            .sortWithinPartitions(*self.keys, "piece", *self.order)
-        )
-
-    def _distributed(self) -> DataFrame:
-        """Partition the rows by block, which Spark skips where they are so already.
-
-        Left to itself it would also settle for a partitioning by the key alone, such as a join
-        leaves behind, and all blocks of a hot key would share a task.
-        """
-        columns = [*self.keys, BLOCK] if self.blocked else self.keys
-        return self.rows.repartition(*columns)
+        block_keys = [*self._sequence_keys(), BLOCK]
+        whole, within = (_Windows(keys, self.order) for keys in (self._sequence_keys(), block_keys))
+
+        def run_short(rows: DataFrame) -> DataFrame:
+            columns = {name: output.fold(output.value, whole) for name, output in outputs.items()}
+            return rows.repartition(*self.keys).withColumns(columns)
+
+        def run_long(rows: DataFrame) -> DataFrame:
+            carried = {name: f"carried_{name}" for name in outputs}
+            columns = {
+                name: each.combine(each.fold(each.value, within), F.col(carried[name]), within)
+                for name, each in outputs.items()
+            }
+            # Left to itself Spark would settle for a partitioning by the key alone, such as a join
+            # leaves behind, and all blocks of a hot key would share a task.
+            spread = rows.repartition(*self.keys, BLOCK)
+            joined = spread.join(self._carried(outputs), block_keys, "left")
+            return joined.withColumns(columns).drop(*carried.values())
+
+        return self._each(run_short, run_long)
+
+    def short_pieces(self) -> DataFrame:
+        """Lay the short sequences out for ``mapInArrow``, each as one ``piece`` in order."""
+        ordered = self.short.repartition(*self.keys).sortWithinPartitions(*self.keys, *self.order)
+        return ordered.withColumn("piece", F.lit(0).cast("long"))
+
+    def long_pieces(self) -> DataFrame:
+        """Number each long sequence's rows by ``seq``, and cut it into equal runs, by ``piece``."""
+        numbered = self.with_running(seq=position()).long.drop(BLOCK)
+        return numbered.withColumn("piece", block_of("seq", block_rows(numbered.sparkSession)))
+
+    def _each(
+        self, of_short: Callable[[DataFrame], DataFrame], of_long: Callable[[DataFrame], DataFrame]
+    ) -> "Sequences":
+        long = None if self.long is None else of_long(self.long)
+        return replace(self, short=of_short(self.short), long=long)
 
     def _sequence_keys(self) -> list[str]:
         return [*self.keys, *self.subkeys]
 
-    def _block_keys(self) -> list[str]:
-        return [*self._sequence_keys(), BLOCK] if self.blocked else self._sequence_keys()
-
     def _carried(self, outputs: Mapping[str, Running]) -> DataFrame:
-        """Return what each block takes from the others; sequences of one block need no row."""
+        """Return what each block takes from the others."""
         order = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
-        summaries = self.rows.groupBy(*self._block_keys()).agg(
+        across = _Windows(self._sequence_keys(), [BLOCK])
+        summaries = self.long.groupBy(*across.keys, BLOCK).agg(
             *[output.summarise(output.value, order).alias(name) for name, output in outputs.items()]
         )
-        across = _Windows(self._sequence_keys(), [BLOCK])
         carried = [
             output.fold(F.col(name), across).alias(f"carried_{name}")
             for name, output in outputs.items()
         ]
-        n_blocks = F.count("*").over(Window.partitionBy(*across.keys))
-        return (
-            summaries.select(*self._block_keys(), *carried, n_blocks.alias("n_blocks"))
-            .where(F.col("n_blocks") > 1)
-            .drop("n_blocks")
-        )
-
-
-def _all_short(rows: DataFrame, keys: Sequence[str]) -> bool:
-    lengths = rows.groupBy(*keys).count()
-    return lengths.where(F.col("count") > block_rows(rows.sparkSession)).isEmpty()
+        return summaries.select(*across.keys, BLOCK, *carried)
 
 
 @dataclass(frozen=True)
 class PairTotals:
-    """Sums over the neighbouring rows of each key, from one scan and one shuffle of the rows.
+    """Sums over the neighbouring rows of each key, from one shuffle of the rows.
 
     A measure in ``pair_sums`` sees the ``values`` of a row under their names and those of the row
     before as ``prev_<name>``, which are null for a first row. ``row_totals`` pairs a value of
@@ -320,9 +331,14 @@ class PairTotals:
 
     def of(self, rows: DataFrame) -> DataFrame:
         """Return one row per key: the totals, and its ``first_<name>`` and ``last_<name>``."""
-        block = block_of(self.number, block_rows(rows.sparkSession))
-        distributed = rows.withColumn(BLOCK, block).repartition(*self.keys, BLOCK)
-        return self.merge_blocks(self.per_block(distributed))
+        sequences = Sequences.of(rows, self.keys, [self.number])
+        whole = self.per_block(sequences.short.repartition(*self.keys).withColumn(BLOCK, F.lit(0)))
+        totals = whole.withColumns({name: F.coalesce(name, F.lit(0)) for name in self.pair_sums})
+        if sequences.long is None:
+            return totals.drop(BLOCK)
+        blocks = self.per_block(sequences.long.repartition(*self.keys, BLOCK))
+        merged = self.merge_blocks(Sequences(blocks, None, self.keys, [BLOCK]))
+        return totals.drop(BLOCK).unionByName(merged)
 
     def per_block(self, rows: DataFrame, *extra: Column) -> DataFrame:
         """Reduce rows that have a ``block`` to its first and last values, totals and extras."""
@@ -336,15 +352,13 @@ class PairTotals:
             *extra,
         )
 
-    def pairs_between_blocks(self, blocks: DataFrame) -> DataFrame:
+    def pairs_between_blocks(self, blocks: Sequences) -> DataFrame:
         """Show each block's first row beside the last row of the block before."""
-        across = Window.partitionBy(*self.keys).orderBy(BLOCK)
-        return blocks.withColumns(
-            {name: F.col(f"first_{name}") for name in self.values}
-            | {f"prev_{name}": F.lag(f"last_{name}").over(across) for name in self.values}
-        )
+        before = {f"prev_{name}": previous(F.col(f"last_{name}")) for name in self.values}
+        firsts = {name: F.col(f"first_{name}") for name in self.values}
+        return blocks.with_running(**before).rows.withColumns(firsts)
 
-    def merge_blocks(self, blocks: DataFrame) -> DataFrame:
+    def merge_blocks(self, blocks: Sequences) -> DataFrame:
         """Add up the output of ``per_block`` and the pairs that span two blocks."""
 
         def total(value: Column | str) -> Column:

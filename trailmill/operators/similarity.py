@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trailmill.operators.joins import join_lookup, stack, with_prefix
 from trailmill.operators.ranking import first_per_group
+from trailmill.operators.sequences import Sequences, position
 from trailmill.sources.workspace import materialize
 
 # Two sets of similarity 0.7 share at least one bucket with probability 0.996.
@@ -24,7 +25,8 @@ def similar_partners(pieces: DataFrame, threshold: float, min_size: int = 1) ->
 
     Comparing all members of a bucket would be quadratic in a popular one. Each set is compared
     with one leader per bucket first, which settles nearly all members of a bucket of look-alikes.
-    The sets left over meet more and more leaders, and in the end all their bucket mates.
+    A prefix filter then dismisses, without loss, sets that merely share a popular part. Those left
+    over meet more and more leaders, and in the end all their bucket mates.
     """
     pieces = materialize(pieces, "pieces")
     signatures = materialize(_signatures(pieces).where(F.col("size") >= min_size), "signatures")
@@ -39,12 +41,37 @@ def similar_partners(pieces: DataFrame, threshold: float, min_size: int = 1) ->
         found.append(materialize(_verified(pairs, pieces, sizes, threshold), "partners"))
         unmatched = seekers.join(found[-1], "id", "left_anti")
         seekers = unmatched.where(~_is_searched_in_full(n_leaders))
+        if n_leaders == 1 and not seekers.isEmpty():
+            hopeful = materialize(may_have_a_partner(pieces, sizes, threshold), "hopeful")
+            members = members.join(hopeful, "id", "left_semi")
+            seekers = seekers.join(hopeful, "id", "left_semi")
         n_leaders *= _WIDENING
     if not found:
         return members.select("id", F.col("id").alias("partner"), F.lit(1.0).alias("similarity"))
     return first_per_group(stack(*found), ["id"], F.desc("similarity"), "partner")
 
 
+def may_have_a_partner(pieces: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
+    """Return each ``id`` that the prefix filter can't rule out, without pairing any sets.
+
+    With the rarest items first, two similar sets share one in the first 1 - t of the larger and
+    the first (1 - t) / (1 + t) of the smaller (Xiao et al., "Efficient Similarity Joins for Near
+    Duplicate Detection", WWW 2008).
+    """
+    items = pieces.join(sizes, "id").select("id", "size", F.explode("items").alias("item"))
+    counted = materialize(join_lookup(items, items.groupBy("item").count(), "item"), "items")
+    ranked = Sequences.of(counted, ["id"], ["count", "item"]).with_running(place=position()).rows
+    depth = F.col("place") / F.col("size") - 1e-12
+    is_early = (depth <= (1 - threshold) / (1 + threshold)).alias("is_early")
+    prefixes = ranked.where(depth <= 1 - threshold).select("id", "item", is_early)
+
+    lists = prefixes.groupBy("item").agg(
+        F.count("*").alias("n_sets"), F.bool_or("is_early").alias("has_early")
+    )
+    promising = lists.where((F.col("n_sets") > 1) & F.col("has_early"))
+    return join_lookup(prefixes, promising, "item", "left_semi").select("id").distinct()
+
+
 def _signatures(pieces: DataFrame) -> DataFrame:
     """Return each set's ``size`` and its ``buckets``, one per band."""
     hashes = [f"hash_{n}" for n in range(BANDS * HASHES_PER_BAND)]

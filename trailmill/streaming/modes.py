@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trailmill.analytics.questions import labelled
 from trailmill.analytics.tracks import by_activity_id, in_an_activity
-from trailmill.operators.joins import join_lookup, stack
+from trailmill.operators.joins import stack
 from trailmill.sources.target import Commit
 from trailmill.streaming.job import StreamJob
 from trailmill.streaming.keyed_table import KeyedTable
@@ -16,6 +16,7 @@ _MODE = "transportation_mode"
 _TRAVELLER = [_MODE, "user_id"]
 _COUNTS = ["n_activities", "n_users", "n_points"]
 _MATCHED = KeyedTable("matched_activities", ["activity_id"])
+_TRAVELLERS = KeyedTable("travellers", ["user_id", _MODE])
 
 
 def points_by_mode(activities: DataFrame, trackpoints: DataFrame) -> StreamJob:
@@ -23,7 +24,8 @@ def points_by_mode(activities: DataFrame, trackpoints: DataFrame) -> StreamJob:
 
     A join of the two streams would keep every point as state for ever. Aggregating their union
     keeps one row per activity, which counts once it has both a mode and a point. Each batch adds
-    its differences to the totals instead of counting all activities again.
+    its differences to the totals instead of counting all activities again, and finds a mode's new
+    users in a table with one row per user and mode.
     """
     owners = by_activity_id(labelled(activities)).select("activity_id", *_TRAVELLER)
     points = in_an_activity(trackpoints).select("activity_id", F.lit(1).alias("n_points"))
@@ -36,15 +38,18 @@ def points_by_mode(activities: DataFrame, trackpoints: DataFrame) -> StreamJob:
 
     def write(commit: Commit, batch: DataFrame) -> None:
         before, current = commit.before, _MATCHED.upsert(commit, batch)
-        travellers = current.select(_TRAVELLER).distinct()
-        terms = [_term(current, n_activities=1, n_points=F.col("n_points"))]
+        travellers = current.select(_TRAVELLERS.keys).distinct()
+        if before.folders(_TRAVELLERS.name):
+            travellers = travellers.subtract(_TRAVELLERS.read_groups(before, travellers))
+        terms = [
+            _term(current, n_activities=1, n_points=F.col("n_points")),
+            _term(_TRAVELLERS.upsert(commit, travellers), n_users=1),
+        ]
         if MODE_COUNTS in before.tables():
-            known = join_lookup(before.read(_MATCHED.name), travellers, _TRAVELLER, "left_semi")
-            travellers = travellers.subtract(known.select(_TRAVELLER).distinct())
             outdated = _MATCHED.read_groups(before, current.select("activity_id"))
             terms.append(_term(outdated, n_activities=-1, n_points=-F.col("n_points")))
             terms.append(before.read(MODE_COUNTS))
-        by_mode = stack(*terms, _term(travellers, n_users=1)).groupBy(_MODE)
+        by_mode = stack(*terms).groupBy(_MODE)
         commit.replace({MODE_COUNTS: by_mode.agg(*[F.sum(name).alias(name) for name in _COUNTS])})
 
     return StreamJob(matched, "update", write, lambda state: state.read(MODE_COUNTS))

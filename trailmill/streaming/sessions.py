@@ -1,11 +1,11 @@
 """Forming activities from each user's live fixes, with a new one after every silence."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmill.functions.steps import GAP_MINUTES
 from trailmill.functions.times import MINUTE, epoch_seconds, floor_to, seconds_between
-from trailmill.operators.joins import stack
+from trailmill.operators.sequences import Sequences, max_before
 from trailmill.sources.target import Commit, Snapshot
 from trailmill.sources.workspace import materialize
 from trailmill.streaming.fixes import once_each
@@ -13,81 +13,93 @@ from trailmill.streaming.job import StreamJob
 from trailmill.streaming.keyed_table import KeyedTable
 
 SESSIONS = KeyedTable("sessions", ["user_id", "session_start"])
-_SLOTS = KeyedTable("session_slots", ["slot", "user_id", "track_id"])
+
+# A start that a late fix has superseded never returns, so its rows here need no withdrawing.
+SESSION_TRACKS = KeyedTable("session_tracks", ["session_start", "user_id", "track_id"])
 
 
 def user_sessions(fixes: DataFrame, minutes: int = GAP_MINUTES) -> StreamJob:
     """Keep every user's sessions current, open ones included. A late fix may join two into one.
 
     Spark's session windows would need a bound on lateness and hold all of a user's fixes in one
-    task. The state here is a summary per slot of time as long as the silence: no session can end
-    inside a slot, so the summaries are enough to rebuild the sessions that a batch reopens.
+    task. Here a batch is reduced to slots of time as long as the silence, inside which no session
+    can end. Those are chained with the summaries of the standing sessions that they reach, so
+    extending a session costs the same however long it has lasted.
     """
     silence = minutes * MINUTE
-    slots = (
-        once_each(fixes.where(F.col("date_time").isNotNull()))
-        .groupBy("user_id", _slot_of("date_time", silence), "track_id")
-        .agg(
+
+    def write(commit: Commit, batch: DataFrame) -> None:
+        slot = floor_to(epoch_seconds(F.col("date_time")), silence).alias("slot")
+        slots = batch.groupBy("user_id", slot, "track_id").agg(
             F.min("date_time").alias("earliest"),
-            F.max("date_time").alias("latest"),
+            F.max("date_time").alias("session_end"),
             F.count("*").alias("n_fixes"),
         )
-    )
-
-    def write(commit: Commit, batch: DataFrame) -> None:
-        changed = _SLOTS.upsert(commit, batch)
+        slots = materialize(slots.drop("slot"), "slots")
         if not commit.folders(SESSIONS.name):
-            SESSIONS.upsert(commit, _sessions(changed, silence))
+            spans = _chained(slots.withColumn("n_tracks", F.lit(0)), silence)
+            tracks = SESSION_TRACKS.upsert(commit, spans.select(SESSION_TRACKS.keys).distinct())
+            SESSIONS.upsert(commit, _sessions(spans, tracks))
             return
-        reopened = materialize(_sessions_reaching(commit, changed, silence), "reopened")
-        starts = stack(
-            changed.select("user_id", "slot"),
-            reopened.select("user_id", _slot_of("session_start", silence)),
-        )
-        SESSIONS.replace_rows(commit, reopened, _sessions(_slots_from(commit, starts), silence))
+        standing = materialize(_sessions_reaching(commit, slots, silence), "reopened")
+        summaries = standing.withColumnRenamed("session_start", "earliest")
+        spans = _chained(slots.unionByName(summaries, allowMissingColumns=True), silence)
+        tracks = SESSION_TRACKS.upsert(commit, _new_tracks(commit, spans))
+        SESSIONS.replace_rows(commit, standing, _sessions(spans, tracks))
 
-    return StreamJob(slots, "update", write, SESSIONS.read)
+    timed = once_each(fixes.where(F.col("date_time").isNotNull()))
+    timed = timed.select("user_id", "track_id", "date_time")
+    return StreamJob(timed, "append", write, SESSIONS.read)
 
 
-def _slot_of(time: str, silence: int) -> Column:
-    return floor_to(epoch_seconds(F.col(time)), silence).alias("slot")
-
-
-def _sessions_reaching(state: Snapshot, changed: DataFrame, silence: int) -> DataFrame:
-    """Return the standing sessions that weren't over before their user's earliest change."""
-    firsts = changed.groupBy("user_id").agg(F.min("earliest").alias("since"))
-    theirs = SESSIONS.read(state, lambda rows: rows.join(firsts, "user_id", "left_semi"))
-    pause = seconds_between(F.col("session_end"), F.col("since"))
-    return theirs.join(firsts, "user_id").where(pause < silence).drop("since")
+def _sessions_reaching(state: Snapshot, slots: DataFrame, silence: int) -> DataFrame:
+    """Return the standing sessions that touch the time which their user's new slots span."""
+    news = slots.groupBy("user_id").agg(
+        F.min("earliest").alias("since"), F.max("session_end").alias("until")
+    )
+    theirs = SESSIONS.read(state, lambda rows: rows.join(news, "user_id", "left_semi"))
+    pause = F.greatest(
+        seconds_between(F.col("session_end"), F.col("since")),
+        seconds_between(F.col("until"), F.col("session_start")),
+    )
+    return theirs.join(news, "user_id").where(pause < silence).select(theirs.columns)
 
 
-def _slots_from(state: Snapshot, starts: DataFrame) -> DataFrame:
-    """Return each user's slots from the earliest of their ``starts`` on."""
-    firsts = starts.groupBy(F.col("user_id").alias("owner")).agg(F.min("slot").alias("since"))
-    is_wanted = [F.col("user_id") == F.col("owner"), F.col("slot") >= F.col("since")]
-    is_recent = F.col("slot") >= starts.agg(F.min("slot")).scalar()
-    return _SLOTS.read(
-        state, lambda rows: rows.where(is_recent).join(firsts, is_wanted, "left_semi")
+def _chained(spans: DataFrame, silence: int) -> DataFrame:
+    """Add ``session_start`` to slots, which have a ``track_id``, and to standing sessions."""
+    pause = seconds_between(F.col("reached"), F.col("earliest"))
+    opening = F.when(F.coalesce(pause >= silence, F.lit(True)), F.col("earliest"))
+    chained = (
+        Sequences.of(spans, ["user_id"], ["earliest", "track_id"])
+        .with_running(reached=max_before(F.col("session_end")))
+        .with_running(opened=max_before(opening))
     )
+    start = F.coalesce(opening, "opened").alias("session_start")
+    return materialize(chained.rows.select(*spans.columns, start), "spans")
 
 
-def _sessions(slots: DataFrame, silence: int) -> DataFrame:
-    """Chain each user's slots. The calendar bounds the window, however many loggers they have."""
-    spans = slots.groupBy("user_id", "slot").agg(
-        F.min("earliest").alias("earliest"), F.max("latest").alias("latest")
+def _new_tracks(state: Snapshot, spans: DataFrame) -> DataFrame:
+    """Return the tracks that each session gains: from slots, and from the sessions it absorbs."""
+    is_slot = F.col("track_id").isNotNull()
+    absorbed = spans.where(~is_slot & (F.col("earliest") != F.col("session_start"))).select(
+        "user_id", F.col("earliest").alias("session_start"), F.col("session_start").alias("heir")
     )
-    in_time = Window.partitionBy("user_id").orderBy("slot")
-    pause = seconds_between(F.lag("latest").over(in_time), F.col("earliest"))
-    opening = F.when(F.coalesce(pause >= silence, F.lit(True)), F.col("earliest"))
-    starts = spans.withColumn("opening", opening).select(
-        "user_id", "slot", F.max("opening").over(in_time).alias("session_start")
+    theirs = SESSION_TRACKS.read_groups(state, absorbed.drop("heir"))
+    inherited = theirs.join(absorbed, SESSIONS.keys)
+    arriving = spans.where(is_slot).select(SESSION_TRACKS.keys)
+    arriving = arriving.union(inherited.select("heir", "user_id", "track_id")).distinct()
+    arriving = materialize(arriving, "session-tracks")
+    return arriving.subtract(SESSION_TRACKS.read_groups(state, arriving))
+
+
+def _sessions(spans: DataFrame, new_tracks: DataFrame) -> DataFrame:
+    """Add up each session's spans. One that keeps its start also keeps its count of tracks."""
+    counted = F.when(F.col("earliest") == F.col("session_start"), F.col("n_tracks"))
+    terms = spans.withColumn("n_tracks", counted).unionByName(
+        new_tracks.withColumn("n_tracks", F.lit(1)), allowMissingColumns=True
     )
-    return (
-        slots.join(starts, ["user_id", "slot"])
-        .groupBy(*SESSIONS.keys)
-        .agg(
-            F.max("latest").alias("session_end"),
-            F.sum("n_fixes").alias("n_fixes"),
-            F.count_distinct("track_id").alias("n_tracks"),
-        )
+    return terms.groupBy(*SESSIONS.keys).agg(
+        F.max("session_end").alias("session_end"),
+        F.sum("n_fixes").alias("n_fixes"),
+        F.sum("n_tracks").alias("n_tracks"),
     )

@@ -2,7 +2,7 @@
 
 The state holds a track's fixes in small blocks of consecutive ids. A batch recomputes only the
 blocks it touches, and then joins the summaries of a touched track's blocks at their edges. No task
-ever holds a whole track.
+ever holds a whole track, even where sparse ids make every fix a block of its own.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmill.functions.steps import GAP_MINUTES, is_gap, rise_feet, step_km, step_seconds
-from trailmill.operators.sequences import BLOCK, PairTotals, block_of
+from trailmill.operators.sequences import BLOCK, PairTotals, Sequences, block_of
 from trailmill.sources.target import Commit
 from trailmill.streaming.job import StreamJob
 from trailmill.streaming.keyed_table import KeyedTable
@@ -38,7 +38,7 @@ def track_totals(fixes: DataFrame, block_fixes: int = BLOCK_FIXES) -> StreamJob:
 
     def write(commit: Commit, batch: DataFrame) -> None:
         touched = _BLOCKS.upsert(commit, totals.per_block(_fixes_of(batch))).select(*_TRACK)
-        tracks = totals.merge_blocks(_BLOCKS.read_groups(commit, touched))
+        tracks = totals.merge_blocks(_summaries_of(commit, touched))
         TRACK_TOTALS.upsert(commit, tracks.select(*_TRACK, "n_fixes", *totals.pair_sums))
 
     blocks = _in_blocks(fixes, ["fix_id", *totals.values], block_fixes)
@@ -63,13 +63,17 @@ def gap_alerts(
     def write(commit: Commit, batch: DataFrame) -> None:
         summaries = steps.per_block(_fixes_of(batch), F.collect_list(if_gap).alias("inner_gaps"))
         touched = _BLOCKS.upsert(commit, summaries).select(*_TRACK)
-        edges = steps.pairs_between_blocks(_BLOCKS.read_groups(commit, touched))
+        edges = steps.pairs_between_blocks(_summaries_of(commit, touched))
         alerts = edges.select(F.inline(F.array_compact(F.array_append("inner_gaps", if_gap))))
         GAP_ALERTS.replace_groups(commit, touched, alerts)
 
     return StreamJob(_in_blocks(fixes, steps.values, block_fixes), "update", write, GAP_ALERTS.read)
 
 
+def _summaries_of(commit: Commit, tracks: DataFrame) -> Sequences:
+    return Sequences.of(_BLOCKS.read_groups(commit, tracks), _TRACK, [BLOCK])
+
+
 def _in_blocks(fixes: DataFrame, values: Sequence[str], block_fixes: int) -> DataFrame:
     """Gather each block's fixes as a set, which also absorbs repeats."""
     blocks = fixes.groupBy(*_TRACK, block_of("fix_id", block_fixes).alias(BLOCK))
