@@ -1,10 +1,11 @@
 """What loads write beside their result: quarantines, refusals, restarts and repeated merges."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import MALFORMED_LINES
-from tests.building import data_line, frame, rows_of
+from tests.building import data_line, frame, point, rows_of, trajectory_file, write_tables
 from tests.comparison import assert_same_rows
 from trailmill.ingest import load
 from trailmill.ingest.recordings import (
@@ -14,11 +15,11 @@ from trailmill.ingest.recordings import (
     MalformedDelivery,
 )
 from trailmill.maintenance.integrity import orphans
-from trailmill.plans import loading
+from trailmill.plans import load_stages, loading
 from trailmill.schemas import ACTIVITIES, STORE_SCHEMAS, TRACKPOINTS, USERS
 from trailmill.sources.deliveries import read_delivery
 from trailmill.sources.tables import read_store
-from trailmill.sources.target import Commit, Target
+from trailmill.sources.target import Commit, Target, TargetNotEmpty
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +54,7 @@ def test_a_strict_load_fails_before_writing(spark, delivery, tmp_path):
 def test_a_filled_target_is_only_replaced_on_request(spark, delivery, tmp_path):
     target = Target(spark, tmp_path)
     load.load_users(delivery, target)
-    with pytest.raises(load.TargetNotEmpty):
+    with pytest.raises(TargetNotEmpty):
         load.load_delivery(delivery, target)
     loaded = load.load_delivery(delivery, target, stop_at_user="1", overwrite=True)
     assert rows_of(loaded.read(USERS), "id") == [("000",), ("007",)]
@@ -109,3 +110,42 @@ def test_holes_in_the_line_numbers_leave_none_in_the_ids(spark):
     lines = [("1", "f", line_no, data_line(lat=line_no)) for line_no in (9_000, 7, 40)]
     loaded = load.load_trackpoints(frame(spark, "trajectory_lines", lines), Target(spark))
     assert rows_of(loaded.read(TRACKPOINTS), "id", "lat") == [(1, 7), (2, 40), (3, 9_000)]
+
+
+def test_a_plain_parquet_store_is_refused_by_a_load_and_kept_by_a_merge(spark, awkward, tmp_path):
+    old = {USERS: [("old", False)], ACTIVITIES: [(7, "old", None, None, None)]}
+    store = str(write_tables(tmp_path, **old, trackpoints=[point(9, 7)]))
+    with pytest.raises(TargetNotEmpty):
+        loading.ingest_dataset(spark, str(awkward), store)
+    merged = loading.ingest_merge_delivery(spark, str(awkward), store)
+    stored = rows_of(merged.where("NOT is_new"), "user_id", "n_activities", "n_points")
+    assert stored == [("old", 1, 1)]
+
+
+def test_a_load_is_not_resumed_with_another_delivery(spark, delivery, tmp_path):
+    target = Target(spark, tmp_path)
+    started = load.load_in_parts(delivery, target, n_parts=2, stop_after=0)
+    altered = delivery.trajectory_lines.withColumn("line_text", F.translate("line_text", "4", "3"))
+    with pytest.raises(load.DeliveryChanged):
+        load.load_in_parts(delivery._replace(trajectory_lines=altered), target)
+    assert target.snapshot().version == started.version
+
+
+def test_point_files_hold_sorted_and_disjoint_ranges_of_ids(spark, as_if_huge):
+    lines = sum((trajectory_file(f"u{n % 7}", f"f{n}", [data_line()] * 9) for n in range(40)), [])
+    loaded = load.load_trackpoints(frame(spark, "trajectory_lines", lines), Target(spark))
+    paths = loaded.read(TRACKPOINTS).inputFiles()
+    files = sorted(pq.read_table(path)["id"].to_pylist() for path in paths)
+    assert len(files) >= min(2, spark.sparkContext.defaultParallelism)
+    assert sum(files, []) == list(range(1, 361))
+
+
+def test_path_keys_show_empty_folders_and_files_without_a_folder(spark, tmp_path):
+    lines = trajectory_file("1", "a.b.plt", []) + trajectory_file("3", "c", [])
+    folders = zip(["Data/1", "Data/1/Trajectory", "Data/2/Trajectory"])
+    write_tables(tmp_path, trajectory_lines=lines, dataset_folders=folders)
+    assert rows_of(load_stages.path_keys(spark, str(tmp_path))) == [
+        (None, "3", "c", "c"),
+        ("Data/1/Trajectory", "1", "a.b.plt", "a.b"),
+        ("Data/2/Trajectory", "2", None, None),
+    ]

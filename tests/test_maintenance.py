@@ -5,14 +5,17 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import NOON, frame, point, rows_of
+from tests.building import NOON, frame, point, rows_of, write_tables
 from tests.comparison import assert_same_rows
-from trailmill.maintenance import deletion, edits, integrity, repair, transfers
+from trailmill.maintenance import databases, deletion, edits, integrity, repair, transfers
 from trailmill.maintenance.duplicates import repeated_recordings
-from trailmill.schemas import ACTIVITIES
+from trailmill.operators.checksums import fingerprints
+from trailmill.plans import administration, movement, reports, upkeep
+from trailmill.schemas import ACTIVITIES, TRACKPOINTS, USERS
 from trailmill.sources.catalog import Namespace
+from trailmill.sources.jdbc import configured_database
 from trailmill.sources.tables import Store, read_store, read_table
-from trailmill.sources.target import Target
+from trailmill.sources.target import Target, TargetNotEmpty
 
 
 @pytest.fixture
@@ -115,8 +118,73 @@ def test_compacting_sorts_the_points_of_each_file(spark, awkward, as_if_huge):
 def test_a_copy_that_differs_in_one_value_is_noticed(spark):
     original, moved_null = [point(1, 1, lat=None, lon=5.0)], [point(1, 1, lat=5.0, lon=None)]
     prints = [
-        transfers.fingerprints({"points": frame(spark, "trackpoints", rows)})
+        fingerprints({"points": frame(spark, "trackpoints", rows)})
         for rows in (original, moved_null)
     ]
     with pytest.raises(integrity.IntegrityError):
         transfers.require_equal(*prints)
+
+
+def test_an_audit_after_a_repair_finds_no_wrong_start_or_end(spark, tmp_path):
+    activities = [(n, "u", None, NOON, NOON) for n in (1, 2, 3)]
+    points = [point(1, 1, seconds=5), point(2, 1, seconds=9), point(3, 2, seconds=None)]
+    tables = {USERS: [("u", False)], ACTIVITIES: activities, TRACKPOINTS: points}
+    store, repaired = str(write_tables(tmp_path, **tables)), str(tmp_path / "repaired")
+    assert upkeep.audit_activity_times(spark, store).count() == 5
+    upkeep.repair_activity_times(spark, store, repaired)
+    assert rows_of(upkeep.audit_activity_times(spark, repaired)) == [(3, "no_points", 1)]
+    assert ("1", "TrackPoint", None, 3) in rows_of(reports.full_report(spark, repaired))
+
+
+def test_jobs_that_change_one_table_can_be_chained(spark, awkward, tmp_path):
+    upserted, cleaned = str(tmp_path / "upserted"), str(tmp_path / "cleaned")
+    upkeep.upsert_activities(spark, str(awkward), upserted)
+    verdicts = movement.clean_trackpoints(spark, upserted, cleaned)
+    store = read_store(spark, cleaned)
+    assert_same_rows(store.users, read_table(spark, str(awkward), USERS))
+    assert_same_rows(store.activities, read_table(spark, upserted, ACTIVITIES))
+    assert store.trackpoints.count() == verdicts.where("verdict = 'kept'").count()
+
+
+def test_a_drop_respects_references_and_lasts_but_deletes_nothing(spark, tmp_path):
+    tables = {USERS: [("1", True)], ACTIVITIES: [], TRACKPOINTS: [point(1, 1)]}
+    store = str(write_tables(tmp_path, **tables))
+    with pytest.raises(integrity.IntegrityError, match="activities refers to it"):
+        administration.drop_tables(spark, store, "trackpoints,gps_users")
+    assert administration.list_tables(spark, store).count() == 3
+
+    for _ in range(2):
+        left = administration.drop_tables(spark, store, "trackpoints,activities")
+        assert rows_of(left) == [(USERS, 1)]
+        assert Target(spark, store).snapshot().version == 1
+    with pytest.raises(LookupError):
+        read_table(spark, store, TRACKPOINTS)
+    assert (tmp_path / "trackpoints.parquet").exists()
+
+
+def test_an_exported_store_has_enforced_keys_and_can_be_imported(spark, tmp_path):
+    kept = {
+        USERS: [("007", True), ("7", False), ("ü" * 300, False)],
+        ACTIVITIES: [(1, "007", "🚲" * 40, NOON, None), (2**62, "7", None, None, NOON)],
+        TRACKPOINTS: [point(1, 1, lat=400.0), point(2, None), point(2**62, 2**62, seconds=None)],
+    }
+    rejected = {USERS: [], ACTIVITIES: [(3, "8", None, None, None)], TRACKPOINTS: [point(3, 3)]}
+    store = Store(*[frame(spark, table, rows + rejected[table]) for table, rows in kept.items()])
+    quarantine, target = Target(spark), Target(spark, tmp_path)
+    with configured_database(spark) as database:
+        databases.export_store(store, database, quarantine)
+        with pytest.raises(TargetNotEmpty):
+            databases.export_store(store, database, quarantine)
+        databases.export_store(store, database, quarantine, overwrite=True)
+        imported = databases.import_store(database, target)
+        with pytest.raises(TargetNotEmpty):
+            databases.import_store(database, target)
+
+        database.execute(spark, """DELETE FROM "User" WHERE "id" = '007'""")
+        assert database.count(spark, '"TrackPoint"') == 2
+        # As after a task that was lost just after its commit, some of these rows are there already.
+        database.append('"User"', store.users)
+        assert database.count(spark, '"User"') == 3
+    assert {table: rows_of(imported.read(table)) for table in kept} == kept
+    refused = quarantine.read("rejected_trackpoints")
+    assert rows_of(refused, "id", "outcome") == [(3, "activity_rejected")]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.building import frame, rows_of
 from tests.comparison import assert_same_rows
-from trailmill.maintenance.transfers import import_from_database
+from trailmill.maintenance.databases import import_store
 from trailmill.schemas import SCHEMAS
 from trailmill.sources import jdbc, workspace
 from trailmill.sources.catalog import Namespace, run_sql
@@ -170,6 +170,6 @@ def test_a_store_is_imported_from_a_database(spark, samples, tmp_path):
     with jdbc.configured_database(spark) as database:
         for table, rows in store.by_name().items():
             rows.write.jdbc(database.url, names[table])
-        import_from_database(database, Target(spark, tmp_path), names)
+        import_store(database, Target(spark, tmp_path), names)
     for imported, original in zip(read_store(spark, str(tmp_path)), store):
         assert_same_rows(imported, original)

@@ -10,8 +10,8 @@ from pyspark.errors import StreamingQueryException
 from tests.building import arrow_table, at, data_line, frame, rows_of, trajectory_file
 from tests.comparison import assert_same_rows, run_duckdb
 from trailmill.ingest.recordings import REJECTED_FILES
-from trailmill.plans import live, live_sql, loading_sql
-from trailmill.schemas import ACTIVITIES, SCHEMAS, TRACKPOINTS
+from trailmill.plans import live, live_sql, loading, loading_sql, reports
+from trailmill.schemas import ACTIVITIES, SCHEMAS, TRACKPOINTS, USERS
 from trailmill.sources.tables import read_table
 from trailmill.sources.target import Target
 from trailmill.streaming import files, fixes, modes, sessions, tracks
@@ -111,6 +111,27 @@ def test_a_late_fix_joins_two_sessions(spark, tmp_path, target):
     assert standing == [[(at(0), 1), (at(300), 1)], [(at(0), 3)]]
 
 
+def test_a_session_grows_from_its_summary_and_inherits_tracks(spark, tmp_path, target):
+    inbox = Inbox(spark, tmp_path, "point_feed")
+    standing = []
+    for batch in ([(1, 0), (1, 200), (2, 400), (3, 1_000)], [(2, 500), (1, 750)]):
+        rows = [(second, "u", track, 0.0, 0.0, 0, at(second), at(0)) for track, second in batch]
+        inbox.receive(arrow_table(SCHEMAS["point_feed"], rows))
+        found = sessions.user_sessions(inbox.stream).catch_up(target, state_partitions=2)
+        standing.append(rows_of(found, "session_end", "n_fixes", "n_tracks"))
+    assert standing == [[(at(400), 3, 2), (at(1_000), 1, 1)], [(at(1_000), 6, 3)]]
+    gained = target.snapshot().read_last_write(sessions.SESSION_TRACKS.name)
+    assert rows_of(gained, "session_start", "track_id") == [(at(0), 3)]
+
+
+def test_a_track_with_sparse_fix_ids_is_summed_in_blocks(spark, tmp_path, target, as_if_huge):
+    rows = [(n * 100_000, "u", 1, 0.0, 0.0, n % 5, at(n), at(n)) for n in range(60)]
+    inbox = Inbox(spark, tmp_path, "point_feed")
+    inbox.receive(arrow_table(SCHEMAS["point_feed"], rows))
+    totals = tracks.track_totals(inbox.stream).catch_up(target, state_partitions=2)
+    assert rows_of(totals) == [("u", 1, 60, 0.0, 48)]
+
+
 def test_points_count_whether_they_come_before_or_after_their_activity(
     spark, awkward, tmp_path, target
 ):
@@ -145,14 +166,17 @@ def test_a_file_that_is_delivered_again_is_ignored(spark, tmp_path, target):
     assert job.catch_up(target).isEmpty()
     for names in ("b", "ab"):
         lines = [line for name in names for line in trajectory_file("1", name, [data_line()])]
+        lines += trajectory_file("1", "broken", ["no fix"])
         inbox.receive(arrow_table(SCHEMAS["trajectory_lines"], lines))
         loaded = job.catch_up(target)
     assert rows_of(loaded, "activity_id", "file_name", "n_points") == [(1, "b", 1), (2, "a", 1)]
+    assert target.read(REJECTED_FILES).count() == target.read(USERS).count() == 1
 
 
 def test_files_are_picked_up_from_a_growing_tree(spark, tmp_path, target):
     no_labels = frame(spark, "label_lines", []), frame(spark, "labeled_ids", [])
-    for user, name, line_end in (("007", "a+b (1).plt", "\r\n"), ("new user", "50%20.gz", "\r")):
+    arrivals = [("007", "a+b (1).plt", "\r\n"), ("new user", ".50%20.gz", "\r"), ("_u", "_b", "\n")]
+    for user, name, line_end in arrivals:
         path = tmp_path / "tree" / "Data" / user / "Trajectory" / name
         path.parent.mkdir(parents=True)
         path.write_bytes(line_end.join([""] * 6 + [data_line(), data_line(), ""]).encode())
@@ -160,8 +184,16 @@ def test_files_are_picked_up_from_a_growing_tree(spark, tmp_path, target):
         loaded = job.catch_up(target)
     assert rows_of(loaded, "activity_id", "user_id", "file_name", "n_points") == [
         (1, "007", "a+b (1).plt", 2),
-        (2, "new user", "50%20.gz", 2),
+        (2, "new user", ".50%20.gz", 2),
+        (3, "_u", "_b", 2),
     ]
+    at_once = loading.ingest_dataset(spark, str(tmp_path / "tree"))
+    assert rows_of(at_once, "user_id", "file_name") == rows_of(loaded, "user_id", "file_name")
+    assert dict(rows_of(reports.table_counts(spark, target.path))) == {
+        "User": 3,
+        "Activity": 3,
+        "TrackPoint": 6,
+    }
 
 
 def test_a_keyed_table_is_compacted_without_changing_its_rows(spark, target):

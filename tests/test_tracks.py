@@ -1,5 +1,7 @@
 """Track analyses whose result no SQL states, and properties that hold for any track."""
 
+import cmath
+import json
 import math
 import random
 from itertools import groupby, pairwise
@@ -11,12 +13,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.building import METRES_PER_DEGREE, frame, point, rows_of, write_tables
+from tests.building import METRES_PER_DEGREE, at, frame, point, rows_of, write_tables
 from tests.comparison import assert_matches_statement, assert_same_rows
-from trailmill.analytics import cleaning, questions, report
+from trailmill.analytics import cleaning, questions, report, stays
 from trailmill.analytics.simplify import simplify
 from trailmill.analytics.stay_scan import StayScan
-from trailmill.functions.geo import has_position
+from trailmill.functions.geo import EARTH_RADIUS_M, has_position
 from trailmill.operators.sequences import BLOCK_ROWS_SETTING
 from trailmill.plans import geography, movement
 from trailmill.schemas import TRACKPOINTS
@@ -70,9 +72,34 @@ def test_simplifying_keeps_the_shape_with_no_more_points_than_the_textbook(spark
     assert len(kept) == sum(textbook_size([spot for _, spot in track]) for track in tracks.values())
 
 
-def test_simplifying_in_pieces_keeps_the_shape(spark, awkward, as_if_huge):
-    points = read_table(spark, str(awkward), TRACKPOINTS)
-    assert_keeps_the_shape(in_plane(points), {row.point_id for row in simplify(points).collect()})
+def test_simplifying_does_not_depend_on_the_size_of_a_block(spark, tmp_path):
+    rng, spot, heading, spots = random.Random(2), 0j, 1 + 0j, []
+    for _ in range(200):
+        heading *= cmath.exp(1j * rng.gauss(0, 0.4))
+        spots.append(spot := spot + 20 * heading)
+    zigzag = [complex(40 * n, (-1) ** n * (400 - n)) for n in range(34)]
+    points = [
+        point(1_000 * activity + n, activity, degrees.imag, degrees.real)
+        for activity, track in enumerate([spots, zigzag, spots[:3], [0j] * 50])
+        for n, degrees in enumerate(spot / METRES_PER_DEGREE for spot in track)
+    ]
+    table = read_table(spark, str(write_tables(tmp_path, trackpoints=points)), TRACKPOINTS)
+    results = []
+    for size in (4, 32, 65_536):
+        with using_settings(spark, {BLOCK_ROWS_SETTING: size}):
+            results.append(rows_of(simplify(table), "point_id"))
+    assert results[0] == results[1] == results[2]
+    tracks = in_plane(table)
+    assert_keeps_the_shape(tracks, {point_id for (point_id,) in results[0]})
+    textbook = sum(textbook_size([spot for _, spot in track]) for track in tracks.values())
+    assert len(results[0]) <= 1.1 * textbook
+
+
+def test_a_very_long_straight_line_keeps_two_points(spark):
+    along = F.col("id") * 1e-5
+    line = spark.range(200_000).withColumns({"activity_id": F.lit(1), "lat": along, "lon": along})
+    with using_settings(spark, {BLOCK_ROWS_SETTING: 16_384}):
+        assert rows_of(simplify(line), "point_id") == [(0,), (199_999,)]
 
 
 def test_stays_longer_than_a_piece_are_found_whole(spark, tmp_path):
@@ -102,12 +129,42 @@ def test_a_stretch_without_any_cut_is_scanned_in_several_passes(spark, tmp_path)
         assert_matches_statement(spark, movement.stay_points, folder)
 
 
-def test_the_outline_of_a_long_stop_is_a_tiny_part_of_it():
-    lat, lon = np.random.default_rng(1).normal([[40], [116]], 1e-4, (2, 60_000))
-    key, time = np.ones(60_000, np.int64), np.arange(60_000)
-    rows = pa.record_batch({"activity_id": key, "piece": key, "lat": lat, "lon": lon, "time": time})
-    (marked,) = StayScan(reach=200, min_seconds=1_200).prepare([rows])
-    assert marked["is_outline"].true_count < 300
+def test_no_task_gets_more_than_a_few_blocks_of_a_long_stop(spark, tmp_path, monkeypatch):
+    norths = {1: [150 * (n % 2) for n in range(3_000)], 2: [n / 7.1 for n in range(3_000)]}
+    points = [
+        point(10_000 * activity + n, activity, north / METRES_PER_DEGREE, seconds=5 * n)
+        for activity, track in norths.items()
+        for n, north in enumerate(track)
+    ]
+
+    class GuardedScan(StayScan):
+        def stays(self, batches, keys):
+            batches = list(batches)
+            if batches:
+                sizes = pa.Table.from_batches(batches).group_by(keys).aggregate([([], "count_all")])
+                assert max(sizes["count_all"].to_pylist()) <= 12 * 32
+            return StayScan.stays(self, batches, keys)
+
+        def exits(self, points):
+            assert len(points) <= 5 * 32
+            return StayScan.exits(self, points)
+
+    monkeypatch.setattr(stays, "StayScan", GuardedScan)
+    folder = write_tables(tmp_path, trackpoints=points)
+    with using_settings(spark, {BLOCK_ROWS_SETTING: 32}):
+        assert_matches_statement(spark, movement.stay_points, folder)
+
+
+def test_the_exits_of_many_anchors_are_their_first_far_rows():
+    north = np.random.default_rng(1).normal(0, 45, 4_000)
+    row, may_anchor = np.arange(4_000), np.arange(4_000) < 2_000
+    lat = np.degrees(north / EARTH_RADIUS_M)
+    columns = {"row": row, "lat": lat, "lon": 0 * lat, "time": row, "may_anchor": may_anchor}
+    table = pa.table(columns)
+    found = StayScan(reach=200, min_seconds=1).exits(table)
+    is_far = np.abs(north[:2_000, None] - north[2_000:]) > 200
+    assert found["row"].to_pylist() == np.flatnonzero(is_far.any(axis=1)).tolist()
+    assert found["exit"].to_pylist() == (2_000 + is_far.argmax(axis=1)[is_far.any(axis=1)]).tolist()
 
 
 @pytest.mark.parametrize(
@@ -127,6 +184,41 @@ def test_meetings_among_many_copies_of_few_recordings(spark, tmp_path, job):
     assert_matches_statement(spark, job, folder)
 
 
+def test_corridors_of_any_length_are_found_with_all_their_parts(spark, tmp_path):
+    # Five users share districts 0 to 29; four turn off at 12, and one goes there and back twice.
+    paths = [range(30)] * 5 + [[*range(12), 50, 51]] * 4 + [[11, 50, 51, 50, 11, 50, 51]]
+    activities = [(n, f"u{n}", None, None, None) for n in range(len(paths))]
+    points = [
+        point(100 * activity + n, activity, lat=district / 100)
+        for activity, path in enumerate(paths)
+        for n, district in enumerate(path)
+    ]
+    folder = write_tables(tmp_path, activities=activities, trackpoints=points)
+    found = rows_of(geography.frequent_routes(spark, str(folder)))
+    assert len(found) == 28 * 29 // 2 + 1
+    assert [row for row in found if row[-1]] == [
+        (">".join(f"{district}:11600" for district in range(30)), 30, 5, 5, True),
+        ("11:11600>50:11600>51:11600", 3, 5, 5, True),
+    ]
+
+
+def test_every_line_of_the_geojson_files_is_one_feature(spark, tmp_path):
+    activities = [(n, "c", "vélo", None, None) for n in (2, 3)]
+    activities.append((1, 'a "b"\n', None, at(0), None))
+    points = [point(1, 1, 10.0, 179.0), point(2, 1, 14.0, -177.0), point(3, 2, 1e-5, 2.0)]
+    points += [point(4, 2, 91.0), point(5, 2, 1e-5, 2.0), point(6, 3)]
+    folder = write_tables(tmp_path, activities=activities, trackpoints=points)
+    geography.export_tracks_geojson(spark, str(folder), str(tmp_path / "out"))
+
+    texts = [path.read_text("utf-8") for path in (tmp_path / "out").glob("part-*")]
+    features = [json.loads(line) for text in texts for line in text.splitlines()]
+    first, second = sorted(features, key=lambda feature: feature["properties"]["activity_id"])
+    assert list(first["properties"].values()) == [1, 'a "b"\n', None, "2008-06-01T12:00:00", None]
+    parts = [[[179, 10], [180, 11]], [[-180, 11], [-177, 14]]]
+    assert first["geometry"] == {"type": "MultiLineString", "coordinates": parts}
+    assert second["geometry"] == {"type": "LineString", "coordinates": [[2, 1e-5], [2, 1e-5]]}
+
+
 def test_cleaning_writes_every_point_to_one_of_two_tables(spark, awkward, tmp_path):
     points, target = read_table(spark, str(awkward), TRACKPOINTS), Target(spark, tmp_path)
     for _ in range(2):

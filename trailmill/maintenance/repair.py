@@ -17,20 +17,20 @@ _FILE_ORDER = {USERS: ["id"], ACTIVITIES: ["user_id", "id"], TRACKPOINTS: ["acti
 
 
 def with_times_from_points(activities: DataFrame, trackpoints: DataFrame) -> DataFrame:
-    """Set each activity's start and end to the first and last time among its points, by id.
+    """Set each activity's start and end to the times of its first and last point, by id.
 
-    An activity without a timed point keeps its own. ``was_changed`` marks the corrected rows.
+    That is the rule which the audit checks, so a first or last point without a time gives a null.
+    An activity without points keeps its times. ``was_changed`` marks the corrected rows.
     """
-    bounds = (
-        trackpoints.where(F.col("date_time").isNotNull())
-        .groupBy("activity_id")
-        .agg(F.min_by("date_time", "id").alias("first"), F.max_by("date_time", "id").alias("last"))
-        .withColumnRenamed("activity_id", "id")
-    )
-    start, end = F.coalesce("first", "start_date_time"), F.coalesce("last", "end_date_time")
+    first = F.min_by("date_time", "id").alias("first")
+    last = F.max_by("date_time", "id").alias("last")
+    bounds = trackpoints.groupBy("activity_id").agg(F.struct(first, last)).toDF("id", "bounds")
+    has_points = F.col("bounds").isNotNull()
+    start = F.when(has_points, F.col("bounds.first")).otherwise(F.col("start_date_time"))
+    end = F.when(has_points, F.col("bounds.last")).otherwise(F.col("end_date_time"))
     is_same = start.eqNullSafe(F.col("start_date_time")) & end.eqNullSafe(F.col("end_date_time"))
     changes = {"start_date_time": start, "end_date_time": end, "was_changed": ~is_same}
-    return activities.join(bounds, "id", "left").withColumns(changes).drop("first", "last")
+    return activities.join(bounds, "id", "left").withColumns(changes).drop("bounds")
 
 
 def write_repairs(repaired: DataFrame, target: Target) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmill.analytics import encounters, maps, networks, places
+from trailmill.analytics import corridors, encounters, geojson, maps, networks, places
 from trailmill.analytics.encounters import MEETING_METRES, MEETING_SECONDS, find_meetings
 from trailmill.analytics.questions import FOCUS_USER, LANDMARK_LAT, LANDMARK_LON
 from trailmill.schemas import ACTIVITIES, TRACKPOINTS
 from trailmill.sources.tables import read_recordings, read_table, read_tables
+from trailmill.sources.workspace import fresh_folder
 
 
 def cell_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +96,19 @@ def travel_time_to_centre(
 ) -> DataFrame:
     """Find the shortest time from every district to a landmark by chaining recorded trips."""
     return networks.travel_times_to(read_table(spark, data_dir, TRACKPOINTS), lat, lon)
+
+
+def frequent_routes(
+    spark: SparkSession, data_dir: str, min_users: int = corridors.MIN_USERS
+) -> DataFrame:
+    """Find the sequences of districts, of any length, that many users passed through in order."""
+    return corridors.frequent_routes(*read_recordings(spark, data_dir), min_users)
+
+
+def export_tracks_geojson(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Write every track as a GeoJSON feature, and list the positions that the files hold."""
+    folder = target or fresh_folder(spark, "geojson")
+    geojson.write_features(*read_recordings(spark, data_dir), folder)
+    return geojson.read_positions(spark, folder)

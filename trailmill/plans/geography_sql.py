@@ -219,3 +219,47 @@ TRAVEL_TIME_TO_CENTRE = f"""
         WHERE known.way IS NULL OR offer < known.way)
     SELECT node[1] AS cell_lat, node[2] AS cell_lon, way[1] AS total_seconds, way[2]::INT AS n_links
     FROM best"""
+
+FREQUENT_ROUTES = f"""
+    WITH {_OWNED},
+    entries AS (
+        SELECT *, {cell("lat", 100)} || ':' || {cell("lon", 100)} AS district FROM owned
+        WINDOW w AS (PARTITION BY activity_id ORDER BY id)
+        QUALIFY district IS DISTINCT FROM lag(district) OVER w),
+    paths AS (
+        SELECT activity_id, user_id, list(district ORDER BY id) AS path FROM entries GROUP BY ALL),
+    frequent AS MATERIALIZED (
+        SELECT path[head:tail] AS cells, array_to_string(cells, '>') AS route,
+               count(DISTINCT user_id) AS n_users, count(DISTINCT activity_id) AS n_activities
+        FROM paths, generate_series(1, len(path)) heads(head),
+             generate_series(head + 2, len(path)) tails(tail)
+        WHERE list_unique(cells) = len(cells) GROUP BY ALL HAVING n_users >= 5)
+    SELECT route, len(cells)::INT AS n_cells, n_users, n_activities,
+           NOT EXISTS (FROM frequent longer WHERE longer.route <> own.route
+                       AND contains('>' || longer.route || '>', '>' || own.route || '>')
+                       ) AS is_maximal
+    FROM frequent own"""
+
+EXPORT_TRACKS_GEOJSON = f"""
+    WITH {LOCATED},
+    steps AS (
+        SELECT activity_id, id, lat, lon, lag(lat) OVER w AS prev_lat, lag(lon) OVER w AS prev_lon,
+               coalesce(abs(lon - prev_lon) > 180, false) AS is_cut
+        FROM located WINDOW w AS (PARTITION BY activity_id ORDER BY id)
+        QUALIFY count(*) OVER (PARTITION BY activity_id) > 1),
+    parts AS (
+        SELECT *, 1 + sum(is_cut::INT) OVER (PARTITION BY activity_id ORDER BY id) AS part_no,
+               180 - abs(prev_lon) AS lead_in, lead_in + (180 - abs(lon)) AS span,
+               if(span = 0, prev_lat, prev_lat + (lat - prev_lat) * lead_in / span) AS cut_lat
+        FROM steps),
+    positions AS (
+        SELECT activity_id, part_no, id, 1 AS turn, lon, lat FROM parts
+        UNION ALL
+        SELECT activity_id, part_no - unnest([1, 0]), id, 0, unnest([180, -180]) * sign(prev_lon),
+               cut_lat
+        FROM parts WHERE is_cut)
+    SELECT activity_id, part_no::INT AS part_no,
+           row_number() OVER (PARTITION BY activity_id, part_no ORDER BY p.id, turn)::INT
+               AS position_no,
+           lon, lat, user_id, transportation_mode, start_date_time, end_date_time
+    FROM positions p JOIN activities a ON a.id = activity_id"""

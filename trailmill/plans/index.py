@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from trailmill.plans import (
+    administration,
     drilldowns,
     estimation,
     geography,
@@ -17,7 +18,18 @@ from trailmill.plans import (
     upkeep,
 )
 
-_TOPICS = (loading, load_stages, reports, drilldowns, upkeep, movement, geography, estimation, live)
+_TOPICS = (
+    loading,
+    load_stages,
+    reports,
+    drilldowns,
+    upkeep,
+    administration,
+    movement,
+    geography,
+    estimation,
+    live,
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -29,9 +29,12 @@ def label_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def path_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the user that each trajectory folder names, and the stem of each file in it."""
+    """Show the user that each trajectory folder names, and the stem of each file in it.
+
+    A folder without files has a null name and stem, and a file without a listed folder a null path.
+    """
     lines, folders = read_raw(spark, data_dir, "trajectory_lines", "dataset_folders")
-    files = lines.select(*FILE_KEY).distinct().join(users.user_folders(folders), "user_id")
+    files = lines.select(*FILE_KEY).distinct().join(users.user_folders(folders), "user_id", "full")
     return files.select("folder_path", *FILE_KEY, file_stem(F.col("file_name")).alias("file_stem"))
 
 

@@ -20,7 +20,8 @@ LABEL_KEYS = f"WITH {LABELS} SELECT user_id, line_no, label_key FROM all_labels"
 PATH_KEYS = f"""
     SELECT DISTINCT folder_path, user_id, file_name, {stem("file_name")} AS file_stem
     FROM trajectory_lines
-    JOIN dataset_folders ON folder_path = 'Data/' || user_id || '/Trajectory'
+    FULL JOIN (SELECT folder_path, split_part(folder_path, '/', 2) AS user_id FROM dataset_folders
+               WHERE regexp_full_match(folder_path, 'Data/[^/]+/Trajectory')) USING (user_id)
 """
 
 TOKENIZE_LINES = f"SELECT user_id, file_name, line_no, {TOKENS} AS tokens FROM trajectory_lines"

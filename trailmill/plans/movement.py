@@ -35,7 +35,7 @@ def split_trips_at_gaps(
 def clean_trackpoints(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the usable points, quarantine logger faults, and return every point's verdict."""
     points = read_table(spark, data_dir, TRACKPOINTS)
-    return cleaning.write_clean_points(points, Target(spark, target))
+    return cleaning.write_clean_points(points, Target(spark, target, base=data_dir))
 
 
 def fill_invalid_altitudes(spark: SparkSession, data_dir: str) -> DataFrame:

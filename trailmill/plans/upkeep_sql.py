@@ -1,7 +1,7 @@
 """What the upkeep jobs return, in DuckDB's SQL."""
 
 from trailmill.plans.reports_sql import TABLE_COUNTS
-from trailmill.plans.shared_sql import STEPS, seconds
+from trailmill.plans.shared_sql import DELIVERED, LISTED, LOADED, STEPS, seconds
 
 _VALUES = "user_id, transportation_mode, start_date_time, end_date_time"
 _VALID_EDITS = """
@@ -103,9 +103,9 @@ CASCADE_DELETE = """
     WHERE activity_id IN (SELECT id FROM lost_activities)"""
 
 REPAIR_ACTIVITY_TIMES = """
-    SELECT a.id, user_id, transportation_mode, arg_min(date_time, p.id) AS start_date_time,
-           arg_max(date_time, p.id) AS end_date_time
-    FROM activities a JOIN trackpoints p ON a.id = activity_id AND date_time IS NOT NULL
+    SELECT a.id, user_id, transportation_mode, first(date_time ORDER BY p.id) AS start_date_time,
+           last(date_time ORDER BY p.id) AS end_date_time
+    FROM activities a JOIN trackpoints p ON a.id = activity_id
     GROUP BY ALL
     EXCEPT SELECT * FROM activities"""
 
@@ -125,3 +125,33 @@ JDBC_ROUNDTRIP = f"""
     SELECT p.id AS point_id, p.* EXCLUDE (id), {_VALUES}, has_labels
     FROM trackpoints p LEFT JOIN activities a ON a.id = activity_id
     LEFT JOIN gps_users u ON u.id = user_id"""
+
+DROP_AND_RELOAD_STORE = f"""
+    WITH {LOADED}, {LISTED}, {DELIVERED},
+    sizes AS (
+        SELECT 'gps_users' AS table_name, count(*) AS size,
+               (SELECT count(*) FROM delivered) AS new_size FROM gps_users
+        UNION ALL SELECT 'activities', count(*), (SELECT count(*) FROM loaded) FROM activities
+        UNION ALL
+        SELECT 'trackpoints', count(*), (SELECT count(*) FROM loaded_points) FROM trackpoints),
+    stages AS (
+        SELECT unnest(['stored', 'points_dropped', 'all_dropped', 'reloaded']) AS stage, table_name,
+               unnest([size, if(table_name = 'trackpoints', NULL, size), NULL, new_size]) AS n_rows
+        FROM sizes)
+    SELECT stage, table_name, n_rows IS NOT NULL AS is_listed, n_rows FROM stages"""
+
+EXPORT_TO_DATABASE = """
+    WITH judged AS (
+        SELECT id, CASE WHEN user_id NOT IN (SELECT id FROM gps_users) THEN 'unknown_user'
+                        WHEN length(transportation_mode) > 40 THEN 'mode_too_long'
+                        ELSE 'exported' END AS outcome
+        FROM activities)
+    SELECT 'User' AS table_name, id AS row_id, 'exported' AS outcome FROM gps_users
+    UNION ALL SELECT 'Activity', id::VARCHAR, outcome FROM judged
+    UNION ALL
+    SELECT 'TrackPoint', p.id::VARCHAR,
+           CASE WHEN activity_id IS NOT NULL AND outcome IS NULL THEN 'unknown_activity'
+                WHEN outcome <> 'exported' THEN 'activity_rejected'
+                WHEN NOT (isfinite(lat) AND isfinite(lon) AND isfinite(date_days)) THEN 'not_finite'
+                ELSE 'exported' END
+    FROM trackpoints p LEFT JOIN judged ON judged.id = activity_id"""

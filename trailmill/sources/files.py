@@ -41,6 +41,10 @@ class SharedPath:
         matches = self._files.globStatus(self._path)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
+    def matching_names(self) -> list[str]:
+        """Read the path as a glob with few matches, and return the last part of each."""
+        return [match.getPath().getName() for match in self._files.globStatus(self._path) or []]
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

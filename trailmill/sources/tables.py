@@ -34,7 +34,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     written = Target(spark, data_dir).snapshot()
     return [
         written.read(name)
-        if name in written.tables()
+        if written.knows(name)
         else spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
         for name in names
     ]

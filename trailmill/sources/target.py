@@ -3,6 +3,8 @@
 Each write goes to a new subfolder, ``<target>/<table>/<version>-<random>``. A small manifest,
 published last, names the subfolders that make up each table. A job that dies half-way therefore
 leaves nothing visible, and replacing a table deletes no file. A target has one writer at a time.
+
+A store of plain ``<table>.parquet`` entries is a target too, whose tables start as those entries.
 """
 
 import copy
@@ -18,6 +20,7 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from trailmill.schemas import STORE_SCHEMAS
 from trailmill.sources.files import SharedPath
 from trailmill.sources.workspace import fresh_folder
 
@@ -26,6 +29,10 @@ _MANIFESTS = "_manifests"
 _log = logging.getLogger(__name__)
 
 
+class TargetNotEmpty(RuntimeError):
+    """A job would replace rows, and was not told that it may."""
+
+
 class Snapshot:
     """The tables of a target as one manifest lists them."""
 
@@ -44,7 +51,11 @@ class Snapshot:
 
     def folders(self, table: str) -> list[str]:
         """List the folders with the table's rows; none if it is absent or was never filled."""
-        return [f"{self.path}/{part}" for part in self._parts(table)]
+        return [part if _is_uri(part) else f"{self.path}/{part}" for part in self._parts(table)]
+
+    def knows(self, table: str) -> bool:
+        """Tell whether the table is listed, or was until it was dropped."""
+        return table in self.manifest["tables"] or table in self.manifest["dropped"]
 
     def model_folder(self, name: str) -> str:
         return f"{self.path}/{self.manifest['models'][name]}"
@@ -85,6 +96,29 @@ class Commit(Snapshot):
             if stored != wanted:
                 raise ValueError(f"table {table} is {stored}, which differs from {wanted}")
 
+    def create_empty(self, schemas: Mapping[str, StructType], overwrite: bool = False) -> None:
+        """Create tables where absent, and refuse any that has rows unless told to empty it."""
+        self.create(schemas)
+        if overwrite:
+            self.truncate(schemas)
+        for table in schemas:
+            if self.folders(table) and not self.read(table).isEmpty():
+                raise TargetNotEmpty(f"{self.path} already holds rows of {table}")
+
+    def drop(self, table: str) -> None:
+        """Stop listing a table. Its files stay where they are."""
+        del self.manifest["tables"][table]
+        self.manifest["dropped"] = sorted({*self.manifest["dropped"], table})
+
+    def borrow(self, source: Snapshot) -> None:
+        """Refer to the folders of a store for those of its tables that have no rows here."""
+        for table, schema in STORE_SCHEMAS.items():
+            is_own = self.knows(table) and not any(map(_is_uri, self._parts(table)[-1:]))
+            if table in source.tables() and not is_own:
+                self.create({table: schema})
+                folders = source.folders(table)
+                self._parts(table)[:] = [SharedPath(self.spark, path).uri() for path in folders]
+
     def append(self, tables: Mapping[str, DataFrame]) -> None:
         """Add rows to tables. The writes run side by side, so small ones don't idle the cluster."""
         self.create({table: rows.schema for table, rows in tables.items()})
@@ -140,18 +174,30 @@ class Commit(Snapshot):
 
 
 class Target:
-    """A job's output folder. Without a path it is a new folder below the cluster's shared one."""
+    """A job's output folder. Without a path it is a new folder below the cluster's shared one.
+
+    A job that changes only some tables of the store in ``base`` can name that. The target then
+    refers to the other tables, without copying them, and can be read as a whole store.
+    """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    def __init__(self, spark: SparkSession, path: str | None = None, base: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/") if path else fresh_folder(spark, "output")
+        self._base = base
 
     def snapshot(self) -> Snapshot:
-        """Return the tables as of the latest commit; none if there has been no commit."""
-        manifest = {"version": 0, "tables": {}, "models": {}, "progress": {}}
+        """Return the tables as of the latest commit."""
+        manifest = {"version": 0, "tables": {}, "dropped": [], "models": {}, "progress": {}}
         if latest := SharedPath(self.spark, f"{self.path}/{_MANIFESTS}/*.json").last_match():
-            manifest = json.loads(SharedPath(self.spark, latest).read_text())
-        return Snapshot(self.spark, self.path, manifest)
+            manifest |= json.loads(SharedPath(self.spark, latest).read_text())
+        state = Snapshot(self.spark, self.path, manifest)
+        if unknown := ",".join(table for table in STORE_SCHEMAS if not state.knows(table)):
+            plain = SharedPath(self.spark, f"{self.path}/{{{unknown}}}.parquet")
+            for entry in plain.matching_names():
+                table = entry.removesuffix(".parquet")
+                schema = STORE_SCHEMAS[table].jsonValue()
+                manifest["tables"][table] = {"schema": schema, "parts": [entry]}
+        return state
 
     def read(self, table: str) -> DataFrame:
         return self.snapshot().read(table)
@@ -167,6 +213,12 @@ class Target:
         """Publish everything written in the ``with`` block at once, or nothing if it fails."""
         commit = Commit(self.snapshot())
         yield commit
+        if self._base:
+            commit.borrow(Target(self.spark, self._base).snapshot())
         location = f"{self.path}/{_MANIFESTS}/{commit.version:012d}.json"
         SharedPath(self.spark, location).publish_text(json.dumps(commit.manifest))
         _log.info("%s now holds the tables %s", self.path, ", ".join(commit.tables()))
+
+
+def _is_uri(part: str) -> bool:
+    return ":/" in part

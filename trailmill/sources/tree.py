@@ -34,7 +34,7 @@ _TASK_BYTES = 128 << 20
 
 _LABELED_IDS_PATH = "labeled_ids.txt"
 _LABELS_PATH = r"\AData/([^/]+)/labels\.txt\z"
-TRAJECTORY_PATH = r"Data/([^/]+)/Trajectory/([^/]+)\z"
+_TRAJECTORY_PATH = r"\AData/([^/]+)/Trajectory/([^/]+)\z"
 
 _ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64()})
 _RANGE = pa.schema({"path": pa.string(), "start": pa.int64(), "lines": pa.list_(pa.binary())})
@@ -51,8 +51,12 @@ class Tree:
         self._entries = materialize(_list_tree(spark, SharedPath(spark, root).uri()), "listing")
         self._files = self._entries.where(~F.col("is_folder"))
 
+    def trajectory_files(self) -> DataFrame:
+        """Return the ``path`` and ``size`` of every file in a trajectory folder."""
+        return self._files.where(F.col("path").rlike(_TRAJECTORY_PATH)).select("path", "size")
+
     def trajectory_lines(self) -> DataFrame:
-        return read_trajectory_files(self._files, self._root, self._range_bytes)
+        return read_trajectory_files(self.trajectory_files(), self._root, self._range_bytes)
 
     def label_lines(self) -> DataFrame:
         files = self._files.where(F.col("path").rlike(_LABELS_PATH))
@@ -68,10 +72,9 @@ class Tree:
 
 
 def read_trajectory_files(files: DataFrame, root: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Read the trajectory files among ``files``, given by their ``path`` in a tree and ``size``."""
-    chosen = files.where(F.col("path").rlike(rf"\A{TRAJECTORY_PATH}"))
-    user_id, file_name = (F.regexp_extract("path", TRAJECTORY_PATH, group) for group in (1, 2))
-    return _read_lines(chosen, root, range_bytes, user_id=user_id, file_name=file_name)
+    """Read trajectory files, given by their ``path`` in a tree and their ``size``."""
+    user_id, file_name = (F.regexp_extract("path", _TRAJECTORY_PATH, group) for group in (1, 2))
+    return _read_lines(files, root, range_bytes, user_id=user_id, file_name=file_name)
 
 
 def write_trajectory_files(trajectory_lines: DataFrame, root: str, line_end: str = "\n") -> None:

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailmill.ingest.load import last_ids
 from trailmill.ingest.parsing import FILE_KEY, MAX_POINTS
 from trailmill.ingest.receipts import loaded_activities
 from trailmill.ingest.recordings import (
@@ -15,13 +16,17 @@ from trailmill.ingest.recordings import (
     number_files,
     point_rows,
 )
-from trailmill.schemas import ACTIVITIES, STORE_SCHEMAS, TRACKPOINTS
+from trailmill.ingest.users import user_rows
+from trailmill.schemas import ACTIVITIES, SCHEMAS, STORE_SCHEMAS, TRACKPOINTS, USERS
+from trailmill.sources.tables import Delivery, Store
 from trailmill.sources.target import Commit, Snapshot
-from trailmill.sources.tree import read_trajectory_files
+from trailmill.sources.tree import Tree, read_trajectory_files
 from trailmill.sources.workspace import materialize
-from trailmill.streaming.inputs import stream_tree
+from trailmill.streaming.inputs import stream_ticks
 from trailmill.streaming.job import StreamJob
 
+SEEN_FILES = "seen_files"
+
 
 def load_files(
     trajectory_lines: DataFrame,
@@ -29,10 +34,11 @@ def load_files(
     labeled_ids: DataFrame,
     max_points: int = MAX_POINTS,
 ) -> StreamJob:
-    """Append the activities and points of arriving files, by the same rules as a batch load.
+    """Append the users, activities and points of arriving files, by the rules of a batch load.
 
-    All lines of a file must arrive in one batch, and a file that was loaded before is ignored. The
-    last ids used are part of each commit, so the numbering carries on across batches and restarts.
+    All lines of a file must arrive in one batch. A file that is sent again is neither loaded nor
+    quarantined again. The last ids used are part of each commit, so the numbering carries on
+    across batches and restarts.
     """
     write = partial(
         _load_batch, label_lines=label_lines, labeled_ids=labeled_ids, max_points=max_points
@@ -40,17 +46,25 @@ def load_files(
     return StreamJob(trajectory_lines, "append", write, loaded_activities)
 
 
-def load_growing_tree(
-    root: str, label_lines: DataFrame, labeled_ids: DataFrame, files_per_batch: int | None = None
-) -> StreamJob:
-    """Run ``load_files`` on the trajectory files that are moved, whole, into a folder tree."""
+def load_growing_tree(root: str, label_lines: DataFrame, labeled_ids: DataFrame) -> StreamJob:
+    """Run ``load_files`` on the trajectory files that are moved, whole, into a folder tree.
+
+    Each trigger lists the tree as a batch load does, so the same files count, whatever their names;
+    Spark's file source would skip some. A file is read again only if its size has changed. Start
+    the job with a ``processingTime``, or it will list the tree without pause.
+    """
 
-    def write(commit: Commit, arrived: DataFrame) -> None:
-        lines = read_trajectory_files(arrived, root)
-        _load_batch(commit, materialize(lines, "lines"), label_lines, labeled_ids, MAX_POINTS)
+    def write(commit: Commit, _: DataFrame) -> None:
+        listed = Tree(commit.spark, root).trajectory_files()
+        commit.create({SEEN_FILES: listed.schema})
+        arrived = materialize(listed.subtract(commit.read(SEEN_FILES)), "arrivals")
+        if arrived.isEmpty() and commit.knows(SOURCE_FILES):
+            return
+        commit.append({SEEN_FILES: arrived})
+        lines = materialize(read_trajectory_files(arrived, root), "lines")
+        _load_batch(commit, lines, label_lines, labeled_ids, MAX_POINTS)
 
-    arrivals = stream_tree(label_lines.sparkSession, root, files_per_batch)
-    return StreamJob(arrivals, "append", write, loaded_activities)
+    return StreamJob(stream_ticks(label_lines.sparkSession), "append", write, loaded_activities)
 
 
 def _load_batch(
@@ -60,11 +74,19 @@ def _load_batch(
     labeled_ids: DataFrame,
     max_points: int,
 ) -> None:
-    commit.create({table: STORE_SCHEMAS[table] for table in (ACTIVITIES, TRACKPOINTS)})
+    commit.create(STORE_SCHEMAS)
     screening = Screening(lines, max_points)
-    before = LastIds(*commit.progress("last_ids", LastIds()))
+    stored = Store(*map(commit.read, STORE_SCHEMAS))
+    before = LastIds(*(commit.progress("last_ids") or last_ids(stored)))
     numbered = number_files(_not_yet_loaded(screening.accepted, commit), before)
-    commit.append({SOURCE_FILES: numbered, **screening.quarantine()})
+    no_folders = commit.spark.createDataFrame([], SCHEMAS["dataset_folders"]).limit(0)
+    users = user_rows(Delivery(lines, label_lines, labeled_ids, no_folders), screening.files)
+    rejected = {
+        table: rows.subtract(commit.read(table)) if commit.folders(table) else rows
+        for table, rows in screening.quarantine().items()
+    }
+    new_users = users.join(stored.users, "id", "left_anti")
+    commit.append({USERS: new_users, SOURCE_FILES: numbered, **rejected})
 
     files = commit.read_last_write(SOURCE_FILES)
     activities = activity_rows(files, label_lines, labeled_ids)

@@ -1,16 +1,13 @@
-"""Streaming sources: arriving Parquet files, a growing folder tree and replays of stored tables."""
+"""Streaming sources: arriving Parquet files, a plain clock and replays of stored tables."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from trailmill.schemas import SCHEMAS
 from trailmill.session import shuffle_partitions
 from trailmill.sources.tables import read_table, table_bytes
 from trailmill.sources.target import Target
-from trailmill.sources.tree import TRAJECTORY_PATH
 from trailmill.streaming.job import StreamJob
 
 REPLAY_BATCHES = 3
@@ -19,31 +16,21 @@ REPLAY_BATCHES = 3
 _FILE_BYTES = 1 << 20
 _STATE_BYTES = 2 << 20
 
-_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
-
 
 def stream_table(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, with the fixed schema of ``table``."""
-    return _file_reader(spark, files_per_batch).schema(SCHEMAS[table]).parquet(folder)
-
-
-def stream_tree(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the ``path`` and ``size`` of the trajectory files that are moved into a folder tree.
-
-    Names that start with a dot or an underscore count as uploads in progress and are left alone.
-    """
-    reader = _file_reader(spark, files_per_batch).format("binaryFile").schema(_FILE_COLUMNS)
-    return reader.load(f"{root}/Data/*/Trajectory").select(
-        F.regexp_extract("path", TRAJECTORY_PATH, 0).alias("path"), F.col("length").alias("size")
-    )
+    # A file keeps its age when it is moved in, and Spark would skip one more than a week old.
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
-def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    # A file keeps its age when it is moved in, and Spark would skip one more than a week old.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+def stream_ticks(spark: SparkSession) -> DataFrame:
+    """Stream one row per trigger, for a job that looks for its input itself."""
+    return spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
 
 
 class Replay:
