@@ -8,7 +8,7 @@
 The method is that of Ratner et al., "Data Programming", NeurIPS 2016.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,7 +45,8 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         rows, found = Reading(texts).find(self.terms)
-        return sigmoid(self.intercept + np.bincount(rows, self.weights[found], len(texts)))
+        contributions = self.weights[found] * _unit_length(rows)
+        return sigmoid(self.intercept + np.bincount(rows, contributions, len(texts)))
 
 
 def train_toxicity_model(
@@ -92,7 +93,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) ->
     return docs.where(_text_function(docs, model.probabilities) < threshold)
 
 
-def _text_function(docs: DataFrame, function, returns: str = "double") -> Column:
+def _text_function(
+    docs: DataFrame, function: Callable[[pa.Array], Sequence], returns: str = "double"
+) -> Column:
     """Apply a function of an array of texts to the ``text`` column, in chunks of bounded size."""
     chunk_bytes = block_bytes(docs.sparkSession)
 
@@ -207,19 +210,26 @@ def _fit_to_votes(docs: DataFrame, labelled: DataFrame, voters: Voters) -> Label
     return fit_label_model(votes.reshape(-1, len(voters)), counts, targets)
 
 
+def _unit_length(rows: np.ndarray) -> np.ndarray:
+    """Value the terms that rows have so that each row is a vector of length 1."""
+    return np.bincount(rows)[rows] ** -0.5
+
+
 def _fit_logistic(
     targets: np.ndarray, rows: np.ndarray, found: np.ndarray, n_terms: int, n_steps: int = 600
 ) -> tuple[np.ndarray, float]:
     """Minimise the cross-entropy with soft targets by Adam. No term may make a text less toxic."""
     # The intercept is the weight of one more term, which every row has.
+    values = np.append(_unit_length(rows), np.ones(len(targets)))
     rows = np.append(rows, np.arange(len(targets)))
     found = np.append(found, np.full(len(targets), n_terms))
     is_term = np.arange(n_terms + 1) < n_terms
     weights = np.where(is_term, 0.0, -3.0)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(n_steps):
-        errors = sigmoid(np.bincount(rows, weights[found], len(targets))) - targets
-        gradient = np.bincount(found, errors[rows], len(weights)) + _RIDGE * weights * is_term
+        errors = sigmoid(np.bincount(rows, weights[found] * values, len(targets))) - targets
+        gradient = np.bincount(found, errors[rows] * values, len(weights))
+        gradient = gradient + _RIDGE * weights * is_term
         mean, square = 0.9 * mean + 0.1 * gradient, 0.95 * square + 0.05 * gradient**2
         weights -= 0.2 * (1 - step / n_steps) * mean / (np.sqrt(square) + 1e-6)
         weights[is_term & (weights < 0)] = 0
