@@ -54,7 +54,8 @@ def find_legs(
     known, kept = np.flatnonzero(~np.isnan(scores[0])), ["date_time", "km"]
     if len(known):
         decoded = decode(Viterbi(scores[:, known], switch_cost), steps, *kept)
-        mode_number = F.coalesce(F.lit(known.tolist())[F.col("state")], F.lit(-1))
+        of_state = F.get(F.lit(known.tolist()), F.col("state").cast("int"))
+        mode_number = F.coalesce(of_state, F.lit(-1))
     else:
         decoded, mode_number = steps.rows, F.lit(-1)
     decoded = decoded.select("activity_id", "id", *kept, mode_number.alias("mode"))

@@ -158,7 +158,11 @@ def _in_boxes(shared: DataFrame, ranges: Mapping[str, float], seconds: int) -> D
     placed = Sequences.of(timed, keys, _POINT).with_running(place=position()).rows
     box = block_of("place", _BOX_POINTS).alias("box")
     boxes = placed.withColumns(in_space()).groupBy(*keys, box)
-    return boxes.agg(*bounding_box(ranges), F.collect_list(F.struct(*_POINT)).alias("points"))
+    return boxes.agg(
+        *bounding_box(ranges),
+        F.collect_list(F.struct(*_POINT)).alias("points"),
+        F.collect_set("time").alias("times"),
+    )
 
 
 def _may_meet(ranges: Mapping[str, float]) -> Column:
@@ -209,8 +213,9 @@ def _neighbouring_boxes(boxes: DataFrame, ranges: Mapping[str, float]) -> DataFr
 def _times_in_company(own: str, other: str, metres: float, seconds: int) -> Column:
     """List the times of one box's points that are close to a point of the other, and no earlier."""
     all_in_range = greatest_span(own, other) <= chord_m(metres) - SLACK_M
-    earliest, latest = F.col(f"{other}low_time"), F.col(f"{other}high_time") + seconds
-    in_time = F.filter(f"{own}points", lambda point: point["time"].between(earliest, latest))
+
+    def is_in_time(time: Column) -> Column:
+        return time.between(F.col(f"{other}low_time"), F.col(f"{other}high_time") + seconds)
 
     def meets(point: Column, partner: Column) -> Column:
         north = F.abs(F.radians(point["lat"] - partner["lat"])) * EARTH_RADIUS_M
@@ -218,5 +223,8 @@ def _times_in_company(own: str, other: str, metres: float, seconds: int) -> Colu
         waited = point["time"] - partner["time"]
         return waited.between(0, seconds) & (north <= metres + SLACK_M) & (distance <= metres)
 
-    met = F.filter(in_time, lambda point: F.exists(f"{other}points", lambda q: meets(point, q)))
-    return F.when(all_in_range, in_time).otherwise(met)["time"]
+    def has_partner(point: Column) -> Column:
+        return is_in_time(point["time"]) & F.exists(f"{other}points", lambda one: meets(point, one))
+
+    point_by_point = F.filter(f"{own}points", has_partner)["time"]
+    return F.when(all_in_range, F.filter(f"{own}times", is_in_time)).otherwise(point_by_point)

@@ -364,10 +364,11 @@ class PairTotals:
         def total(value: Column | str) -> Column:
             return F.coalesce(F.sum(value), F.lit(0))
 
+        (place,) = blocks.order
         grouped = self.pairs_between_blocks(blocks).groupBy(*self.keys)
         return grouped.agg(
-            *[F.min_by(f"first_{name}", BLOCK).alias(f"first_{name}") for name in self.values],
-            *[F.max_by(f"last_{name}", BLOCK).alias(f"last_{name}") for name in self.values],
+            *[F.min_by(f"first_{name}", place).alias(f"first_{name}") for name in self.values],
+            *[F.max_by(f"last_{name}", place).alias(f"last_{name}") for name in self.values],
             *[(total(name) + total(edge)).alias(name) for name, edge in self.pair_sums.items()],
             *[merge(name).alias(name) for name, (merge, _) in self.row_totals.items()],
         )

@@ -71,7 +71,8 @@ def gap_alerts(
 
 
 def _summaries_of(commit: Commit, tracks: DataFrame) -> Sequences:
-    return Sequences.of(_BLOCKS.read_groups(commit, tracks), _TRACK, [BLOCK])
+    summaries = _BLOCKS.read_groups(commit, tracks).withColumnRenamed(BLOCK, "id_range")
+    return Sequences.of(summaries, _TRACK, ["id_range"])
 
 
 def _in_blocks(fixes: DataFrame, values: Sequence[str], block_fixes: int) -> DataFrame:
