@@ -18,7 +18,8 @@ ODD_ROWS = [
     (903, "one"),
     (904, "ONE"),
     (905, "  Two\x0bwords\x0c"),
-    (906, "ÉCOLE école naïve ß İ ΟΔΟΣ 日本語 🙂🙂 a\u00a0 b\u2003\n c\x1c d\x85 \x00 it's <|endoftext|>"),
+    (909, "ÉCOLE école naïve ß İ ΟΔΟΣ 日本語 🙂🙂 J\u030c j\u030c <|ENDOFTEXT|>"),
+    (906, "a\u00a0 b\u2003\n c\x1c d\x85 \x00 it's <|endoftext|>"),
     (907, "a row that is sent twice"),
     (907, "a row that is sent twice"),
     (908, "one id with a first text"),

@@ -50,7 +50,7 @@ def in_order(rows) -> list:
     return sorted(map(tuple, rows), key=lambda row: (str(row[:4]), round(row[4], 6)))
 
 
-@pytest.mark.parametrize("order, n_passes", [(3, 2), (5, 1)])
+@pytest.mark.parametrize("order, n_passes", [(2, 2), (4, 1)])
 def test_scores_equal_the_formula(spark, small_blocks, order, n_passes):
     training = mixed_rows() + [(n, edited(prose(7, 54), n, 2)) for n in range(100, 130)]
     unseen = [(200, prose(200, 300)), (201, "never seen words"), (202, edited(prose(7, 54), 0, 5))]

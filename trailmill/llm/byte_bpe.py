@@ -61,16 +61,11 @@ class ByteBpe:
         id. A null or empty text has no ids, a text of any length is encoded whole, and other
         columns are ignored. Of equally ranked merges the leftmost comes first.
         """
-        chunk_bytes = block_bytes(docs.sparkSession)
-
-        def encode_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            memory = per_worker(self._shared, "memory", lambda: SpanMemory(self._encode_spans))
-            for chunk in text_chunks(batches, chunk_bytes):
-                ids, offsets = from_binary(memory.encode(*_spans(chunk["text"])), np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
-                yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": lists})
+        return self._encoded(docs, and_decoded=False)
 
-        return texts_of(docs).mapInArrow(encode_partition, "doc_id long, ids array<int>")
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Like ``encode``, but the same pass also turns the ids back into bytes, ``decoded``."""
+        return self._encoded(docs, and_decoded=True)
 
     def decode(self, ids: Column) -> Column:
         """Return the bytes that ids stand for; null if the list or an id is null or unknown."""
@@ -82,6 +77,20 @@ class ByteBpe:
 
         return decode_batch(ids.cast("array<int>"))
 
+    def _encoded(self, docs: DataFrame, and_decoded: bool) -> DataFrame:
+        chunk_bytes = block_bytes(docs.sparkSession)
+
+        def encode_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            memory = per_worker(self._shared, "memory", lambda: SpanMemory(self._encode_spans))
+            for chunk in text_chunks(batches, chunk_bytes):
+                ids, offsets = from_binary(memory.encode(*_spans(chunk["text"])), np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
+                rows = pa.record_batch({"doc_id": chunk["doc_id"], "ids": lists})
+                yield rows.append_column("decoded", self._spell(lists)) if and_decoded else rows
+
+        schema = "doc_id long, ids array<int>" + (", decoded binary" if and_decoded else "")
+        return texts_of(docs).mapInArrow(encode_partition, schema)
+
     def _processor(self) -> SentencePieceProcessor:
         build = partial(SentencePieceProcessor, model_proto=self._shared.value["model"])
         return per_worker(self._shared, "processor", build)

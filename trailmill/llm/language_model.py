@@ -10,7 +10,8 @@ That discount leaves longer n-grams seen only once without weight, so they need
 
 The model grows with the corpus and stays sharded. To score a block of texts, a task fetches the
 n-grams that the block can reach, turns them into a backoff automaton, and walks it left to right.
-Both counting and scoring go in a few passes, each of which frees its shuffle files for the next.
+Both counting and scoring go in passes, by default one per order, and each frees its shuffle files
+for the next.
 """
 
 import math
@@ -52,13 +53,13 @@ class NGramModel:
     order: int
 
 
-def train_language_model(docs: DataFrame, order: int = 3, n_passes: int = 3) -> NGramModel:
+def train_language_model(docs: DataFrame, order: int, n_passes: int | None = None) -> NGramModel:
     """Count the n-grams of all texts, up to ``order`` tokens.
 
     Every row counts, also a repeated one. A null or empty text is just the end token, and other
     columns are ignored. The model of an empty table gives every token the probability 1.
     """
-    texts = texts_of(docs).select("text")
+    texts, n_passes = texts_of(docs).select("text"), n_passes or order
     n_shards = math.ceil(count_blocks(docs) / 3)
     tallies, chunk_bytes = [], block_bytes(docs.sparkSession)
     for this_pass in range(n_passes):
@@ -72,7 +73,7 @@ def train_language_model(docs: DataFrame, order: int = 3, n_passes: int = 3) ->
     return NGramModel(states, n_shards, order)
 
 
-def score_texts(docs: DataFrame, model: NGramModel, n_passes: int = 3) -> DataFrame:
+def score_texts(docs: DataFrame, model: NGramModel, n_passes: int | None = None) -> DataFrame:
     """Return each text's log10 probability under the model, ``score``, with its ``doc_id``.
 
     Further columns are ``n_tokens``, the ``n_known`` of them that occur in the training texts, the
@@ -82,7 +83,7 @@ def score_texts(docs: DataFrame, model: NGramModel, n_passes: int = 3) -> DataFr
     the end token, a text of any length is scored whole, and other columns are ignored.
     """
     blocks = deal_into_blocks(texts_of(docs), "doc_id", "text")
-    order, n_shards = model.order, model.n_shards
+    order, n_shards, n_passes = model.order, model.n_shards, n_passes or model.order
     scored = []
     for this_pass in range(min(n_passes, blocks.n_blocks)):
         by_block = blocks.rows.where(F.col("block") % n_passes == this_pass).groupBy("block")

@@ -59,18 +59,18 @@ def byte_bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode each document; return its token count and digests of ids and bytes."""
     bpe = ByteBpe(spark, read_ranked_tokens(vocabulary_path(BYTE_RANKS, tokenizer_dir)))
-    return bpe.encode(on_all_cores(_documents(spark, data_dir))).select(
+    return bpe.round_trip(on_all_cores(_documents(spark, data_dir))).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score all documents with a trigram model, and with its unigrams, holding a seventh out."""
+def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
+    """Score all documents with an n-gram model, and with its unigrams, holding a seventh out."""
     docs, held_out = _documents(spark, data_dir), in_fold(7, 2)
-    return score_texts(docs, train_language_model(docs.where(~held_out))).select(
+    return score_texts(docs, train_language_model(docs.where(~held_out), order)).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
