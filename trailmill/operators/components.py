@@ -2,7 +2,8 @@
 
 The edges are rewired by alternating large-star and small-star steps until every component is a
 star around its smallest node (Kiveris et al., "Connected Components in MapReduce and Beyond",
-SoCC 2014). In between, each task collapses the edges it holds, which saves most iterations.
+SoCC 2014). In between, each task collapses the edges it holds, which saves most iterations, and
+a graph that is small enough for one task is finished there.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmill.operators.batches import chunks, number_nodes
+from trailmill.operators.batches import CHUNK_ROWS, chunks, number_nodes
 from trailmill.operators.joins import join_lookup
+from trailmill.operators.sequences import fits_one_task
 from trailmill.sources.workspace import materialize, release
 
 
@@ -24,7 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = _collapse(edges.select("src", "dst"))
     while not _are_stars(links):
-        superseded, links = links, _collapse(_small_star(_large_star(links)))
+        is_small = fits_one_task(links) and links.count() < CHUNK_ROWS
+        superseded, links = links, _collapse(links if is_small else _small_star(_large_star(links)))
         release(superseded)
     members = links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     centres = members.select(F.col("component").alias("node"), "component").distinct()
@@ -56,8 +59,8 @@ def smallest_reachable(n_nodes: int, src: np.ndarray, dst: np.ndarray) -> np.nda
 
 def _collapse(edges: DataFrame) -> DataFrame:
     """Return links with the same components, each leading from a larger node to a smaller one."""
-    collapsed = edges.hint("rebalance", "dst").mapInArrow(_collapse_partition, edges.schema)
-    return materialize(collapsed, "links")
+    dealt = edges.coalesce(1) if fits_one_task(edges) else edges.hint("rebalance", "dst")
+    return materialize(dealt.mapInArrow(_collapse_partition, edges.schema), "links")
 
 
 def _collapse_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from trailmill.sources.workspace import estimated_bytes, fits_broadcast, materia
 BLOCK = "block"
 BLOCK_ROWS_SETTING = "spark.trailmill.blockRows"
 
-# A table that is smaller than a block of rows of this size isn't searched for long sequences.
+# The size of a row, for judging a table by its size in bytes.
 _ROW_BYTES = 128
 
 
@@ -26,6 +26,11 @@ def block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS_SETTING, "65536"))
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Tell, without reading it, whether a whole table is no larger than a block."""
+    return estimated_bytes(rows) <= block_rows(rows.sparkSession) * _ROW_BYTES
+
+
 def block_of(number: str, size: int) -> Column:
     """Group whole numbers into consecutive blocks of at most ``size`` different values."""
     return F.shiftright(number, size.bit_length() - 1)
@@ -199,9 +204,9 @@ class Sequences:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
         """Set the long sequences apart. Finding them takes a scan of the key columns."""
-        size = block_rows(rows.sparkSession)
-        if estimated_bytes(rows) <= size * _ROW_BYTES:
+        if fits_one_task(rows):
             return cls(rows, None, keys, order)
+        size = block_rows(rows.sparkSession)
         lengths = rows.groupBy(*keys).agg(F.count("*").alias("length"))
         long_keys = materialize(lengths.where(F.col("length") > size), "long-keys")
         if long_keys.isEmpty():
