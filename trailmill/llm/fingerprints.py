@@ -17,8 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailmill.llm.corpus import WHITE_SPACE, whole_text
-from trailmill.llm.expressions import let
+from trailmill.llm.corpus import whole_text
 
 _SAMPLE_DIGITS = 8
 
@@ -36,12 +35,8 @@ def fingerprints(
     null or have no words share one. Rows that are equal in keys and text give a single row, null
     keys are kept, and other columns are ignored.
     """
-    bags = docs.select(
-        F.struct(*keys).alias("keys"),
-        F.xxhash64(whole_text()).alias("text_hash"),
-        F.inline_outer(_weighted_terms(whole_text())),
-    )
-    terms = bags.withColumns(
+    texts = docs.select(F.struct(*keys).alias("keys"), whole_text().alias("text"))
+    terms = _weighted_terms(texts.withColumn("text_hash", F.xxhash64("text"))).withColumns(
         {"log_weight": F.log("weight"), "hope": F.col("weight") / F.col("total") * _HOPELESS_BID}
     )
     # A bid follows from the word and its t alone, so equal bids stand for equal samples.
@@ -64,25 +59,26 @@ def likeness(first: Column, second: Column) -> Column:
     return F.size(agreeing) * _SAMPLE_DIGITS / F.length(first)
 
 
-def _weighted_terms(text: Column) -> Column:
-    """List each distinct word's hash and count, by sorting the hashes and measuring the runs."""
-
-    def runs(terms: Column) -> Column:
-        def run(ends: Column, end: Column, n: Column) -> Column:
-            weight = end - F.coalesce(F.get(ends, n - 1), F.lit(0))
-            return F.struct(
-                terms[end - 1].alias("term"), weight.alias("weight"), F.size(terms).alias("total")
-            )
-
-        run_ends = F.filter(
-            F.sequence(F.lit(1), F.size(terms)),
-            lambda end: ~F.get(terms, end).eqNullSafe(terms[end - 1]),
-        )
-        listed = let(run_ends, lambda ends: F.transform(ends, lambda end, n: run(ends, end, n)))
-        return F.when(F.size(terms) > 0, listed)
+def _weighted_terms(texts: DataFrame) -> DataFrame:
+    """Repeat each row for every ``term`` of its text, with its ``weight`` and their ``total``.
 
-    words = F.regexp_extract_all(F.lower(text), F.lit(f"[^{WHITE_SPACE}]+"), 0)
-    return let(F.sort_array(F.transform(words, lambda word: F.xxhash64(word))), runs)
+    The words' hashes are sorted and their runs measured within the row, which needs no shuffle. One
+    further row has no term, so that a text without words is kept.
+    """
+    words = F.split(F.regexp_replace(F.lower("text"), r"[\x09-\x0D]", " "), " ")
+    no_word = F.xxhash64(F.lit(""))
+    hashes = F.array_remove(F.transform(words, lambda word: F.xxhash64(word)), no_word)
+    run_ends = F.filter(
+        F.sequence(F.lit(1), F.size("hashes")),
+        lambda end: ~F.get("hashes", end).eqNullSafe(F.get("hashes", end - 1)),
+    )
+    runs = F.arrays_zip(F.array_distinct("hashes"), F.array_prepend("ends", 0), "ends")
+    return (
+        texts.withColumn("hashes", F.sort_array(hashes))
+        .withColumns({"ends": run_ends, "total": F.greatest(F.size("hashes"), F.lit(1))})
+        .select(*texts.columns, "total", F.inline(runs).alias("term", "start", "end"))
+        .withColumn("weight", F.col("end") - F.col("start"))
+    )
 
 
 def _log_bid(sample: int) -> str:
@@ -96,7 +92,7 @@ def _log_bid(sample: int) -> str:
     exp_minus_r = f"({uniform(bits, 0, 20)} * {uniform(bits, 20, 20)})"
     exp_minus_c = f"({uniform(bits, 40, 12)} * {uniform(bits, 52, 12)})"
     r, c, beta = f"(-ln{exp_minus_r})", f"(-ln{exp_minus_c})", uniform(f"xxhash64({bits})", 0, 32)
-    t = f"floor(log_weight / {r} + {beta})"
-    # As c >= 1 - exp(-c) and a >= c * exp(-r) / weight, most bids are ruled out without logarithms.
-    has_hope = f"(1D - {exp_minus_c}) * {exp_minus_r} < hope"
+    t = f"if(weight = 1, 0L, floor(log_weight / {r} + {beta}))"
+    # As c >= 2 * tanh(c / 2) and a >= c * exp(-r) / weight, most bids fail without a logarithm.
+    has_hope = f"2D * (1D - {exp_minus_c}) * {exp_minus_r} < hope * (1D + {exp_minus_c})"
     return f"if({has_hope}, ln({c}) - {r} * ({t} - {beta} + 1D), NULL)"
