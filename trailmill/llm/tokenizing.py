@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -36,6 +37,9 @@ _WORDWISE_PRE_TOKENIZERS = [
 # Latin-1 letters, and the signs that may follow them.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
 
+# Special tokens are recognised, and combining accents composed, before the case is folded.
+_CASE_MAY_MATTER = r"[<\x{300}-\x{36F}]"
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """Locate a vocabulary file in ``folder``, or else in the one that TOKENIZER_DIR names."""
@@ -89,12 +93,19 @@ def _encoder(definition: str, type_code: str) -> Callable[[pa.Array], list[bytes
         return encode_run(plain[1]) + encode_signs(plain[2]) if plain else encode_text(word)
 
     memory = SpanMemory(lambda words: [encode_word(word.decode()) for word in words])
-
-    def encode_texts(texts: pa.Array) -> list[bytes]:
-        words = Words(texts)
-        return memory.encode(words.data, words.starts, words.ends, words.firsts)
-
-    return encode_texts
+    return lambda texts: memory.encode(*_spans(texts))
+
+
+def _spans(texts: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts into words, in lower case and without a final stop or comma, so that few differ."""
+    keeps_case = pc.match_substring_regex(texts, _CASE_MAY_MATTER)
+    words = Words(pc.if_else(keeps_case, texts, pc.ascii_lower(texts)))
+    codes = np.frombuffer(words.data, dtype=np.uint8)
+    last, before = codes[words.ends - 1], codes[words.ends - 2]
+    cut = np.flatnonzero(((last == ord(".")) | (last == ord(","))) & (before - ord("a") < 26))
+    starts = np.insert(words.starts, cut + 1, words.ends[cut] - 1)
+    ends = np.insert(words.ends, cut, words.ends[cut] - 1)
+    return words.data, starts, ends, words.firsts + np.searchsorted(cut, words.firsts)
 
 
 def _encodes_word_by_word(definition: dict) -> bool:
