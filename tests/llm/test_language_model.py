@@ -73,6 +73,6 @@ def test_the_formula_is_a_distribution():
 
 
 def test_empty_tables(spark, small_blocks):
-    model = train_language_model(documents(spark, []), n_passes=1)
+    model = train_language_model(documents(spark, []), order=3, n_passes=1)
     assert score_texts(documents(spark, []), model).isEmpty()
     assert tuple(score_texts(documents(spark, [(1, "a b")]), model).first()) == (1, 3, 0, 0, 0, 0)

@@ -37,7 +37,8 @@ def n_grams(tokens: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.nda
 class BackoffAutomaton:
     """The part of a model that a stream of ``tokens`` can reach, built from its n-gram counts.
 
-    A hash doesn't reveal an n-gram's history and suffix, so the stream is read for those.
+    A hash doesn't reveal an n-gram's history and suffix, so the stream is read for those. That
+    also gives ``word_states``: the state that each token leads to from the root.
     """
 
     def __init__(
@@ -49,10 +50,9 @@ class BackoffAutomaton:
         order: int,
     ):
         # A model of no texts lacks even the root.
-        states = pd.Index(np.append(grams, ROOT))
-        is_first = ~states.duplicated()
-        counts, kept = (np.append(values, 0)[is_first] for values in (counts, kept))
-        self._states, self._order = states[is_first], order
+        if ROOT not in grams:
+            grams, counts, kept = np.append(grams, ROOT), np.append(counts, 0), np.append(kept, 0)
+        self._states, self._order = pd.Index(grams), order
         self._root = self._states.get_loc(ROOT)
         self.train_tokens = counts[self._root]
         n_types = self.train_tokens - kept[self._root]
@@ -63,8 +63,10 @@ class BackoffAutomaton:
         self._failure_targets = np.full(len(counts), self._root)
         shorter = None
         for hashes, _, _ in n_grams(tokens, order):
-            ending_here = self.states_of(hashes)
-            if shorter is not None:
+            ending_here = self._states_of(hashes)
+            if shorter is None:
+                self.word_states = ending_here
+            else:
                 at = np.flatnonzero(ending_here >= 0)
                 state, history, suffix = ending_here[at], shorter[at - 1], shorter[at]
                 discounted = (counts[state] - 1) / counts[history]
@@ -72,8 +74,11 @@ class BackoffAutomaton:
                 self._failure_targets[state] = suffix
             shorter = ending_here
         self.arc_weights, self._failure_weights = np.log10(probability), np.log10(backoff)
+        # A state without arcs would fail over at no cost, so arcs into it lead on directly.
+        landings = np.where(kept > 0, np.arange(len(kept)), self._failure_targets)
+        self._landings = np.append(landings, self._root)
 
-    def states_of(self, grams: np.ndarray) -> np.ndarray:
+    def _states_of(self, grams: np.ndarray) -> np.ndarray:
         return self._states.get_indexer(grams)
 
     def walk(self, tokens: np.ndarray) -> np.ndarray:
@@ -95,10 +100,10 @@ class BackoffAutomaton:
         weights, lanes = np.zeros(len(states)), np.arange(len(states))
         while len(lanes):
             here = states[lanes]
-            target = self.states_of(extend(self._states.values[here], labels[lanes]))
+            target = self._states_of(extend(self._states.values[here], labels[lanes]))
             arrives = (target >= 0) | (here == self._root)
             passed = np.where(arrives, self.arc_weights[target], self._failure_weights[here])
             weights[lanes] += passed
-            states[lanes] = np.where(target >= 0, target, self._failure_targets[here])
+            states[lanes] = np.where(arrives, self._landings[target], self._failure_targets[here])
             lanes = lanes[~arrives]
         return weights

@@ -166,10 +166,12 @@ def _merge(tallies: pa.Table) -> pa.Table:
 
 def _request(block: pa.Table, order: int, n_shards: int) -> pa.Table:
     tokens, _ = _tokens(block["text"])
-    needed = [pd.unique(grams[is_whole]) for grams, _, is_whole in n_grams(tokens, order)]
+    needed = [grams[is_whole] for grams, _, is_whole in n_grams(tokens, order)]
     needed = np.concatenate([[ROOT], *needed])
-    sender = block["block"][0].as_py()
-    return _REQUESTS.pack(shard_of(needed, n_shards), tag_of(needed), sender=sender)
+    # Asking for each tag only once keeps a shard from sending a record twice.
+    asked = np.sort(shard_of(needed, n_shards).astype(np.uint64) << 32 | tag_of(needed))
+    asked = asked[run_starts(asked)]
+    return _REQUESTS.pack(asked >> 32, asked, sender=block["block"][0].as_py())
 
 
 def _reply(requests: pa.Table, shard: pa.Table) -> pa.Table:
@@ -190,7 +192,6 @@ def _reply(requests: pa.Table, shard: pa.Table) -> pa.Table:
 def _score(block: pa.Table, fetched: pa.Table, order: int) -> pa.Table:
     tokens, n_tokens = _tokens(block["text"])
     automaton = BackoffAutomaton(*_STATES.unpack(fetched), tokens, order)
-    from_root = automaton.states_of(tokens)
 
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, np.cumsum(n_tokens) - n_tokens)
@@ -199,9 +200,9 @@ def _score(block: pa.Table, fetched: pa.Table, order: int) -> pa.Table:
         {
             "doc_id": block["doc_id"],
             "n_tokens": n_tokens,
-            "n_known": per_text(from_root >= 0),
+            "n_known": per_text(automaton.word_states >= 0),
             "train_tokens": np.full(len(block), automaton.train_tokens),
-            "unigram_score": per_text(automaton.arc_weights[from_root]),
+            "unigram_score": per_text(automaton.arc_weights[automaton.word_states]),
             "score": per_text(automaton.walk(tokens)),
         }
     )
