@@ -2,8 +2,8 @@
 
 A voter either fires on a text or stays silent. Whether it fires depends on the true label and on
 one other voter, so that voters who repeat each other aren't counted as independent evidence. Those
-dependencies are the tree of highest mutual information (Friedman, Geiger and Goldszmidt, "Bayesian
-Network Classifiers", 1997). Tree and probabilities are fitted by expectation maximisation to how
+dependencies are the tree of strongest correlations (after Friedman et al., "Bayesian Network
+Classifiers", 1997). Tree and probabilities are fitted by expectation maximisation to how
 often each pattern of votes occurs, so no label is needed, but known ones are used.
 """
 
@@ -15,10 +15,6 @@ import numpy as np
 _PSEUDO_COUNT = 0.5
 _INDEPENDENCE_WEIGHT = 5.0
 
-# A known label counts as this many texts. Otherwise the unlabelled majority can explain a whole
-# kind of positive texts, such as those of one language, as a correlation among the negative ones.
-_LABEL_WEIGHT = 10
-
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -49,7 +45,6 @@ def fit_label_model(
     votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, n_iterations: int = 100
 ) -> LabelModel:
     """Fit to boolean rows of votes, each seen ``counts`` times. Unknown ``labels`` are NaN."""
-    counts = np.where(np.isnan(labels), counts, _LABEL_WEIGHT * counts)
     beliefs = np.where(votes.any(axis=1), 0.99, 0.01)
     for _ in range(n_iterations):
         beliefs = np.where(np.isnan(labels), beliefs, labels)
@@ -69,9 +64,15 @@ def _most_likely_model(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     joint = np.einsum("lr,rva,rpb->lvpab", weights, outcomes, outcomes)
     joint += _INDEPENDENCE_WEIGHT * independent
     shares = joint / joint.sum(axis=(3, 4), keepdims=True)
-    parents = _maximum_spanning_tree((joint * np.log(shares / independent)).sum(axis=(0, 3, 4)))
-
-    with_parent = joint[:, np.arange(len(parents)), parents]
+    spreads = np.sqrt(independent[..., 0, 0] * independent[..., 1, 1])
+    correlations = (shares - independent)[..., 1, 1] / spreads
+    # Voters who repeat each other do so whatever the label. A correlation under one label alone is
+    # more likely a kind of text that has been given the wrong one.
+    shared = correlations.min(axis=0).clip(0)
+    kept = (shared / np.maximum(correlations, 1e-12))[..., None, None]
+    parents = _maximum_spanning_tree(shared)
+
+    with_parent = (independent + kept * (shares - independent))[:, np.arange(len(parents)), parents]
     fire_rates = with_parent[:, :, 1] / with_parent.sum(axis=2)
     fire_rates[:, 0] = marginals[:, 0, 1:]
     return LabelModel(totals / totals.sum(), parents, fire_rates, fired[1] / fired.sum(axis=0))
