@@ -42,7 +42,7 @@ def test_equal_bags_of_words_have_equal_fingerprints_on_odd_rows(spark):
     rows = [*mixed_rows(), (801, prose(800, 20_000)), (802, prose(800, 20_000) + " end" * 9_000)]
     found = fingerprints(documents(spark, rows), n_samples=16).collect()
     assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in set(rows))
-    assert {len(row.fingerprint) for row in found} == {16 * 8}
+    assert {len(row.fingerprint) for row in found} == {16 * 4}
     of = dict(found)
     assert of[900] == of[901] == of[902] != of[903] == of[904]
     assert of[800] == of[801] != of[802]

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from trailmill.llm.corpus import whole_text
 
-_SAMPLE_DIGITS = 8
+# Different samples get the same digits once in 65,536 times.
+_SAMPLE_DIGITS = 4
 
 # The lowest bid is exponential with the text's total weight as its rate, so it exceeds this many
 # times its mean once in 22,000 samples. Bids known to lie above that are not worked out.
@@ -29,7 +30,7 @@ _HOPELESS_BID = 10.0
 def fingerprints(
     docs: DataFrame, keys: Sequence[str] = ("doc_id",), n_samples: int = 64
 ) -> DataFrame:
-    """Return the ``keys`` and a ``fingerprint`` of eight hexadecimal digits per sample.
+    """Return the ``keys`` and a ``fingerprint`` of four hexadecimal digits per sample.
 
     The fingerprint depends on the whole text, however long, and on nothing else. Texts that are
     null or have no words share one. Rows that are equal in keys and text give a single row, null
