@@ -28,7 +28,7 @@ from trailmill.llm.frequencies import Shingles, map_with_frequencies
 from trailmill.llm.overlap_join import SUBSET_SIZE, overlapping_sets
 from trailmill.llm.words import Words
 from trailmill.operators.components import connected_components, smallest_reachable
-from trailmill.operators.joins import join_lookup, with_prefix
+from trailmill.operators.joins import join_lookup
 from trailmill.operators.ranking import first_per_group
 from trailmill.sources.workspace import release
 
@@ -103,13 +103,13 @@ def _group_texts(docs: DataFrame, shingle_words: int, threshold: float) -> DataF
     links = finish_step(tiles.mapInArrow(partial(_compare_tiles, share), _LINKS), "text-links")
 
     components = connected_components(links.select("node", "root").toDF("src", "dst"))
-    degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    texts = sets.join(degrees.join(components, "node"), "node", "left").select(
-        "digest",
-        "first_id",
-        "n_shingles",
-        F.coalesce("component", "node").alias("component"),
-        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+    own = sets.select("node", "digest", "first_id", "n_shingles", F.expr("copies - 1 AS n_links"))
+    facts = own.unionByName(links.drop("root"), allowMissingColumns=True)
+    facts = facts.unionByName(components, allowMissingColumns=True)
+    texts = facts.groupBy("node").agg(
+        *[F.max(name).alias(name) for name in ("digest", "first_id", "n_shingles")],
+        F.coalesce(F.max("component"), "node").alias("component"),
+        F.sum("n_links").alias("n_links"),
     )
     texts = finish_step(texts, "linked-texts")
     release(sets, links)
@@ -181,33 +181,45 @@ def _order_sets(share: Fraction, block: pa.Table, shingles: Shingles) -> pa.Tabl
 
 def _candidate_tiles(sets: DataFrame) -> DataFrame:
     """Return the pairs of packs to compare. A pack that is compared within has no right side."""
+    packs = finish_step(_packs(sets), "packs")
+    pairs = overlapping_sets(packs.select("family", F.explode("tokens")).toDF("set_id", "token"))
+
+    def each_pack(family: str) -> Column:
+        numbers = F.sequence(F.lit(0), F.col(f"{family}.n_packs") - 1)
+        return F.explode(F.transform(numbers, lambda number: F.array(f"{family}.id", number)))
+
+    between = pairs.withColumn("left", each_pack("left"))
+    within = packs.where((F.col("n_texts") > 1) | (F.col("family.n_packs") > 1))
+    tiles = between.union(within.select("pack", "family")).withColumn("right", each_pack("right"))
+    tiles = tiles.where(F.col("left") <= F.col("right"))
+    for side in ("left", "right"):
+        contents = packs.select("pack", "sets").toDF(side, f"{side}_sets")
+        tiles = tiles.join(contents.hint("merge"), side)
+    other_sets = F.when(F.col("left") != F.col("right"), F.col("right_sets"))
+    return tiles.select("left_sets", other_sets.alias("right_sets"))
+
+
+def _packs(sets: DataFrame) -> DataFrame:
+    """Deal each family's ``sets`` into packs, each with the ``tokens`` of its members' prefixes."""
+    fill = F.greatest(F.count("*") / _PACK_TEXTS, F.sum("n_shingles") / _PACK_SHINGLES)
+    families = sets.groupBy("family").agg(F.least(F.ceil(fill), F.count("*")).alias("n_packs"))
+
     prefix = F.slice("shared", 1, F.col("prefix_size"))
     # Tiny sets can link through a single shingle, which counts twice by getting a twin.
     twinned = F.concat(prefix, F.transform(prefix, lambda token: F.bitwise_not(token)))
     tokens = F.when(F.col("min_overlap") < SUBSET_SIZE, twinned).otherwise(prefix)
-    pairs = overlapping_sets(sets.select("family", F.explode(tokens)).toDF("set_id", "token"))
-
-    fill = F.greatest(F.count("*") / _PACK_TEXTS, F.sum("n_shingles") / _PACK_SHINGLES)
-    families = sets.groupBy("family").agg(
-        F.count("*").alias("n_texts"), F.least(F.ceil(fill), F.count("*")).alias("n_packs")
+    return (
+        sets.join(finish_step(families, "families"), "family")
+        .groupBy(
+            F.struct(F.col("family").alias("id"), "n_packs").alias("family"),
+            F.array("family", F.pmod(F.xxhash64("node"), "n_packs")).alias("pack"),
+        )
+        .agg(
+            F.count("*").alias("n_texts"),
+            F.collect_list(F.struct("node", "copies", "n_shingles", "shared")).alias("sets"),
+            F.array_distinct(F.flatten(F.collect_list(tokens))).alias("tokens"),
+        )
     )
-    families = finish_step(families, "families")
-    within = families.where(F.col("n_texts") > 1).select("family", "family")
-    tiles = pairs.union(within).toDF("left_family", "right_family")
-    for side in ("left_", "right_"):
-        each_pack = F.explode(F.sequence(F.lit(0), F.col(f"{side}n_packs") - 1))
-        tiles = tiles.join(with_prefix(families, side), f"{side}family")
-        tiles = tiles.withColumn(f"{side}pack", each_pack)
-    left, right = (F.array(f"{side}family", f"{side}pack") for side in ("left_", "right_"))
-    tiles = tiles.where(left <= right).select(left.alias("left"), right.alias("right"))
-
-    pack = F.array("family", F.pmod(F.xxhash64("node"), "n_packs"))
-    packs = sets.join(families, "family").groupBy(pack)
-    packs = packs.agg(F.collect_list(F.struct("node", "copies", "n_shingles", "shared")))
-    for side in ("left", "right"):
-        tiles = join_lookup(tiles.hint("merge"), packs.toDF(side, f"{side}_sets"), side)
-    other_sets = F.when(F.col("left") != F.col("right"), F.col("right_sets"))
-    return tiles.select("left_sets", other_sets.alias("right_sets"))
 
 
 def _compare_tiles(share: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

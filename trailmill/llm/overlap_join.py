@@ -8,11 +8,10 @@ Set Similarity Joins with Theoretical Guarantees", SIGMOD 2018).
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmill.llm.corpus import finish_step
-from trailmill.operators.joins import join_lookup
 
 SUBSET_SIZE = 2
 
@@ -25,18 +24,19 @@ def overlapping_sets(postings: DataFrame, boundary: int | None = None) -> DataFr
 
     Sets with more than ``boundary`` shared tokens are heavy. The result doesn't depend on it.
     """
-    postings = postings.select("set_id", "token").distinct()
-    lists = postings.groupBy("token").agg((F.count("*") - 1).alias("n_others"))
-    shared = finish_step(join_lookup(postings, lists.where("n_others > 0"), "token"), "postings")
+    n_others = F.count("*").over(Window.partitionBy("token")) - 1
+    listed = postings.select("set_id", "token").distinct().withColumn("n_others", n_others)
+    shared = finish_step(listed.where("n_others > 0"), "postings")
     sets = shared.groupBy("set_id").agg(
         F.count("*").alias("size"), F.sum("n_others").alias("scan_cost")
     )
+    sets = finish_step(sets.where(F.col("size") >= SUBSET_SIZE), "set-sizes")
     is_light = F.col("size") <= (cheapest_boundary(sets) if boundary is None else boundary)
-    sized = join_lookup(shared, sets.where(F.col("size") >= SUBSET_SIZE), "set_id")
+    sized = shared.join(sets.select("set_id", is_light.alias("is_light")), "set_id")
 
-    light = _by_subsets(sized.where(is_light))
-    heavy = _by_inverted_lists(sized.where(~is_light), shared)
-    return light.union(heavy).distinct()
+    meetings = _by_subsets(sized.where("is_light")).union(_by_inverted_lists(sized))
+    overlaps = meetings.groupBy("left", "right").agg(F.sum("n_tokens").alias("n_tokens"))
+    return overlaps.where(F.col("n_tokens") >= SUBSET_SIZE).drop("n_tokens")
 
 
 def cheapest_boundary(sets: DataFrame) -> int:
@@ -50,6 +50,7 @@ def cheapest_boundary(sets: DataFrame) -> int:
 
 
 def _by_subsets(light: DataFrame) -> DataFrame:
+    """List two light sets once for every subset that they share."""
     subsets = (
         light.groupBy("set_id")
         .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
@@ -62,16 +63,15 @@ def _by_subsets(light: DataFrame) -> DataFrame:
     )
     left, right = (subsets.withColumnRenamed("set_id", side) for side in ("left", "right"))
     met = left.join(right.hint("merge"), ["first", "second"])
-    return met.where(F.col("left") < F.col("right")).select("left", "right")
+    n_tokens = F.lit(SUBSET_SIZE).alias("n_tokens")
+    return met.where(F.col("left") < F.col("right")).select("left", "right", n_tokens)
 
 
-def _by_inverted_lists(heavy: DataFrame, postings: DataFrame) -> DataFrame:
-    others = postings.select("token", F.col("set_id").alias("other"))
+def _by_inverted_lists(postings: DataFrame) -> DataFrame:
+    """List two sets, one or both of them heavy, once for every token that they share."""
+    heavy = postings.where("not is_light").select("token", F.col("set_id").alias("heavy"))
     return (
-        heavy.join(others.hint("merge"), "token")
-        .where(F.col("set_id") != F.col("other"))
-        .groupBy("set_id", "other")
-        .count()
-        .where(F.col("count") >= SUBSET_SIZE)
-        .select(F.least("set_id", "other"), F.greatest("set_id", "other"))
+        heavy.join(postings.hint("merge"), "token")
+        .where(F.col("is_light") | (F.col("heavy") < F.col("set_id")))
+        .select(F.least("heavy", "set_id"), F.greatest("heavy", "set_id"), F.lit(1))
     )
