@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trailmill.analytics import tracks
 from trailmill.functions.steps import step_km
+from trailmill.operators import pagerank
 from trailmill.operators.joins import join_lookup, join_salted
 from trailmill.operators.meetings import close_tracks
 from trailmill.operators.paths import edges_near
@@ -14,6 +15,7 @@ from trailmill.operators.sequences import BLOCK, BLOCK_ROWS_SETTING, in_counted_
 from trailmill.operators.similarity import may_have_a_partner
 from trailmill.plans import geography, movement, reports
 from trailmill.session import using_settings
+from trailmill.sources.workspace import materialize
 
 # With these, adaptive execution sees a few thousand rows as it would see a few gigabytes.
 SMALL_THRESHOLDS = {
@@ -168,3 +170,16 @@ def test_sets_that_only_share_a_trunk_are_dismissed_before_pairing(spark):
     sets = spark.range(500).withColumn("items", F.concat(F.sequence(F.lit(1), F.lit(20)), own))
     hopeful = may_have_a_partner(sets, sets.select("id", F.size("items").alias("size")), 0.5)
     assert sorted(row.id for row in hopeful.collect()) == [498, 499]
+
+
+def test_pagerank_links_no_node_to_all_others(spark, monkeypatch):
+    written = {}
+
+    def remember(rows, label):
+        written[label] = materialize(rows, label)
+        return written[label]
+
+    monkeypatch.setattr(pagerank, "materialize", remember)
+    to_dead_ends = spark.range(500).selectExpr("id AS src", "-1 - id AS dst", "1 AS weight")
+    pagerank.pagerank(to_dead_ends, iterations=1)
+    assert written["shares"].groupBy("node").count().agg(F.max("count")).first()[0] == 2

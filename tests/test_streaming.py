@@ -141,6 +141,7 @@ def test_points_count_whether_they_come_before_or_after_their_activity(
         inboxes[table].receive(random_halves(awkward, table)[half])
         result = job.catch_up(target, state_partitions=2)
     assert_same_rows(result, run_duckdb(live_sql.STREAM_POINTS_BY_MODE, awkward))
+    assert target.read("travellers").count() == sum(row.n_users for row in result.collect())
 
 
 def test_streamed_files_load_like_a_batch_and_only_once(spark, awkward, target):
