@@ -34,8 +34,8 @@ def test_byte_bpe_restores_every_text(spark, folder, tables):
     assert dict(found.collect()) == dict(expected)
 
 
-def test_the_digest_of_secrets_covers_the_rule_spans(spark, folder):
-    rows = queries.secret_spans(spark, folder).collect()
+def test_the_digest_of_secrets_covers_the_rule_spans(spark, samples):
+    rows = queries.secret_spans(spark, str(samples / "sf0.01")).collect()
     assert any(row.spans for row in rows)
     for row in rows:
         by_rules = [span for span in row.spans.split(",") if span and not span.startswith("random")]

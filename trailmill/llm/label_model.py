@@ -15,6 +15,9 @@ import numpy as np
 _PSEUDO_COUNT = 0.5
 _INDEPENDENCE_WEIGHT = 5.0
 
+# A known label counts as this many texts, so that the unlabelled majority can't outvote it.
+_LABEL_WEIGHT = 10
+
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -45,6 +48,7 @@ def fit_label_model(
     votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, n_iterations: int = 100
 ) -> LabelModel:
     """Fit to boolean rows of votes, each seen ``counts`` times. Unknown ``labels`` are NaN."""
+    counts = np.where(np.isnan(labels), counts, _LABEL_WEIGHT * counts)
     beliefs = np.where(votes.any(axis=1), 0.99, 0.01)
     for _ in range(n_iterations):
         beliefs = np.where(np.isnan(labels), beliefs, labels)
