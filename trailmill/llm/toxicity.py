@@ -65,7 +65,8 @@ def train_toxicity_model(
     """
     sample = _draw_sample(docs, labels, max_sample)
     labelled = sample.where(F.col("target").isNotNull())
-    voters = Voters([*voters.lexicons, *_mine_lexicons(labelled, max_terms)], voters.patterns)
+    mined = _mine_lexicons(labelled, voters, max_terms)
+    voters = Voters([*voters.lexicons, *mined], voters.patterns)
     label_model = _fit_to_votes(docs, labelled, voters)
 
     def believe(texts: pa.Array) -> np.ndarray:
@@ -185,9 +186,12 @@ def _term_matrix(
     return table["target"].to_numpy(), rows, found.flatten().to_numpy()
 
 
-def _mine_lexicons(labelled: DataFrame, max_terms: int) -> list[list[str]]:
+def _mine_lexicons(labelled: DataFrame, known: Voters, max_terms: int) -> list[list[str]]:
     """Deal the terms that nearly only toxic documents have into several lexicons."""
-    candidates = _suspect_terms(labelled, max_terms)
+    # The abuse of a rare language stands out only among the documents that no voter explains.
+    has_votes = _text_function(labelled, lambda texts: known.vote(Reading(texts)).any(1), "boolean")
+    unexplained = _suspect_terms(labelled.where(~has_votes), max_terms // 2)
+    candidates = sorted({*_suspect_terms(labelled, max_terms // 2), *unexplained})
     targets, rows, found = _term_matrix(labelled, candidates)
     n_docs, n_toxic = (np.bincount(found, each, len(candidates)) for each in (None, targets[rows]))
     is_precise = (n_toxic >= 2) & (n_toxic >= _LEAST_VOTER_PRECISION * n_docs)
