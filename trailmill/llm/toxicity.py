@@ -147,9 +147,9 @@ def _suspect_terms(sample: DataFrame, max_terms: int) -> list[str]:
 
     sums = F.sum("n").alias("n"), F.sum("toxic").alias("toxic")
     counted = sample.mapInArrow(count_words, "word string, n long, toxic double")
-    words = counted.where(F.col("word") != "").groupBy("word").agg(*sums)
-    words = finish_step(words, "word-counts")
-    n_all, toxic_all = words.agg(*sums).first()
+    totals = counted.where(F.col("word") != "").groupBy("word").agg(*sums)
+    totals = finish_step(totals, "word-counts")
+    n_all, toxic_all = totals.agg(*sums).first()
     background = ((toxic_all or 0) + 1) / ((n_all or 0) + 2)
 
     n, toxic = F.col("n"), F.col("toxic")
@@ -157,7 +157,7 @@ def _suspect_terms(sample: DataFrame, max_terms: int) -> list[str]:
     is_lifted = share - background >= _LEAST_LIFT * (1 - background)
     evidence = toxic * F.log(share / background)
     evidence += (n - toxic) * F.log((1 - share) / (1 - background))
-    words = words.withColumn("stem", F.concat(F.left("word", F.lit(STEM_LETTERS)), F.lit("*")))
+    words = totals.withColumn("stem", F.concat(F.left("word", F.lit(STEM_LETTERS)), F.lit("*")))
 
     def strongest(rows: DataFrame, term: str, is_proven: Column) -> list[str]:
         best = rows.where(is_lifted & is_proven).orderBy(F.round(evidence, 6).desc(), term)
@@ -166,7 +166,9 @@ def _suspect_terms(sample: DataFrame, max_terms: int) -> list[str]:
     by_stem = words.where(F.length("word") > STEM_LETTERS).groupBy("stem").agg(*sums)
     stems = strongest(by_stem, "stem", evidence >= _LEAST_EVIDENCE)
     is_suspect = (evidence >= _LEAST_EVIDENCE) | F.col("stem").isin(stems)
-    return stems + strongest(words, "word", is_suspect)
+    suspects = stems + strongest(words, "word", is_suspect)
+    release(totals)
+    return suspects
 
 
 def _term_matrix(
@@ -190,8 +192,11 @@ def _mine_lexicons(labelled: DataFrame, known: Voters, max_terms: int) -> list[l
     """Deal the terms that nearly only toxic documents have into several lexicons."""
     # The abuse of a rare language stands out only among the documents that no voter explains.
     has_votes = _text_function(labelled, lambda texts: known.vote(Reading(texts)).any(1), "boolean")
-    unexplained = _suspect_terms(labelled.where(~has_votes), max_terms // 2)
-    candidates = sorted({*_suspect_terms(labelled, max_terms // 2), *unexplained})
+    # Two Python steps in one task would leave every executor with twice as many workers to keep.
+    unexplained = finish_step(labelled.where(~has_votes), "unexplained")
+    suspects = (_suspect_terms(sample, max_terms // 2) for sample in (labelled, unexplained))
+    candidates = sorted(set().union(*suspects))
+    release(unexplained)
     targets, rows, found = _term_matrix(labelled, candidates)
     n_docs, n_toxic = (np.bincount(found, each, len(candidates)) for each in (None, targets[rows]))
     is_precise = (n_toxic >= 2) & (n_toxic >= _LEAST_VOTER_PRECISION * n_docs)
