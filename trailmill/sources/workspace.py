@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,24 +38,47 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/trailmill/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+class Buckets(NamedTuple):
+    """A hash partitioning that a written table keeps, so grouping by it needs no shuffle."""
+
+    number: int
+    column: str
+
+
+def materialize(rows: DataFrame, label: str, buckets: Buckets | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and return them as a plain Parquet scan.
 
     This cuts the lineage, fixes values that a recomputation could change, and gives the planner
     a measured size to choose joins by. The table lasts until it is released, the enclosing
     ``short_lived_tables`` block ends, or the application does.
+
+    Every task writes a file for each of the ``buckets`` that it has rows of, so such rows should
+    be repartitioned the same way first.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, f"intermediate/{label}")
-    rows.write.parquet(folder)
+    if buckets:
+        written = _write_in_buckets(rows, folder, buckets)
+    else:
+        rows.write.parquet(folder)
+        written = spark.read.schema(rows.schema).parquet(folder)
     made = SharedPath(spark, folder)
     made.remove_when_application_ends()
     _made_in_scope.get([]).append(made)
-    written = spark.read.schema(rows.schema).parquet(folder)
     _folder_of[written] = made
     return written
 
 
+def _write_in_buckets(rows: DataFrame, folder: str, buckets: Buckets) -> DataFrame:
+    """Only a catalog table has buckets. Its scan keeps them, so the entry can go at once."""
+    spark, name = rows.sparkSession, f"trailmill_{uuid.uuid4().hex}"
+    rows.write.bucketBy(*buckets).saveAsTable(name, format="parquet", path=folder)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that ``materialize`` returned and nothing will read again; ignore others."""
     for table in tables:
