@@ -3,6 +3,7 @@
 import pytest
 
 from trailmill.llm.corpus import BLOCK_BYTES_SETTING
+from trailmill.llm.exchange import FAN_OUT_SETTING
 from trailmill.session import using_settings
 
 
@@ -10,3 +11,10 @@ from trailmill.session import using_settings
 def small_blocks(spark):
     with using_settings(spark, {BLOCK_BYTES_SETTING: 20_000, "spark.sql.shuffle.partitions": 2}):
         yield
+
+
+@pytest.fixture
+def relayed(spark, small_blocks):
+    """Make more than four blocks exchange their records through relays."""
+    with using_settings(spark, {FAN_OUT_SETTING: 4}):
+        yield

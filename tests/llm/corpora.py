@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 # Names that the operators use for their results or along the way.
 CLASHING = ["block", "row", "key", "digest", "score", "ids", "start", "count", "term", "original"]
 
+# Two words that were searched out to collide under a common hash without a key.
+LOOKALIKES = ["pdkkmwknabaeaaaa", "gvjacgfokchzcrac"]
+
 ODD_ROWS = [
     (900, None),
     (901, ""),
@@ -24,6 +27,7 @@ ODD_ROWS = [
     (907, "a row that is sent twice"),
     (908, "one id with a first text"),
     (908, "and with a second text too"),
+    *enumerate([*LOOKALIKES, " ".join(LOOKALIKES)], 910),
     (None, "a text without an id"),
     (None, None),
     (-5, "x" * 3_000),

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.corpora import documents, edited, lowered, mixed_rows, prose, words_of
+from tests.llm.corpora import LOOKALIKES, documents, edited, lowered, mixed_rows, prose, words_of
 from trailmill.llm.language_model import score_texts, train_language_model
 
 END = None
@@ -13,14 +13,14 @@ END = None
 
 class Formula:
     def __init__(self, texts: list, order: int):
-        self.order, self.counts, self.seen, self.kept = order, Counter(), Counter(), Counter()
+        self.order, self.counts, self.seen, self.arcs = order, Counter(), Counter(), Counter()
         for text in texts:
             for gram in self.grams(text):
                 self.counts.update(gram[first:] for first in range(len(gram)))
         for gram, count in self.counts.items():
             self.seen[gram[:-1]] += count
-            self.kept[gram[:-1]] += count - 1
-        self.n_types = sum(len(gram) == 1 for gram in self.counts)
+            self.arcs[gram[:-1]] += 1
+        self.n_seen = Counter((len(gram), count) for gram, count in self.counts.items())
 
     def grams(self, text: str | None) -> list[tuple]:
         tokens = (END, *words_of(lowered(text)), END)
@@ -28,11 +28,14 @@ class Formula:
 
     def probability(self, gram: tuple) -> float:
         if len(gram) == 1:
-            return (self.counts[gram] + 1) / (self.seen[()] + self.n_types + 1)
+            return (self.counts[gram] + 1) / (self.seen[()] + self.arcs[()] + 1)
         seen, shorter = self.seen[gram[:-1]], self.probability(gram[1:])
         if not seen:
             return shorter
-        return (max(self.counts[gram] - 1, 0) + (seen - self.kept[gram[:-1]]) * shorter) / seen
+        once, twice = self.n_seen[len(gram), 1], self.n_seen[len(gram), 2]
+        discount = (once + 1) / (once + 2 * twice + 2)
+        freed = discount * self.arcs[gram[:-1]]
+        return (max(self.counts[gram] - discount, 0) + freed * shorter) / seen
 
     def row(self, doc_id: int | None, text: str | None) -> tuple:
         grams = self.grams(text)
@@ -50,19 +53,36 @@ def in_order(rows) -> list:
     return sorted(map(tuple, rows), key=lambda row: (str(row[:4]), round(row[4], 6)))
 
 
-@pytest.mark.parametrize("order, n_passes", [(2, 2), (4, 1)])
-def test_scores_equal_the_formula(spark, small_blocks, order, n_passes):
-    training = mixed_rows() + [(n, edited(prose(7, 54), n, 2)) for n in range(100, 130)]
-    unseen = [(200, prose(200, 300)), (201, "never seen words"), (202, edited(prose(7, 54), 0, 5))]
-    model = train_language_model(documents(spark, training), order, n_passes)
-    assert model.n_shards > 1
-
-    found = score_texts(documents(spark, training + unseen), model, n_passes).collect()
+def assert_equals_the_formula(spark, training: list, rows: list, order: int, n_passes: int) -> int:
+    """Train and score, and return the number of the model's shards."""
+    model = train_language_model(documents(spark, training), order)
     formula = Formula([text for _, text in training], order)
-    expected = in_order(formula.row(*row) for row in training + unseen)
+    assert dict(enumerate(model.sizes, 1)) == Counter(map(len, formula.counts))
+
+    found = score_texts(documents(spark, rows), model, n_passes).collect()
+    expected = in_order(formula.row(*row) for row in rows)
     for got, wanted in zip(in_order(found), expected, strict=True):
         assert got[:4] == wanted[:4]
         assert got[4:] == pytest.approx(wanted[4:], rel=1e-9)
+    return model.n_shards
+
+
+@pytest.mark.parametrize("order, n_passes", [(2, 2), (4, 1)])
+def test_scores_equal_the_formula(spark, relayed, order, n_passes):
+    training = mixed_rows() + [(n, edited(prose(7, 54), n, 2)) for n in range(100, 130)]
+    unseen = [(200, prose(200, 300)), (201, "never seen words"), (202, edited(prose(7, 54), 0, 5))]
+    assert assert_equals_the_formula(spark, training, training + unseen, order, n_passes) > 4
+
+
+def test_a_tiny_model_scores_a_far_larger_corpus(spark, small_blocks):
+    training = [(1, prose(1, 200)), (2, LOOKALIKES[0])]
+    assert assert_equals_the_formula(spark, training, mixed_rows(), order=3, n_passes=1) == 1
+
+
+def test_the_model_is_read_without_a_shuffle(spark, small_blocks):
+    model = train_language_model(documents(spark, mixed_rows()), order=2)
+    plan = model.states.groupBy("address").count()._jdf.queryExecution().executedPlan()
+    assert "Exchange" not in plan.toString()
 
 
 def test_the_formula_is_a_distribution():
@@ -73,6 +93,6 @@ def test_the_formula_is_a_distribution():
 
 
 def test_empty_tables(spark, small_blocks):
-    model = train_language_model(documents(spark, []), order=3, n_passes=1)
+    model = train_language_model(documents(spark, []), order=3)
     assert score_texts(documents(spark, []), model).isEmpty()
     assert tuple(score_texts(documents(spark, [(1, "a b")]), model).first()) == (1, 3, 0, 0, 0, 0)

@@ -1,5 +1,6 @@
 """The Jaccard join against comparing every pair of documents."""
 
+import math
 import random
 from collections import Counter
 from fractions import Fraction
@@ -9,8 +10,9 @@ import pytest
 
 from tests.building import frame
 from tests.llm.corpora import ODD_ROWS, bag, documents, edited, lowered, mixed_rows, prose, words_of
+from trailmill.llm import near_duplicates, set_links
 from trailmill.llm.near_duplicates import drop_near_duplicates, jaccard_join
-from trailmill.llm.overlap_join import cheapest_boundary, overlapping_sets
+from trailmill.llm.overlap_join import candidate_lists, cheapest_boundary
 
 
 def brute_force(rows: list[tuple], n: int, threshold: str) -> Counter:
@@ -45,13 +47,49 @@ def crowded_rows() -> list[tuple]:
     return [*mixed_rows(), *enumerate(texts, 1000), (None, prose(3, 26))]
 
 
-@pytest.mark.parametrize("n, threshold", [(3, "0.9"), (5, "0.8"), (2, "0.3")])
-def test_groups_and_link_counts_match_brute_force(spark, small_blocks, n, threshold):
+@pytest.mark.parametrize(
+    "n, threshold, boundary", [(3, "0.9", 15), (5, "0.8", None), (2, "0.3", 4)]
+)
+def test_groups_and_link_counts_match_brute_force(spark, relayed, n, threshold, boundary):
     rows = crowded_rows()
-    found = jaccard_join(documents(spark, rows), n, float(threshold))
+    found = jaccard_join(documents(spark, rows), n, float(threshold), True, boundary)
     assert bag(found) == brute_force(rows, n, threshold)
 
 
+def test_skipping_connected_sets_loses_no_link(spark, small_blocks, monkeypatch):
+    """Two large groups touch in a few members, and each has a fringe that barely links or not."""
+    monkeypatch.setattr(set_links, "PACK_SETS", 12)
+    bases = [prose(1, 90), edited(prose(1, 90), 5, 4)]
+    rows = [*ODD_ROWS, *[(1000 + n, edited(bases[n % 2], n, 1 + n % 5)) for n in range(400)]]
+    expected = Counter(row[:3] for row in brute_force(rows, 3, "0.8").elements())
+    assert bag(jaccard_join(documents(spark, rows), 3, 0.8)) == expected
+
+
+def test_tiles_grow_in_proportion_to_a_group_of_near_copies(spark, monkeypatch):
+    compare, n_tiles = set_links.compare_tiles, Counter()
+
+    def counting(tiles, *others):
+        n_tiles[size] += tiles.count()
+        return compare(tiles, *others)
+
+    monkeypatch.setattr(set_links, "compare_tiles", counting)
+    monkeypatch.setattr(set_links, "PACK_SETS", 24)
+    base = prose(1, 150)
+    for size in (1000, 4000):
+        rows = [(0, base), *[(n, edited(base, n, 2)) for n in range(1, size)]]
+        assert bag(jaccard_join(documents(spark, rows)).select("component_id")) == {(0,): size}
+    assert 30 < n_tiles[1000] and n_tiles[4000] < 4.5 * n_tiles[1000]
+
+
+def test_classes_link_only_through_the_size_aware_join(spark, small_blocks, monkeypatch):
+    def emptied(*arguments):
+        return candidate_lists(*arguments).limit(0)
+
+    monkeypatch.setattr(near_duplicates, "candidate_lists", emptied)
+    rows = [(n, " ".join(f"w{word}" for word in range(100 + n))) for n in range(20)]
+    assert jaccard_join(documents(spark, rows)).where("component_id != doc_id").isEmpty()
+
+
 def test_dropping_keeps_the_first_of_each_group_and_a_tie_links(spark, small_blocks):
     def counting(n_words: int) -> str:
         return " ".join(map(str, range(n_words)))
@@ -68,17 +106,28 @@ def test_an_empty_table_gives_no_rows(spark, small_blocks):
     assert jaccard_join(documents(spark, [])).isEmpty()
 
 
-@pytest.mark.parametrize("boundary", [0, 6, 100])
-def test_light_and_heavy_sets_find_the_same_overlaps(spark, small_blocks, boundary):
+@pytest.mark.parametrize("boundary", [0, 4, 100])
+def test_light_and_heavy_sets_list_every_similar_pair(spark, small_blocks, boundary):
     draw = random.Random(5)
-    sets = [set(draw.sample(range(80), draw.randint(1, 14))) for _ in range(60)]
-    postings = [(set_id, token) for set_id, tokens in enumerate(sets) for token in tokens]
-    table = frame(spark, "set_id long, token long", postings).coalesce(1)
-    expected = [(i, j) for (i, a), (j, b) in combinations(enumerate(sets), 2) if len(a & b) >= 2]
-    assert bag(overlapping_sets(table, boundary)) == Counter(expected)
+    sets = [set(draw.sample(range(14), draw.randint(1, 9))) for _ in range(90)]
+    rows = [
+        (100 + n, len(own), len(own), sorted(own)[: len(own) - math.ceil(len(own) / 2) + 2])
+        for n, own in enumerate(sets)
+    ]
+    table = frame(spark, "node long, size long, n_shared long, prefix array<long>", rows)
+    entries = candidate_lists(table.coalesce(1), Fraction(1, 2), boundary).collect()
+    met = {
+        frozenset([a.node - 100, b.node - 100])
+        for a, b in combinations(entries, 2)
+        if a.list_id == b.list_id and (a.scans or b.scans)
+    }
+    for (i, a), (j, b) in combinations(enumerate(sets), 2):
+        assert 2 * len(a & b) < len(a | b) or {i, j} in met
+        assert a & b or {i, j} not in met
 
 
 def test_the_boundary_lies_where_subsets_stop_being_cheaper(spark):
-    rows = [(3, 500), (10, 500), (20, 150), (40, 500)]
-    sets = frame(spark, "size long, scan_cost long", rows)
+    costs = [(3, 500), (10, 500), (20, 150), (40, 500)]
+    rows = [([0] * size, math.comb(size, 2), scan_cost) for size, scan_cost in costs]
+    sets = frame(spark, "prefix array<long>, subset_cost long, scan_cost long", rows)
     assert cheapest_boundary(sets) == 10

@@ -46,7 +46,7 @@ def test_backward_search_finds_exactly_the_repeated_windows(passages, window):
 
 
 @pytest.mark.parametrize("window", [4, 35])
-def test_removes_exactly_the_words_of_repeated_windows(spark, small_blocks, window):
+def test_removes_exactly_the_words_of_repeated_windows(spark, relayed, window):
     shared = [
         f"{prose(seed, 30)}\n{prose(length, length)}  {prose(-seed, seed % 3 * 9)}"
         for length in (33, 34, 35, 36, 200)

@@ -1,6 +1,7 @@
 """Small conversions between Arrow batches and NumPy arrays, for use inside tasks."""
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -48,3 +49,44 @@ def from_binary(values: list[bytes], dtype: np.dtype) -> tuple[np.ndarray, np.nd
     numbers = np.frombuffer(b"".join(values), dtype=dtype)
     n_bytes = np.fromiter(map(len, values), dtype=np.int64, count=len(values))
     return numbers, offsets_of(n_bytes // numbers.itemsize)
+
+
+class Distinct:
+    """The distinct ``values`` among unsigned 64-bit hashes, in ascending order."""
+
+    def __init__(self, hashes: np.ndarray):
+        # Sorting numbers is several times faster than sorting their positions. So the positions
+        # ride in the lowest bits, and a second sort mends the few places where those bits mattered.
+        position_bits = len(hashes).bit_length()
+        unused_bits = 64 - int(hashes.max(initial=1)).bit_length()
+        tagged = hashes << unused_bits >> position_bits << position_bits
+        tagged |= np.arange(len(hashes), dtype=np.uint64)
+        tagged.sort()
+        order = (tagged & (1 << position_bits) - 1).view(np.int64)
+        ascending = hashes[order]
+        if (ascending[1:] < ascending[:-1]).any():
+            mended = np.argsort(ascending, kind="stable")
+            order, ascending = order[mended], ascending[mended]
+        self._order, self._starts = order, run_starts(ascending)
+        self.values = ascending[self._starts]
+
+    @cached_property
+    def counts(self) -> np.ndarray:
+        """How often each value occurs."""
+        return np.diff(self._starts, append=len(self._order))
+
+    @cached_property
+    def firsts(self) -> np.ndarray:
+        """Where each value first occurs."""
+        return self._order[self._starts]
+
+    @cached_property
+    def codes(self) -> np.ndarray:
+        """Which value is at each position."""
+        codes = np.empty(len(self._order), dtype=np.int64)
+        codes[self._order] = np.repeat(np.arange(len(self.values)), self.counts)
+        return codes
+
+    def totals(self, amounts: np.ndarray) -> np.ndarray:
+        """Add up, for each value, the amounts at its positions."""
+        return np.add.reduceat(amounts[self._order], self._starts)

@@ -6,80 +6,92 @@ less the first token, at the cost of its backoff weight (Allauzen, Mohri and Roa
 Algorithms for Constructing Statistical Language Models", ACL 2003).
 """
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
+from trailmill.llm.arrays import Distinct
 from trailmill.llm.words import extend
 
 # The hashes of the empty n-gram, and of the token that ends a text and is the next one's history.
-ROOT = np.uint64(0)
+EMPTY = np.uint64(0)
 END = np.uint64(0x2545F4914F6CDD1D)
 
+# States are numbered in the order of their hashes, so that of the empty n-gram comes first.
+_ROOT = 0
+
 _LANE_TOKENS = 64
 
 
-def n_grams(tokens: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For n from 1, yield the n-gram that ends at each token, its history, and whether it is whole.
+class Smoothing(NamedTuple):
+    """What all weights depend on: the training tokens, the distinct ones, and the discounts.
+
+    ``discounts`` has one for each length of n-gram from 2 up to the model's order.
+    """
+
+    n_tokens: int
+    n_types: int
+    discounts: tuple[float, ...]
+
+
+def n_grams(tokens: np.ndarray, order: int) -> np.ndarray:
+    """Return, in row n - 1, the n-gram that ends at each token of a stream of ended texts.
 
-    An n-gram is not whole if it reaches back beyond the end token of the text before.
+    It is ``EMPTY`` where it would reach back beyond the end token of the text before.
     """
-    histories, is_whole = np.full(len(tokens), ROOT), np.ones(len(tokens), dtype=bool)
-    for n in range(1, order + 1):
-        if n > 2:
-            is_whole = is_whole & np.roll(tokens != END, n - 2)
-        grams = extend(histories, tokens)
-        yield grams, histories, is_whole
-        histories = np.roll(grams, 1)
+    grams = np.empty((order, len(tokens)), dtype=np.uint64)
+    grams[0] = tokens
+    for row in range(1, order):
+        histories = np.roll(grams[row - 1], 1)
+        grams[row] = extend(histories, tokens)
+        if row > 1:
+            grams[row, (histories == EMPTY) | np.roll(tokens == END, 1)] = EMPTY
+    return grams
+
+
+def reachable(tokens: np.ndarray, order: int) -> np.ndarray:
+    """List all ``n_grams`` of a stream, row after row, and then the empty one."""
+    return np.append(n_grams(tokens, order), EMPTY)
 
 
 class BackoffAutomaton:
-    """The part of a model that a stream of ``tokens`` can reach, built from its n-gram counts.
+    """The part of a model that a stream of tokens can reach.
 
-    A hash doesn't reveal an n-gram's history and suffix, so the stream is read for those. That
-    also gives ``word_states``: the state that each token leads to from the root.
+    ``counts`` and ``n_arcs`` say, for each distinct one of the stream's ``reachable`` n-grams, how
+    often the training texts have it, and how many different tokens follow it there. A hash doesn't
+    reveal an n-gram's history and suffix, so those are read off its first place in the stream.
     """
 
     def __init__(
-        self,
-        grams: np.ndarray,
-        counts: np.ndarray,
-        kept: np.ndarray,
-        tokens: np.ndarray,
-        order: int,
+        self, grams: Distinct, counts: np.ndarray, n_arcs: np.ndarray, smoothing: Smoothing
     ):
-        # A model of no texts lacks even the root.
-        if ROOT not in grams:
-            grams, counts, kept = np.append(grams, ROOT), np.append(counts, 0), np.append(kept, 0)
-        self._states, self._order = pd.Index(grams), order
-        self._root = self._states.get_loc(ROOT)
-        self.train_tokens = counts[self._root]
-        n_types = self.train_tokens - kept[self._root]
-
-        backoff = 1 - kept / np.maximum(counts, 1)
-        # The entry after the last state is for unknown words, whose state is given as -1.
-        probability = (np.append(counts, 0) + 1) / (self.train_tokens + n_types + 1)
-        self._failure_targets = np.full(len(counts), self._root)
-        shorter = None
-        for hashes, _, _ in n_grams(tokens, order):
-            ending_here = self._states_of(hashes)
-            if shorter is None:
-                self.word_states = ending_here
-            else:
-                at = np.flatnonzero(ending_here >= 0)
-                state, history, suffix = ending_here[at], shorter[at - 1], shorter[at]
-                discounted = (counts[state] - 1) / counts[history]
-                probability[state] = discounted + backoff[history] * probability[suffix]
-                self._failure_targets[state] = suffix
-            shorter = ending_here
-        self.arc_weights, self._failure_weights = np.log10(probability), np.log10(backoff)
+        self._order = len(smoothing.discounts) + 1
+        ending_at = grams.codes[:-1].reshape(self._order, -1)
+        rows, places = np.divmod(grams.firsts, ending_at.shape[1])
+
+        # No text has the empty n-gram, so the arc from the root to itself suits unknown words.
+        probability = (counts + 1) / (smoothing.n_tokens + smoothing.n_types + 1)
+        backoff = np.ones(len(counts))
+        self._failure_targets = np.full(len(counts), _ROOT)
+        for row, discount in enumerate(smoothing.discounts, 1):
+            histories = np.flatnonzero((rows == row - 1) & (n_arcs > 0))
+            backoff[histories] = discount * n_arcs[histories] / counts[histories]
+            state = np.flatnonzero((rows == row) & (counts > 0))
+            history, suffix = (ending_at[row - 1][places[state] - back] for back in (1, 0))
+            discounted = (counts[state] - discount) / counts[history]
+            probability[state] = discounted + backoff[history] * probability[suffix]
+            self._failure_targets[state] = suffix
+
+        self._hashes, self._is_state = pd.Index(grams.values), counts > 0
+        self._arc_weights, self._failure_weights = np.log10(probability), np.log10(backoff)
         # A state without arcs would fail over at no cost, so arcs into it lead on directly.
-        landings = np.where(kept > 0, np.arange(len(kept)), self._failure_targets)
-        self._landings = np.append(landings, self._root)
+        self._landings = np.where(n_arcs > 0, np.arange(len(counts)), self._failure_targets)
+        self._word_states = ending_at[0]
 
-    def _states_of(self, grams: np.ndarray) -> np.ndarray:
-        return self._states.get_indexer(grams)
+    def without_context(self) -> tuple[np.ndarray, np.ndarray]:
+        """Tell whether each token of the stream is known, and what its arc from the root weighs."""
+        return self._is_state[self._word_states], self._arc_weights[self._word_states]
 
     def walk(self, tokens: np.ndarray) -> np.ndarray:
         """Read the tokens from left to right and return the weight gathered on the way to each.
@@ -91,7 +103,7 @@ class BackoffAutomaton:
         padded = np.pad(tokens, (lead_in, -len(tokens) % _LANE_TOKENS), constant_values=END)
         lanes = np.lib.stride_tricks.sliding_window_view(padded, lead_in + _LANE_TOKENS)
         steps = np.ascontiguousarray(lanes[::_LANE_TOKENS].T)
-        states = np.full(steps.shape[1], self._root)
+        states = np.full(steps.shape[1], _ROOT)
         weights = np.array([self._advance(states, labels) for labels in steps])
         return weights[lead_in:].T.ravel()[: len(tokens)]
 
@@ -100,9 +112,10 @@ class BackoffAutomaton:
         weights, lanes = np.zeros(len(states)), np.arange(len(states))
         while len(lanes):
             here = states[lanes]
-            target = self._states_of(extend(self._states.values[here], labels[lanes]))
-            arrives = (target >= 0) | (here == self._root)
-            passed = np.where(arrives, self.arc_weights[target], self._failure_weights[here])
+            target = self._hashes.get_indexer(extend(self._hashes.values[here], labels[lanes]))
+            target[(target < 0) | ~self._is_state[target]] = _ROOT
+            arrives = (target != _ROOT) | (here == _ROOT)
+            passed = np.where(arrives, self._arc_weights[target], self._failure_weights[here])
             weights[lanes] += passed
             states[lanes] = np.where(arrives, self._landings[target], self._failure_targets[here])
             lanes = lanes[~arrives]

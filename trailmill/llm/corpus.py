@@ -7,13 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmill.session import using_settings
-from trailmill.sources.workspace import estimated_bytes, materialize
+from trailmill.sources.workspace import Buckets, estimated_bytes, materialize
 
 BLOCK_BYTES_SETTING = "spark.trailmill.textBlockBytes"
 
 # The characters between words, for use inside a character class.
 WHITE_SPACE = r"\x20\x09-\x0D"
 
+DIGEST_BYTES = 16
+
 _SMALL_TABLE_BYTES = 64 << 20
 
 
@@ -34,6 +36,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def digest(text: Column) -> Column:
+    """Stand in for a text by the first half of its SHA-256."""
+    return F.substring(F.unhex(F.sha2(text, 256)), 1, DIGEST_BYTES)
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """Keep only ``doc_id`` and a ``text`` that is never null."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
@@ -72,15 +79,15 @@ class Blocks(NamedTuple):
 def deal_into_blocks(rows: DataFrame, *identity: str) -> Blocks:
     """Deal rows with a ``text`` into even blocks. Only rows of equal identity stay together."""
     n_blocks = count_blocks(rows)
-    dealt = rows.withColumn("block", F.pmod(F.hash(*identity), F.lit(n_blocks)))
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64(*identity), F.lit(n_blocks)))
     return Blocks(dealt.repartition("block"), n_blocks)
 
 
-def finish_step(rows: DataFrame, label: str) -> DataFrame:
+def finish_step(rows: DataFrame, label: str, buckets: Buckets | None = None) -> DataFrame:
     """Write rows to the shared folder, and free the shuffle files that led to them at once."""
     settings = {
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
         "spark.sql.parquet.compression.codec": "zstd",
     }
     with using_settings(rows.sparkSession, settings):
-        return materialize(rows, label)
+        return materialize(rows, label, buckets)

@@ -1,9 +1,8 @@
 """Telling every block of texts how frequent each of its word shingles is in the whole corpus.
 
-A block sends each distinct shingle to one shard as a 32-bit tag with its count, so even the most
-frequent shingle costs one record per block. The shard answers with a byte per record. Shingles that
-share shard and tag are counted together, so a frequency is never too low, rarely too high, and the
-same wherever the shingle occurs.
+A block sends only the leading bits of each distinct shingle's hash, with its count, and gets back a
+small number. Shingles that share those bits are counted together, so a frequency is never too low,
+rarely too high, and the same wherever the shingle occurs.
 """
 
 import math
@@ -11,24 +10,20 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from trailmill.llm.arrays import as_binary, from_binary, offsets_of
+from trailmill.llm.arrays import Distinct, run_starts
 from trailmill.llm.corpus import Blocks
-from trailmill.llm.parcels import Parcels, mailing_order, shard_of, tag_of
-from trailmill.llm.words import Words
-
-_QUESTIONS = Parcels(tags=np.uint32, counts=np.uint16)
-_ANSWERS = "block int, position long, levels binary"
+from trailmill.llm.exchange import PARCELS, Exchange, Inbox, bring_back, read_answers
+from trailmill.llm.words import Words, new_hash_key
 
 
 class Shingles(NamedTuple):
     """The shingles of a block. The one at word ``starts[i]`` has the hash ``hashes[codes[i]]``.
 
-    ``levels`` has, for each hash, the binary logarithm of its occurrences in the corpus, rounded
-    down. Level 0 proves that a shingle occurs nowhere else.
+    The hashes ascend. ``levels`` has, for each, the binary logarithm of its occurrences in the
+    corpus, rounded down. Level 0 proves that a shingle occurs nowhere else.
     """
 
     words: Words
@@ -46,43 +41,31 @@ def map_with_frequencies(
     schema: str,
 ) -> DataFrame:
     """Return what ``use`` makes of each block's rows and shingles."""
-    n_shards = math.ceil(blocks.n_blocks / 2)
-
-    def read(block: pa.Table) -> tuple[pa.Table, Words, np.ndarray, np.ndarray]:
-        # Answers are matched to questions by position, so both steps need the rows in one order.
-        block = block.sort_by("text")
-        words = words_of(block["text"])
-        return block, words, *pd.factorize(words.shingles(shingle_words))
+    hash_key, n_shards = new_hash_key(), math.ceil(blocks.n_blocks / 2)
+    unsent_bits = 32 - (n_shards - 1).bit_length()
+    exchange = Exchange(blocks.rows.sparkSession, blocks.n_blocks, n_shards, 64 - unsent_bits)
 
     def ask(block: pa.Table) -> pa.Table:
-        _, _, codes, hashes = read(block)
-        counts = np.minimum(np.bincount(codes), np.iinfo(np.uint16).max)
-        sender = block["block"][0].as_py()
-        return _QUESTIONS.pack(shard_of(hashes, n_shards), tag_of(hashes), counts, sender=sender)
+        tags = np.sort(words_of(block["text"]).shingles(shingle_words, hash_key) >> unsent_bits)
+        firsts = run_starts(tags)
+        counts = np.diff(firsts, append=len(tags))
+        return exchange.send(block["block"][0].as_py(), tags[firsts], counts)
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-        block, words, codes, hashes = read(block)
-        levels = np.empty(len(hashes), dtype=np.uint8)
-        answered, _ = from_binary(answers.sort_by("position")["levels"].to_pylist(), np.uint8)
-        levels[mailing_order(shard_of(hashes, n_shards))] = answered
+        words = words_of(block["text"])
+        distinct = Distinct(words.shingles(shingle_words, hash_key))
+        per_tag = np.diff(run_starts(distinct.values >> unsent_bits), append=len(distinct.values))
+        levels = np.repeat(read_answers(answers)[0].astype(np.uint8), per_tag)
         starts = words.shingle_starts(shingle_words)
-        return use(block, Shingles(words, starts, codes, hashes, levels))
+        return use(block, Shingles(words, starts, distinct.codes, distinct.values, levels))
 
     by_block = blocks.rows.groupBy("block")
-    questions = by_block.applyInArrow(ask, _QUESTIONS.schema)
-    answers = questions.groupBy("address").applyInArrow(_answer, _ANSWERS)
-    return by_block.cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
+    hops = exchange.deliver(by_block.applyInArrow(ask, PARCELS))
+    answers = bring_back(hops, hops[-1].groupBy("address").applyInArrow(_answer, PARCELS))
+    return by_block.cogroup(answers.groupBy("address")).applyInArrow(finish, schema)
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    tags, counts = _QUESTIONS.unpack(questions)
-    codes, _ = pd.factorize(tags)
-    _, exponents = np.frexp(np.bincount(codes, weights=counts))
-    levels = (exponents - 1).astype(np.uint8)[codes]
-    return pa.table(
-        {
-            "block": questions["sender"].cast(pa.int32()),
-            "position": questions["position"],
-            "levels": as_binary(levels, offsets_of(_QUESTIONS.sizes(questions))),
-        }
-    )
+    inbox = Inbox(questions)
+    _, exponents = np.frexp(inbox.totals()[0])
+    return inbox.reply([(exponents - 1).astype(np.uint8)])

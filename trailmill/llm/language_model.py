@@ -1,43 +1,51 @@
 """An n-gram language model of the whole corpus, and the scoring of texts with it.
 
 Texts are lower-cased (A to Z only) and cut into words, and each is closed by an end token. The
-model is smoothed by interpolated absolute discounting with a discount of 1, over add-one unigrams:
+model keeps every n-gram, and is smoothed by interpolated absolute discounting over add-one unigrams
+(Ney, Essen and Kneser, "On Structuring Probabilistic Dependences in Stochastic Language Modelling",
+1994). With arcs(h) different tokens after the history h,
 
-    P(w | h) = (c(h w) - 1) / c(h) + backoff(h) * P(w | h without its first word)
+    P(w | h) = (max(c(h w) - D, 0) + D * arcs(h) * P(w | h without its first word)) / c(h)
     P(w) = (c(w) + 1) / (N + V + 1)
 
-That discount leaves longer n-grams seen only once without weight, so they need no room.
+Each length has its own discount D = (n1 + 1) / (n1 + 2 * n2 + 2), from the numbers of its n-grams
+that were seen once and twice.
 
-The model grows with the corpus and stays sharded. To score a block of texts, a task fetches the
-n-grams that the block can reach, turns them into a backoff automaton, and walks it left to right.
-Both counting and scoring go in passes, by default one per order, and each frees its shuffle files
-for the next.
+The model grows with the corpus. It is written once, in buckets, and never shuffled again. To score
+a block of texts, a task fetches the counts of the n-grams that the block can reach, turns them into
+a backoff automaton, and walks it left to right.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmill.llm.arrays import ranges, run_starts, text_chunks
-from trailmill.llm.backoff_automaton import END, ROOT, BackoffAutomaton, n_grams
-from trailmill.llm.corpus import block_bytes, count_blocks, deal_into_blocks, finish_step, texts_of
-from trailmill.llm.parcels import Parcels, shard_of, tag_of
-from trailmill.llm.words import Words
+from trailmill.llm.arrays import Distinct, run_starts
+from trailmill.llm.backoff_automaton import (
+    EMPTY,
+    END,
+    BackoffAutomaton,
+    Smoothing,
+    n_grams,
+    reachable,
+)
+from trailmill.llm.corpus import Blocks, count_blocks, finish_step, texts_of
+from trailmill.llm.exchange import PARCELS, Exchange, Inbox, bring_back, parcel_rows, read_answers
+from trailmill.llm.parcels import pack, pack_keyed, unpack, unpack_keyed
+from trailmill.llm.words import Words, new_hash_key
 from trailmill.operators.joins import stack
-from trailmill.sources.workspace import release
+from trailmill.sources.workspace import Buckets, release
 
-_SIGHTINGS = Parcels(grams=np.uint64, histories=np.uint64, counts=np.uint32)
-# ``kept`` adds up the discounted counts of the n-grams that continue this one.
-_STATES = Parcels(grams=np.uint64, counts=np.int64, kept=np.int64)
-_REQUESTS = Parcels(tags=np.uint32)
+_TOKEN_BLOCKS = "block long, doc_ids array<long>, vocabulary binary, codes binary"
+_TALLIES = ("n_types", "n_tokens", "n_once", "n_twice")
+_STATES = ", ".join([PARCELS, *[f"{name} long" for name in _TALLIES]])
 _SCORES = (
     "doc_id long, n_tokens long, n_known long, train_tokens long,"
     " unigram_score double, score double"
@@ -46,163 +54,210 @@ _SCORES = (
 
 @dataclass(frozen=True)
 class NGramModel:
-    """The counts of a model's n-grams, as parcels addressed to ``n_shards`` shards."""
+    """A model's ``states``: for each length and shard, a parcel of n-grams, counts and arcs.
+
+    ``sizes`` has the number of n-grams of each length, from single tokens up.
+    """
 
     states: DataFrame
     n_shards: int
-    order: int
+    hash_key: str
+    smoothing: Smoothing
+    sizes: tuple[int, ...]
+
 
+def train_language_model(docs: DataFrame, order: int = 3) -> NGramModel:
+    """Count all n-grams of all texts, up to ``order`` tokens.
 
-def train_language_model(docs: DataFrame, order: int, n_passes: int | None = None) -> NGramModel:
-    """Count the n-grams of all texts, up to ``order`` tokens.
+    There is one pass per length, from the longest down. In each, a shard credits every n-gram to
+    the first block that reported it, and in the next that block counts it as an arc of its history.
 
     Every row counts, also a repeated one. A null or empty text is just the end token, and other
     columns are ignored. The model of an empty table gives every token the probability 1.
     """
-    texts, n_passes = texts_of(docs).select("text"), n_passes or order
-    n_shards = math.ceil(count_blocks(docs) / 3)
-    tallies, chunk_bytes = [], block_bytes(docs.sparkSession)
-    for this_pass in range(n_passes):
-        sight = partial(_sight, order, n_shards, this_pass, n_passes, chunk_bytes)
-        by_shard = texts.mapInArrow(sight, _SIGHTINGS.schema).groupBy("address")
-        tallied = by_shard.applyInArrow(lambda shard: _tally(shard, n_shards), _STATES.schema)
-        tallies.append(finish_step(tallied, "n-gram-tallies"))
-    merged = stack(*tallies).groupBy("address").applyInArrow(_merge, _STATES.schema)
-    states = finish_step(merged, "n-gram-states")
-    release(*tallies)
-    return NGramModel(states, n_shards, order)
-
-
-def score_texts(docs: DataFrame, model: NGramModel, n_passes: int | None = None) -> DataFrame:
+    if order < 1:
+        raise ValueError("the order must be at least 1")
+    spark, hash_key = docs.sparkSession, new_hash_key()
+    blocks = _token_blocks(docs, hash_key)
+    exchange = Exchange(spark, blocks.n_blocks, blocks.n_blocks)
+    by_address = _buckets(docs, blocks.n_blocks, "address")
+
+    states, tallies, credits = [], [], spark.createDataFrame(parcel_rows([], 0, []))
+    for length in range(order, 0, -1):
+        by_block = blocks.rows.groupBy("block").cogroup(credits.groupBy("address"))
+        hops = exchange.deliver(by_block.applyInArrow(partial(_report, exchange, length), PARCELS))
+        by_shard = hops[-1].repartition(*by_address).groupBy("address")
+        found = by_shard.applyInArrow(_tally, _STATES)
+        if length > 1:
+            credits = bring_back(hops, by_shard.applyInArrow(_credit, PARCELS), to_first_only=True)
+            found = found.unionByName(credits.repartition(*by_address), allowMissingColumns=True)
+        found = finish_step(found, "n-grams", by_address)
+        credits = found.where(F.col("n_types").isNull())
+        shards = found.where(F.col("n_types").isNotNull())
+        # A union keeps the buckets only if their column isn't qualified by each table's name.
+        states.append(shards.select(F.col("address").alias("address"), "records"))
+        sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _TALLIES]
+        tallies.insert(0, found.agg(*sums).first())
+    release(blocks.rows)
+
+    words, *longer = tallies
+    discounts = tuple((n.n_once + 1) / (n.n_once + 2 * n.n_twice + 2) for n in longer)
+    smoothing = Smoothing(words.n_tokens, words.n_types, discounts)
+    sizes = tuple(tally.n_types for tally in tallies)
+    return NGramModel(stack(*states), blocks.n_blocks, hash_key, smoothing, sizes)
+
+
+def score_texts(docs: DataFrame, model: NGramModel, n_passes: int = 4) -> DataFrame:
     """Return each text's log10 probability under the model, ``score``, with its ``doc_id``.
 
     Further columns are ``n_tokens``, the ``n_known`` of them that occur in the training texts, the
-    ``train_tokens`` of the model, and the ``unigram_score`` that ignores all context.
+    ``train_tokens`` of the model, and the ``unigram_score`` that ignores all context. The texts are
+    scored in ``n_passes``, each of which frees its shuffle files for the next.
 
     Every row gets a result, also a repeated one or one with a null id. A null or empty text is just
-    the end token, a text of any length is scored whole, and other columns are ignored.
+    the end token, a text of any length is scored whole, other columns are ignored, and an empty
+    table gives no rows.
     """
-    blocks = deal_into_blocks(texts_of(docs), "doc_id", "text")
-    order, n_shards, n_passes = model.order, model.n_shards, n_passes or model.order
-    scored = []
-    for this_pass in range(min(n_passes, blocks.n_blocks)):
-        by_block = blocks.rows.where(F.col("block") % n_passes == this_pass).groupBy("block")
-        requests = by_block.applyInArrow(
-            lambda block: _request(block, order, n_shards), _REQUESTS.schema
-        )
-        replies = (
-            requests.groupBy("address")
-            .cogroup(model.states.groupBy("address"))
-            .applyInArrow(_reply, _STATES.schema)
-            .withColumn("block", F.col("address").cast("int"))
-        )
-        scores = by_block.cogroup(replies.groupBy("block")).applyInArrow(
-            lambda block, fetched: _score(block, fetched, order), _SCORES
-        )
-        scored.append(finish_step(scores, "text-scores"))
+    blocks = _token_blocks(docs, model.hash_key)
+    if blocks.n_blocks > 2 * n_passes * model.n_shards:
+        model = _divide_shards(model, blocks.n_blocks // (n_passes * model.n_shards))
+    order, per_pass = len(model.sizes), math.ceil(blocks.n_blocks / n_passes)
+    exchange = Exchange(docs.sparkSession, per_pass, model.n_shards)
+
+    def score_from(first: int) -> DataFrame:
+        def ask(block: pa.Table) -> pa.Table:
+            grams = np.sort(reachable(_tokens(block), order))
+            return exchange.send(block["block"][0].as_py() - first, grams[run_starts(grams)])
+
+        in_pass = F.col("block").between(first, first + per_pass - 1)
+        by_block = blocks.rows.where(in_pass).groupBy("block")
+        hops = exchange.deliver(by_block.applyInArrow(ask, PARCELS))
+        by_shard = model.states.groupBy("address").cogroup(hops[-1].groupBy("address"))
+        answers = bring_back(hops, by_shard.applyInArrow(_look_up, PARCELS))
+        answers = answers.withColumn("address", F.col("address") + first).groupBy("address")
+        scores = by_block.cogroup(answers).applyInArrow(partial(_score, model.smoothing), _SCORES)
+        return finish_step(scores, "text-scores")
+
+    scored = [score_from(first) for first in range(0, blocks.n_blocks, per_pass)]
+    release(blocks.rows)
     return stack(*scored)
 
 
-def _tokens(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the tokens of all texts as one stream of hashes, and each text's number of them."""
-    words = Words(pc.ascii_lower(texts))
-    return np.insert(words.hashes(), words.firsts[1:], END), words.counts + 1
-
-
-def _totals(codes: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    return np.bincount(codes, weights=amounts).astype(np.int64)
-
-
-def _sight(
-    order: int,
-    n_shards: int,
-    this_pass: int,
-    n_passes: int,
-    chunk_bytes: int,
-    batches: Iterable[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    """Count this pass's share of the n-grams, chunk by chunk."""
-    for chunk in text_chunks(batches, chunk_bytes):
-        tokens, _ = _tokens(chunk["text"])
-        for grams, histories, is_whole in n_grams(tokens, order):
-            at = np.flatnonzero(is_whole & (tag_of(grams) % n_passes == this_pass))
-            codes, distinct = pd.factorize(grams[at])
-            history_of = np.empty_like(distinct)
-            history_of[codes] = histories[at]
-            shards = shard_of(distinct, n_shards)
-            parcels = _SIGHTINGS.pack(shards, distinct, history_of, np.bincount(codes))
-            yield from parcels.to_batches()
-
-
-def _tally(sightings: pa.Table, n_shards: int) -> pa.Table:
-    """Add up a shard's sightings, and tell each history how much its continuations keep."""
-    grams, histories, counts = _SIGHTINGS.unpack(sightings)
-    codes, grams = pd.factorize(grams)
-    history_of = np.empty_like(grams)
-    history_of[codes] = histories
-    counts = _totals(codes, counts)
-    matters = (counts > 1) | (history_of == ROOT)
-    grams, counts = grams[matters], counts[matters]
-
-    codes, histories = pd.factorize(history_of[matters])
-    # The empty history is no n-gram of the text, so it gets its count from its continuations.
-    history_counts = np.where(histories == ROOT, _totals(codes, counts), 0)
-    states = np.concatenate([grams, histories])
-    return _STATES.pack(
-        shard_of(states, n_shards),
-        states,
-        np.concatenate([counts, history_counts]),
-        np.concatenate([np.zeros_like(counts), _totals(codes, counts - 1)]),
-    )
-
-
-def _merge(tallies: pa.Table) -> pa.Table:
-    """Reduce a shard to one record per n-gram, sorted by hash."""
-    grams, counts, kept = _STATES.unpack(tallies)
-    codes, grams = pd.factorize(grams, sort=True)
-    shard = np.full(len(grams), tallies["address"][0].as_py())
-    return _STATES.pack(shard, grams, _totals(codes, counts), _totals(codes, kept))
+def _buckets(table: DataFrame, n_groups: int, column: str) -> Buckets:
+    most = int(table.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    n_cores = table.sparkSession.sparkContext.defaultParallelism
+    return Buckets(min(max(n_groups // 4, n_cores), n_groups, most), column)
 
 
-def _request(block: pa.Table, order: int, n_shards: int) -> pa.Table:
-    tokens, _ = _tokens(block["text"])
-    needed = [grams[is_whole] for grams, _, is_whole in n_grams(tokens, order)]
-    needed = np.concatenate([[ROOT], *needed])
-    # Asking for each tag only once keeps a shard from sending a record twice.
-    asked = np.sort(shard_of(needed, n_shards).astype(np.uint64) << 32 | tag_of(needed))
-    asked = asked[run_starts(asked)]
-    return _REQUESTS.pack(asked >> 32, asked, sender=block["block"][0].as_py())
+def _token_blocks(docs: DataFrame, hash_key: str) -> Blocks:
+    """Tokenise the texts once, and write each block as one row."""
+    texts, n_blocks = texts_of(docs), count_blocks(docs)
+    # Dealing by position spreads even equal rows. The sort fixes it for a task that is run again.
+    placed = texts.sortWithinPartitions(F.xxhash64("doc_id", "text"))
+    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks))
+    by_block = _buckets(docs, n_blocks, "block")
+    dealt = placed.withColumn("block", block).repartition(*by_block).groupBy("block")
+    rows = dealt.applyInArrow(lambda block: _tokenise(hash_key, block), _TOKEN_BLOCKS)
+    return Blocks(finish_step(rows, "token-blocks", by_block), n_blocks)
 
 
-def _reply(requests: pa.Table, shard: pa.Table) -> pa.Table:
-    """Send each block the records that have a tag it asked for."""
-    records = _STATES.unpack(shard.sort_by("position"))
-    tags = tag_of(records[0])
-    firsts = run_starts(tags)
-    (asked,) = _REQUESTS.unpack(requests)
-    senders = np.repeat(requests["sender"].to_numpy(), _REQUESTS.sizes(requests))
-
-    runs = pd.Index(tags[firsts]).get_indexer(asked)
-    runs, senders = runs[runs >= 0], senders[runs >= 0]
-    lengths = np.diff(firsts, append=len(tags))[runs]
-    found = ranges(firsts[runs], lengths)
-    return _STATES.pack(np.repeat(senders, lengths), *[field[found] for field in records])
-
-
-def _score(block: pa.Table, fetched: pa.Table, order: int) -> pa.Table:
-    tokens, n_tokens = _tokens(block["text"])
-    automaton = BackoffAutomaton(*_STATES.unpack(fetched), tokens, order)
+def _tokenise(hash_key: str, block: pa.Table) -> pa.Table:
+    words = Words(pc.ascii_lower(block["text"]))
+    codes, vocabulary = words.vocabulary(hash_key)
+    codes = np.insert(codes + 1, words.firsts[1:], 0)
+    return pa.table(
+        {
+            "block": block["block"][:1],
+            "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"].combine_chunks()),
+            "vocabulary": [np.append(END, vocabulary).tobytes()],
+            "codes": pack([codes], np.array([0, len(codes)])),
+        }
+    )
 
-    def per_text(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, np.cumsum(n_tokens) - n_tokens)
 
+def _tokens(block: pa.Table) -> np.ndarray:
+    """Return the tokens of all texts of a block as one stream of hashes."""
+    (codes,), _ = unpack(block["codes"].to_pylist())
+    return np.frombuffer(block["vocabulary"][0].as_py(), dtype=np.uint64)[codes.view(np.int64)]
+
+
+def _report(exchange: Exchange, length: int, block: pa.Table, credits: pa.Table) -> pa.Table:
+    """Send a block's n-grams of one length, each with its count and the arcs credited here."""
+    grams = n_grams(_tokens(block), length + bool(credits))
+    n_arcs = np.zeros(grams.shape[1], dtype=np.int64)
+    if credits:
+        places = np.flatnonzero(grams[length] != EMPTY)
+        is_credited = read_answers(credits)[0] > 0
+        n_arcs[places[Distinct(grams[length, places]).firsts[is_credited]] - 1] = 1
+    is_whole = grams[length - 1] != EMPTY
+    seen = Distinct(grams[length - 1, is_whole])
+    number = block["block"][0].as_py()
+    return exchange.send(number, seen.values, seen.counts, seen.totals(n_arcs[is_whole]))
+
+
+def _tally(reports: pa.Table) -> pa.Table:
+    inbox = Inbox(reports)
+    counts, n_arcs = inbox.totals()
+    parcel = pack_keyed(inbox.keys, [counts, n_arcs], np.array([0, len(counts)]))
+    row = parcel_rows([inbox.address], inbox.address, parcel)
+    tallies = len(counts), counts.sum(), np.sum(counts == 1), np.sum(counts == 2)
+    for name, tally in zip(_TALLIES, tallies):
+        row = row.append_column(name, [[int(tally)]])
+    return row
+
+
+def _credit(reports: pa.Table) -> pa.Table:
+    inbox = Inbox(reports)
+    return inbox.reply([np.ones_like(inbox.keys)], to_first_only=True)
+
+
+def _divide_shards(model: NGramModel, factor: int) -> NGramModel:
+    """Cut each shard into several, so that a far larger corpus doesn't flood them with lookups."""
+    n_shards = model.n_shards * factor
+    exchange = Exchange(model.states.sparkSession, 1, n_shards)
+
+    def divide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for parcel in batch["records"].to_pylist():
+                (grams, *fields), _ = unpack_keyed([parcel])
+                shards = exchange.shards_of(grams)
+                starts = run_starts(shards)
+                parts = pack_keyed(grams, fields, np.append(starts, len(grams)))
+                yield pa.record_batch({"address": shards[starts], "records": parts})
+
+    by_address = _buckets(model.states, n_shards, "address")
+    divided = model.states.mapInArrow(divide, model.states.schema).repartition(*by_address)
+    return replace(model, states=finish_step(divided, "n-grams", by_address), n_shards=n_shards)
+
+
+def _look_up(shard: pa.Table, questions: pa.Table) -> pa.Table:
+    """Answer with each n-gram's count and number of arcs, both 0 if the model doesn't have it."""
+    if not questions:
+        return questions
+    inbox = Inbox(questions)
+    answers = np.zeros((2, len(inbox.keys)), dtype=np.uint64)
+    for parcel in shard["records"].to_pylist():
+        (grams, *fields), _ = unpack_keyed([parcel])
+        places = np.searchsorted(grams[:-1], inbox.keys)
+        found = np.flatnonzero(grams[places] == inbox.keys)
+        for answer, field in zip(answers, fields):
+            answer[found] = field[places[found]]
+    return inbox.reply(answers)
+
+
+def _score(smoothing: Smoothing, block: pa.Table, answers: pa.Table) -> pa.Table:
+    tokens = _tokens(block)
+    grams = Distinct(reachable(tokens, len(smoothing.discounts) + 1))
+    automaton = BackoffAutomaton(grams, *read_answers(answers).view(np.int64), smoothing)
+    is_known, unigram_weights = automaton.without_context()
+    firsts = np.flatnonzero(np.roll(tokens == END, 1))
     return pa.table(
         {
-            "doc_id": block["doc_id"],
-            "n_tokens": n_tokens,
-            "n_known": per_text(automaton.word_states >= 0),
-            "train_tokens": np.full(len(block), automaton.train_tokens),
-            "unigram_score": per_text(automaton.arc_weights[automaton.word_states]),
-            "score": per_text(automaton.walk(tokens)),
+            "doc_id": pc.list_flatten(block["doc_ids"]),
+            "n_tokens": np.diff(firsts, append=len(tokens)),
+            "n_known": np.add.reduceat(is_known, firsts),
+            "train_tokens": np.full(len(firsts), smoothing.n_tokens),
+            "unigram_score": np.add.reduceat(unigram_weights, firsts),
+            "score": np.add.reduceat(automaton.walk(tokens), firsts),
         }
     )

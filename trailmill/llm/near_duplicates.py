@@ -1,73 +1,80 @@
 """An exact Jaccard similarity join on word shingles, and the groups that its links form.
 
 1. Equal texts are reduced to one.
-2. Each text's shingles are ordered from the rarest. Two sets that are similar enough share two
-   shingles within short prefixes of that order, so a text with a prefix of unique ones is done.
-3. The size-aware join of ``overlap_join`` pairs up the remaining prefixes.
-4. The pairs are compared in full, and the links are reduced to connected components.
-
-Texts on the same crowded inverted list, such as a large group of near copies, enter the join as one
-family, so their pairs never become rows. They are compared in tiles of bounded size by matrix
-products, and a tile reports only one row per text.
+2. Each text's shingles are ordered from the rarest. A text with too many that occur nowhere else
+   can have no link, and is done.
+3. Texts of one size that differ only in such shingles are equally similar to any other text. They
+   form a class, and go on as one set.
+4. The size-aware join of ``overlap_join`` lists the classes that may be similar, ``set_links``
+   compares them in full, and the links are reduced to connected components.
 """
 
-from collections.abc import Iterable, Iterator
+import hashlib
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailmill.llm.arrays import offsets_of, run_starts
-from trailmill.llm.corpus import WHITE_SPACE, deal_into_blocks, finish_step, texts_of, whole_text
+from trailmill.llm.arrays import as_binary, offsets_of, ranges, run_starts
+from trailmill.llm.corpus import (
+    DIGEST_BYTES,
+    WHITE_SPACE,
+    deal_into_blocks,
+    digest,
+    finish_step,
+    texts_of,
+    whole_text,
+)
 from trailmill.llm.frequencies import Shingles, map_with_frequencies
-from trailmill.llm.overlap_join import SUBSET_SIZE, overlapping_sets
+from trailmill.llm.overlap_join import SUBSET_SIZE, candidate_lists
+from trailmill.llm.set_links import link_sets
 from trailmill.llm.words import Words
-from trailmill.operators.components import connected_components, smallest_reachable
+from trailmill.operators.components import connected_components
 from trailmill.operators.joins import join_lookup
 from trailmill.operators.ranking import first_per_group
 from trailmill.sources.workspace import release
 
 _SETS = (
-    "node long, digest binary, first_id long, copies long, n_shingles long,"
-    " family long, min_overlap long, prefix_size int, shared array<long>"
+    "node long, digest binary, first_id long, copies long, class_key binary,"
+    " size long, n_shared long, shared binary, prefix array<long>"
 )
-_LINKS = "node long, root long, n_links long"
-
-# A shingle is crowded from 2 ** _CROWDED_LEVEL occurrences.
-_CROWDED_LEVEL = 3
-
-# The intended size of one side of a tile, and of the matrices that it is compared in.
-_PACK_TEXTS = 384
-_PACK_SHINGLES = 100_000
-_MATRIX_CELLS = 1 << 21
 
 
-def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = False,
+    boundary: int | None = None,
+) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
-    Returns per document its ``doc_id``, the ``n_shingles`` in its set, its ``n_links`` to others,
-    and the smallest id that it reaches through links, itself included, as ``component_id``. Texts
-    are lower-cased (A to Z only). One with fewer words than a shingle has them all as one, and one
-    that is null or has no words has an empty set and no links. A tie with the threshold links.
+    Returns per document its ``doc_id``, the ``n_shingles`` in its set, and the smallest id that it
+    reaches through links, itself included, as ``component_id``. Texts are lower-cased (A to Z
+    only). One with fewer words than a shingle has them all as one, and one that is null or has no
+    words has an empty set and no links. A tie with the threshold links.
+
+    ``count_links`` adds each document's ``n_links``, at a cost that grows with the square of a
+    group's classes. ``boundary`` overrides the join's choice of light sets, and changes no result.
 
     Every row gets a result, and repeated rows link to each other. A null id is never the smallest
     unless there is no other. Texts of any length are compared whole, other columns are ignored,
     and an empty table gives no rows.
     """
-    groups = _group_texts(docs, shingle_words, threshold)
-    members = texts_of(docs).select("doc_id", _digest().alias("digest")).join(groups, "digest")
-    has_words = F.col("n_shingles") > 0
-    return members.select(
+    groups = _group_texts(docs, shingle_words, threshold, count_links, boundary)
+    members = texts_of(docs).select("doc_id", _digest()).join(groups, "digest")
+    has_words = F.col("size") > 0
+    found = members.select(
         "doc_id",
-        "n_shingles",
+        F.col("size").alias("n_shingles"),
         F.when(has_words, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
         F.when(has_words, F.col("n_links")).otherwise(0).alias("n_links"),
     )
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -75,14 +82,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, one row of each component of ``jaccard_join``.
 
-    That is the one with the smallest id; hashes decide among equal ids. Documents without words
-    have no links, so they all stay.
+    That is the one with the smallest id; hashes decide among equal ids, and of repeated rows one
+    stays. Documents without words have no links, so they all stay. An empty table stays empty.
     """
     leaders = _group_texts(docs, shingle_words, threshold).where("is_leader")
     kept_keys = leaders.select(F.struct(F.col("component_id").alias("id"), "digest").alias("key"))
 
     has_words = whole_text().rlike(f"[^{WHITE_SPACE}]")
-    key = F.struct(F.col("doc_id").cast("long").alias("id"), _digest().alias("digest"))
+    key = F.struct(F.col("doc_id").cast("long").alias("id"), _digest())
     keyed = docs.where(has_words).select(key.alias("key"), F.struct("*").alias("row"))
     tie_break = F.col("row").withField("text", F.lit("")).cast("string")
     kept = first_per_group(keyed.join(kept_keys, "key", "left_semi"), ["key"], tie_break)
@@ -90,45 +97,69 @@ def drop_near_duplicates(
 
 
 def _digest() -> Column:
-    return F.substring(F.unhex(F.sha2(whole_text(), 256)), 1, 16)
+    return digest(whole_text()).alias("digest")
 
 
-def _group_texts(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+def _group_texts(
+    docs: DataFrame,
+    shingle_words: int,
+    threshold: float,
+    count_links: bool = False,
+    boundary: int | None = None,
+) -> DataFrame:
     """Return one row per distinct text; ``is_leader`` marks that of its component's first row."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(1_000_000)
     sets = _shingle_sets(docs, shingle_words, share)
-    tiles = _candidate_tiles(sets.where(F.col("prefix_size") > 0))
-    links = finish_step(tiles.mapInArrow(partial(_compare_tiles, share), _LINKS), "text-links")
+    common = [F.first(name).alias(name) for name in ("size", "n_shared", "shared", "prefix")]
+    classes = sets.where("n_shared > 0").groupBy("class_key")
+    classes = classes.agg(F.min("node").alias("node"), F.sum("copies").alias("weight"), *common)
+    classes = finish_step(classes, "classes")
+    links = link_sets(classes, candidate_lists(classes, share, boundary), share, count_links)
 
-    components = connected_components(links.select("node", "root").toDF("src", "dst"))
-    own = sets.select("node", "digest", "first_id", "n_shingles", F.expr("copies - 1 AS n_links"))
-    facts = own.unionByName(links.drop("root"), allowMissingColumns=True)
-    facts = facts.unionByName(components, allowMissingColumns=True)
-    texts = facts.groupBy("node").agg(
-        *[F.max(name).alias(name) for name in ("digest", "first_id", "n_shingles")],
-        F.coalesce(F.max("component"), "node").alias("component"),
-        F.sum("n_links").alias("n_links"),
+    texts = join_lookup(sets, _linked_classes(classes, links, share), "class_key", "left").select(
+        "digest",
+        "first_id",
+        "size",
+        F.coalesce("component", "node").alias("component"),
+        F.expr("coalesce(clique_weight, copies) - 1 + coalesce(n_links, 0) AS n_links"),
     )
     texts = finish_step(texts, "linked-texts")
-    release(sets, links)
+    release(sets, classes)
 
     seniority = F.struct(F.col("first_id").isNull(), "first_id", "digest")
     leaders = texts.groupBy("component").agg(F.min(seniority).alias("leader"))
     return join_lookup(texts, leaders, "component").select(
         "digest",
-        "n_shingles",
+        "size",
         "n_links",
         F.col("leader.first_id").alias("component_id"),
         (F.col("leader.digest") == F.col("digest")).alias("is_leader"),
     )
 
 
+def _linked_classes(classes: DataFrame, links: DataFrame, share: Fraction) -> DataFrame:
+    """Give a ``component`` to each class whose texts link to each other or to another class."""
+    union = 2 * F.col("size") - F.col("n_shared")
+    is_clique = F.col("n_shared") * share.denominator >= union * share.numerator
+    facts = classes.select("node", "class_key", F.when(is_clique, F.col("weight")).alias("weight"))
+    for more in (links.withColumnRenamed("src", "node"), connected_components(links)):
+        facts = facts.unionByName(more, allowMissingColumns=True)
+    alone = F.when(F.max("weight").isNotNull(), F.col("node"))
+    by_class = facts.groupBy("node").agg(
+        F.max("class_key").alias("class_key"),
+        F.coalesce(F.max("component"), alone).alias("component"),
+        F.max("weight").alias("clique_weight"),
+        F.sum("n_links").alias("n_links"),
+    )
+    return by_class.drop("node")
+
+
 def _shingle_sets(docs: DataFrame, shingle_words: int, share: Fraction) -> DataFrame:
     by_text = texts_of(docs).groupBy("text")
     distinct = by_text.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    distinct = finish_step(distinct.withColumn("digest", _digest()), "distinct-texts")
+    distinct = finish_step(distinct.select("*", _digest()), "distinct-texts")
     sets = map_with_frequencies(
         deal_into_blocks(distinct, "digest"),
         lambda texts: Words(pc.ascii_lower(texts)),
@@ -151,115 +182,27 @@ def _order_sets(share: Fraction, block: pa.Table, shingles: Shingles) -> pa.Tabl
     min_overlaps = -(-sizes * share.numerator // share.denominator)
     n_shared = np.bincount(rows[is_shared], minlength=len(block))
     n_shared[n_shared < min_overlaps] = 0
-    prefix_sizes = np.clip(n_shared - min_overlaps + SUBSET_SIZE, 0, n_shared)
 
     listed = is_shared & (n_shared > 0)[rows]
-    hashes, levels = shingles.hashes[codes[listed]].view(np.int64), shingles.levels[codes[listed]]
-    bands = rows[listed] << 8 | levels
-    order = np.lexsort((hashes, bands))
-    hashes, bands = hashes[order], bands[order]
-
-    # A family is named after the first of the most frequent shingles in its members' prefixes.
-    nodes = (block["block"][0].as_py() << 32) + np.arange(len(block))
-    offsets, linkable = offsets_of(n_shared), np.flatnonzero(n_shared)
-    last_bands = bands[offsets[linkable] + prefix_sizes[linkable] - 1]
-    is_crowded = (last_bands & 0xFF) >= _CROWDED_LEVEL
-    families = nodes.copy()
-    families[linkable[is_crowded]] = hashes[np.searchsorted(bands, last_bands[is_crowded])]
+    rows, codes = rows[listed], codes[listed]
+    rarest_first = np.argsort(rows << 8 | shingles.levels[codes], kind="stable")
+    tokens, offsets = shingles.hashes[codes[rarest_first]].view(np.int64), offsets_of(n_shared)
+    shared = as_binary(tokens, offsets)
+
+    class_keys = block["digest"].to_pylist()
+    for row in np.flatnonzero(n_shared):
+        described = sizes[row].tobytes() + shared[row].as_py()
+        class_keys[row] = hashlib.blake2b(described, digest_size=DIGEST_BYTES).digest()
+    prefix_sizes = np.clip(n_shared - min_overlaps + SUBSET_SIZE, 0, n_shared)
+    prefixes = tokens[ranges(offsets[:-1], prefix_sizes)]
     return pa.table(
         {
-            "node": nodes,
+            "node": (block["block"][0].as_py() << 32) + np.arange(len(block)),
             **{name: block[name] for name in ("digest", "first_id", "copies")},
-            "n_shingles": sizes,
-            "family": families,
-            "min_overlap": min_overlaps,
-            "prefix_size": prefix_sizes.astype(np.int32),
-            "shared": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), hashes),
+            "class_key": class_keys,
+            "size": sizes,
+            "n_shared": n_shared,
+            "shared": shared,
+            "prefix": pa.ListArray.from_arrays(offsets_of(prefix_sizes).astype(np.int32), prefixes),
         }
     )
-
-
-def _candidate_tiles(sets: DataFrame) -> DataFrame:
-    """Return the pairs of packs to compare. A pack that is compared within has no right side."""
-    packs = finish_step(_packs(sets), "packs")
-    pairs = overlapping_sets(packs.select("family", F.explode("tokens")).toDF("set_id", "token"))
-
-    def each_pack(family: str) -> Column:
-        numbers = F.sequence(F.lit(0), F.col(f"{family}.n_packs") - 1)
-        return F.explode(F.transform(numbers, lambda number: F.array(f"{family}.id", number)))
-
-    between = pairs.withColumn("left", each_pack("left"))
-    within = packs.where((F.col("n_texts") > 1) | (F.col("family.n_packs") > 1))
-    tiles = between.union(within.select("pack", "family")).withColumn("right", each_pack("right"))
-    tiles = tiles.where(F.col("left") <= F.col("right"))
-    for side in ("left", "right"):
-        contents = packs.select("pack", "sets").toDF(side, f"{side}_sets")
-        tiles = tiles.join(contents.hint("merge"), side)
-    other_sets = F.when(F.col("left") != F.col("right"), F.col("right_sets"))
-    return tiles.select("left_sets", other_sets.alias("right_sets"))
-
-
-def _packs(sets: DataFrame) -> DataFrame:
-    """Deal each family's ``sets`` into packs, each with the ``tokens`` of its members' prefixes."""
-    fill = F.greatest(F.count("*") / _PACK_TEXTS, F.sum("n_shingles") / _PACK_SHINGLES)
-    families = sets.groupBy("family").agg(F.least(F.ceil(fill), F.count("*")).alias("n_packs"))
-
-    prefix = F.slice("shared", 1, F.col("prefix_size"))
-    # Tiny sets can link through a single shingle, which counts twice by getting a twin.
-    twinned = F.concat(prefix, F.transform(prefix, lambda token: F.bitwise_not(token)))
-    tokens = F.when(F.col("min_overlap") < SUBSET_SIZE, twinned).otherwise(prefix)
-    return (
-        sets.join(finish_step(families, "families"), "family")
-        .groupBy(
-            F.struct(F.col("family").alias("id"), "n_packs").alias("family"),
-            F.array("family", F.pmod(F.xxhash64("node"), "n_packs")).alias("pack"),
-        )
-        .agg(
-            F.count("*").alias("n_texts"),
-            F.collect_list(F.struct("node", "copies", "n_shingles", "shared")).alias("sets"),
-            F.array_distinct(F.flatten(F.collect_list(tokens))).alias("tokens"),
-        )
-    )
-
-
-def _compare_tiles(share: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        tiles = zip(batch["left_sets"], batch["right_sets"])
-        found = [_compare(share, left.values, right.values) for left, right in tiles]
-        yield pa.record_batch(list(np.concatenate(found, axis=1)), ["node", "root", "n_links"])
-
-
-def _compare(share: Fraction, left: pa.StructArray, right: pa.StructArray | None) -> np.ndarray:
-    """Return each linked text's node, one node that it reaches, and the documents it links to."""
-    both = left if right is None else pa.concat_arrays([left, right])
-    nodes, copies = both.field("node").to_numpy(), both.field("copies").to_numpy()
-    sizes = both.field("n_shingles").to_numpy()
-    first_right = 0 if right is None else len(left)
-    common = _intersection_sizes(left.field("shared"), both[first_right:].field("shared"))
-    unions = sizes[: len(left), None] + sizes[first_right:] - common
-    is_linked = common * share.denominator >= unions * share.numerator
-
-    ones, others = np.nonzero(np.triu(is_linked, 1) if right is None else is_linked)
-    others = others + first_right
-    n_links = np.bincount(ones, copies[others], len(both))
-    n_links = (n_links + np.bincount(others, copies[ones], len(both))).astype(np.int64)
-    roots = nodes[smallest_reachable(len(both), ones, others)]
-    return np.stack([nodes, roots, n_links])[:, n_links > 0]
-
-
-def _intersection_sizes(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
-    """Multiply the two sides' matrices of sets by shingles, a band of shingles at a time."""
-    tokens = [side.flatten().to_numpy() for side in (left, right)]
-    codes, vocabulary = pd.factorize(np.concatenate(tokens))
-    columns = np.split(codes, [len(tokens[0])])
-    rows = [np.repeat(np.arange(len(side)), side.value_lengths()) for side in (left, right)]
-
-    width = min(len(vocabulary), _MATRIX_CELLS // max(len(left), len(right)))
-    sizes = np.zeros((len(left), len(right)), dtype=np.int64)
-    for first in range(0, len(vocabulary), width):
-        bands = [np.zeros((n_sets, width), dtype=np.float32) for n_sets in sizes.shape]
-        for band, row, column in zip(bands, rows, columns):
-            inside = (column >= first) & (column < first + width)
-            band[row[inside], column[inside] - first] = 1
-        sizes += (bands[0] @ bands[1].T).astype(np.int64)
-    return sizes

@@ -1,77 +1,138 @@
-"""Finding the pairs of sets that share at least two tokens, with a size-aware join.
-
-Light sets list all their subsets of two tokens and meet on equal subsets, which never walks a long
-inverted list. Heavy sets have too many subsets, and scan their tokens' inverted lists instead.
-The boundary is the size at which the estimated work of both is least (Deng, Tao and Li, "Overlap
-Set Similarity Joins with Theoretical Guarantees", SIGMOD 2018).
+"""The size-aware join, which puts any two sets that may be similar together on a list.
+
+Two sets that are similar enough share two tokens within short prefixes of a common order. Light
+sets list their prefixes' subsets of two tokens and meet on equal subsets, which never walks a long
+inverted list. Heavy sets have too many subsets, and scan their tokens' inverted lists instead. The
+boundary is the size at which the estimated work of both is least (Deng, Tao and Li, "Overlap Set
+Similarity Joins with Theoretical Guarantees", SIGMOD 2018).
+
+A pair need only meet where its common tokens begin. So a list is dropped if all its sets have the
+same token just before, and a set leaves a list on which too few of its tokens are still to come
+(the positional filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection",
+WWW 2008). The lists are never expanded into pairs.
 """
 
-import math
+from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmill.llm.corpus import finish_step
+from trailmill.operators.joins import join_lookup
+from trailmill.sources.workspace import release
 
 SUBSET_SIZE = 2
 
+# Lists are scanned in packs of this many sets, and meeting a pack costs as much as a subset.
+PACK_SETS = 384
+
 # A light set is held in one row and has up to half the square of this many subsets.
-_LARGEST_LIGHT_SET = 256
+_LARGEST_LIGHT_PREFIX = 256
+
 
+def candidate_lists(sets: DataFrame, share: Fraction, boundary: int | None = None) -> DataFrame:
+    """Return a row for each ``node`` on each list; ``list_id`` and ``length`` describe the list.
 
-def overlapping_sets(postings: DataFrame, boundary: int | None = None) -> DataFrame:
-    """Return the overlapping sets as ``left`` < ``right``, given rows of ``set_id`` and ``token``.
+    Any two sets with a Jaccard similarity of ``share`` or more are on a list that one of them
+    ``scans``. A list's ``leader`` is the set that has most in store for a partner.
 
-    Sets with more than ``boundary`` shared tokens are heavy. The result doesn't depend on it.
+    ``sets`` has a ``node``, its ``size``, the ``n_shared`` of its tokens that other sets may have,
+    and the ``prefix`` of those. Sets with a prefix longer than ``boundary`` are heavy.
     """
-    n_others = F.count("*").over(Window.partitionBy("token")) - 1
-    listed = postings.select("set_id", "token").distinct().withColumn("n_others", n_others)
-    shared = finish_step(listed.where("n_others > 0"), "postings")
-    sets = shared.groupBy("set_id").agg(
-        F.count("*").alias("size"), F.sum("n_others").alias("scan_cost")
+    openings = finish_step(_openings(sets, share), "set-openings")
+    is_light = F.size("prefix") <= (cheapest_boundary(openings) if boundary is None else boundary)
+    opened = openings.withColumns({"place": F.explode("places"), "is_light": is_light})
+    opened = opened.withColumn("token", F.col("prefix")[F.col("place")])
+
+    on_inverted_lists = opened.select(
+        "node",
+        "size",
+        F.col("token").alias("list_id"),
+        _reach(F.col("place"), share).alias("reach"),
+        (~F.col("is_light")).alias("scans"),
     )
-    sets = finish_step(sets.where(F.col("size") >= SUBSET_SIZE), "set-sizes")
-    is_light = F.col("size") <= (cheapest_boundary(sets) if boundary is None else boundary)
-    sized = shared.join(sets.select("set_id", is_light.alias("is_light")), "set_id")
-
-    meetings = _by_subsets(sized.where("is_light")).union(_by_inverted_lists(sized))
-    overlaps = meetings.groupBy("left", "right").agg(F.sum("n_tokens").alias("n_tokens"))
-    return overlaps.where(F.col("n_tokens") >= SUBSET_SIZE).drop("n_tokens")
+    rest = F.slice("prefix", F.col("place") + 1, F.size("prefix"))
+    on_subsets = (
+        opened.where("is_light")
+        .select("*", F.posexplode(rest).alias("gap", "second"))
+        .where((F.col("gap") > 0) | _links_by_one_token(share))
+        .select(
+            "node",
+            "size",
+            F.xxhash64("token", "second").alias("list_id"),
+            _reach(F.col("place") + F.greatest(F.col("gap") - 1, F.lit(0)), share).alias("reach"),
+            F.lit(True).alias("scans"),
+        )
+    )
+    entries = on_inverted_lists.union(on_subsets)
+    # The fraction breaks ties, the same way on every list.
+    standing = F.col("reach") + F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / (1 << 30)
+    lists = entries.groupBy("list_id").agg(
+        F.count("*").alias("length"),
+        F.max("scans").alias("is_scanned"),
+        F.max_by("node", standing).alias("leader"),
+        *_extremes("size", "reach"),
+    )
+    listed = _within_reach(entries, lists.where("is_scanned AND length > 1"))
+    listed = finish_step(listed.select("list_id", "length", "leader", "node", "scans"), "lists")
+    release(openings)
+    return listed
 
 
 def cheapest_boundary(sets: DataFrame) -> int:
-    """Choose the largest light ``size`` that minimises subsets listed plus ``scan_cost`` paid."""
-    by_size = sets.where(F.col("size").between(SUBSET_SIZE, _LARGEST_LIGHT_SET)).groupBy("size")
+    """Choose the longest light ``prefix``, to pay the least ``subset_cost`` and ``scan_cost``."""
+    size = F.size("prefix")
+    by_size = sets.where(size <= _LARGEST_LIGHT_PREFIX).groupBy(size)
     cost, costs = 0, [(0, 0)]
-    for size, n_sets, scan_cost in sorted(by_size.agg(F.count("*"), F.sum("scan_cost")).collect()):
-        cost += n_sets * math.comb(size, SUBSET_SIZE) - scan_cost
+    for size, extra in sorted(by_size.agg(F.sum(F.expr("subset_cost - scan_cost"))).collect()):
+        cost += extra
         costs.append((cost, size))
     return min(costs)[1]
 
 
-def _by_subsets(light: DataFrame) -> DataFrame:
-    """List two light sets once for every subset that they share."""
-    subsets = (
-        light.groupBy("set_id")
-        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
-        .select("set_id", "tokens", F.posexplode("tokens").alias("n", "first"))
-        .select(
-            "set_id",
-            "first",
-            F.explode(F.slice("tokens", F.col("n") + 2, F.size("tokens"))).alias("second"),
-        )
+def _openings(sets: DataFrame, share: Fraction) -> DataFrame:
+    """Add the ``places`` of a prefix where common tokens may begin, and what each way costs."""
+    postings = (
+        sets.select("*", F.posexplode("prefix").alias("place", "list_id"))
+        .withColumn("reach", _reach(F.col("place"), share))
+        .where(F.col("reach") * share.denominator >= F.col("size") * share.numerator)
+        .withColumn("previous", F.coalesce(F.get("prefix", F.col("place") - 1), "node"))
+        .withColumn("n_subsets", F.size("prefix") - F.col("place") - 1)
+    )
+    alike = postings.groupBy("list_id", "previous").agg(
+        F.count("*").cast("double").alias("n"), *_extremes("size", "reach")
     )
-    left, right = (subsets.withColumnRenamed("set_id", side) for side in ("left", "right"))
-    met = left.join(right.hint("merge"), ["first", "second"])
-    n_tokens = F.lit(SUBSET_SIZE).alias("n_tokens")
-    return met.where(F.col("left") < F.col("right")).select("left", "right", n_tokens)
-
-
-def _by_inverted_lists(postings: DataFrame) -> DataFrame:
-    """List two sets, one or both of them heavy, once for every token that they share."""
-    heavy = postings.where("not is_light").select("token", F.col("set_id").alias("heavy"))
-    return (
-        heavy.join(postings.hint("merge"), "token")
-        .where(F.col("is_light") | (F.col("heavy") < F.col("set_id")))
-        .select(F.least("heavy", "set_id"), F.greatest("heavy", "set_id"), F.lit(1))
+    # The mean number of sets that one meets for the first time on this list.
+    n_new = F.sum("n") - F.sum(F.col("n") * F.col("n")) / F.sum("n")
+    lists = alike.groupBy("list_id").agg(
+        F.count("*").alias("n_kinds"), n_new.alias("n_new"), *_extremes("smallest", "farthest")
     )
+    costs = (
+        _within_reach(postings, lists.where("n_kinds > 1"))
+        .groupBy("node")
+        .agg(
+            F.collect_list("place").alias("places"),
+            F.sum("n_subsets").alias("subset_cost"),
+            F.sum(1 + F.col("n_new") / PACK_SETS).alias("scan_cost"),
+        )
+    )
+    return sets.select("node", "size", "n_shared", "prefix").join(costs, "node")
+
+
+def _reach(n_unmatched: Column, share: Fraction) -> Column:
+    """The size of the largest partner that may lack this many of a set's shared tokens."""
+    most_common = (F.col("n_shared") - n_unmatched) * (share.numerator + share.denominator)
+    return F.call_function("div", most_common, F.lit(share.numerator)) - F.col("size")
+
+
+def _links_by_one_token(share: Fraction) -> Column:
+    """Tell whether a set is so tiny that a token paired with itself must count as a subset."""
+    return F.col("size") * share.numerator <= share.denominator
+
+
+def _extremes(size: str, reach: str) -> list[Column]:
+    return [F.min(size).alias("smallest"), F.max(reach).alias("farthest")]
+
+
+def _within_reach(entries: DataFrame, lists: DataFrame) -> DataFrame:
+    return join_lookup(entries, lists, "list_id").where("reach >= smallest AND size <= farthest")

@@ -1,60 +1,63 @@
 """Shuffling many small records as few rows.
 
-A row per n-gram would cost Spark several times the n-gram itself. So a task sends all its records
-for one ``address`` as a parcel: a row with one packed array per field. Parcels stay large as long
-as a block has many more records than there are addresses, so larger corpora want larger blocks.
+A row per n-gram would cost Spark several times the n-gram itself. So records, which are a few
+unsigned whole numbers each, travel as parcels: one binary value that holds the lowest byte of every
+number, then the next, and so on, compressed. Small numbers thus take next to no room, and ascending
+keys are made small by storing the steps between them.
 """
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-
-from trailmill.llm.arrays import as_binary, from_binary, run_starts
-
-_MOST_RECORDS = 1 << 15
-
-
-class Parcels:
-    """A kind of parcel, defined by the names and NumPy types of its fields."""
-
-    def __init__(self, **fields: type):
-        self._fields = fields
-        packed = ", ".join(f"{name} binary" for name in fields)
-        self.schema = f"address long, sender long, position long, {packed}"
-
-    def pack(self, addresses: np.ndarray, *records: np.ndarray, sender: int = 0) -> pa.Table:
-        """Group records by address. ``position`` is where a parcel begins in ``mailing_order``."""
-        order = mailing_order(addresses)
-        in_order = addresses[order].astype(np.int64)
-        starts = np.union1d(run_starts(in_order), np.arange(0, len(order), _MOST_RECORDS))
-        offsets = np.append(starts, len(order))
-        packed = {
-            name: as_binary(values.astype(dtype, copy=False)[order], offsets)
-            for (name, dtype), values in zip(self._fields.items(), records, strict=True)
-        }
-        labels = {"address": in_order[starts], "sender": np.full(len(starts), sender)}
-        return pa.table({**labels, "position": starts, **packed})
-
-    def unpack(self, parcels: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
-        """Return each field of all records, in the order of the rows."""
-        fields = self._fields.items()
-        return [from_binary(parcels[name].to_pylist(), dtype)[0] for name, dtype in fields]
-
-    def sizes(self, parcels: pa.Table | pa.RecordBatch) -> np.ndarray:
-        """Count the records in each parcel."""
-        name, dtype = next(iter(self._fields.items()))
-        return pc.binary_length(parcels[name]).to_numpy() // np.dtype(dtype).itemsize
-
-
-def mailing_order(addresses: np.ndarray) -> np.ndarray:
-    narrow = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
-    return np.argsort(narrow, kind="stable")
-
-
-def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
-    return hashes.astype(np.uint32) % np.uint32(n_shards)
-
 
-def tag_of(hashes: np.ndarray) -> np.ndarray:
-    """Return the half of a hash that doesn't decide its shard, and nearly identifies it there."""
-    return (hashes >> 32).astype(np.uint32)
+from trailmill.llm.arrays import offsets_of
+
+# A parcel begins with its number of records, its number of fields, and the bytes of each field.
+_COUNT_BYTES = 4
+
+
+def pack(fields: Sequence[np.ndarray], offsets: np.ndarray) -> list[bytes]:
+    """Make a parcel of the records between each two offsets."""
+    widths = [(int(field.max(initial=1)).bit_length() + 7) // 8 for field in fields]
+    planes = np.empty((sum(widths), len(fields[0])), dtype=np.uint8)
+    for field, (first, end) in zip(fields, pairwise(offsets_of(widths))):
+        planes[first:end] = field.astype("<u8").view(np.uint8).reshape(-1, 8).T[: end - first]
+    layout, codec = bytes([len(widths), *widths]), pa.Codec("zstd")
+    return [
+        (end - start).to_bytes(_COUNT_BYTES)
+        + layout
+        + codec.compress(planes[:, start:end].tobytes(), asbytes=True)
+        for start, end in pairwise(offsets.tolist())
+    ]
+
+
+def unpack(parcels: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Return all records, with a row per field, and the offsets between the parcels."""
+    offsets = offsets_of([int.from_bytes(parcel[:_COUNT_BYTES]) for parcel in parcels])
+    n_fields, codec = parcels[0][_COUNT_BYTES] if parcels else 1, pa.Codec("zstd")
+    header_bytes = _COUNT_BYTES + 1 + n_fields
+    digits = np.zeros((n_fields, offsets[-1], 8), dtype=np.uint8)
+    for parcel, (start, end) in zip(parcels, pairwise(offsets.tolist())):
+        widths = parcel[_COUNT_BYTES + 1 : header_bytes]
+        raw = codec.decompress(parcel[header_bytes:], sum(widths) * (end - start), asbytes=True)
+        planes = np.frombuffer(raw, dtype=np.uint8).reshape(sum(widths), end - start)
+        for field, width in enumerate(widths):
+            digits[field, start:end, :width], planes = planes[:width].T, planes[width:]
+    return digits.view("<u8")[:, :, 0], offsets
+
+
+def pack_keyed(keys: np.ndarray, fields: Sequence[np.ndarray], offsets: np.ndarray) -> list[bytes]:
+    """Like ``pack``, with ascending ``keys`` as the first field. No parcel may be empty."""
+    steps = np.diff(keys, prepend=keys[:1])
+    steps[offsets[:-1]] = keys[offsets[:-1]]
+    return pack([steps, *fields], offsets)
+
+
+def unpack_keyed(parcels: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``unpack``, for the parcels of ``pack_keyed``."""
+    records, offsets = unpack(parcels)
+    for start, end in pairwise(offsets.tolist()):
+        np.cumsum(records[0, start:end], out=records[0, start:end])
+    return records, offsets

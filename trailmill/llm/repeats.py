@@ -7,6 +7,7 @@ content, so that equal windows of words always meet in one:
    Consecutive other windows with the same anchor form a passage.
 2. Each distinct passage goes to the shard of its anchor. The shard indexes its passages and streams
    them through the index, which reports the intervals that match at a window's length or more.
+   There is one shard, and one task, per block of passages; an anchor with more than that is spread.
 3. The intervals return to the documents, and their words are cut out.
 
 Hashes only route; whether words are equal is decided on the words themselves.
@@ -18,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,16 +28,17 @@ from trailmill.llm.corpus import (
     WHITE_SPACE,
     block_bytes,
     deal_into_blocks,
+    digest,
     finish_step,
     with_results,
 )
 from trailmill.llm.fm_index import SEPARATOR, FMIndex, long_matches
 from trailmill.llm.frequencies import Shingles, map_with_frequencies
 from trailmill.llm.words import Words
-from trailmill.sources.workspace import release
+from trailmill.sources.workspace import materialize, release
 
-_PASSAGES = "block int, row_key long, first_word long, anchor long, passage string"
-_MATCHES = "anchor long, passage_key long, start long, end long"
+_PASSAGES = "block long, row_key long, first_word long, anchor long, passage string"
+_MATCHES = "passage_key binary, start long, end long"
 _RESULTS = "text string, n_words long, n_removed long, removed array<struct<start long, end long>>"
 
 _ANCHOR_WORDS = 8
@@ -72,7 +74,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         partial(_anchored_passages, window, anchor_words),
         _PASSAGES,
     )
-    passages = finish_step(passages, "passages")
+    passages = finish_step(_with_keys(passages), "passages")
     intervals = finish_step(_repeated_intervals(passages, window), "repeated-intervals")
     release(passages)
 
@@ -118,34 +120,36 @@ def _anchored_passages(
 def _repeated_intervals(passages: DataFrame, window: int) -> DataFrame:
     """Return the ``start`` and ``end``, in words of its document, of every long match."""
     shard_bytes = block_bytes(passages.sparkSession)
-    n_distinct, mean_bytes = passages.agg(
-        F.approx_count_distinct("passage"), F.coalesce(F.avg(F.octet_length("passage")), F.lit(1))
-    ).first()
-    shard = F.pmod("anchor", F.lit(max(1, math.ceil(n_distinct * mean_bytes / shard_bytes))))
-    sizes = passages.groupBy(shard).agg(F.approx_count_distinct("passage").alias("n_distinct"))
-    crowded = sizes.where(F.col("n_distinct") * mean_bytes > 2 * shard_bytes).collect()
-    if crowded:
-        is_crowded = shard.isin([number for number, _ in crowded])
-        passages = passages.where(~is_crowded).unionByName(
-            _window_by_window(passages.where(is_crowded), window)
-        )
-
+    loads = _anchor_loads(passages)
+    n_bytes, heaviest = loads.agg(F.sum("n_bytes"), F.max("n_bytes")).first()
+    if n_bytes and heaviest > shard_bytes:
+        hot = materialize(loads.where(F.col("n_bytes") > shard_bytes), "hot-anchors")
+        windows = _window_by_window(passages.join(hot, "anchor", "left_semi"), window)
+        passages = passages.join(hot, "anchor", "left_anti").unionByName(_with_keys(windows))
+        n_bytes = _anchor_loads(passages).agg(F.sum("n_bytes")).first()[0]
+
+    n_shards = math.ceil((n_bytes or 1) / shard_bytes)
     matches = (
-        passages.groupBy("anchor", "passage")
+        passages.groupBy("passage_key", "anchor", "passage")
         .agg((F.count("*") > 1).alias("has_copies"))
-        .withColumns({"shard": shard, "passage_key": _passage_key()})
+        .withColumn("shard", F.pmod(F.hash("anchor"), F.lit(n_shards)))
+        .repartitionById(n_shards, "shard")
         .groupBy("shard")
         .applyInArrow(lambda distinct: _match_shard(distinct, window), _MATCHES)
     )
-    located = passages.withColumn("passage_key", _passage_key()).join(
-        matches.hint("merge"), ["anchor", "passage_key"]
-    )
+    located = passages.join(matches.hint("merge"), "passage_key")
     edges = [(F.col("first_word") + F.col(edge)).alias(edge) for edge in ("start", "end")]
     return located.select("block", "row_key", *edges)
 
 
-def _passage_key() -> Column:
-    return F.xxhash64("passage")
+def _with_keys(passages: DataFrame) -> DataFrame:
+    return passages.withColumn("passage_key", digest(F.col("passage")))
+
+
+def _anchor_loads(passages: DataFrame) -> DataFrame:
+    """Measure the ``n_bytes`` of distinct passages that each anchor brings to its shard."""
+    sized = passages.select("anchor", "passage_key", F.octet_length("passage").alias("n_bytes"))
+    return sized.distinct().groupBy("anchor").agg(F.sum("n_bytes").alias("n_bytes"))
 
 
 def _window_by_window(passages: DataFrame, window: int) -> DataFrame:
@@ -159,7 +163,7 @@ def _window_by_window(passages: DataFrame, window: int) -> DataFrame:
         passages.withColumn("words", F.split("passage", f"[{WHITE_SPACE}]+"))
         .select("block", "row_key", "first_word", F.posexplode(windows).alias("shift", "passage"))
         .withColumn("first_word", F.col("first_word") + F.col("shift"))
-        .withColumn("anchor", F.crc32("passage"))
+        .withColumn("anchor", F.xxhash64("passage"))
         .drop("shift")
     )
 
@@ -171,8 +175,8 @@ def _match_shard(distinct: pa.Table, window: int) -> pa.Table:
     # Every passage finds itself in the index, which is a repeat only if it stands for several.
     min_occurrences = np.where(distinct["has_copies"].to_numpy(), 1, 2)
     passages, starts, ends = long_matches(FMIndex(symbols), symbols, min_occurrences, window)
-    keys = {name: distinct[name].take(passages) for name in ("anchor", "passage_key")}
-    return pa.table({**keys, "start": starts, "end": ends})
+    keys = distinct["passage_key"].take(passages)
+    return pa.table({"passage_key": keys, "start": starts, "end": ends})
 
 
 def _cut(block: pa.Table, intervals: pa.Table) -> pa.Table:

@@ -1,16 +1,16 @@
 """Encoding texts span by span, so that a tokenizer sees each word about once per worker."""
 
 from collections.abc import Callable
+from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 
-from trailmill.llm.words import hash_spans
+from trailmill.llm.words import distinct_spans
 
-_SLOTS = 1 << 22
+_MOST_REMEMBERED_SPANS = 1 << 20
 _LONGEST_REMEMBERED_SPAN = 48
 
 
@@ -22,34 +22,31 @@ def per_worker[T](shared: Broadcast, name: str, build: Callable[[], T]) -> T:
 
 
 class SpanMemory:
-    """Remembers what ``encode`` made of spans of text, by their 64-bit hashes.
+    """Remembers what ``encode`` made of spans of text, by their bytes.
 
-    Each hash has one slot, and a newcomer evicts what was there, so the size is bounded.
+    A full memory keeps the half that came first, which holds the most common spans.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]]):
-        self._encode = encode
-        self._hashes = np.zeros(_SLOTS, dtype=np.uint64)
-        self._encodings = np.empty(_SLOTS, dtype=object)
+    def __init__(
+        self, encode: Callable[[list[bytes]], list[bytes]], capacity: int = _MOST_REMEMBERED_SPANS
+    ):
+        self._encode, self._capacity = encode, capacity
+        self._known: dict[bytes, bytes] = {}
 
     def encode(
         self, data: bytes, starts: np.ndarray, ends: np.ndarray, firsts: np.ndarray
     ) -> list[bytes]:
         """Join the encodings of each text's spans: those from ``firsts[t]`` up to the next."""
-        codes, hashes = pd.factorize(hash_spans(data, starts, ends))
-        slots = (hashes % _SLOTS).astype(np.intp)
-        encodings = self._encodings[slots]
-
-        new = np.flatnonzero(self._hashes[slots] != hashes)
-        examples = np.empty(len(hashes), dtype=np.intp)
-        examples[codes] = np.arange(len(codes))
-        starts, ends = starts[examples[new]], ends[examples[new]]
-        encodings[new] = self._encode([data[a:b] for a, b in zip(starts.tolist(), ends.tolist())])
-
-        short = new[ends - starts <= _LONGEST_REMEMBERED_SPAN]
-        self._hashes[slots[short]] = hashes[short]
-        winners = short[self._hashes[slots[short]] == hashes[short]]
-        self._encodings[slots[winners]] = encodings[winners]
+        codes, spans = distinct_spans(data, starts, ends)
+        encodings = list(map(self._known.get, spans))
+        new = [code for code, encoding in enumerate(encodings) if encoding is None]
+        new_spans = spans[new].tolist()
+        for code, span, encoding in zip(new, new_spans, self._encode(new_spans)):
+            encodings[code] = encoding
+            if len(span) <= _LONGEST_REMEMBERED_SPAN:
+                self._known[span] = encoding
+        if len(self._known) > self._capacity:
+            self._known = dict(islice(self._known.items(), self._capacity // 2))
 
         of_spans = pa.array(encodings, pa.binary()).take(codes)
         by_text = pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), of_spans)

@@ -20,13 +20,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmill.llm.arrays import as_binary, run_starts, text_chunks
 from trailmill.llm.corpus import block_bytes, count_blocks, texts_of
 from trailmill.llm.tokenizing import DocumentTokenizer
+from trailmill.operators.ranking import with_running_totals
 from trailmill.sources.files import SharedPath, open_folder
+from trailmill.sources.workspace import materialize
 
 _SHARD = "shard long, name string, token_bytes long, n_docs long, n_null_ids long, n_tokens long"
 _DOCUMENT = "doc_id long, start long, n_tokens long, ids binary"
@@ -53,10 +55,10 @@ def write_token_files(
     n_shards = math.ceil(count_blocks(docs) / blocks_per_shard)
     ranged = texts_of(docs).repartitionByRange(n_shards, *order).sortWithinPartitions(*order)
     write = partial(_write_shard, tokenizer, place.uri(), block_bytes(spark))
-    # This window sees one row per shard.
-    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    base = F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0))
-    ranged.mapInArrow(write, _SHARD).withColumn("base", base).write.parquet(f"{folder}/manifest")
+    shards = materialize(ranged.mapInArrow(write, _SHARD), "token-shards")
+    summed = with_running_totals(shards, ["shard"], end=F.col("n_tokens"))
+    manifest = summed.withColumn("base", F.col("end") - F.col("n_tokens")).drop("end")
+    manifest.write.parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

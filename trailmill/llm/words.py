@@ -1,17 +1,21 @@
-"""The words of a block of texts, located and hashed with array operations.
+"""The words of a block of texts, located and numbered with array operations.
 
-A word is a run of anything but ASCII white space. Words and their n-grams are told apart by 64-bit
-hashes, so two of them are taken for the same with a probability of 2**-64.
+A word is a run of anything but ASCII white space. Within a block, words are told apart by their
+bytes. Across blocks they are known by their SipHash under a secret key that each job draws anew,
+so nobody can write two words, or two n-grams, that are likelier than 2**-64 to be taken for one.
 """
 
+import secrets
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import xxhash
 
-_LONGEST_SHORT_WORD = 32
-_LEADING_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], dtype=np.uint64)
+
+def new_hash_key() -> str:
+    """Draw the 16 characters that key the hashes of one job or model."""
+    return secrets.token_urlsafe(12)
 
 
 def extend(gram: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -19,32 +23,15 @@ def extend(gram: np.ndarray, word: np.ndarray) -> np.ndarray:
     return (gram ^ (gram >> 29)) * 0x9E3779B97F4A7C15 + word
 
 
-def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash spans eight bytes at a time, and the rare long ones singly. Seven bytes must follow."""
-    eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    lengths = ends - starts
-
-    def part(starts: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
-        return eight_bytes_at[starts] & _LEADING_BYTES.take(n_bytes, mode="clip")
-
-    hashes = _scramble(extend(lengths.astype(np.uint64) + 1, part(starts, lengths)))
-    longer = np.flatnonzero(lengths > 8)
-    for done in range(8, _LONGEST_SHORT_WORD, 8):
-        more = part(starts[longer] + done, lengths[longer] - done)
-        hashes[longer] = _scramble(hashes[longer] ^ more)
-        longer = longer[lengths[longer] > done + 8]
-    for span in longer:
-        hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] : ends[span]])
-    return hashes
-
-
-def _scramble(bits: np.ndarray) -> np.ndarray:
-    """Mix bits in place, as the SplitMix64 generator does."""
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        bits ^= bits >> shift
-        bits *= factor
-    bits ^= bits >> 31
-    return bits
+def distinct_spans(
+    data: bytes, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return a code for each of some consecutive spans, and the bytes that each code stands for."""
+    edges = np.append(np.column_stack([starts, ends]), len(data)).astype(np.int32)
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+    spans_and_gaps = pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+    coded = spans_and_gaps.take(np.arange(0, len(spans_and_gaps), 2)).dictionary_encode()
+    return coded.indices.to_numpy(), coded.dictionary.to_numpy(zero_copy_only=False)
 
 
 class Words:
@@ -78,8 +65,10 @@ class Words:
         text_ends = np.repeat(self.firsts[1:].astype(np.int32), self.counts)
         return text_ends - np.arange(len(self), dtype=np.int32)
 
-    def hashes(self) -> np.ndarray:
-        return hash_spans(self.data, self.starts, self.ends)
+    def vocabulary(self, hash_key: str) -> tuple[np.ndarray, np.ndarray]:
+        """Return a code for each word, and the hash that each code stands for."""
+        codes, words = distinct_spans(self.data, self.starts, self.ends)
+        return codes, pd.util.hash_array(words, hash_key=hash_key, categorize=False)
 
     def shingle_starts(self, n: int) -> np.ndarray:
         """Return the words at which n words begin. A shorter text is one shingle as a whole."""
@@ -87,9 +76,10 @@ class Words:
         begins[self.firsts[:-1][self.counts > 0]] = True
         return np.flatnonzero(begins)
 
-    def shingles(self, n: int) -> np.ndarray:
+    def shingles(self, n: int, hash_key: str) -> np.ndarray:
         """Hash the shingle at each of the ``shingle_starts``."""
-        words = self.hashes()
+        codes, hashes = self.vocabulary(hash_key)
+        words = hashes[codes]
         grams = words.copy()
         for k in range(1, n):
             np.copyto(grams[:-k], extend(grams[:-k], words[k:]), where=self.remaining[:-k] > k)
