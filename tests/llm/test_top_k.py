@@ -2,12 +2,13 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.building import frame
-from trailmill.llm.top_k import quantize, top_k_inner_products
+from trailmill.llm.top_k import quantize, sufficient_entries, top_k_inner_products
 
 
 def vectors(spark, rows):
@@ -37,11 +38,26 @@ def test_matches_brute_force_with_ties_copies_and_odd_rows(spark, small_blocks,
     unusable = [(None, [9] * 9), (400, None), (405, [1, None] * 4), (5, usable[5]), (10, [-9] * 9)]
     table = vectors(spark, [*usable.items(), *unusable])
 
-    found = top_k_inner_products(table.where("vec_id % 5 = 0"), table, 4, n_lists, block_rows=32)
+    found = top_k_inner_products(table.where("vec_id % 5 = 0"), table, 4, n_lists, block_rows=8)
     queries = {n: vector for n, vector in usable.items() if n % 5 == 0}
     assert sorted(map(tuple, found.collect())) == brute_force(queries, usable, 4)
 
 
+def test_few_entries_leave_a_tile_and_short_vectors_get_none(spark, small_blocks):
+    draw = random.Random(9)
+    lengths = [100] * 1500 + [5] * 1500
+    usable = {n: [draw.randint(-top, top) for _ in range(12)] for n, top in enumerate(lengths)}
+    table = vectors(spark, list(usable.items()))
+
+    entries = sufficient_entries(table.where("vec_id < 40"), table, 3, n_lists=2, block_rows=16)
+    found = entries.collect()
+    assert max(Counter((row.block, row.query_id) for row in found).values()) <= 3
+    assert len(found) < 8 * 3 * 40
+    assert max(row.vec_id for row in found) < 1500
+    best = brute_force({n: usable[n] for n in range(40)}, usable, 3)
+    assert {(row[0], row[2]) for row in best} <= {(row.query_id, row.vec_id) for row in found}
+
+
 def test_returns_all_when_there_are_fewer_than_k(spark, small_blocks):
     few = {1: [1, 2], 2: [-5, -5], 3: [-1, 0]}
     table = vectors(spark, list(few.items()))

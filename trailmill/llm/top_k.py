@@ -2,31 +2,33 @@
 
 The dimensions are cut into a few slices, and each slice gives every query a list of partial scores
 that add up to the whole (Cao and Wang, "Efficient Top-K Query Calculation in Distributed Networks",
-PODC 2004). The lists are spread over tiles: one block of queries against one block of candidates.
-
-1. Each tile reports the heads of its lists. Their k-th best total is a safe cutoff.
-2. The cutoffs go out to the tiles, which report what reaches an equal share of the cutoff on any
-   list. Whatever falls short on every list also falls short in total.
-3. Entries reported on every list are exact and raise the cutoff. Those whose upper bound still
-   reaches it have their scores resolved.
-
-Partial scores can be negative, so a missing one can't be taken as zero; the heads of the first
-phase are therefore completed within their tile. No vector or score passes through one place.
+PODC 2004). The lists run through the candidates from the longest vector to the shortest, so what is
+still to come on them is bounded. They are spread over tiles of a block of queries and of
+candidates.
+
+1. The heads of the lists, which are the tiles of the longest candidates, are gathered. A query's
+   k-th best score there is a safe cutoff.
+2. The cutoffs are broadcast. Tiles that can't reach any are never formed, and in the others a list
+   stops where it no longer can. Entries that reach an equal share of the cutoff on some list are
+   collected, since whatever falls short on every list also falls short in total.
+3. Those entries' scores are resolved in their tile, which holds both vectors. Every better one
+   raises the cutoff for the rest of the tile, and at most k per query leave it.
+
+So no pair is scored twice, and no vector or score passes through one place.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailmill.operators.joins import join_lookup
+from trailmill.operators.sequences import in_counted_blocks
 from trailmill.sources.workspace import materialize
 
-_ENTRIES = "query_block int, block int, query_id long, vec_id long, score long, is_exact boolean"
+_ENTRIES = "query_block int, block long, query_id long, norm double, vec_id long, score long"
 
 # Below every score, with room to add and divide.
 _NO_SCORE = -(2**62)
@@ -34,6 +36,14 @@ _NO_SCORE = -(2**62)
 # Cutoffs are 16 bytes each; beyond this many they travel by shuffle.
 _BROADCAST_CUTOFFS = 1_000_000
 
+_HEAD_SHARE = 1 / 16
+
+# Only the queries are copied for each tile, so it has this many times as many candidates.
+_STRIPS_PER_TILE = 8
+
+# Norms are rounded up by this factor, so that their products are safe bounds.
+_MARGIN = 1 + 1e-9
+
 
 def quantize(vector: Column, scale: int) -> Column:
     """Turn each component x into floor(scale * x). A null or non-finite one voids the vector."""
@@ -43,7 +53,7 @@ def quantize(vector: Column, scale: int) -> Column:
 
 
 def top_k_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int, n_lists: int = 2, block_rows: int = 1024
+    queries: DataFrame, candidates: DataFrame, k: int, n_lists: int = 2, block_rows: int = 512
 ) -> DataFrame:
     """Return each query's ``k`` best candidates: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -53,55 +63,65 @@ def top_k_inner_products(
     counts once with its greatest vector, and a short vector is continued with zeros. Either table
     may be empty. Scores that could exceed 2**61 raise an error instead of wrapping around.
     """
-    asked, n_queries = _in_blocks(queries, block_rows)
-    stored, n_candidates = _in_blocks(candidates, block_rows)
-    asked = asked.toDF("query_block", "queries").withColumn(
-        "block", _each_block(n_candidates, block_rows)
-    )
-    stored = stored.toDF("block", "candidates").withColumn(
-        "query_block", _each_block(n_queries, block_rows)
-    )
-    tiles = asked.join(stored.hint("merge"), ["query_block", "block"])
-
-    heads = materialize(_map_tiles(tiles, n_lists, partial(_list_heads, k=k)), "list-heads")
-    cutoffs = _cutoffs(heads, k).groupBy("query_block")
-    cutoffs = cutoffs.agg(F.collect_list(F.struct("query_id", "cutoff")).alias("cutoffs"))
-    cutoffs = cutoffs.hint("broadcast" if n_queries <= _BROADCAST_CUTOFFS else "merge")
+    entries = sufficient_entries(queries, candidates, k, n_lists, block_rows)
+    return _ranked(entries, k).select("query_id", "rank", "vec_id", "score")
 
-    informed = tiles.join(cutoffs, "query_block", "left")
-    entries = materialize(_map_tiles(informed, n_lists, partial(_above_threshold, k=k)), "entries")
-    exact = entries.where("is_exact")
 
-    raised = _cutoffs(heads.union(exact).distinct(), k).drop("query_block")
-    open_pairs = (
-        join_lookup(entries.where("not is_exact"), raised, "query_id")
-        .where(F.col("score") >= F.col("cutoff"))
-        .groupBy("query_block", "block")
-        .agg(F.collect_list(F.struct("query_id", "vec_id", "cutoff")).alias("open_pairs"))
-    )
-    undecided = tiles.join(open_pairs.hint("merge"), ["query_block", "block"])
-    resolved = _map_tiles(undecided, n_lists, _resolve)
-    return _ranked(exact.union(resolved), k).select("query_id", "rank", "vec_id", "score")
+def sufficient_entries(
+    queries: DataFrame, candidates: DataFrame, k: int, n_lists: int, block_rows: int
+) -> DataFrame:
+    """Return the exactly scored pairs that leave the tiles, with ``query_block`` and ``block``."""
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    n_queries = queries.count()
+    n_query_blocks = n_queries // block_rows + 1
+    at_random = F.pmod(F.hash("vec_id"), F.lit(n_query_blocks))
+    asked = _one_row_per_block(_usable(queries).withColumn("block", at_random))
+    asked = asked.drop("longest").toDF("query_block", "n_queries", "queries")
+    longest_first = [F.desc("norm"), "vec_id"]
+    stored = in_counted_blocks(_usable(candidates), longest_first, _STRIPS_PER_TILE * block_rows)
+    stored = _one_row_per_block(stored)
+
+    def search(places: DataFrame) -> DataFrame:
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in batch.to_struct_array():
+                    yield _Tile(row, k, n_lists).search(block_rows)
+
+        tiles = places.join(asked.drop("n_queries").hint("merge"), "query_block")
+        tiles = tiles.join(stored.select("block", "members").hint("merge"), "block")
+        return tiles.mapInArrow(run, _ENTRIES)
+
+    each_query_block = F.explode(F.sequence(F.lit(0), F.lit(n_query_blocks - 1)))
+    places = stored.select("block", "longest", each_query_block.alias("query_block"))
+    last_head = stored.agg(F.percentile_approx("block", _HEAD_SHARE)).first()[0] or 0
+    heads = materialize(search(places.where(F.col("block") <= last_head)), "list-heads")
+
+    cutoffs = _cutoffs(heads, asked, k)
+    cutoffs = cutoffs.hint("broadcast" if n_queries <= _BROADCAST_CUTOFFS else "merge")
+    informed = places.where(F.col("block") > last_head).join(cutoffs, "query_block")
+    return heads.union(search(informed.where("longest >= least_norm")))
 
 
-def _in_blocks(vectors: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
-    """Return the usable vectors as one row per block, sorted by id, and a bound on their number."""
+def _usable(vectors: DataFrame) -> DataFrame:
+    """Return one whole ``vector`` per ``vec_id``, and its ``norm``."""
     vector = F.col("vector").cast("array<long>")
-    usable = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector"))
-    usable = usable.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
-    n_rows = vectors.count()
-    block = F.pmod(F.hash("vec_id"), F.lit(n_rows // block_rows + 1)).alias("block")
-    blocks = (
-        usable.groupBy("vec_id")
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    return (
+        vectors.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector"))
+        .where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
+        .groupBy("vec_id")
         .agg(F.max("vector").alias("vector"))
-        .groupBy(block)
-        .agg(F.sort_array(F.collect_list(F.struct("vec_id", "vector"))).alias("members"))
+        .withColumn("norm", F.sqrt(squares) * _MARGIN)
     )
-    return materialize(blocks, "vector-blocks"), n_rows
 
 
-def _each_block(n_rows: int, block_rows: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_rows // block_rows)))
+def _one_row_per_block(vectors: DataFrame) -> DataFrame:
+    members = F.sort_array(F.collect_list(F.struct("norm", "vec_id", "vector")), asc=False)
+    blocks = vectors.groupBy("block").agg(
+        F.count("*").alias("n_members"), members.alias("members"), F.max("norm").alias("longest")
+    )
+    return materialize(blocks, "vector-blocks")
 
 
 def _ranked(entries: DataFrame, k: int) -> DataFrame:
@@ -109,112 +129,82 @@ def _ranked(entries: DataFrame, k: int) -> DataFrame:
     return entries.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
 
 
-def _cutoffs(exact_entries: DataFrame, k: int) -> DataFrame:
-    """Return the k-th best known score of each query that has so many."""
-    last = _ranked(exact_entries, k).where(F.col("rank") == k)
-    return last.select("query_block", "query_id", F.col("score").alias("cutoff"))
+def _cutoffs(heads: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """Return each query block's ``cutoffs``, and the ``least_norm`` that may reach one of them."""
+    known = (
+        _ranked(heads, k)
+        .where(F.col("rank") == k)
+        .groupBy("query_block")
+        .agg(
+            F.collect_list(F.struct("query_id", "score")).alias("cutoffs"),
+            F.min(F.expr("if(score > 0, score / norm, 0)")).alias("least_norm"),
+        )
+    )
+    least_norm = F.expr("if(size(cutoffs) = n_queries, least_norm, 0) AS least_norm")
+    return asked.join(known, "query_block", "left").select("query_block", "cutoffs", least_norm)
+
+
+class _Side:
+    """A block of vectors, from the longest to the shortest."""
+
+    def __init__(self, members: pa.StructArray):
+        self.ids, self.norms = (members.field(name).to_numpy() for name in ("vec_id", "norm"))
+        lengths = members.field("vector").value_lengths().to_numpy()
+        is_given = np.arange(lengths.max()) < lengths[:, None]
+        self.matrix = np.zeros(is_given.shape, dtype=np.int64)
+        self.matrix[is_given] = members.field("vector").flatten().to_numpy()
 
 
 class _Tile:
-    """A block of queries and a block of candidates, as matrices with one row per vector."""
-
-    def __init__(self, row: pa.StructScalar, n_lists: int):
-        self.row, self.n_lists = row, n_lists
-        sides = row["queries"].values, row["candidates"].values
-        self.query_ids, self.vec_ids = (side.field("vec_id").to_numpy() for side in sides)
-        lengths = [side.field("vector").value_lengths().to_numpy() for side in sides]
-        dimensions = np.arange(max(map(np.max, lengths)))
-        self.queries, self.candidates = (
-            np.zeros((len(side), len(dimensions)), dtype=np.int64) for side in sides
-        )
-        for matrix, side, length in zip((self.queries, self.candidates), sides, lengths):
-            matrix[dimensions < length[:, None]] = side.field("vector").flatten().to_numpy()
+    """The search of a block of queries through a block of candidates."""
 
-        norms = (np.linalg.norm(matrix, axis=1).max() for matrix in (self.queries, self.candidates))
-        largest_score = math.prod(norms)
+    def __init__(self, row: pa.StructScalar, k: int, n_lists: int):
+        self._row, self._k = row, k
+        self._queries, self._candidates = _Side(row["queries"].values), _Side(row["members"].values)
+        sides = self._queries, self._candidates
+        largest_score = math.prod(side.norms[0] for side in sides)
         if largest_score > 2**61:
             raise OverflowError("the inner products may not fit in 64 bits")
         # Floating-point products are much faster, and exact while they stay this small.
-        self._product_type = np.float64 if largest_score < 2**52 else np.int64
-        self.is_other = self.query_ids[:, None] != self.vec_ids
-
-    def score_lists(self) -> Iterator[np.ndarray]:
-        """Yield the partial scores, queries by candidates, of each slice of the dimensions."""
-        queries, candidates = (
-            np.array_split(matrix.astype(self._product_type), self.n_lists, axis=1)
-            for matrix in (self.queries, self.candidates)
-        )
-        for some_of_query, some_of_candidate in zip(queries, candidates):
-            yield (some_of_query @ some_of_candidate.T).astype(np.int64)
-
-    def exact_scores(self, query: np.ndarray, candidate: np.ndarray) -> np.ndarray:
-        scores = np.zeros(len(query), dtype=np.int64)
-        for of_queries, of_candidates in zip(self.queries.T, self.candidates.T):
-            scores += of_queries[query] * of_candidates[candidate]
-        return scores
-
-    def entries(
-        self, query: np.ndarray, candidate: np.ndarray, scores: np.ndarray, is_exact: bool
-    ) -> pa.RecordBatch:
-        place = {name: pa.repeat(self.row[name], len(query)) for name in ("query_block", "block")}
-        ids = {"query_id": self.query_ids[query], "vec_id": self.vec_ids[candidate]}
-        flags = np.full(len(query), is_exact)
-        return pa.record_batch({**place, **ids, "score": scores, "is_exact": flags})
-
-    def best_entries(
-        self, query: np.ndarray, candidate: np.ndarray, scores: np.ndarray, k: int
-    ) -> pa.RecordBatch:
-        """Report each query's ``k`` best among some exactly scored pairs."""
-        order = np.lexsort((candidate, -scores, query))
-        rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-        best = order[rank < k]
-        return self.entries(query[best], candidate[best], scores[best], is_exact=True)
-
-
-def _map_tiles(
-    tiles: DataFrame, n_lists: int, phase: Callable[[_Tile], Iterator[pa.RecordBatch]]
-) -> DataFrame:
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_struct_array():
-                yield from phase(_Tile(row, n_lists))
-
-    return tiles.mapInArrow(run, _ENTRIES)
-
-
-def _list_heads(tile: _Tile, k: int) -> Iterator[pa.RecordBatch]:
-    is_head = np.zeros_like(tile.is_other)
-    depth = min(k + 1, len(tile.vec_ids))
-    for scores in tile.score_lists():
-        np.put_along_axis(is_head, np.argpartition(scores, -depth)[:, -depth:], True, axis=1)
-    heads = np.nonzero(is_head & tile.is_other)
-    yield tile.best_entries(*heads, tile.exact_scores(*heads), k)
-
-
-def _above_threshold(tile: _Tile, k: int) -> Iterator[pa.RecordBatch]:
-    """Report exact scores of pairs that are on every list, and upper bounds of those on some."""
-    cutoffs = np.full((len(tile.query_ids), 1), _NO_SCORE)
-    if known := tile.row["cutoffs"].values:
-        query = np.searchsorted(tile.query_ids, known.field("query_id"))
-        cutoffs[query, 0] = known.field("cutoff")
-    threshold = -(-cutoffs // tile.n_lists)
-
-    bounds = np.zeros(tile.is_other.shape, dtype=np.int64)
-    on_any, on_all = np.zeros_like(tile.is_other), tile.is_other.copy()
-    for scores in tile.score_lists():
-        listed = scores >= threshold
-        bounds += np.where(listed, scores, threshold - 1)
-        on_any |= listed
-        on_all &= listed
-    yield tile.best_entries(*np.nonzero(on_all), bounds[on_all], k)
-    is_open = on_any & ~on_all & tile.is_other & (bounds >= cutoffs)
-    yield tile.entries(*np.nonzero(is_open), bounds[is_open], is_exact=False)
-
-
-def _resolve(tile: _Tile) -> Iterator[pa.RecordBatch]:
-    pairs = tile.row["open_pairs"].values
-    query = np.searchsorted(tile.query_ids, pairs.field("query_id"))
-    candidate = np.searchsorted(tile.vec_ids, pairs.field("vec_id"))
-    scores = tile.exact_scores(query, candidate)
-    good = scores >= pairs.field("cutoff").to_numpy()
-    yield tile.entries(query[good], candidate[good], scores[good], is_exact=True)
+        exact_type = np.float64 if largest_score < 2**52 else np.int64
+        n_dimensions = min(side.matrix.shape[1] for side in sides)
+        matrices = (side.matrix[:, :n_dimensions].astype(exact_type) for side in sides)
+        self._slices = list(zip(*(np.array_split(each, n_lists, axis=1) for each in matrices)))
+
+        self._cutoffs = np.full(len(self._queries.ids), _NO_SCORE)
+        if "cutoffs" in row and (known := row["cutoffs"].values):
+            by_id = np.argsort(self._queries.ids)
+            places = np.searchsorted(self._queries.ids, known.field("query_id"), sorter=by_id)
+            self._cutoffs[by_id[places]] = known.field("score")
+        # The query, candidate id and score of the best entries so far.
+        self._best = np.empty((3, 0), dtype=np.int64)
+
+    def search(self, strip_rows: int) -> pa.RecordBatch:
+        """Read the lists a strip of candidates at a time, and return each query's best entries."""
+        for first in range(0, len(self._candidates.ids), strip_rows):
+            bounds = self._queries.norms * self._candidates.norms[first]
+            hopeful = np.flatnonzero(bounds >= self._cutoffs)
+            if not len(hopeful):
+                break
+            self._read(hopeful, slice(first, first + strip_rows))
+        query, vec_ids, scores = self._best
+        place = {name: pa.repeat(self._row[name], len(query)) for name in ("query_block", "block")}
+        of_query = {"query_id": self._queries.ids[query], "norm": self._queries.norms[query]}
+        return pa.record_batch({**place, **of_query, "vec_id": vec_ids, "score": scores})
+
+    def _read(self, queries: np.ndarray, strip: slice) -> None:
+        lists = [left[queries] @ right[strip].T for left, right in self._slices]
+        thresholds = -(-self._cutoffs[queries, None] // len(lists))
+        rows, columns = np.nonzero(np.any([scores >= thresholds for scores in lists], axis=0))
+
+        totals = sum(scores[rows, columns] for scores in lists).astype(np.int64)
+        query, vec_ids = queries[rows], self._candidates.ids[strip][columns]
+        is_good = (totals >= self._cutoffs[query]) & (vec_ids != self._queries.ids[query])
+        self._keep_best(np.stack([query[is_good], vec_ids[is_good], totals[is_good]]))
+
+    def _keep_best(self, found: np.ndarray) -> None:
+        query, vec_ids, scores = entries = np.concatenate([self._best, found], axis=1)
+        query, _, scores = entries = entries[:, np.lexsort((vec_ids, -scores, query))]
+        ranks = np.arange(1, len(query) + 1) - np.searchsorted(query, query)
+        self._best = entries[:, ranks <= self._k]
+        self._cutoffs[query[ranks == self._k]] = scores[ranks == self._k]
