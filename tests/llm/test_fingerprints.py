@@ -1,13 +1,16 @@
 """Consistent weighted samples against the generalised Jaccard similarity that they estimate."""
 
+import math
+import struct
 from collections import Counter
 from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.building import frame
-from tests.llm.corpora import documents, mixed_rows, prose
+from tests.llm.corpora import bag, documents, mixed_rows, prose, words_of
 from trailmill.llm.fingerprints import fingerprints, likeness
 
 # Pairs of word counts. The first three have the same words, so only the weights tell them apart.
@@ -20,6 +23,36 @@ WEIGHTS = [
 ]
 
 
+def plain_fingerprint(text: str | None, n_samples: int) -> str:
+    """Work out every word's bid in every sample, with the draws that Spark's hash gives."""
+
+    def hashed(number: int, seed: int = 42) -> int:
+        return xxh64_intdigest(struct.pack("<Q", number), seed)
+
+    def uniform(bits: int, shift: int, width: int) -> float:
+        return ((bits >> shift) % 2**width + 0.5) / 2**width
+
+    def bid(word: str, weight: int, sample: int) -> float:
+        bits = hashed(xxh64_intdigest(word.encode(), 42) ^ sample)
+        r = -math.log(uniform(bits, 0, 20) * uniform(bits, 20, 20))
+        c = -math.log(uniform(bits, 40, 12) * uniform(bits, 52, 12))
+        beta = uniform(hashed(bits), 0, 32)
+        return math.log(c) - r * (math.floor(math.log(weight) / r + beta) - beta + 1)
+
+    weights, digits = Counter(words_of((text or "").lower())), ""
+    for sample in range(n_samples):
+        bids = [bid(word, weight, sample) for word, weight in weights.items()]
+        spelt = xxh64_intdigest(struct.pack("<f", min(bids)), 42) if bids else 0
+        digits += f"{spelt >> 48:04X}"
+    return digits
+
+
+def test_every_sample_is_that_of_a_sampler_that_skips_no_bid(spark):
+    rows = [*mixed_rows(20), *[(1000 + n, prose(n, 1 + n % 12)) for n in range(3000)]]
+    expected = Counter((doc_id, plain_fingerprint(text, 16)) for doc_id, text in rows)
+    assert bag(fingerprints(documents(spark, rows), n_samples=16)) == expected
+
+
 def test_samples_collide_at_the_generalised_jaccard_similarity(spark):
     def text(counts: list[int], trial: int) -> str:
         return " ".join(f"t{trial}w{word} " * count for word, count in enumerate(counts))
@@ -41,7 +74,7 @@ def test_samples_collide_at_the_generalised_jaccard_similarity(spark):
 def test_equal_bags_of_words_have_equal_fingerprints_on_odd_rows(spark):
     rows = [*mixed_rows(), (801, prose(800, 20_000)), (802, prose(800, 20_000) + " end" * 9_000)]
     found = fingerprints(documents(spark, rows), n_samples=16).collect()
-    assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in set(rows))
+    assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in rows)
     assert {len(row.fingerprint) for row in found} == {16 * 4}
     of = dict(found)
     assert of[900] == of[901] == of[902] != of[903] == of[904]

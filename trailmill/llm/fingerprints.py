@@ -9,7 +9,9 @@ The word with the lowest bid, together with its t, is the sample. Two texts agre
 the probability sum(min weights) / sum(max weights), their generalised Jaccard similarity (Ioffe,
 "Improved Consistent Sampling, Weighted Minhash and L1 Sketching", ICDM 2010).
 
-The bids are reduced where the text is read, so only one short row per document is shuffled.
+Most bids are never worked out, because a cheap bound shows that they lose to that of the text's
+most frequent word. The rest are reduced where the text is read, so only one short row per document
+is shuffled.
 """
 
 from collections.abc import Sequence
@@ -22,9 +24,8 @@ from trailmill.llm.corpus import whole_text
 # Different samples get the same digits once in 65,536 times.
 _SAMPLE_DIGITS = 4
 
-# The lowest bid is exponential with the text's total weight as its rate, so it exceeds this many
-# times its mean once in 22,000 samples. Bids known to lie above that are not worked out.
-_HOPELESS_BID = 10.0
+# A bid is given up only if its bound exceeds another by more than rounding could explain.
+_MARGIN = 1 + 1e-9
 
 
 def fingerprints(
@@ -33,23 +34,39 @@ def fingerprints(
     """Return the ``keys`` and a ``fingerprint`` of four hexadecimal digits per sample.
 
     The fingerprint depends on the whole text, however long, and on nothing else. Texts that are
-    null or have no words share one. Rows that are equal in keys and text give a single row, null
-    keys are kept, and other columns are ignored.
+    null or have no words share one. Every row gets a result, also a repeated one or one with null
+    keys. Other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.struct(*keys).alias("keys"), whole_text().alias("text"))
-    terms = _weighted_terms(texts.withColumn("text_hash", F.xxhash64("text"))).withColumns(
-        {"log_weight": F.log("weight"), "hope": F.col("weight") / F.col("total") * _HOPELESS_BID}
+    counted = _with_weighted_terms(texts.withColumn("text_hash", F.xxhash64("text")))
+    rival = _Bid("heaviest.term", "heaviest.weight", "ln(heaviest.weight)", "sample").logarithm()
+    to_beat = f"transform(sequence(0L, {n_samples - 1}L), sample -> exp({rival}) * {_MARGIN}D)"
+    # One further row has no term, which keeps texts without words and counts the repeated ones.
+    terms = (
+        counted.withColumn("heaviest", F.array_max("terms"))
+        .withColumn("to_beat", F.expr(to_beat))
+        .select("text_hash", "keys", "to_beat", F.inline(F.array_append("terms", None)))
+        .withColumn("log_weight", F.log("weight"))
     )
+
+    def lowest(sample: int) -> Column:
+        bid = _Bid("term", "weight", "log_weight", f"{sample}L")
+        return F.expr(f"min(if({bid.may_be_below(f'to_beat[{sample}]')}, {bid.logarithm()}, NULL))")
+
     # A bid follows from the word and its t alone, so equal bids stand for equal samples.
-    lowest = F.array(*[F.min(F.expr(_log_bid(sample))) for sample in range(n_samples)])
-    sampled = terms.groupBy("text_hash", "keys").agg(lowest.alias("bids"))
+    sampled = terms.groupBy("text_hash", "keys").agg(
+        F.array(*map(lowest, range(n_samples))).alias("bids"),
+        F.count_if(F.col("term").isNull()).cast("int").alias("n_rows"),
+    )
 
     def digits(bid: Column) -> Column:
-        hashed = F.shiftrightunsigned(F.xxhash64(bid), 64 - 4 * _SAMPLE_DIGITS)
+        # In single precision, the last bits of a logarithm don't matter.
+        hashed = F.shiftrightunsigned(F.xxhash64(bid.cast("float")), 64 - 4 * _SAMPLE_DIGITS)
         return F.lpad(F.hex(hashed), _SAMPLE_DIGITS, "0")
 
     fingerprint = F.array_join(F.transform("bids", digits), "")
-    return sampled.select("keys.*", fingerprint.alias("fingerprint"))
+    per_row = F.explode(F.array_repeat(fingerprint, "n_rows"))
+    return sampled.select("keys.*", per_row.alias("fingerprint"))
 
 
 def likeness(first: Column, second: Column) -> Column:
@@ -60,11 +77,10 @@ def likeness(first: Column, second: Column) -> Column:
     return F.size(agreeing) * _SAMPLE_DIGITS / F.length(first)
 
 
-def _weighted_terms(texts: DataFrame) -> DataFrame:
-    """Repeat each row for every ``term`` of its text, with its ``weight`` and their ``total``.
+def _with_weighted_terms(texts: DataFrame) -> DataFrame:
+    """Add ``terms``: the ``weight`` and the hash, ``term``, of each different word of a text.
 
-    The words' hashes are sorted and their runs measured within the row, which needs no shuffle. One
-    further row has no term, so that a text without words is kept.
+    The words' hashes are sorted and their runs measured within the row, which needs no shuffle.
     """
     words = F.split(F.regexp_replace(F.lower("text"), r"[\x09-\x0D]", " "), " ")
     no_word = F.xxhash64(F.lit(""))
@@ -73,27 +89,38 @@ def _weighted_terms(texts: DataFrame) -> DataFrame:
         F.sequence(F.lit(1), F.size("hashes")),
         lambda end: ~F.get("hashes", end).eqNullSafe(F.get("hashes", end - 1)),
     )
-    runs = F.arrays_zip(F.array_distinct("hashes"), F.array_prepend("ends", 0), "ends")
+
+    def weighted(end: Column, run: Column) -> Column:
+        weight = end - F.coalesce(F.get("ends", run - 1), F.lit(0))
+        return F.struct(weight.alias("weight"), F.get("hashes", end - 1).alias("term"))
+
     return (
         texts.withColumn("hashes", F.sort_array(hashes))
-        .withColumns({"ends": run_ends, "total": F.greatest(F.size("hashes"), F.lit(1))})
-        .select(*texts.columns, "total", F.inline(runs).alias("term", "start", "end"))
-        .withColumn("weight", F.col("end") - F.col("start"))
+        .withColumn("ends", run_ends)
+        .withColumn("terms", F.transform("ends", weighted))
     )
 
 
-def _log_bid(sample: int) -> str:
-    """Write ln(a) for one sample in SQL, which builds far faster than as many column objects."""
-    bits = f"xxhash64(term ^ {sample}L)"
+class _Bid:
+    """A term's bid in one sample, as SQL, which builds far faster than as many column objects."""
+
+    def __init__(self, term: str, weight: str, log_weight: str, sample: str):
+        def uniform(source: str, shift: int, width: int) -> str:
+            return f"(((shiftright({source}, {shift}) & {2**width - 1}L) + 0.5D) * {2.0**-width}D)"
+
+        bits = f"xxhash64({term} ^ {sample})"
+        self._weight, self._log_weight = weight, log_weight
+        # Minus the logarithm of a product of two uniform draws is a Gamma(2, 1) draw.
+        self._exp_minus_r = f"({uniform(bits, 0, 20)} * {uniform(bits, 20, 20)})"
+        self._exp_minus_c = f"({uniform(bits, 40, 12)} * {uniform(bits, 52, 12)})"
+        self._beta = uniform(f"xxhash64({bits})", 0, 32)
 
-    def uniform(source: str, shift: int, width: int) -> str:
-        return f"(((shiftright({source}, {shift}) & {2**width - 1}L) + 0.5D) * {2.0**-width}D)"
+    def logarithm(self) -> str:
+        r, c = f"(-ln{self._exp_minus_r})", f"(-ln{self._exp_minus_c})"
+        t = f"if({self._weight} = 1, 0L, floor({self._log_weight} / {r} + {self._beta}))"
+        return f"ln({c}) - {r} * ({t} - {self._beta} + 1D)"
 
-    # Minus the logarithm of a product of two uniform draws is a Gamma(2, 1) draw.
-    exp_minus_r = f"({uniform(bits, 0, 20)} * {uniform(bits, 20, 20)})"
-    exp_minus_c = f"({uniform(bits, 40, 12)} * {uniform(bits, 52, 12)})"
-    r, c, beta = f"(-ln{exp_minus_r})", f"(-ln{exp_minus_c})", uniform(f"xxhash64({bits})", 0, 32)
-    t = f"if(weight = 1, 0L, floor(log_weight / {r} + {beta}))"
-    # As c >= 2 * tanh(c / 2) and a >= c * exp(-r) / weight, most bids fail without a logarithm.
-    has_hope = f"2D * (1D - {exp_minus_c}) * {exp_minus_r} < hope * (1D + {exp_minus_c})"
-    return f"if({has_hope}, ln({c}) - {r} * ({t} - {beta} + 1D), NULL)"
+    def may_be_below(self, limit: str) -> str:
+        """Test without a logarithm, as c >= 2 * tanh(c / 2) and a >= c * exp(-r) / weight."""
+        bound = f"2D * (1D - {self._exp_minus_c}) * {self._exp_minus_r}"
+        return f"{bound} < {limit} * {self._weight} * (1D + {self._exp_minus_c})"
