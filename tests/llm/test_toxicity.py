@@ -1,6 +1,9 @@
 """Weak supervision. The abusive texts, and the language that some are in, are made up."""
 
+import math
 import random
+import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -8,9 +11,16 @@ import pyarrow as pa
 import pytest
 
 from tests.building import frame
-from tests.llm.corpora import ODD_ROWS, bag, documents, prose, words_of
+from tests.llm.corpora import ODD_ROWS, bag, documents, edited, prose, words_of
 from trailmill.llm.label_model import fit_label_model
-from trailmill.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
+from trailmill.llm.queries import toxicity_scores
+from trailmill.llm.toxicity import (
+    ToxicityModel,
+    draw_sample,
+    drop_toxic,
+    score_toxicity,
+    train_toxicity_model,
+)
 from trailmill.llm.voters import Reading, Voters
 
 KNOWN_ABUSE = ["Idiot!", "moron", "loser", "scum", "vile", "jerk"]
@@ -41,6 +51,53 @@ def test_the_label_model_finds_accuracies_and_a_copycat_without_labels():
     assert model.parents[6] == 5 or model.parents[5] == 6
     assert ((model.posterior(votes) > 0.5) == truth).mean() > 0.97
 
+    for pattern, posterior in zip(patterns, model.posterior(patterns)):
+        joint = list(model.priors)
+        for label in (0, 1):
+            for voter, parent in enumerate(model.parents):
+                rate = model.fire_rates[label, voter, int(pattern[parent])]
+                joint[label] *= rate if pattern[voter] else 1 - rate
+        assert posterior == pytest.approx(joint[1] / sum(joint))
+
+
+def test_a_score_is_the_logistic_of_the_weights_of_the_terms_found(spark, small_blocks):
+    weights = {"an": 0.2, "idiot": 5.0, "quux": 3.0, "zorgl*": 2.0}
+    model = ToxicityModel(list(weights), np.array([*weights.values()]), -3.0, label_model=None)
+
+    def score(text: str | None) -> float:
+        words = re.findall("[a-z\x80-\U0010ffff]+", (text or "").lower())
+        n_stems = sum(word.startswith("zorgl") for word in words)
+        found = [weights[term] for term in weights.keys() & {*words, "zorgl*" * (n_stems > 1)}]
+        return 1 / (1 + math.exp(3 - sum(found) / math.sqrt(len(found) or 1)))
+
+    rows = [*ODD_ROWS, *[(n, with_abuse(n, KNOWN_ABUSE + INVENTED_ABUSE)) for n in range(50)]]
+    found = score_toxicity(documents(spark, rows), model).collect()
+    expected = Counter((doc_id, round(score(text), 9)) for doc_id, text in rows)
+    assert Counter((row.doc_id, round(row.score, 9)) for row in found) == expected
+
+
+def test_only_verified_copies_with_one_label_leave_the_sample(spark, small_blocks):
+    sharing = [(n, f"{prose(0, 30)} {prose(n, 30)}") for n in range(1, 60)]
+    copies = [(n, prose(100, 200)) for n in (100, 101, 102)] + [(103, f"{prose(100, 200)} more")]
+    rows = [*sharing, *copies, (104, edited(prose(100, 200), 1, 20))]
+    known = [(100, 0), (101, 1), (102, 0), (103, 0), (104, 0)]
+    sample = draw_sample(documents(spark, rows), labels(spark, known), max_sample=1000)
+    expected = dict.fromkeys(range(1, 60)) | {100: 0, 101: 1, 104: 0}
+    assert dict(sample.select("doc_id", "target").collect()) == expected
+
+
+def test_held_out_labels_change_no_score(spark, small_blocks, tmp_path):
+    rows = [(n, prose(n, 40) if n % 5 else with_abuse(n, INVENTED_ABUSE)) for n in range(200)]
+    held_out = {n for n in range(200) if zlib.crc32(str(n).encode()) % 4 == 2}
+    scores = []
+    for name, flipped in [("true", set()), ("flipped", held_out)]:
+        documents(spark, rows).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        known = [(n, int((n % 5 == 0) != (n in flipped))) for n in range(200)]
+        labels(spark, known).write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        scores.append(sorted(toxicity_scores(spark, f"{tmp_path}/{name}").collect()))
+    assert scores[0] == scores[1]
+    assert {row.doc_id for row in scores[0] if row.held_out} == held_out
+
 
 def test_patterns_and_stems_vote():
     voters = Voters([["zorgl*"]], Voters().patterns[1:2])

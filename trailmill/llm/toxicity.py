@@ -21,6 +21,7 @@ from trailmill.llm.corpus import WHITE_SPACE, block_bytes, finish_step, texts_of
 from trailmill.llm.expressions import let
 from trailmill.llm.label_model import LabelModel, fit_label_model, sigmoid
 from trailmill.llm.voters import STEM_LETTERS, Reading, Voters
+from trailmill.operators.joins import join_lookup
 from trailmill.sources.workspace import release
 
 _MINED_LEXICONS = 8
@@ -33,6 +34,10 @@ _LEAST_VOTER_PRECISION = 0.85
 
 _RIDGE = 0.02
 
+# A text is a copy of another if this share of their shingles of so many words is common to both.
+_COPY_SIMILARITY = 0.8
+_SHINGLE_WORDS = 5
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -50,22 +55,18 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    voters: Voters = Voters(),
-    max_sample: int = 10_000,
-    max_terms: int = 5_000,
+    docs: DataFrame, labels: DataFrame, voters: Voters = Voters(), max_sample: int = 10_000
 ) -> ToxicityModel:
     """Train on the documents, given ``labels`` for any of them: ``doc_id`` and ``toxic``, 0 or 1.
 
     Votes are counted over all documents. Lexicons and classifier are fitted on a sample of up to
-    ``max_sample`` labelled documents and as many others, and have up to ``max_terms`` learnt terms.
-    Null labels and ids are ignored, an id labelled both ways is toxic, and a group of copies
-    enters the sample once. Other columns are ignored, and either table may be empty.
+    ``max_sample`` labelled documents and as many others, and get every term that proves itself
+    there. Null labels and ids are ignored, an id labelled both ways is toxic, and verified copies
+    with the same label count once. Other columns are ignored, and either table may be empty.
     """
-    sample = _draw_sample(docs, labels, max_sample)
+    sample = draw_sample(docs, labels, max_sample)
     labelled = sample.where(F.col("target").isNotNull())
-    mined = _mine_lexicons(labelled, voters, max_terms)
+    mined = _mine_lexicons(labelled, voters)
     voters = Voters([*voters.lexicons, *mined], voters.patterns)
     label_model = _fit_to_votes(docs, labelled, voters)
 
@@ -74,7 +75,7 @@ def train_toxicity_model(
 
     posterior = _text_function(docs, believe)
     taught = finish_step(sample.withColumn("target", F.coalesce("target", posterior)), "taught")
-    terms = sorted({*voters.terms(), *_suspect_terms(taught, max_terms)})
+    terms = sorted({*voters.terms(), *_suspect_terms(taught)})
     weights, intercept = _fit_logistic(*_term_matrix(taught, terms), len(terms))
     release(sample, taught)
     return ToxicityModel(terms, weights, intercept, label_model)
@@ -84,13 +85,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Return ``doc_id`` and ``score``: the probability, from the text alone, that it is toxic.
 
     Every row gets a score, also a repeated one or one with a null id. A null or empty text scores
-    like any other without terms, a text of any length is read whole, and other columns are ignored.
+    like any other without terms, and a text of any length is read whole. Other columns are ignored,
+    and an empty table gives no rows.
     """
     return docs.select("doc_id", _text_function(docs, model.probabilities).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
-    """Keep, with all their columns, the rows that score below ``threshold``."""
+    """Keep, with all their columns, the rows that ``score_toxicity`` puts below ``threshold``.
+
+    A tie with it goes. Null and empty texts have no terms, so they stay unless every text goes.
+    Repeated rows share their fate, ids don't matter, and an empty table stays empty.
+    """
     return docs.where(_text_function(docs, model.probabilities) < threshold)
 
 
@@ -108,31 +114,46 @@ def _text_function(
     return apply(whole_text())
 
 
-def _draw_sample(docs: DataFrame, labels: DataFrame, max_sample: int) -> DataFrame:
-    """Return texts with their label as ``target``, null if unknown, and a unique ``signature``."""
+def draw_sample(docs: DataFrame, labels: DataFrame, max_sample: int) -> DataFrame:
+    """Return training rows: a unique ``doc_id``, ``text``, and the label, if any, as ``target``.
+
+    Copies would pass for independent evidence. So of texts with the same label and the same
+    smallest shingle, those that prove to be copies of the first are left out.
+    """
 
     def some(rows: DataFrame) -> DataFrame:
         return rows.dropna(subset="doc_id").orderBy(F.xxhash64("doc_id")).limit(max_sample)
 
-    def smallest_triple(words: Column) -> Column:
-        triples = F.transform(
-            words, lambda word, n: F.xxhash64(word, F.get(words, n + 1), F.get(words, n + 2))
-        )
-        return F.array_min(triples)
-
     texts = texts_of(docs)
     known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id")
     known = some(known.agg(F.max("toxic").cast("double").alias("target")))
     chosen = known.unionByName(some(texts.select("doc_id")), allowMissingColumns=True)
     drawn = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id")
     drawn = drawn.agg(F.max("text").alias("text"), F.max("target").alias("target"))
-    # Near copies would pass for independent evidence. Most share their smallest hash of 3 words.
-    signature = let(F.split("text", f"[{WHITE_SPACE}]+"), smallest_triple).alias("signature")
-    distinct = drawn.groupBy(signature).agg(F.max(F.struct("target", "text")).alias("best"))
-    return finish_step(distinct.select("signature", "best.*"), "toxicity-sample")
+    signature = F.xxhash64(F.array_min(_shingles(F.col("text"))), "target")
+    drawn = finish_step(drawn.withColumn("signature", signature), "drawn-texts")
 
+    firsts = drawn.groupBy("signature").agg(F.min(F.struct("doc_id", "text")).alias("first"))
+    both = _shingles(F.col("text")), _shingles(F.col("first.text"))
+    similarity = F.size(F.array_intersect(*both)) / F.size(F.array_union(*both))
+    is_original = (F.col("doc_id") == F.col("first.doc_id")) | (similarity < _COPY_SIMILARITY)
+    originals = join_lookup(drawn, firsts, "signature").where(is_original)
+    sample = finish_step(originals.select("doc_id", "target", "text"), "toxicity-sample")
+    release(drawn)
+    return sample
 
-def _suspect_terms(sample: DataFrame, max_terms: int) -> list[str]:
+
+def _shingles(text: Column) -> Column:
+    def hashed(words: Column) -> Column:
+        def at(_: Column, first: Column) -> Column:
+            return F.xxhash64(*[F.get(words, first + n) for n in range(_SHINGLE_WORDS)])
+
+        return F.transform(words, at)
+
+    return let(F.split(text, f"[{WHITE_SPACE}]+"), hashed)
+
+
+def _suspect_terms(sample: DataFrame) -> list[str]:
     """Find the words and stems that go with a high ``target``, and the words below such stems."""
     chunk_bytes = block_bytes(sample.sparkSession)
 
@@ -159,16 +180,14 @@ def _suspect_terms(sample: DataFrame, max_terms: int) -> list[str]:
     evidence += (n - toxic) * F.log((1 - share) / (1 - background))
     words = totals.withColumn("stem", F.concat(F.left("word", F.lit(STEM_LETTERS)), F.lit("*")))
 
-    def strongest(rows: DataFrame, term: str, is_proven: Column) -> list[str]:
-        best = rows.where(is_lifted & is_proven).orderBy(F.round(evidence, 6).desc(), term)
-        return [row[term] for row in best.limit(max_terms // 2).collect()]
-
+    is_proven = evidence >= _LEAST_EVIDENCE
     by_stem = words.where(F.length("word") > STEM_LETTERS).groupBy("stem").agg(*sums)
-    stems = strongest(by_stem, "stem", evidence >= _LEAST_EVIDENCE)
-    is_suspect = (evidence >= _LEAST_EVIDENCE) | F.col("stem").isin(stems)
-    suspects = stems + strongest(words, "word", is_suspect)
+    stems = by_stem.where(is_lifted & is_proven).select("stem", F.lit(True).alias("has_stem"))
+    lifted = words.where(is_lifted).join(stems, "stem", "left")
+    suspects = stems.select("stem").union(lifted.where(is_proven | lifted.has_stem).select("word"))
+    terms = suspects.toArrow()["stem"].to_pylist()
     release(totals)
-    return suspects
+    return terms
 
 
 def _term_matrix(
@@ -182,20 +201,19 @@ def _term_matrix(
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), found)
 
     listed = _text_function(sample, list_terms, "array<long>").alias("terms")
-    table = sample.select("signature", "target", listed).toArrow().sort_by("signature")
+    table = sample.select("doc_id", "target", listed).toArrow().sort_by("doc_id")
     found = table["terms"].combine_chunks()
     rows = found.value_parent_indices().to_numpy()
     return table["target"].to_numpy(), rows, found.flatten().to_numpy()
 
 
-def _mine_lexicons(labelled: DataFrame, known: Voters, max_terms: int) -> list[list[str]]:
+def _mine_lexicons(labelled: DataFrame, known: Voters) -> list[list[str]]:
     """Deal the terms that nearly only toxic documents have into several lexicons."""
     # The abuse of a rare language stands out only among the documents that no voter explains.
     has_votes = _text_function(labelled, lambda texts: known.vote(Reading(texts)).any(1), "boolean")
     # Two Python steps in one task would leave every executor with twice as many workers to keep.
     unexplained = finish_step(labelled.where(~has_votes), "unexplained")
-    suspects = (_suspect_terms(sample, max_terms // 2) for sample in (labelled, unexplained))
-    candidates = sorted(set().union(*suspects))
+    candidates = sorted({*_suspect_terms(labelled), *_suspect_terms(unexplained)})
     release(unexplained)
     targets, rows, found = _term_matrix(labelled, candidates)
     n_docs, n_toxic = (np.bincount(found, each, len(candidates)) for each in (None, targets[rows]))
