@@ -23,7 +23,7 @@ def test_each_stage_acts_on_its_cases_and_nothing_else(spark, small_blocks, tmp_
     sharing = [(n, f"{prose(n, 70)} end{n}\n{PASSAGE}") for n in (400, 401)]
     inside_another = [(402, OTHER_PASSAGE), (403, f"{prose(403, 70)} {OTHER_PASSAGE}")]
     leaking = [(600, "log in with password=made-up-1234 today")]
-    rows = clean + toxic + copies + sharing + inside_another + leaking + ODD_ROWS[:-1]
+    rows = clean + toxic + copies + sharing + inside_another + leaking + ODD_ROWS
     folder = write_folder(spark, tmp_path, rows, [(n, int(n >= 200)) for n in range(0, 220, 2)])
 
     repeated = [(904, "ONE"), (907, "a row that is sent twice")]

@@ -1,11 +1,14 @@
 """Secret scans. Every credential here is made up for the test."""
 
+import math
 import random
 import re
 import string
 from collections import Counter
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import frame
 from tests.llm.corpora import documents, mixed_rows
@@ -35,6 +38,15 @@ TRICKY = [
     f"{HEX} é " * 700,
 ]
 
+HARMLESS = [
+    *[character * 20 for character in string.ascii_letters],
+    "2024-01-15T10-30-00Z",
+    "backup_20231231T235959Z",
+    "XXXX-XXXX-XXXX-XXXX",
+    "release-v2-14-0-rc1-x86_64",
+    "your_api_key_goes_here",
+]
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -84,7 +96,7 @@ def test_redaction_merges_overlaps_and_leaves_the_rest_alone(spark, model):
         f"🙂 token = {HEX}, then {RANDOM}\n{ACCESS}": "🙂 [SECRET], then [SECRET]\n[SECRET]",
         f"{HEX} é " * 700: "[SECRET] é " * 700,
     }
-    rows = [*mixed_rows()[:-1], *enumerate(cases, 100)]
+    rows = [*mixed_rows(), *enumerate([*cases, *HARMLESS], 100)]
     docs = documents(spark, rows)
     redacted = redact_secrets(docs, model)
     assert redacted.columns == docs.columns
@@ -92,6 +104,30 @@ def test_redaction_merges_overlaps_and_leaves_the_rest_alone(spark, model):
     assert found == Counter((doc_id, cases.get(text, text)) for doc_id, text in rows)
 
 
+def test_the_ratio_is_that_of_two_smoothed_markov_chains(spark):
+    classes = [string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-"]
+    class_of = {character: members for members in classes for character in members}
+
+    def log_likelihood(token: str, samples: list[str]) -> float:
+        steps, total = [step for sample in samples for step in pairwise(sample)], 0
+        for first, second in pairwise(token):
+            after_class = [b for a, b in steps if a in class_of[first]]
+            after_same = [b for a, b in steps if a == first]
+            n_to_class = sum(b in class_of[second] for b in after_class)
+            by_class = (n_to_class + 1) / (len(after_class) + 4) / len(class_of[second])
+            seen = (after_same.count(second) + by_class) / (len(after_same) + 1)
+            total += math.log(0.25 * by_class + 0.75 * seen)
+        return total
+
+    secrets, names = [HEX, ACCESS, RANDOM], ["getUserName", "max_retry_count", "docs/v2/index"]
+    rows = [(sample, sample in secrets) for sample in secrets + names]
+    model = train_randomness_model(frame(spark, "sample string, is_random boolean", rows))
+    tokens = frame(spark, "token string", [(RANDOM[::-1],), ("user_count",), ("a+b-9",), ("q",)])
+    for token, ratio in tokens.select("*", model.log_likelihood_ratio(F.col("token"))).collect():
+        expected = log_likelihood(token, secrets) - log_likelihood(token, names)
+        assert ratio == pytest.approx(expected, abs=0.005 * len(token))
+
+
 def test_empty_and_null_samples_teach_nothing(spark):
     rows = [(None, True), ("", False), ("ab", None)]
     samples = frame(spark, "sample string, is_random boolean", rows)

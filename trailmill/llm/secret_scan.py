@@ -86,10 +86,11 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
 
 
 def labelled_samples(docs: DataFrame, max_seeds: int = 4000) -> DataFrame:
-    """Make training samples: digests in common encodings, and names built from pairs of words.
+    """Make training samples: digests in common encodings, and strings that only look odd.
 
-    Up to ``max_seeds`` pairs come from about as many of the documents, and as many again from a
-    programmer's vocabulary. Each pair, and each of ``max_seeds`` digests, is spelt in eight ways.
+    Those are names built from pairs of words, and times, versions, placeholders and stretched
+    names. Up to ``max_seeds`` pairs come from about as many of the documents, and as many again
+    from a programmer's vocabulary. Each pair and each of ``max_seeds`` digests is spelt in 8 ways.
     """
     seeds = docs.sparkSession.range(max_seeds, numPartitions=1)
     stride = max(1, docs.count() // max_seeds)
@@ -106,9 +107,12 @@ def labelled_samples(docs: DataFrame, max_seeds: int = 4000) -> DataFrame:
     drawn = [vocabulary[F.pmod(F.hash("id", F.lit(n)), F.lit(len(_CODE_WORDS)))] for n in (1, 2)]
     pairs = from_docs.union(seeds.select(F.concat_ws(" ", *drawn)))
 
-    ordinary = pairs.select(F.explode(_identifiers(F.col("pair"))), F.lit(False))
+    names = pairs.select(F.explode(_identifiers(F.col("pair"))).alias("name"))
+    stretched = F.when(F.hash("name") % 8 == 0, F.regexp_replace("name", ".", "$0$0"))
+    ordinary = names.select(F.explode(F.array_compact(F.array("name", stretched))))
+    ordinary = ordinary.union(seeds.select(F.explode(_fillers(F.col("id")))))
     random = seeds.select(F.explode(_random_strings(F.col("id"))), F.lit(True))
-    return ordinary.union(random).toDF("sample", "is_random")
+    return ordinary.select("*", F.lit(False)).union(random).toDF("sample", "is_random")
 
 
 def find_secrets(docs: DataFrame, model: RandomnessModel, threshold: float = 8.0) -> DataFrame:
@@ -119,7 +123,8 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, threshold: float = 8.0
     with a letter in it is ``random`` if its log-likelihood ratio exceeds ``threshold`` nats.
 
     Every row gets a result, also a repeated one or one with a null id. A null or empty text has no
-    spans, a text of any length is scanned whole, and other columns are ignored.
+    spans, a text of any length is scanned whole, other columns are ignored, and an empty table
+    gives no rows.
     """
     return docs.select("doc_id", _all_spans(whole_text(), model, threshold).alias("secrets"))
 
@@ -130,6 +135,7 @@ def redact_secrets(
     """Replace each span of ``find_secrets``, or each run of overlapping ones, by ``marker``.
 
     All rows and other columns stay as they are, and so does a text that is null or has no spans.
+    Repeated rows are redacted alike, and an empty table stays empty.
     """
 
     def cut(spans: Column, characters: Column, reached: Column) -> Column:
@@ -251,6 +257,27 @@ def _identifiers(pair: Column) -> Column:
     )
 
 
+def _fillers(seed: Column) -> Column:
+    """Spell what stands in file names and examples: times, versions and runs of one character."""
+
+    def draw(n: int, limit: int) -> Column:
+        return F.pmod(F.hash(seed, F.lit(n)), F.lit(limit))
+
+    def one_of(n: int, *choices: str) -> Column:
+        return F.lit(list(choices))[draw(n, len(choices))]
+
+    day = 1990 + draw(0, 50), 1 + draw(1, 12), 1 + draw(2, 31)
+    time = draw(3, 24), draw(4, 60), draw(5, 60)
+    layout = one_of(6, "%d-%02d-%02dT%02d-%02d-%02dZ", "%d%02d%02dT%02d%02d%02dZ", "%d/%02d/%02d")
+    stage = one_of(7, "alpha", "beta", "rc", "dev", "build", "x86_", "arm")
+    run = F.repeat(F.substr(F.lit(_ALPHABET), 1 + draw(8, len(_ALPHABET)), F.lit(1)), 4)
+    return F.array(
+        F.printf(layout, *day, *time),
+        F.format_string("v%d-%d_%d-%s%d", draw(9, 10), *time[:2], stage, draw(10, 65)),
+        F.concat(run, one_of(11, "", "-", "_"), run),
+    )
+
+
 def _random_strings(seed: Column) -> Column:
     """Spell a digest in the encodings that keys and tokens come in."""
     hexadecimal = F.sha2(seed.cast("string"), 256)
