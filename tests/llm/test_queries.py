@@ -1,12 +1,20 @@
 """The ready-made jobs on the sample tables."""
 
 import hashlib
+import re
+import zlib
+from html import unescape
 
 import duckdb
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from tests.comparison import assert_same_rows
 from trailmill.llm import queries, queries_sql
+from trailmill.llm.tokenizing import vocabulary_path
+
+STATED_JOBS = ["nearest_embeddings", "near_duplicate_groups", "repeat_removal", "spelling_groups"]
 
 
 @pytest.fixture(scope="module")
@@ -17,21 +25,34 @@ def folder(samples) -> str:
 @pytest.fixture(scope="module")
 def tables(folder):
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
+        for name in ("documents", "embeddings", "pages"):
             connection.read_parquet(f"{folder}/{name}.parquet").create(name)
         yield connection
 
 
-@pytest.mark.parametrize("name", ["nearest_embeddings", "near_duplicate_groups", "repeat_removal"])
+def library_ids(tables, vocabulary: str) -> dict[int, list[int]]:
+    tokenizer = Tokenizer.from_file(vocabulary_path(vocabulary))
+    rows = tables.sql("SELECT doc_id, text FROM documents ORDER BY doc_id").fetchall()
+    return {doc_id: tokenizer.encode(text, add_special_tokens=False).ids for doc_id, text in rows}
+
+
+def checksum(ids: list[int]) -> int:
+    return zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
 def test_equals_its_statement(spark, folder, tables, name):
     expected = tables.sql(getattr(queries_sql, name.upper())).to_arrow_table()
     assert_same_rows(getattr(queries, name)(spark, folder), expected)
 
 
-def test_byte_bpe_restores_every_text(spark, folder, tables):
-    found = queries.byte_bpe_round_trip(spark, folder).select("doc_id", "decoded_sha256")
-    expected = tables.sql("SELECT doc_id, sha256(text) FROM documents").fetchall()
-    assert dict(found.collect()) == dict(expected)
+def test_byte_bpe_digests_the_right_ids_and_restores_every_text(spark, folder, tables):
+    of_texts = dict(tables.sql("SELECT doc_id, sha256(text) FROM documents").fetchall())
+    expected = [
+        (n, len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(), of_texts[n])
+        for n, ids in library_ids(tables, "byte_bpe_50k.json").items()
+    ]
+    assert sorted(queries.byte_bpe_round_trip(spark, folder).collect()) == expected
 
 
 def test_the_digest_of_secrets_covers_the_rule_spans(spark, samples):
@@ -43,16 +64,46 @@ def test_the_digest_of_secrets_covers_the_rule_spans(spark, samples):
         assert hashlib.sha256(",".join(by_rules).encode()).hexdigest() == row.base_sha256
 
 
-def test_token_files_and_packing_agree_on_lengths(spark, folder):
-    written = queries.token_file_index(spark, folder).select("doc_id", "n_tokens")
-    packed = queries.packed_pieces(spark, folder).groupBy("doc_id").sum("length")
-    assert dict(written.collect()) == dict(packed.collect())
+def test_token_files_are_indexed_with_starts_and_checksums(spark, folder, tables):
+    expected, start = [], 0
+    for doc_id, ids in library_ids(tables, queries.WORD_VOCABULARY).items():
+        expected.append((doc_id, start, len(ids) + 1, checksum([*ids, 1])))
+        start += len(ids) + 1
+    assert sorted(queries.token_file_index(spark, folder).collect()) == expected
+
+
+def test_packed_pieces_cover_each_document_and_carry_checksums(spark, folder, tables):
+    ids_of = {n: [*ids, 2] for n, ids in library_ids(tables, queries.WORD_VOCABULARY).items()}
+    n_packed = dict.fromkeys(ids_of, 0)
+    for piece in queries.packed_pieces(spark, folder).collect():
+        assert piece.ids_crc32 == checksum(ids_of[piece.doc_id][piece.start :][: piece.length])
+        n_packed[piece.doc_id] += piece.length
+    assert n_packed == {doc_id: len(ids) for doc_id, ids in ids_of.items()}
 
 
 def test_context_makes_held_out_texts_likelier(spark, folder):
-    scores = queries.language_model_scores(spark, folder).where("held_out")
-    with_context, without = scores.groupBy().sum("score", "base_score").first()
-    assert without < with_context < 0
+    rows = queries.language_model_scores(spark, folder).collect()
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 7 == 2) for row in rows)
+    n_learnt = sum(row.n_tokens for row in rows if not row.held_out)
+    assert {row.train_tokens for row in rows} == {n_learnt}
+    held_out = [row for row in rows if row.held_out]
+    assert sum(row.base_score for row in held_out) < sum(row.score for row in held_out) < 0
+
+
+def test_page_texts_are_the_blocks_of_the_articles(spark, folder, tables):
+    expected = []
+    for page_id, url, html in tables.sql("SELECT page_id, url, html FROM pages").fetchall():
+        blocks = re.split("</?(?:h1|p)>", re.search("(?s)<article>(.*)</article>", html)[1])
+        blocks = [" ".join(unescape(re.sub("<br?>", " ", block)).split()) for block in blocks]
+        text = "\n\n".join(filter(None, blocks))
+        expected.append((page_id, url, text, len(text)))
+    assert sorted(queries.page_texts(spark, folder).collect()) == sorted(expected)
+
+
+def test_a_published_manifest_verifies_every_document(spark, folder, tables, tmp_path):
+    audit = queries.publish_manifest(spark, folder, str(tmp_path)).select("doc_id", "verified")
+    expected = tables.sql("SELECT doc_id, true AS verified FROM documents").to_arrow_table()
+    assert_same_rows(audit, expected)
 
 
 def test_toxicity_is_accurate_on_held_out_labels(spark, samples):

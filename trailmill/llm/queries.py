@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trailmill.llm.byte_bpe import ByteBpe, read_ranked_tokens
 from trailmill.llm.corpus import WHITE_SPACE, in_fold, on_all_cores, read_corpus_table, whole_text
 from trailmill.llm.language_model import score_texts, train_language_model
+from trailmill.llm.manifest import audit_documents, build_manifest, read_manifest, write_manifest
 from trailmill.llm.near_duplicates import jaccard_join
 from trailmill.llm.packing import pack_documents
 from trailmill.llm.repeats import remove_repeats
@@ -15,6 +16,8 @@ from trailmill.llm.secret_scan import (
     labelled_samples,
     train_randomness_model,
 )
+from trailmill.llm.site_styles import extract_main_text, site_style_trees
+from trailmill.llm.spelling import group_spellings, word_occurrences
 from trailmill.llm.token_files import read_token_files, write_token_files
 from trailmill.llm.tokenizing import DocumentTokenizer, vocabulary_path
 from trailmill.llm.top_k import quantize, top_k_inner_products
@@ -67,7 +70,7 @@ def byte_bpe_round_trip(
     )
 
 
-def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
+def language_model_scores(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame:
     """Score all documents with an n-gram model, and with its unigrams, holding a seventh out."""
     docs, held_out = _documents(spark, data_dir), in_fold(7, 2)
     return score_texts(docs, train_language_model(docs.where(~held_out), order)).select(
@@ -84,7 +87,7 @@ def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2) ->
 def near_duplicate_groups(
     spark: SparkSession, data_dir: str, shingle_words: int = 3, threshold: float = 0.9
 ) -> DataFrame:
-    """Give each document the size of its shingle set, its group, and its number of links."""
+    """Give each document the size of its shingle set, and the group that its links put it in."""
     return jaccard_join(_documents(spark, data_dir), shingle_words, threshold)
 
 
@@ -141,6 +144,37 @@ def learn_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return train_toxicity_model(_documents(spark, data_dir), labels)
 
 
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each frequent long word of the documents its number of near words, form and root."""
+    return group_spellings(word_occurrences(on_all_cores(_documents(spark, data_dir))))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every web page, and count its code points."""
+    pages = on_all_cores(read_corpus_table(spark, data_dir, "pages"))
+    extracted = extract_main_text(pages, site_style_trees(pages))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def publish_manifest(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Write the documents' manifest to a folder, and verify each against what was written."""
+    write_manifest(build_manifest(_documents(spark, data_dir)), target)
+    return verify_against_manifest(spark, data_dir, target)
+
+
+def verify_against_manifest(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """Tell for each document that a stored manifest records whether the folder has it unchanged."""
+    manifest = read_manifest(spark, manifest_dir)
+    return with_proof_digest(audit_documents(manifest, _documents(spark, data_dir)))
+
+
+def with_proof_digest(audit: DataFrame) -> DataFrame:
+    """Replace each ``proof`` by ``proof_sha256``, the digest of all its siblings in order."""
+    siblings = F.transform("proof", lambda step: F.concat(step["before"], step["after"]))
+    digested = audit.withColumn("proof", F.sha2(F.array_join(siblings, ""), 256))
+    return digested.withColumnRenamed("proof", "proof_sha256")
+
+
 def _label_is_held_out() -> Column:
     return in_fold(4, 2)
 

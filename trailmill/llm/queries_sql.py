@@ -45,8 +45,7 @@ WITH RECURSIVE texts AS (
     SELECT reached.doc_id, other_id FROM reached JOIN links ON links.doc_id = reached_id
 )
 SELECT doc_id, n_shingles,
-       (SELECT min(reached_id) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+       (SELECT min(reached_id) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id
 FROM sizes
 """
 
@@ -70,3 +69,32 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (goes) AS n_removed,
 FROM texts LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
+
+SPELLING_GROUPS = f"""
+WITH RECURSIVE words AS (
+    SELECT word, count(*) AS n
+    FROM (SELECT unnest(regexp_extract_all({_LOWERED}, '[a-zÀ-ÿ]+')) AS word FROM documents)
+    WHERE length(word) >= 6 GROUP BY word HAVING n >= 5
+), gapped AS (
+    SELECT word, place, left(word, place) || substr(word, place + 2) AS rest
+    FROM words, range(length(word)) places(place)
+), near AS (
+    SELECT a.word, b.word AS other FROM gapped a JOIN gapped b USING (place, rest)
+    WHERE a.word <> b.word
+    UNION SELECT word, rest FROM gapped
+    UNION SELECT rest, word FROM gapped
+), rivals AS (
+    SELECT near.word, count(*) AS n_near, max(n) AS best_n,
+           first(other ORDER BY n DESC, other) AS best
+    FROM near JOIN words ON words.word = other GROUP BY near.word
+), forms AS (
+    SELECT word, n, coalesce(n_near, 0) AS n_near,
+           if(best_n >= 5 * n, best, NULL) AS form, if(best_n >= 5 * n, best_n, NULL) AS form_n
+    FROM words LEFT JOIN rivals USING (word)
+), chains(word, root, next) AS (
+    SELECT word, word, form FROM forms
+    UNION ALL
+    SELECT chains.word, forms.word, form FROM chains JOIN forms ON forms.word = next
+)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN chains USING (word) WHERE next IS NULL
+"""
