@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of the input
-tables. All but the last return the columns they were given. Nulls, empty and very long texts,
-repeated rows and empty tables fare as the operator of each stage describes.
+tables. All but the last return the columns they were given, whatever their names and nulls. Every
+stage reads texts of any length whole, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,17 +20,26 @@ from trailmill.sources.workspace import release
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the folder's tables, takes for toxic."""
+    """Drop the documents that a classifier, trained on the folder's tables, takes for toxic.
+
+    Null and empty texts stay, repeated rows share their fate, and a tie with the threshold goes.
+    """
     return drop_toxic(docs, learn_toxicity(spark, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80 % of their five-word shingles."""
+    """Keep the first of each group of documents that share 80 % of their five-word shingles.
+
+    Exactly 80 % links. One of repeated rows stays, and so does every text without words.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated passages of 50 words or more, and drop the documents that were nothing else."""
+    """Cut repeated passages of 50 words or more, and drop the documents that were nothing else.
+
+    Every occurrence goes, so there are no ties. Null, empty and shorter texts stay as they are.
+    """
     original = F.struct("*").withField("text", F.lit("")).alias("original")
     cleaned = remove_repeats(docs.select("doc_id", "text", original), window=50)
     kept = cleaned.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
@@ -39,12 +48,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials and random-looking tokens by a marker."""
+    """Replace credentials and random-looking tokens by a marker.
+
+    Every row stays, a null text stays null, and spans that overlap become one marker.
+    """
     return _recount(redact_secrets(docs, train_randomness_model(labelled_samples(docs))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of 4,096 tokens; one row per piece."""
+    """Tokenise the documents and pack them into sequences of 4,096 tokens; one row per piece.
+
+    Repeated rows are packed again, a null or empty text is one end token, ties go to the earlier
+    sequence, and other columns are left behind.
+    """
     tokenizer = DocumentTokenizer(spark, vocabulary_path(WORD_VOCABULARY), end_id=2)
     return pack_documents(docs, tokenizer, capacity=4096).withColumn("ids_crc32", F.crc32("ids"))
 
