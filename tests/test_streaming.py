@@ -132,6 +132,22 @@ def test_a_track_with_sparse_fix_ids_is_summed_in_blocks(spark, tmp_path, target
     assert rows_of(totals) == [("u", 1, 60, 0.0, 48)]
 
 
+def test_a_late_fix_takes_only_its_block_and_the_two_beside_it(spark, tmp_path, target):
+    inbox = Inbox(spark, tmp_path, "point_feed")
+    # The late fix has no position, so it takes away the only step that had a length.
+    early = [(n * 8, "u", 1, 0.3 * (n > 50), 0.0, n, at(n), at(n)) for n in range(100)]
+    for rows in (early, [(405, "u", 1, None, None, 60, at(50), at(200))]):
+        inbox.receive(arrow_table(SCHEMAS["point_feed"], rows))
+        job = tracks.track_totals(inbox.stream, block_fixes=4)
+        totals = job.catch_up(target, state_partitions=2)
+    assert rows_of(totals) == [("u", 1, 101, 0.0, 108)]
+
+    state = target.snapshot()
+    taken = tracks.changed_stretches(state, state.read_last_write("track_blocks")).rows
+    before, after = [(False, 50), (False, 51)], [(True, 50), (True, 51), (True, 60)]
+    assert rows_of(taken, "is_current", "first_altitude") == before + after
+
+
 def test_points_count_whether_they_come_before_or_after_their_activity(
     spark, awkward, tmp_path, target
 ):
@@ -205,6 +221,19 @@ def test_a_keyed_table_is_compacted_without_changing_its_rows(spark, target):
         expected[group] = rows
         with target.commit() as commit:
             wanted = frame(spark, "part long, key long, value long", rows)
-            table.replace_groups(commit, frame(spark, "part long", [(group,)]), wanted)
+            groups = frame(spark, "part long", [(group,)])
+            standing = table.read_groups(commit, groups) if step else wanted.limit(0)
+            table.replace_rows(commit, standing, wanted)
         assert rows_of(table.read(commit)) == sorted(sum(expected.values(), []))
         assert len(commit.folders("pairs")) <= 3
+
+
+def test_compaction_spares_a_large_old_write_and_keeps_withdrawals(spark, target):
+    table = KeyedTable("numbers", ["id"], max_writes=3)
+    with target.commit() as first:
+        table.upsert(first, spark.range(50_000))
+    for step in range(4):
+        with target.commit() as commit:
+            table.replace_rows(commit, spark.range(step, step + 1), spark.range(0))
+    assert commit.folders("numbers")[:-2] == first.folders("numbers")
+    assert table.read(commit).selectExpr("min(id)", "count(*)").first() == (4, 49_996)

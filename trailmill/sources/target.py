@@ -136,10 +136,10 @@ class Commit(Snapshot):
         for table, part in parts.items():
             self._parts(table).append(part)
 
-    def truncate(self, tables: Iterable[str]) -> None:
-        """Take all rows out of the tables. Their files stay where they are."""
+    def truncate(self, tables: Iterable[str], n_kept: int = 0) -> None:
+        """Take all but their first ``n_kept`` writes out of the tables. No file is deleted."""
         for table in tables:
-            self._parts(table).clear()
+            del self._parts(table)[n_kept:]
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Make the given rows the whole content of their tables."""

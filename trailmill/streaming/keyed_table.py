@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trailmill.operators.joins import stack
 from trailmill.operators.ranking import first_per_group
+from trailmill.sources.files import SharedPath
 from trailmill.sources.target import Commit, Snapshot
 
 
@@ -16,8 +17,9 @@ class KeyedTable:
     """A table of a target with one current row per key.
 
     A batch writes only the rows that changed, marked with their ``version`` and ``is_withdrawn``.
-    Reading takes each key's newest row. After ``max_writes`` the table is rewritten with just the
-    current rows, which bounds both the files and the versions of any key.
+    Reading takes each key's newest row. After ``max_writes`` the recent ones are merged, which
+    bounds both the files and the versions of any key. An older write is left alone for as long as
+    it is larger than all later ones together.
 
     The first key should rise as time passes. A lookup by it then skips the older files.
     """
@@ -31,20 +33,18 @@ class KeyedTable:
     ) -> DataFrame:
         """Return the current rows. ``narrow`` picks keys before their versions are sorted out."""
         stored = state.read(self.name)
-        changes = narrow(stored).select(stored.columns)
-        if len(state.folders(self.name)) > 1:
-            changes = first_per_group(changes.repartition(*self.keys), self.keys, F.desc("version"))
-        return changes.where(~F.col("is_withdrawn")).drop("version", "is_withdrawn")
+        return self._current(state, narrow(stored).select(stored.columns))
 
     def read_groups(self, state: Snapshot, groups: DataFrame) -> DataFrame:
         """Return the current rows that equal a row of ``groups``, which includes the first key."""
-        oldest = groups.agg(F.min(self.keys[0])).scalar()
+        recent = self.versions_from(state, groups)
+        wanted = recent.join(groups, groups.columns, "left_semi")
+        return self._current(state, wanted.select(recent.columns))
 
-        def narrow(rows: DataFrame) -> DataFrame:
-            recent = rows.where(F.col(self.keys[0]) >= oldest)
-            return recent.join(groups, groups.columns, "left_semi")
-
-        return self.read(state, narrow)
+    def versions_from(self, state: Snapshot, groups: DataFrame) -> DataFrame:
+        """Return all versions of the rows whose first key is at least the lowest in ``groups``."""
+        oldest = groups.agg(F.min(self.keys[0])).scalar()
+        return state.read(self.name).where(F.col(self.keys[0]) >= oldest)
 
     def upsert(self, commit: Commit, rows: DataFrame) -> DataFrame:
         """Insert or replace rows, and return them as read back, so they are computed only once."""
@@ -53,24 +53,34 @@ class KeyedTable:
 
     def replace_rows(self, commit: Commit, standing: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of some ``standing`` ones, withdrawing the keys that are gone."""
-        # A row that is both standing and wanted cancels out, and is not written again.
         both = stack(standing.withColumn("change", F.lit(-1)), rows.withColumn("change", F.lit(1)))
-        net = both.repartition(*self.keys).groupBy(rows.columns).agg(F.sum("change").alias("net"))
+        self.apply_changes(commit, both.select(*rows.columns, "change"))
+
+    def apply_changes(self, commit: Commit, changes: DataFrame) -> None:
+        """Withdraw the rows whose ``change`` is -1 and put in those with 1. Equal ones cancel."""
+        alike = changes.repartition(*self.keys).groupBy(changes.drop("change").columns)
+        net = alike.agg(F.sum("change").alias("net"))
         newest = first_per_group(net.where(F.col("net") != 0), self.keys, F.desc("net"))
         self._write(commit, newest.withColumn("is_withdrawn", F.col("net") < 0).drop("net"))
 
-    def replace_groups(self, commit: Commit, groups: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of some groups."""
-        if commit.folders(self.name):
-            self.replace_rows(commit, self.read_groups(commit, groups), rows)
-        else:
-            self.upsert(commit, rows)
+    def _current(self, state: Snapshot, versions: DataFrame) -> DataFrame:
+        if len(state.folders(self.name)) > 1:
+            versions = self._newest(versions)
+        return versions.where(~F.col("is_withdrawn")).drop("version", "is_withdrawn")
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return first_per_group(versions.repartition(*self.keys), self.keys, F.desc("version"))
 
     def _write(self, commit: Commit, changes: DataFrame) -> None:
-        def stamped(rows: DataFrame, version: int) -> dict[str, DataFrame]:
-            return {self.name: rows.withColumn("version", F.lit(version).cast("long"))}
-
-        if len(commit.folders(self.name)) >= self.max_writes:
-            current = self.read(commit).orderBy(*self.keys)
-            commit.replace(stamped(current.withColumn("is_withdrawn", F.lit(False)), 0))
-        commit.append(stamped(changes, commit.version))
+        if len(folders := commit.folders(self.name)) >= self.max_writes:
+            sizes = [SharedPath(commit.spark, folder).total_bytes() for folder in folders]
+            n_kept = 0
+            while n_kept < len(sizes) - 2 and sizes[n_kept] > sum(sizes[n_kept + 1 :]):
+                n_kept += 1
+            merged = self._newest(commit.spark.read.parquet(*folders[n_kept:]))
+            # A withdrawal must outlast every older version of its row.
+            merged = merged if n_kept else merged.where(~F.col("is_withdrawn"))
+            commit.truncate([self.name], n_kept)
+            commit.append({self.name: merged.orderBy(*self.keys)})
+        version = F.lit(commit.version).cast("long")
+        commit.append({self.name: changes.withColumn("version", version)})

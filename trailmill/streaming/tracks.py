@@ -1,18 +1,20 @@
 """Jobs on the steps of live tracks, where a late fix replaces one step with two.
 
-The state holds a track's fixes in small blocks of consecutive ids. A batch recomputes only the
-blocks it touches, and then joins the summaries of a touched track's blocks at their edges. No task
-ever holds a whole track, even where sparse ids make every fix a block of its own.
+The state holds a track's fixes in small blocks of consecutive ids, and a table has a summary of
+each block. A batch recomputes only the blocks it touches. What that changes lies in the stretch
+from a track's first touched block to its last, and in the steps to the block on either side. So the
+result is worked out for that stretch alone, as it was and as it is, and only the difference is
+applied. No task ever holds a whole track, even where sparse ids make every fix a block of its own.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmill.functions.steps import GAP_MINUTES, is_gap, rise_feet, step_km, step_seconds
-from trailmill.operators.sequences import BLOCK, PairTotals, Sequences, block_of
-from trailmill.sources.target import Commit
+from trailmill.operators.sequences import BLOCK, PairTotals, Sequences, block_of, fits_one_task
+from trailmill.sources.target import Commit, Snapshot
 from trailmill.streaming.job import StreamJob
 from trailmill.streaming.keyed_table import KeyedTable
 
@@ -21,6 +23,9 @@ BLOCK_FIXES = 4_096
 
 _TRACK = ["user_id", "track_id"]
 
+# Distances are added as decimals, so that taking a step back out leaves no rounding behind.
+_TOTAL_TYPES = {"n_fixes": "long", "distance_km": "decimal(38, 18)", "ascent_feet": "long"}
+
 TRACK_TOTALS = KeyedTable("track_totals", _TRACK)
 GAP_ALERTS = KeyedTable("gap_alerts", ["track_id", "fix_id"])
 _BLOCKS = KeyedTable("track_blocks", ["track_id", "user_id", BLOCK])
@@ -36,13 +41,25 @@ def track_totals(fixes: DataFrame, block_fixes: int = BLOCK_FIXES) -> StreamJob:
         row_totals={"n_fixes": (F.sum, F.lit(1))},
     )
 
+    def change(name: str) -> Column:
+        parts = [F.col(name), totals.pair_sums.get(name, F.lit(0))]
+        amount = sum(F.coalesce(part, F.lit(0)) for part in parts).cast(_TOTAL_TYPES[name])
+        return F.when(F.col("is_current"), amount).otherwise(-amount).alias(name)
+
     def write(commit: Commit, batch: DataFrame) -> None:
-        touched = _BLOCKS.upsert(commit, totals.per_block(_fixes_of(batch))).select(*_TRACK)
-        tracks = totals.merge_blocks(_summaries_of(commit, touched))
-        TRACK_TOTALS.upsert(commit, tracks.select(*_TRACK, "n_fixes", *totals.pair_sums))
+        touched = _BLOCKS.upsert(commit, totals.per_block(_fixes_of(batch)))
+        edges = totals.pairs_between_blocks(changed_stretches(commit, touched))
+        amounts = edges.select(*_TRACK, *map(change, _TOTAL_TYPES))
+        if commit.folders(TRACK_TOTALS.name):
+            amounts = amounts.unionByName(TRACK_TOTALS.read_groups(commit, touched.select(*_TRACK)))
+        sums = [F.sum(name).alias(name) for name in _TOTAL_TYPES]
+        TRACK_TOTALS.upsert(commit, amounts.groupBy(*_TRACK).agg(*sums))
+
+    def read(state: Snapshot) -> DataFrame:
+        return TRACK_TOTALS.read(state).withColumn("distance_km", F.expr("double(distance_km)"))
 
     blocks = _in_blocks(fixes, ["fix_id", *totals.values], block_fixes)
-    return StreamJob(blocks, "update", write, TRACK_TOTALS.read)
+    return StreamJob(blocks, "update", write, read)
 
 
 def gap_alerts(
@@ -62,17 +79,40 @@ def gap_alerts(
 
     def write(commit: Commit, batch: DataFrame) -> None:
         summaries = steps.per_block(_fixes_of(batch), F.collect_list(if_gap).alias("inner_gaps"))
-        touched = _BLOCKS.upsert(commit, summaries).select(*_TRACK)
-        edges = steps.pairs_between_blocks(_summaries_of(commit, touched))
-        alerts = edges.select(F.inline(F.array_compact(F.array_append("inner_gaps", if_gap))))
-        GAP_ALERTS.replace_groups(commit, touched, alerts)
+        stretches = changed_stretches(commit, _BLOCKS.upsert(commit, summaries))
+        gaps = F.inline(F.array_compact(F.array_append("inner_gaps", if_gap)))
+        change = F.when(F.col("is_current"), 1).otherwise(-1).alias("change")
+        GAP_ALERTS.apply_changes(commit, steps.pairs_between_blocks(stretches).select(gaps, change))
 
     return StreamJob(_in_blocks(fixes, steps.values, block_fixes), "update", write, GAP_ALERTS.read)
 
 
-def _summaries_of(commit: Commit, tracks: DataFrame) -> Sequences:
-    summaries = _BLOCKS.read_groups(commit, tracks).withColumnRenamed(BLOCK, "id_range")
-    return Sequences.of(summaries, _TRACK, ["id_range"])
+def changed_stretches(state: Snapshot, touched: DataFrame) -> Sequences:
+    """Return the summaries from the block before each track's touched ones to the block after.
+
+    They come twice: as they were, and, marked by ``is_current``, as the latest write left them.
+    All other summaries are discarded where they are read.
+    """
+    extents = touched.groupBy(*_TRACK).agg(F.min(BLOCK).alias("low"), F.max(BLOCK).alias("high"))
+    # All earlier blocks compete for one place, and all later ones for another. The nearest wins.
+    place = F.least(F.greatest(BLOCK, F.col("low") - 1), F.col("high") + 1)
+    priority = F.struct(-F.abs(F.col(BLOCK) - place), "version")
+    summary = F.struct(*touched.drop(*_TRACK, BLOCK).columns)
+    former = F.max_by(summary, F.when(F.col("version") < state.version, priority))
+    both = F.create_map(F.lit(False), former, F.lit(True), F.max_by(summary, priority))
+    rows = (
+        _BLOCKS.versions_from(state, touched)
+        .join(extents, _TRACK)
+        .groupBy(*_TRACK, place.alias("place"))
+        .agg(both.alias("both"))
+        .select(*_TRACK, "place", F.explode("both").alias("is_current", "summary"))
+        .where(F.col("summary").isNotNull())
+        .select(*_TRACK, "place", "is_current", "summary.*")
+    )
+    # The planner overrates a join, so the size of the whole table tells whether any can be long.
+    if fits_one_task(state.read(_BLOCKS.name)):
+        return Sequences(rows, None, _TRACK, ["place"], ["is_current"])
+    return Sequences.of(rows, [*_TRACK, "is_current"], ["place"])
 
 
 def _in_blocks(fixes: DataFrame, values: Sequence[str], block_fixes: int) -> DataFrame:
