@@ -95,6 +95,16 @@ def test_simplifying_does_not_depend_on_the_size_of_a_block(spark, tmp_path):
     assert len(results[0]) <= 1.1 * textbook
 
 
+def test_exact_splitting_keeps_just_the_corners_of_a_long_zigzag(spark, tmp_path):
+    corners = [complex(300 * n, (-1) ** n * (1_000 - n)) for n in range(600)]
+    spots = [a + (b - a) * step / 4 for a, b in zip(corners, corners[1:]) for step in range(4)]
+    degrees = [spot / METRES_PER_DEGREE for spot in [*spots, corners[-1]]]
+    points = [point(n, 1, spot.imag, spot.real) for n, spot in enumerate(degrees)]
+    table = read_table(spark, str(write_tables(tmp_path, trackpoints=points)), TRACKPOINTS)
+    assert rows_of(simplify(table, exact=True), "point_id") == [(4 * n,) for n in range(600)]
+    assert 600 < simplify(table).count() <= 630
+
+
 def test_a_very_long_straight_line_keeps_two_points(spark):
     along = F.col("id") * 1e-5
     line = spark.range(200_000).withColumns({"activity_id": F.lit(1), "lat": along, "lon": along})

@@ -5,6 +5,7 @@ block are split by aggregation across the cluster, and the rest inside tasks. Bo
 rule with the same arithmetic, so the result doesn't depend on the size of a block.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
@@ -28,11 +29,16 @@ METRES_PER_DEGREE = 111_195
 _MOST_LOPSIDED_SPLITS = 24
 
 
-def simplify(trackpoints: DataFrame, tolerance_m: float = TOLERANCE_M) -> DataFrame:
+def simplify(
+    trackpoints: DataFrame, tolerance_m: float = TOLERANCE_M, exact: bool = False
+) -> DataFrame:
     """Keep a few valid positions, such that every other lies within the tolerance of their line.
 
-    Distances are measured in a plane around each activity's first position.
+    Distances are measured in a plane around each activity's first position. Long zigzags are now
+    and then cut in the middle, which may keep a few points too many. With ``exact``, every cut is
+    at the farthest point, and the time for a zigzag grows with the square of its corners.
     """
+    patience = math.inf if exact else _MOST_LOPSIDED_SPLITS
     origin_lat, origin_lon = F.coalesce("origin_lat", "lat"), F.coalesce("origin_lon", "lon")
     east = wrap_longitude(F.col("lon") - origin_lon)
     x = (east * METRES_PER_DEGREE * F.cos(F.radians(origin_lat))).alias("x")
@@ -45,7 +51,7 @@ def simplify(trackpoints: DataFrame, tolerance_m: float = TOLERANCE_M) -> DataFr
     )
 
     def kept_points(pieces: DataFrame) -> DataFrame:
-        kept = pieces.mapInArrow(partial(_simplify_pieces, tolerance=tolerance_m), pieces.schema)
+        kept = pieces.mapInArrow(partial(_simplify_pieces, tolerance_m, patience), pieces.schema)
         return kept.select(F.col("id").alias("point_id"), "activity_id", "lat", "lon")
 
     of_short = kept_points(tracks.short_pieces().select(*values, F.lit(0).alias("n_lopsided")))
@@ -53,7 +59,7 @@ def simplify(trackpoints: DataFrame, tolerance_m: float = TOLERANCE_M) -> DataFr
         return of_short
     points = materialize(tracks.long_pieces().select(*values, "seq"), "long-tracks")
     pieces = (
-        _points_of(_short_segments(points, tolerance_m), points)
+        _points_of(_short_segments(points, tolerance_m, patience), points)
         .withColumn("piece", F.col("first.seq"))
         .select(*points.columns, "n_lopsided")
         .repartition(*PIECE)
@@ -82,7 +88,7 @@ def _points_of(segments: DataFrame, points: DataFrame) -> DataFrame:
     return joined.where(is_inside | F.col("seq").isin(first, last))
 
 
-def _short_segments(points: DataFrame, tolerance: float) -> DataFrame:
+def _short_segments(points: DataFrame, tolerance: float, patience: float) -> DataFrame:
     """Split whole tracks until each segment, ``first`` to ``last``, is straight or fits a block."""
     spot, first, last = F.struct("seq", "x", "y"), F.col("first"), F.col("last")
     span, n_lopsided = last["seq"] - first["seq"], F.col("n_lopsided")
@@ -95,7 +101,7 @@ def _short_segments(points: DataFrame, tolerance: float) -> DataFrame:
     )
     farthest = F.max_by(spot, F.struct(offset, -F.col("seq")))
     middle = F.max(F.when(F.col("seq") == F.shiftright(first["seq"] + last["seq"], 1), spot))
-    cut = F.when(n_lopsided < _MOST_LOPSIDED_SPLITS, farthest).otherwise(middle)
+    cut = F.when(n_lopsided < patience, farthest).otherwise(middle)
 
     def segment(start: Column, end: Column, is_straight: bool = False) -> Column:
         count = F.when(16 * (end["seq"] - start["seq"]) > 15 * span, n_lopsided + 1).otherwise(0)
@@ -122,17 +128,22 @@ def _short_segments(points: DataFrame, tolerance: float) -> DataFrame:
 
 
 def _simplify_pieces(
-    batches: Iterable[pa.RecordBatch], tolerance: float
+    tolerance: float, patience: float, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for points in whole_groups(batches, PIECE):
         x, y, n_lopsided = (points[name].to_numpy() for name in ("x", "y", "n_lopsided"))
         starts = group_starts(points, PIECE)
-        keep = _shape_points(x, y, starts, n_lopsided[starts], tolerance)
+        keep = _shape_points(x, y, starts, n_lopsided[starts], tolerance, patience)
         yield from points.filter(keep).to_batches()
 
 
 def _shape_points(
-    x: np.ndarray, y: np.ndarray, first: np.ndarray, n_lopsided: np.ndarray, tolerance: float
+    x: np.ndarray,
+    y: np.ndarray,
+    first: np.ndarray,
+    n_lopsided: np.ndarray,
+    tolerance: float,
+    patience: float,
 ) -> np.ndarray:
     """Mark the points to keep, splitting all segments of all pieces at once, level by level."""
     last = np.append(first[1:], len(x)) - 1
@@ -148,7 +159,7 @@ def _shape_points(
         largest = np.maximum.reduceat(offsets, starts)
         is_farthest = offsets == np.repeat(largest, sizes)
         farthest = np.minimum.reduceat(np.where(is_farthest, rows, len(x)), starts)
-        cut = np.where(n_lopsided < _MOST_LOPSIDED_SPLITS, farthest, (first + last) // 2)
+        cut = np.where(n_lopsided < patience, farthest, (first + last) // 2)
 
         first, cut, last, n_lopsided = np.stack([first, cut, last, n_lopsided])[
             :, largest > tolerance**2

@@ -59,10 +59,13 @@ def stay_points(
 
 
 def simplify_tracks(
-    spark: SparkSession, data_dir: str, tolerance_m: float = simplify.TOLERANCE_M
+    spark: SparkSession,
+    data_dir: str,
+    tolerance_m: float = simplify.TOLERANCE_M,
+    exact: bool = False,
 ) -> DataFrame:
     """Shrink every track to the few points that keep its shape."""
-    return simplify.simplify(read_table(spark, data_dir, TRACKPOINTS), tolerance_m)
+    return simplify.simplify(read_table(spark, data_dir, TRACKPOINTS), tolerance_m, exact)
 
 
 def overlapping_activities(spark: SparkSession, data_dir: str) -> DataFrame:
