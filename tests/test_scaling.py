@@ -5,14 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from trailmill.analytics import tracks
+from trailmill.analytics import encounters, tracks
 from trailmill.functions.steps import step_km
-from trailmill.operators import pagerank
+from trailmill.operators import pagerank, similarity
 from trailmill.operators.joins import join_lookup, join_salted
 from trailmill.operators.meetings import close_tracks
 from trailmill.operators.paths import edges_near
 from trailmill.operators.sequences import BLOCK, BLOCK_ROWS_SETTING, in_counted_blocks, position
-from trailmill.operators.similarity import may_have_a_partner
 from trailmill.plans import geography, movement, reports
 from trailmill.session import using_settings
 from trailmill.sources.workspace import materialize
@@ -168,8 +167,50 @@ def test_sets_that_only_share_a_trunk_are_dismissed_before_pairing(spark):
     n = F.col("id")
     own = F.sequence(1_000 + F.least(n, F.lit(498)) * 20, 1_011 + F.least(n, F.lit(498)) * 20)
     sets = spark.range(500).withColumn("items", F.concat(F.sequence(F.lit(1), F.lit(20)), own))
-    hopeful = may_have_a_partner(sets, sets.select("id", F.size("items").alias("size")), 0.5)
-    assert sorted(row.id for row in hopeful.collect()) == [498, 499]
+    hopeful = similarity.prefix_items(sets, sets.select("id", F.size("items").alias("size")), 0.5)
+    assert {row.id for row in hopeful.collect()} == {498, 499}
+
+
+def test_sets_on_one_trunk_are_paired_only_through_a_rare_item(spark, monkeypatch):
+    """Each set shares the trunk with all, and one more item with its neighbour."""
+    verify, n_pairs, n = similarity._verified, [], F.col("id")
+
+    def counting(pairs, *others):
+        n_pairs.append(pairs.select("id", "leader").distinct().count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(similarity, "_verified", counting)
+    parts = F.sequence(F.lit(1), F.lit(20)), F.sequence(100 + n * 20, 110 + n * 20)
+    items = F.concat(*parts, F.array(-F.floor(n / 2)))
+    sets = spark.range(1_500).withColumns({"piece": F.lit(0), "items": items})
+    assert similarity.similar_partners(sets, 0.5).isEmpty()
+    assert sum(n_pairs) < 10 * 1_500
+
+
+def test_users_with_copies_of_one_track_are_counted_and_never_paired(spark, monkeypatch):
+    written = []
+
+    def remember(rows, label):
+        written.append(materialize(rows, label))
+        return written[-1]
+
+    monkeypatch.setattr(encounters, "materialize", remember)
+    activities = spark.range(3_000).selectExpr("id", "string(id) AS user_id")
+    # Three crowds stand in a row, so that only the middle one meets both others.
+    points = activities.selectExpr(
+        "id AS activity_id", "id % 3 * 8e-4 AS lat", "0D AS lon", "timestamp_ntz'2008' AS date_time"
+    )
+    groups = encounters.encounter_groups(activities, encounters.find_meetings(activities, points))
+    found = groups.groupBy("group_id", "group_size", "n_contacts").count().collect()
+    assert sorted(found) == [("0", 3_000, 1_999, 2_000), ("0", 3_000, 2_999, 1_000)]
+    assert max(table.count() for table in written) == 3_000
+
+
+def test_sparse_cells_pair_their_boxes_in_one_join(spark):
+    points = spark.range(9).selectExpr("id AS track", "id * 1e-5 AS lat", "0D AS lon", "id AS time")
+    moments = close_tracks(points, points.selectExpr("track", "track AS owner"), 100, 60).moments
+    assert moments._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    assert moments.select("a_shape", "b_shape").distinct().count() == 36
 
 
 def test_pagerank_links_no_node_to_all_others(spark, monkeypatch):

@@ -47,15 +47,30 @@ def pairs_who_met(meetings: Meetings) -> DataFrame:
 
 
 def encounter_groups(activities: DataFrame, meetings: Meetings) -> DataFrame:
-    """Put every user with an activity in the group of all they are linked to by any meetings."""
-    pairs = pairs_who_met(meetings).select("user_a", "user_b")
-    links = materialize(pairs.toDF("src", "dst"), "links")
-    ends = links.select(F.explode(F.array("src", "dst")).alias("user_id"))
-    contacts = ends.groupBy("user_id").agg(F.count("*").alias("n_contacts"))
+    """Put every user with an activity in the group of all they are linked to by any meetings.
+
+    Users with the same shapes have met each other, and all the same others. One delegate is paired
+    for each such class, and counts as its whole size.
+    """
+    shapes = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "shape")) for seed in (1, 2)])
+    users = meetings.owners.groupBy("owner").agg(shapes.alias("shapes"))
+    classes = users.groupBy("shapes").agg(F.min("owner").alias("delegate"), F.count("*").alias("n"))
+    members = materialize(join_lookup(users, classes, "shapes").drop("shapes"), "user-classes")
+    delegates = members.where(F.col("owner") == F.col("delegate")).select("owner", "n")
+
+    among_delegates = meetings._replace(owners=meetings.owners.join(delegates, "owner", "semi"))
+    met = among_delegates.between_owners(meetings.moments.select("a_shape", "b_shape").distinct())
+    pairs = materialize(met.select("a_owner", "b_owner").distinct(), "delegate-pairs")
+    seen = stack(pairs.toDF("delegate", "owner"), pairs.toDF("owner", "delegate"))
+    of_others = seen.join(delegates, "owner").drop("owner")
+    reached = stack(of_others, delegates.toDF("delegate", "n")).groupBy("delegate")
+    contacts = join_lookup(members, reached.agg((F.sum("n") - 1).alias("n_contacts")), "delegate")
+
+    links = pairs.union(members.select("owner", "delegate")).toDF("src", "dst")
     return (
         with_components(users_of(activities), "user_id", links)
         .withColumnsRenamed({"component": "group_id", "component_size": "group_size"})
-        .join(contacts, "user_id", "left")
+        .join(contacts.select(F.col("owner").alias("user_id"), "n_contacts"), "user_id", "left")
         .fillna(0, ["n_contacts"])
     )
 

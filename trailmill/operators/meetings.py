@@ -6,8 +6,9 @@ owner are dropped. Tracks that are copies of each other become one ``shape``. Ow
 their extents within a cell, so nobody's points are ever compared with their own.
 
 The points of a track travel in small boxes, and two owners' boxes are paired in tiles, so a dense
-pair of owners is spread over many tasks. Boxes that are wholly in range need no distances, and in
-the others a point stops at its first partner. Pairs of points never become rows.
+pair of owners is spread over many tasks. A cell with few boxes skips that and pairs them directly.
+Boxes that are wholly in range need no distances, and in the others a point stops at its first
+partner. Pairs of points never become rows.
 """
 
 from collections.abc import Mapping
@@ -39,6 +40,8 @@ _TILE_OWNERS = 256
 # A box has at most so many points, and boxes are paired in tiles of about so many.
 _BOX_POINTS = 128
 _TILE_BOXES = 24
+# A cell with more boxes than this is dense.
+_SPARSE_CELL_BOXES = 96
 
 _POINT = ["lat", "lon", "time"]
 
@@ -194,6 +197,22 @@ def _neighbouring_owners(boxes: DataFrame, ranges: Mapping[str, float]) -> DataF
 
 def _neighbouring_boxes(boxes: DataFrame, ranges: Mapping[str, float]) -> DataFrame:
     """Pair the boxes of different owners that may meet."""
+
+    def directly(sparse: DataFrame) -> DataFrame:
+        sides = [with_prefix(sparse, side, "cell") for side in ("a_", "b_")]
+        pairs = join_fanning_out(*sides, ["cell"])
+        return pairs.where((F.col("a_owner") < F.col("b_owner")) & _may_meet(ranges))
+
+    dense = boxes.groupBy("cell").count().where(F.col("count") > _SPARSE_CELL_BOXES)
+    if dense.isEmpty():
+        return directly(boxes)
+    dense = materialize(dense, "dense-cells")
+    pairs = directly(boxes.join(dense, "cell", "left_anti"))
+    tiled = _in_dense_cells(boxes.join(dense, "cell", "left_semi"), ranges)
+    return pairs.union(tiled.select(pairs.columns))
+
+
+def _in_dense_cells(boxes: DataFrame, ranges: Mapping[str, float]) -> DataFrame:
     owner_pairs = _neighbouring_owners(boxes, ranges)
 
     def in_tiles(own: str, other: str) -> DataFrame:

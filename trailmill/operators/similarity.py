@@ -25,15 +25,14 @@ def similar_partners(pieces: DataFrame, threshold: float, min_size: int = 1) ->
 
     Comparing all members of a bucket would be quadratic in a popular one. Each set is compared
     with one leader per bucket first, which settles nearly all members of a bucket of look-alikes.
-    A prefix filter then dismisses, without loss, sets that merely share a popular part. Those left
-    over meet more and more leaders, and in the end all their bucket mates.
+    The buckets are then divided, without loss, by their members' rarest items, which parts the sets
+    that merely share something popular. Those left over meet more and more leaders, and in the end
+    all with whom they have both a bucket and such an item in common.
     """
     pieces = materialize(pieces, "pieces")
     signatures = materialize(_signatures(pieces).where(F.col("size") >= min_size), "signatures")
     sizes = signatures.select("id", "size")
-    members = signatures.select("id", F.explode("buckets").alias("bucket"))
-    crowds = members.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    members = materialize(join_lookup(members, crowds, "bucket"), "buckets")
+    members = _in_company(signatures.select("id", F.explode("buckets").alias("bucket")))
 
     found, seekers, n_leaders = [], members, 1
     while not seekers.isEmpty():
@@ -42,17 +41,18 @@ def similar_partners(pieces: DataFrame, threshold: float, min_size: int = 1) ->
         unmatched = seekers.join(found[-1], "id", "left_anti")
         seekers = unmatched.where(~_is_searched_in_full(n_leaders))
         if n_leaders == 1 and not seekers.isEmpty():
-            hopeful = materialize(may_have_a_partner(pieces, sizes, threshold), "hopeful")
-            members = members.join(hopeful, "id", "left_semi")
-            seekers = seekers.join(hopeful, "id", "left_semi")
+            unsettled = members.join(seekers.select("bucket").distinct(), "bucket", "left_semi")
+            divided = unsettled.join(prefix_items(pieces, sizes, threshold), "id")
+            members = _in_company(divided.withColumn("bucket", F.xxhash64("bucket", "item")))
+            seekers = members.join(found[-1], "id", "left_anti")
         n_leaders *= _WIDENING
     if not found:
         return members.select("id", F.col("id").alias("partner"), F.lit(1.0).alias("similarity"))
     return first_per_group(stack(*found), ["id"], F.desc("similarity"), "partner")
 
 
-def may_have_a_partner(pieces: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
-    """Return each ``id`` that the prefix filter can't rule out, without pairing any sets.
+def prefix_items(pieces: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
+    """Return each ``id`` with every ``item`` through which it may find a partner.
 
     With the rarest items first, two similar sets share one in the first 1 - t of the larger and
     the first (1 - t) / (1 + t) of the smaller (Xiao et al., "Efficient Similarity Joins for Near
@@ -69,7 +69,13 @@ def may_have_a_partner(pieces: DataFrame, sizes: DataFrame, threshold: float) ->
         F.count("*").alias("n_sets"), F.bool_or("is_early").alias("has_early")
     )
     promising = lists.where((F.col("n_sets") > 1) & F.col("has_early"))
-    return join_lookup(prefixes, promising, "item", "left_semi").select("id").distinct()
+    return join_lookup(prefixes, promising, "item", "left_semi").select("id", "item")
+
+
+def _in_company(members: DataFrame) -> DataFrame:
+    """Keep the members of buckets that have several, and add their number, ``crowd``."""
+    crowds = members.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
+    return materialize(join_lookup(members.select("id", "bucket"), crowds, "bucket"), "buckets")
 
 
 def _signatures(pieces: DataFrame) -> DataFrame:
