@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmill.analytics import corridors, encounters, geojson, maps, networks, places
+from trailmill.analytics import corridors, encounters, geojson, maps, masking, networks, places
 from trailmill.analytics.encounters import MEETING_METRES, MEETING_SECONDS, find_meetings
 from trailmill.analytics.questions import FOCUS_USER, LANDMARK_LAT, LANDMARK_LON
 from trailmill.schemas import ACTIVITIES, TRACKPOINTS
 from trailmill.sources.tables import read_recordings, read_table, read_tables
+from trailmill.sources.target import Target
 from trailmill.sources.workspace import fresh_folder
 
 
@@ -112,3 +113,15 @@ def export_tracks_geojson(
     folder = target or fresh_folder(spark, "geojson")
     geojson.write_features(*read_recordings(spark, data_dir), folder)
     return geojson.read_positions(spark, folder)
+
+
+def publish_masked_tracks(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    radius_m: float = masking.END_RADIUS_M,
+    min_users: int = masking.MIN_USERS,
+) -> DataFrame:
+    """Write a coarse copy of the tracks for sharing, and say why each point is in it or not."""
+    recordings = read_recordings(spark, data_dir)
+    return masking.publish_masked(*recordings, Target(spark, target), radius_m, min_users)

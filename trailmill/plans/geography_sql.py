@@ -263,3 +263,23 @@ EXPORT_TRACKS_GEOJSON = f"""
                AS position_no,
            lon, lat, user_id, transportation_mode, start_date_time, end_date_time
     FROM positions p JOIN activities a ON a.id = activity_id"""
+
+# All columns of ``publish_masked_tracks`` but the track code, which is random.
+MASKING_VERDICTS = f"""
+    WITH {_OWNED},
+    usable AS MATERIALIZED (FROM owned WHERE date_time IS NOT NULL),
+    ends AS MATERIALIZED (
+        FROM usable WINDOW w AS (PARTITION BY activity_id)
+        QUALIFY id = min(id) OVER w OR id = max(id) OVER w),
+    away AS (
+        SELECT id, user_id, {cell("lat", 1000)} AS cell_lat, {cell("lon", 1000)} AS cell_lon,
+               date_trunc('hour', date_time) AS hour_start
+        FROM usable p ANTI JOIN ends e ON e.user_id = p.user_id AND {km("p.", "e.")} * 1000 <= 200),
+    published AS (
+        FROM away QUALIFY count(DISTINCT user_id) OVER (PARTITION BY cell_lat, cell_lon) >= 5)
+    SELECT id AS point_id,
+           CASE WHEN id NOT IN (SELECT id FROM usable) THEN 'unusable'
+                WHEN id NOT IN (SELECT id FROM away) THEN 'near_end'
+                WHEN hour_start IS NULL THEN 'rare_cell' ELSE 'published' END AS verdict,
+           cell_lat, cell_lon, hour_start
+    FROM trackpoints LEFT JOIN published USING (id)"""
