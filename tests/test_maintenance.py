@@ -3,9 +3,10 @@
 from collections import Counter
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.building import NOON, frame, point, rows_of, write_tables
+from tests.building import NOON, at, data_line, frame, point, rows_of, trajectory_file, write_tables
 from tests.comparison import assert_same_rows
 from trailmill.maintenance import databases, deletion, edits, integrity, repair, transfers
 from trailmill.maintenance.duplicates import repeated_recordings
@@ -13,7 +14,7 @@ from trailmill.operators.checksums import fingerprints
 from trailmill.plans import administration, movement, reports, upkeep
 from trailmill.schemas import ACTIVITIES, TRACKPOINTS, USERS
 from trailmill.sources.catalog import Namespace
-from trailmill.sources.jdbc import configured_database
+from trailmill.sources.jdbc import Database, configured_database
 from trailmill.sources.tables import Store, read_store, read_table
 from trailmill.sources.target import Target, TargetNotEmpty
 
@@ -151,6 +152,8 @@ def test_a_drop_respects_references_and_lasts_but_deletes_nothing(spark, tmp_pat
     store = str(write_tables(tmp_path, **tables))
     with pytest.raises(integrity.IntegrityError, match="activities refers to it"):
         administration.drop_tables(spark, store, "trackpoints,gps_users")
+    with pytest.raises(ValueError, match="name the tables"):
+        administration.drop_tables(spark, store)
     assert administration.list_tables(spark, store).count() == 3
 
     for _ in range(2):
@@ -188,3 +191,58 @@ def test_an_exported_store_has_enforced_keys_and_can_be_imported(spark, tmp_path
     assert {table: rows_of(imported.read(table)) for table in kept} == kept
     refused = quarantine.read("rejected_trackpoints")
     assert rows_of(refused, "id", "outcome") == [(3, "activity_rejected")]
+
+
+def test_ids_that_differ_in_trailing_spaces_stay_apart_in_a_database(spark, tmp_path, monkeypatch):
+    rows = {
+        USERS: [("007", True), ("007 ", False), ("007  ", False)],
+        ACTIVITIES: [(1, "007", None, None, None), (2, "007 ", None, None, None)],
+        TRACKPOINTS: [point(1, 1), point(2, 2)],
+    }
+    store = Store(*[frame(spark, *table) for table in rows.items()])
+    with configured_database(spark) as database:
+        outcomes = databases.export_store(store, database, Target(spark))
+        assert rows_of(outcomes, "outcome") == [("exported",)] * 7
+        imported = databases.import_store(database, Target(spark, tmp_path))
+        assert {table: rows_of(imported.read(table)) for table in rows} == rows
+
+        database.execute(spark, """DELETE FROM "User" WHERE "has_labels" """)
+        assert database.count(spark, '"TrackPoint"') == 1
+        # A broken reference can't come from a repeated task, so nothing is read back to try again.
+        monkeypatch.delattr(Database, "read")
+        with pytest.raises(Py4JJavaError, match="foreign key"):
+            database.append('"TrackPoint"', store.trackpoints.where("id = 1"))
+
+
+def test_reconciling_picks_the_candidate_that_fits_best(spark, tmp_path):
+    """Every user delivers fixes at 0, 1, 1, 2 and 3 seconds, and has these activities stored."""
+    stored = {
+        "whole": [[0, 1, 2, 1, 3], [0, 1, 1, 2, 3], [0, 1, 1, 2, 3]],
+        "shuffled": [[0, 1, 1, 3], [3, 2, 1, 1, 0]],
+        "altered": [[0], [0, 1, 2, 2, 3], [0, 1, 2, 3, 3]],
+        "hollow": [[8, 9], []],
+        "absent": [],
+    }
+    lines = [data_line(time=at(second)) for second in (0, 1, 1, 2, 3)]
+    tracks = list(enumerate((user, track) for user in stored for track in stored[user]))
+    delivery = write_tables(
+        tmp_path / "delivery",
+        trajectory_lines=[row for user in stored for row in trajectory_file(user, "a.plt", lines)],
+    )
+    store = write_tables(
+        tmp_path / "store",
+        activities=[(n, user, None, at(0), at(3)) for n, (user, _) in tracks],
+        trackpoints=[
+            point(10 * n + place, n, seconds=second)
+            for n, (_, track) in tracks
+            for place, second in enumerate(track)
+        ],
+    )
+    found = upkeep.reconcile_delivery(spark, str(delivery), str(store))
+    assert rows_of(found.drop("file_name")) == [
+        ("absent", "missing", None, 5, 5, 0),
+        ("altered", "differs", 6, 5, 1, 1),
+        ("hollow", "no_points", 9, 5, 5, 0),
+        ("shuffled", "differs", 4, 5, 0, 0),
+        ("whole", "identical", 1, 5, 0, 0),
+    ]

@@ -22,7 +22,7 @@ def repeated_recordings(activities: DataFrame, trackpoints: DataFrame) -> DataFr
     and digested. Copies are then grouped by digest, never compared in pairs.
     """
     suspects = materialize(_sharing_a_checksum(trackpoints), "suspects")
-    digests = _digests(tracks_of(trackpoints).join(suspects))
+    digests = track_digests(tracks_of(trackpoints).join(suspects))
     recordings = materialize(digests.join(owners_of(activities), "activity_id"), "digests")
 
     content = ["n_points", "digest"]
@@ -54,8 +54,8 @@ def _sharing_a_checksum(trackpoints: DataFrame) -> DataFrame:
     return join_lookup(checksums, shared, "checksum", "left_semi").select("activity_id")
 
 
-def _digests(tracks: Sequences) -> DataFrame:
-    """Combine the SHA-256 of each point's place and values into 240 bits per activity."""
+def track_digests(tracks: Sequences) -> DataFrame:
+    """Combine the SHA-256 of each point's place and values into 240 bits per track."""
     placed = tracks.with_running(place=position())
     # Adding zero turns -0.0 into 0.0, which it equals.
     values = [F.col("place"), F.col("lat") + 0.0, F.col("lon") + 0.0]
@@ -67,6 +67,6 @@ def _digests(tracks: Sequences) -> DataFrame:
     ]
     return (
         placed.rows.withColumn("sha", F.sha2(text, 256))
-        .groupBy("activity_id")
+        .groupBy(*tracks.keys)
         .agg(F.count("*").alias("n_points"), F.array(*map(F.bit_xor, words)).alias("digest"))
     )

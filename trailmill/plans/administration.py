@@ -15,6 +15,8 @@ def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_tables(spark: SparkSession, data_dir: str, tables: str = "") -> DataFrame:
     """Drop tables, named with commas between them and children first. No file is deleted."""
+    if not tables:
+        raise ValueError("name the tables to drop")
     store_tables.drop_tables(Target(spark, data_dir), tables.split(","))
     return list_tables(spark, data_dir)
 

@@ -155,3 +155,34 @@ EXPORT_TO_DATABASE = """
                 WHEN NOT (isfinite(lat) AND isfinite(lon) AND isfinite(date_days)) THEN 'not_finite'
                 ELSE 'exported' END
     FROM trackpoints p LEFT JOIN judged ON judged.id = activity_id"""
+
+_FIX = "lat, lon, altitude, date_time"
+
+RECONCILE_DELIVERY = f"""
+    WITH {LOADED},
+    lines AS MATERIALIZED (
+        SELECT activity_id AS file_id, seq, {_FIX},
+               row_number() OVER (PARTITION BY activity_id, {_FIX} ORDER BY seq) AS nth
+        FROM loaded_points),
+    points AS MATERIALIZED (
+        SELECT activity_id, row_number() OVER (PARTITION BY activity_id ORDER BY id) - 1 AS seq,
+               {_FIX}, row_number() OVER (PARTITION BY activity_id, {_FIX} ORDER BY id) AS nth
+        FROM trackpoints),
+    matches AS (
+        SELECT file_id, activity_id, count(*) AS n, count(*) FILTER (l.seq = p.seq) AS n_in_place
+        FROM lines l JOIN points p USING ({_FIX}, nth) GROUP BY ALL),
+    compared AS (
+        SELECT f.user_id, file_name, a.id, n_points AS n_lines, coalesce(n, 0) AS n_matched,
+               coalesce(n_in_place, 0) AS n_in_place,
+               (SELECT count(*) FROM points WHERE points.activity_id = a.id) AS n_stored
+        FROM loaded f LEFT JOIN activities a USING (user_id, start_date_time, end_date_time)
+        LEFT JOIN matches m ON m.file_id = f.activity_id AND m.activity_id = a.id)
+    SELECT user_id, file_name,
+           CASE WHEN id IS NULL THEN 'missing' WHEN n_stored = 0 THEN 'no_points'
+                WHEN n_in_place = greatest(n_lines, n_stored) THEN 'identical'
+                ELSE 'differs' END AS status,
+           id AS activity_id, n_lines,
+           n_lines - n_matched AS n_lost, n_stored - n_matched AS n_extra
+    FROM compared
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, file_name ORDER BY status <> 'identical', n_lost + n_extra, id) = 1"""
