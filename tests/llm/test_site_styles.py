@@ -113,6 +113,7 @@ def test_an_empty_table_gives_no_rows(spark, small_blocks):
     "html, blocks",
     [
         ("a &amp;amp; &#233;&#x1F642;&nbsp;\n b &am", ["a &amp; é🙂 b &am"]),
+        pytest.param(f"&#{'9' * 5000};&#{'0' * 5000}65;", ["\ufffdA"], id="long references"),
         ("<p>un<b>bro</b>ken<br>line<p><b>open<P>last", ["unbroken line", "open", "last"]),
         ('<script>a = "</p>"</SCRIPT ><style>p{}</style><title>t</title>x<!-- <p>y -->z', ["xz"]),
         ('<div title="a > b">1 < 2<hr>3 <x</div>', ["1 < 2", "3"]),

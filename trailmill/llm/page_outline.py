@@ -54,6 +54,8 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Python refuses to read a number of thousands of digits, and eight are beyond Unicode already.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?![^\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 
 
@@ -82,7 +84,7 @@ class Outline:
         self._pieces, self._n_link_chars, self._in_link = [], 0, False
         for text, is_end, tag, attributes in _tokens(html):
             if text and self._open[-1][1]:
-                self._pieces.append(unescape(text))
+                self._pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
                 self._n_link_chars += self._in_link * len(text)
             if tag == "a":
                 self._in_link = not is_end and "href" in attributes.lower()
@@ -144,7 +146,7 @@ class Outline:
 
 def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
     """Yield the text before each tag, whether it is an end tag, its name and its attributes."""
-    position = int(html.startswith("﻿"))
+    position = int(html.startswith("\N{BYTE ORDER MARK}"))
     while found := _MARKUP.search(html, position):
         slash, tag, attributes = found.groups("")
         yield html[position : found.start()], bool(slash), (tag := tag.lower()), attributes
