@@ -81,8 +81,7 @@ def candidate_lists(sets: DataFrame, share: Fraction, boundary: int | None = Non
 
 def cheapest_boundary(sets: DataFrame) -> int:
     """Choose the longest light ``prefix``, to pay the least ``subset_cost`` and ``scan_cost``."""
-    size = F.size("prefix")
-    by_size = sets.where(size <= _LARGEST_LIGHT_PREFIX).groupBy(size)
+    by_size = sets.where(F.size("prefix") <= _LARGEST_LIGHT_PREFIX).groupBy(F.size("prefix"))
     cost, costs = 0, [(0, 0)]
     for size, extra in sorted(by_size.agg(F.sum(F.expr("subset_cost - scan_cost"))).collect()):
         cost += extra

@@ -203,8 +203,10 @@ class _Tile:
         self._keep_best(np.stack([query[is_good], vec_ids[is_good], totals[is_good]]))
 
     def _keep_best(self, found: np.ndarray) -> None:
-        query, vec_ids, scores = entries = np.concatenate([self._best, found], axis=1)
-        query, _, scores = entries = entries[:, np.lexsort((vec_ids, -scores, query))]
+        entries = np.concatenate([self._best, found], axis=1)
+        query, vec_ids, scores = entries
+        entries = entries[:, np.lexsort((vec_ids, -scores, query))]
+        query, _, scores = entries
         ranks = np.arange(1, len(query) + 1) - np.searchsorted(query, query)
         self._best = entries[:, ranks <= self._k]
         self._cutoffs[query[ranks == self._k]] = scores[ranks == self._k]
