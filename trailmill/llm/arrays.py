@@ -90,3 +90,28 @@ class Distinct:
     def totals(self, amounts: np.ndarray) -> np.ndarray:
         """Add up, for each value, the amounts at its positions."""
         return np.add.reduceat(amounts[self._order], self._starts)
+
+
+class HashDirectory:
+    """Finds 64-bit hashes among ascending ``values``, of which there must be at least one.
+
+    Hashes are spread evenly, so their leading bits tell where to look, to within a step or two.
+    """
+
+    def __init__(self, values: np.ndarray):
+        n_bits = len(values).bit_length()
+        self.values, self._shift = values, 64 - n_bits
+        sizes = np.bincount(self._slots(values[:-1]), minlength=1 << n_bits)
+        self._slot_starts = offsets_of(sizes)
+
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """Return where each hash is among the values, or -1 if it is not."""
+        places = self._slot_starts[self._slots(hashes)]
+        behind = np.flatnonzero(self.values[places] < hashes)
+        while len(behind := behind[places[behind] < len(self.values) - 1]):
+            places[behind] += 1
+            behind = behind[self.values[places[behind]] < hashes[behind]]
+        return np.where(self.values[places] == hashes, places, -1)
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> self._shift).view(np.int64)

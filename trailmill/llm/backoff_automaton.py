@@ -9,9 +9,8 @@ Algorithms for Constructing Statistical Language Models", ACL 2003).
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 
-from trailmill.llm.arrays import Distinct
+from trailmill.llm.arrays import Distinct, HashDirectory
 from trailmill.llm.words import extend
 
 # The hashes of the empty n-gram, and of the token that ends a text and is the next one's history.
@@ -83,7 +82,7 @@ class BackoffAutomaton:
             probability[state] = discounted + backoff[history] * probability[suffix]
             self._failure_targets[state] = suffix
 
-        self._hashes, self._is_state = pd.Index(grams.values), counts > 0
+        self._hashes, self._is_state = HashDirectory(grams.values), counts > 0
         self._arc_weights, self._failure_weights = np.log10(probability), np.log10(backoff)
         # A state without arcs would fail over at no cost, so arcs into it lead on directly.
         self._landings = np.where(n_arcs > 0, np.arange(len(counts)), self._failure_targets)
@@ -112,7 +111,7 @@ class BackoffAutomaton:
         weights, lanes = np.zeros(len(states)), np.arange(len(states))
         while len(lanes):
             here = states[lanes]
-            target = self._hashes.get_indexer(extend(self._hashes.values[here], labels[lanes]))
+            target = self._hashes.places(extend(self._hashes.values[here], labels[lanes]))
             target[(target < 0) | ~self._is_state[target]] = _ROOT
             arrives = (target != _ROOT) | (here == _ROOT)
             passed = np.where(arrives, self._arc_weights[target], self._failure_weights[here])
