@@ -1,20 +1,30 @@
 """The array helpers and parcels against plain Python."""
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from trailmill.llm.arrays import HashDirectory
+from trailmill.llm.arrays import Distinct
 from trailmill.llm.parcels import pack, unpack
 
 NUMBERS = st.integers(0, 2**64 - 1)
 
 
-@given(st.sets(NUMBERS, min_size=1).map(sorted), st.lists(NUMBERS))
-def test_a_directory_finds_exactly_the_hashes_it_has(values, others):
-    wanted = [*others, *values, 0, 2**64 - 1]
-    found = HashDirectory(np.array(values, np.uint64)).places(np.array(wanted, np.uint64))
-    assert found.tolist() == [values.index(one) if one in values else -1 for one in wanted]
+@given(st.lists(NUMBERS | st.integers(2**64 - 4, 2**64 - 1) | st.integers(0, 3)))
+def test_distinct_hashes_keep_their_counts_and_places(hashes):
+    distinct, values = Distinct(np.array(hashes, np.uint64)), sorted(set(hashes))
+    assert distinct.values.tolist() == values
+    assert distinct.counts.tolist() == [hashes.count(value) for value in values]
+    assert distinct.firsts.tolist() == [hashes.index(value) for value in values]
+    assert distinct.codes.tolist() == [values.index(value) for value in hashes]
+    assert distinct.spread(distinct.values).tolist() == hashes
+
+
+@pytest.mark.parametrize("dtype", ["u1", "<i4", ">u4", "<i8", ">u8"])
+def test_a_parcel_takes_whole_numbers_of_any_type(dtype):
+    numbers = np.array([0, 1, 200, np.iinfo(dtype).max], dtype)
+    assert unpack(pack([numbers], np.array([0, 1, 4])))[0].tolist() == [numbers.tolist()]
 
 
 @given(st.lists(st.lists(st.tuples(NUMBERS, NUMBERS), min_size=1), min_size=1))

@@ -4,9 +4,10 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import LOOKALIKES, documents, edited, lowered, mixed_rows, prose, words_of
-from trailmill.llm.language_model import score_texts, train_language_model
+from trailmill.llm.language_model import score_texts, train_and_score, train_language_model
 
 END = None
 
@@ -53,17 +54,20 @@ def in_order(rows) -> list:
     return sorted(map(tuple, rows), key=lambda row: (str(row[:4]), round(row[4], 6)))
 
 
+def assert_scores(scores, formula: Formula, rows: list) -> None:
+    expected = in_order(formula.row(*row) for row in rows)
+    for got, wanted in zip(in_order(scores.collect()), expected, strict=True):
+        assert got[:4] == wanted[:4]
+        assert got[4:] == pytest.approx(wanted[4:], rel=1e-9)
+
+
 def assert_equals_the_formula(spark, training: list, rows: list, order: int, n_passes: int) -> int:
     """Train and score, and return the number of the model's shards."""
     model = train_language_model(documents(spark, training), order)
     formula = Formula([text for _, text in training], order)
     assert dict(enumerate(model.sizes, 1)) == Counter(map(len, formula.counts))
 
-    found = score_texts(documents(spark, rows), model, n_passes).collect()
-    expected = in_order(formula.row(*row) for row in rows)
-    for got, wanted in zip(in_order(found), expected, strict=True):
-        assert got[:4] == wanted[:4]
-        assert got[4:] == pytest.approx(wanted[4:], rel=1e-9)
+    assert_scores(score_texts(documents(spark, rows), model, n_passes), formula, rows)
     return model.n_shards
 
 
@@ -79,6 +83,15 @@ def test_a_tiny_model_scores_a_far_larger_corpus(spark, small_blocks):
     assert assert_equals_the_formula(spark, training, mixed_rows(), order=3, n_passes=1) == 1
 
 
+@pytest.mark.parametrize("order, remainders", [(3, [0, 1]), (1, [])])
+def test_training_and_scoring_in_one_job(spark, small_blocks, order, remainders):
+    rows = [*mixed_rows(), (None, "a null id makes the condition null")]
+    training = [text for n, text in rows if n is not None and n % 3 in remainders]
+    is_training = F.pmod("doc_id", F.lit(3)).isin(remainders)
+    scores = train_and_score(documents(spark, rows), is_training, order, n_passes=1)
+    assert_scores(scores, Formula(training, order), rows)
+
+
 def test_the_model_is_read_without_a_shuffle(spark, small_blocks):
     model = train_language_model(documents(spark, mixed_rows()), order=2)
     plan = model.states.groupBy("address").count()._jdf.queryExecution().executedPlan()

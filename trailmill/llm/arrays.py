@@ -1,13 +1,34 @@
 """Small conversions between Arrow batches and NumPy arrays, for use inside tasks."""
 
-from collections.abc import Iterable, Iterator
-from functools import cached_property
+import inspect
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, wraps
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def on_small_pages(task: Callable) -> Callable:
+    """Run a function as if ``NUMPY_MADVISE_HUGEPAGE`` were 0.
+
+    NumPy asks for fresh huge pages for every large array. For one that lives a few milliseconds,
+    getting them can cost more than all the work on it, above all in a virtual machine.
+    """
+
+    @wraps(task)
+    def run(*arguments):
+        before = np._core.multiarray._set_madvise_hugepage(False)
+        try:
+            return task(*arguments)
+        finally:
+            np._core.multiarray._set_madvise_hugepage(before)
+
+    # Spark counts the parameters to decide whether to pass a group's key.
+    run.__signature__ = inspect.signature(task)
+    return run
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``n_bytes`` of ``text`` and one more row."""
     for batch in batches:
@@ -59,11 +80,14 @@ class Distinct:
         # ride in the lowest bits, and a second sort mends the few places where those bits mattered.
         position_bits = len(hashes).bit_length()
         unused_bits = 64 - int(hashes.max(initial=1)).bit_length()
-        tagged = hashes << unused_bits >> position_bits << position_bits
+        position_mask = np.uint64((1 << position_bits) - 1)
+        tagged = hashes << unused_bits
+        tagged &= ~position_mask
         tagged |= np.arange(len(hashes), dtype=np.uint64)
         tagged.sort()
-        order = (tagged & (1 << position_bits) - 1).view(np.int64)
-        ascending = hashes[order]
+        tagged &= position_mask
+        order = tagged.view(np.int64)
+        ascending = hashes.take(order)
         if (ascending[1:] < ascending[:-1]).any():
             mended = np.argsort(ascending, kind="stable")
             order, ascending = order[mended], ascending[mended]
@@ -83,35 +107,14 @@ class Distinct:
     @cached_property
     def codes(self) -> np.ndarray:
         """Which value is at each position."""
-        codes = np.empty(len(self._order), dtype=np.int64)
-        codes[self._order] = np.repeat(np.arange(len(self.values)), self.counts)
-        return codes
+        return self.spread(np.arange(len(self.values)))
+
+    def spread(self, per_value: np.ndarray) -> np.ndarray:
+        """Give each position what belongs to its value."""
+        spread = np.empty(len(self._order), dtype=per_value.dtype)
+        spread[self._order] = np.repeat(per_value, self.counts)
+        return spread
 
     def totals(self, amounts: np.ndarray) -> np.ndarray:
         """Add up, for each value, the amounts at its positions."""
         return np.add.reduceat(amounts[self._order], self._starts)
-
-
-class HashDirectory:
-    """Finds 64-bit hashes among ascending ``values``, of which there must be at least one.
-
-    Hashes are spread evenly, so their leading bits tell where to look, to within a step or two.
-    """
-
-    def __init__(self, values: np.ndarray):
-        n_bits = len(values).bit_length()
-        self.values, self._shift = values, 64 - n_bits
-        sizes = np.bincount(self._slots(values[:-1]), minlength=1 << n_bits)
-        self._slot_starts = offsets_of(sizes)
-
-    def places(self, hashes: np.ndarray) -> np.ndarray:
-        """Return where each hash is among the values, or -1 if it is not."""
-        places = self._slot_starts[self._slots(hashes)]
-        behind = np.flatnonzero(self.values[places] < hashes)
-        while len(behind := behind[places[behind] < len(self.values) - 1]):
-            places[behind] += 1
-            behind = behind[self.values[places[behind]] < hashes[behind]]
-        return np.where(self.values[places] == hashes, places, -1)
-
-    def _slots(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> self._shift).view(np.int64)

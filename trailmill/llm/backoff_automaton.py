@@ -10,17 +10,17 @@ from typing import NamedTuple
 
 import numpy as np
 
-from trailmill.llm.arrays import Distinct, HashDirectory
+from trailmill.llm.arrays import Distinct
 from trailmill.llm.words import extend
 
 # The hashes of the empty n-gram, and of the token that ends a text and is the next one's history.
 EMPTY = np.uint64(0)
 END = np.uint64(0x2545F4914F6CDD1D)
 
-# States are numbered in the order of their hashes, so that of the empty n-gram comes first.
+# The state of the empty n-gram, which also stands for every n-gram that the model lacks.
 _ROOT = 0
 
-_LANE_TOKENS = 64
+_MOST_LANES = 2048
 
 
 class Smoothing(NamedTuple):
@@ -39,19 +39,20 @@ def n_grams(tokens: np.ndarray, order: int) -> np.ndarray:
 
     It is ``EMPTY`` where it would reach back beyond the end token of the text before.
     """
-    grams = np.empty((order, len(tokens)), dtype=np.uint64)
-    grams[0] = tokens
+    return reachable(tokens, order)[1:].reshape(order, -1)
+
+
+def reachable(tokens: np.ndarray, order: int) -> np.ndarray:
+    """List the empty n-gram, and then all ``n_grams`` of a stream, row after row."""
+    listed = np.empty(1 + order * len(tokens), dtype=np.uint64)
+    grams = listed[1:].reshape(order, -1)
+    listed[0], grams[0] = EMPTY, tokens
     for row in range(1, order):
         histories = np.roll(grams[row - 1], 1)
         grams[row] = extend(histories, tokens)
         if row > 1:
             grams[row, (histories == EMPTY) | np.roll(tokens == END, 1)] = EMPTY
-    return grams
-
-
-def reachable(tokens: np.ndarray, order: int) -> np.ndarray:
-    """List all ``n_grams`` of a stream, row after row, and then the empty one."""
-    return np.append(n_grams(tokens, order), EMPTY)
+    return listed
 
 
 class BackoffAutomaton:
@@ -60,62 +61,83 @@ class BackoffAutomaton:
     ``counts`` and ``n_arcs`` say, for each distinct one of the stream's ``reachable`` n-grams, how
     often the training texts have it, and how many different tokens follow it there. A hash doesn't
     reveal an n-gram's history and suffix, so those are read off its first place in the stream.
+
+    States are numbered by length and then by that place, so a walk reads memory nearly in order.
     """
 
     def __init__(
         self, grams: Distinct, counts: np.ndarray, n_arcs: np.ndarray, smoothing: Smoothing
     ):
-        self._order = len(smoothing.discounts) + 1
-        ending_at = grams.codes[:-1].reshape(self._order, -1)
-        rows, places = np.divmod(grams.firsts, ending_at.shape[1])
-
+        order = len(smoothing.discounts) + 1
+        firsts, state_of_gram = _number_states(grams.firsts, counts > 0)
+        # From a state of n tokens, the arc for a place's token leads to ``_targets[n, place]``.
+        self._targets = grams.spread(state_of_gram)[1:].reshape(order, -1)
+        n_places, n_states = self._targets.shape[1], len(firsts)
+        first_states = np.searchsorted(firsts, 1 + n_places * np.arange(order + 1))
+        lengths = np.arange(order + 1, dtype=np.min_scalar_type(order))
+        self._lengths = np.repeat(lengths, np.diff(first_states, prepend=0))
+
+        seen, arcs = np.zeros(n_states), np.zeros(n_states)
+        seen[state_of_gram], arcs[state_of_gram] = counts, n_arcs
         # No text has the empty n-gram, so the arc from the root to itself suits unknown words.
-        probability = (counts + 1) / (smoothing.n_tokens + smoothing.n_types + 1)
-        backoff = np.ones(len(counts))
-        self._failure_targets = np.full(len(counts), _ROOT)
+        probability = (seen + 1) / (smoothing.n_tokens + smoothing.n_types + 1)
+        backoff, has_arcs = np.ones(n_states), arcs > 0
+        self._failure_targets = np.full(n_states, _ROOT, dtype=state_of_gram.dtype)
         for row, discount in enumerate(smoothing.discounts, 1):
-            histories = np.flatnonzero((rows == row - 1) & (n_arcs > 0))
-            backoff[histories] = discount * n_arcs[histories] / counts[histories]
-            state = np.flatnonzero((rows == row) & (counts > 0))
-            history, suffix = (ending_at[row - 1][places[state] - back] for back in (1, 0))
-            discounted = (counts[state] - discount) / counts[history]
-            probability[state] = discounted + backoff[history] * probability[suffix]
-            self._failure_targets[state] = suffix
-
-        self._hashes, self._is_state = HashDirectory(grams.values), counts > 0
-        self._arc_weights, self._failure_weights = np.log10(probability), np.log10(backoff)
-        # A state without arcs would fail over at no cost, so arcs into it lead on directly.
-        self._landings = np.where(n_arcs > 0, np.arange(len(counts)), self._failure_targets)
-        self._word_states = ending_at[0]
+            shorter, states = (slice(*first_states[n : n + 2]) for n in (row - 1, row))
+            freed = discount * arcs[shorter]
+            np.divide(freed, seen[shorter], out=backoff[shorter], where=has_arcs[shorter])
+            places = firsts[states] - (1 + row * n_places)
+            history, suffix = (self._targets[row - 1].take(places - back) for back in (1, 0))
+            probability[states] = (seen[states] - discount) / seen[history]
+            probability[states] += backoff[history] * probability[suffix]
+            self._failure_targets[states] = suffix
+
+        self._arc_weights = np.log10(probability, out=probability)
+        self._failure_weights = np.log10(backoff, out=backoff)
+        self._has_arcs = has_arcs
 
     def without_context(self) -> tuple[np.ndarray, np.ndarray]:
         """Tell whether each token of the stream is known, and what its arc from the root weighs."""
-        return self._is_state[self._word_states], self._arc_weights[self._word_states]
+        return self._targets[0] != _ROOT, self._arc_weights[self._targets[0]]
 
-    def walk(self, tokens: np.ndarray) -> np.ndarray:
+    def walk(self) -> np.ndarray:
         """Read the tokens from left to right and return the weight gathered on the way to each.
 
         The stream is cut into lanes that advance side by side. A state depends on only the last few
-        tokens, so a lane finds the one it starts in by first reading those.
+        tokens, so a lane finds the one it starts in by first reading those. For the first lane they
+        are the stream's last, which close with an end token.
         """
-        lead_in = self._order - 1
-        padded = np.pad(tokens, (lead_in, -len(tokens) % _LANE_TOKENS), constant_values=END)
-        lanes = np.lib.stride_tricks.sliding_window_view(padded, lead_in + _LANE_TOKENS)
-        steps = np.ascontiguousarray(lanes[::_LANE_TOKENS].T)
-        states = np.full(steps.shape[1], _ROOT)
-        weights = np.array([self._advance(states, labels) for labels in steps])
-        return weights[lead_in:].T.ravel()[: len(tokens)]
-
-    def _advance(self, states: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        order, n_places = self._targets.shape
+        # Lanes of an odd length don't compete for the same lines of the processor's cache.
+        lane_tokens = -(-n_places // _MOST_LANES) | 1
+        starts = np.arange(0, n_places, lane_tokens)
+        states = np.full(len(starts), _ROOT)
+        steps = range(1 - order, lane_tokens)
+        weights = [self._advance(states, (starts + step) % n_places) for step in steps]
+        return np.array(weights[order - 1 :]).T.ravel()[:n_places]
+
+    def _advance(self, states: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Move each lane's state, in place, over its next token; return the weights passed."""
         weights, lanes = np.zeros(len(states)), np.arange(len(states))
         while len(lanes):
             here = states[lanes]
-            target = self._hashes.places(extend(self._hashes.values[here], labels[lanes]))
-            target[(target < 0) | ~self._is_state[target]] = _ROOT
+            target = self._targets[self._lengths[here], places[lanes]].astype(np.int64)
             arrives = (target != _ROOT) | (here == _ROOT)
             passed = np.where(arrives, self._arc_weights[target], self._failure_weights[here])
             weights[lanes] += passed
-            states[lanes] = np.where(arrives, self._landings[target], self._failure_targets[here])
+            # A state without arcs would fail over at no cost, so arcs into it lead on directly.
+            reached = np.where(arrives, target, here)
+            stays = arrives & self._has_arcs[target]
+            states[lanes] = np.where(stays, reached, self._failure_targets[reached])
             lanes = lanes[~arrives]
         return weights
+
+
+def _number_states(firsts: np.ndarray, is_known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return where the root and each known n-gram are first listed, and every n-gram's state."""
+    known_firsts = np.where(is_known, firsts, _ROOT)
+    is_state = np.zeros(known_firsts.max() + 1, dtype=bool)
+    is_state[known_firsts] = True
+    numbers = np.cumsum(is_state, dtype=np.min_scalar_type(len(is_state)))
+    return np.flatnonzero(is_state), numbers.take(known_firsts) - 1

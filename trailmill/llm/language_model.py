@@ -18,16 +18,17 @@ a backoff automaton, and walks it left to right.
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailmill.llm.arrays import Distinct, run_starts
+from trailmill.llm.arrays import Distinct, on_small_pages, run_starts
 from trailmill.llm.backoff_automaton import (
     EMPTY,
     END,
@@ -36,14 +37,14 @@ from trailmill.llm.backoff_automaton import (
     n_grams,
     reachable,
 )
-from trailmill.llm.corpus import Blocks, count_blocks, finish_step, texts_of
+from trailmill.llm.corpus import Blocks, count_blocks, finish_step, whole_text
 from trailmill.llm.exchange import PARCELS, Exchange, Inbox, bring_back, parcel_rows, read_answers
 from trailmill.llm.parcels import pack, pack_keyed, unpack, unpack_keyed
 from trailmill.llm.words import Words, new_hash_key
 from trailmill.operators.joins import stack
 from trailmill.sources.workspace import Buckets, release
 
-_TOKEN_BLOCKS = "block long, doc_ids array<long>, vocabulary binary, codes binary"
+_TOKEN_BLOCKS = "block long, doc_ids array<long>, vocabulary binary, codes binary, n_training long"
 _TALLIES = ("n_types", "n_tokens", "n_once", "n_twice")
 _STATES = ", ".join([PARCELS, *[f"{name} long" for name in _TALLIES]])
 _SCORES = (
@@ -75,16 +76,48 @@ def train_language_model(docs: DataFrame, order: int = 3) -> NGramModel:
     Every row counts, also a repeated one. A null or empty text is just the end token, and other
     columns are ignored. The model of an empty table gives every token the probability 1.
     """
+    hash_key = new_hash_key()
+    with _token_blocks(docs, hash_key, F.lit(True)) as blocks:
+        return _train(blocks, hash_key, order)
+
+
+def score_texts(docs: DataFrame, model: NGramModel, n_passes: int = 4) -> DataFrame:
+    """Return each text's log10 probability under the model, ``score``, with its ``doc_id``.
+
+    Further columns are ``n_tokens``, the ``n_known`` of them that occur in the training texts, the
+    ``train_tokens`` of the model, and the ``unigram_score`` that ignores all context. The texts are
+    scored in ``n_passes``, each of which frees its shuffle files for the next.
+
+    Every row gets a result, also a repeated one or one with a null id. A null or empty text is just
+    the end token, a text of any length is scored whole, other columns are ignored, and an empty
+    table gives no rows.
+    """
+    with _token_blocks(docs, model.hash_key, F.lit(False)) as blocks:
+        return _score_blocks(blocks, model, n_passes)
+
+
+def train_and_score(
+    docs: DataFrame, is_training: Column, order: int = 3, n_passes: int = 4
+) -> DataFrame:
+    """Return ``score_texts`` of all rows, under a model of those where ``is_training`` is true.
+
+    Results and edge cases are those of the two separate steps, but texts are tokenised only once.
+    """
+    hash_key = new_hash_key()
+    with _token_blocks(docs, hash_key, is_training) as blocks:
+        return _score_blocks(blocks, _train(blocks, hash_key, order), n_passes)
+
+
+def _train(blocks: Blocks, hash_key: str, order: int) -> NGramModel:
     if order < 1:
         raise ValueError("the order must be at least 1")
-    spark, hash_key = docs.sparkSession, new_hash_key()
-    blocks = _token_blocks(docs, hash_key)
+    spark, training = blocks.rows.sparkSession, blocks.rows.where(F.col("n_training") > 0)
     exchange = Exchange(spark, blocks.n_blocks, blocks.n_blocks)
-    by_address = _buckets(docs, blocks.n_blocks, "address")
+    by_address = _buckets(training, blocks.n_blocks, "address")
 
     states, tallies, credits = [], [], spark.createDataFrame(parcel_rows([], 0, []))
     for length in range(order, 0, -1):
-        by_block = blocks.rows.groupBy("block").cogroup(credits.groupBy("address"))
+        by_block = training.groupBy("block").cogroup(credits.groupBy("address"))
         hops = exchange.deliver(by_block.applyInArrow(partial(_report, exchange, length), PARCELS))
         by_shard = hops[-1].repartition(*by_address).groupBy("address")
         found = by_shard.applyInArrow(_tally, _STATES)
@@ -98,7 +131,6 @@ def train_language_model(docs: DataFrame, order: int = 3) -> NGramModel:
         states.append(shards.select(F.col("address").alias("address"), "records"))
         sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _TALLIES]
         tallies.insert(0, found.agg(*sums).first())
-    release(blocks.rows)
 
     words, *longer = tallies
     discounts = tuple((n.n_once + 1) / (n.n_once + 2 * n.n_twice + 2) for n in longer)
@@ -107,26 +139,17 @@ def train_language_model(docs: DataFrame, order: int = 3) -> NGramModel:
     return NGramModel(stack(*states), blocks.n_blocks, hash_key, smoothing, sizes)
 
 
-def score_texts(docs: DataFrame, model: NGramModel, n_passes: int = 4) -> DataFrame:
-    """Return each text's log10 probability under the model, ``score``, with its ``doc_id``.
-
-    Further columns are ``n_tokens``, the ``n_known`` of them that occur in the training texts, the
-    ``train_tokens`` of the model, and the ``unigram_score`` that ignores all context. The texts are
-    scored in ``n_passes``, each of which frees its shuffle files for the next.
-
-    Every row gets a result, also a repeated one or one with a null id. A null or empty text is just
-    the end token, a text of any length is scored whole, other columns are ignored, and an empty
-    table gives no rows.
-    """
-    blocks = _token_blocks(docs, model.hash_key)
+def _score_blocks(blocks: Blocks, model: NGramModel, n_passes: int) -> DataFrame:
     if blocks.n_blocks > 2 * n_passes * model.n_shards:
         model = _divide_shards(model, blocks.n_blocks // (n_passes * model.n_shards))
     order, per_pass = len(model.sizes), math.ceil(blocks.n_blocks / n_passes)
-    exchange = Exchange(docs.sparkSession, per_pass, model.n_shards)
+    exchange = Exchange(blocks.rows.sparkSession, per_pass, model.n_shards)
 
     def score_from(first: int) -> DataFrame:
+        @on_small_pages
         def ask(block: pa.Table) -> pa.Table:
-            grams = np.sort(reachable(_tokens(block), order))
+            grams = reachable(_tokens(block), order)
+            grams.sort()
             return exchange.send(block["block"][0].as_py() - first, grams[run_starts(grams)])
 
         in_pass = F.col("block").between(first, first + per_pass - 1)
@@ -138,9 +161,7 @@ def score_texts(docs: DataFrame, model: NGramModel, n_passes: int = 4) -> DataFr
         scores = by_block.cogroup(answers).applyInArrow(partial(_score, model.smoothing), _SCORES)
         return finish_step(scores, "text-scores")
 
-    scored = [score_from(first) for first in range(0, blocks.n_blocks, per_pass)]
-    release(blocks.rows)
-    return stack(*scored)
+    return stack(*[score_from(first) for first in range(0, blocks.n_blocks, per_pass)])
 
 
 def _buckets(table: DataFrame, n_groups: int, column: str) -> Buckets:
@@ -149,19 +170,33 @@ def _buckets(table: DataFrame, n_groups: int, column: str) -> Buckets:
     return Buckets(min(max(n_groups // 4, n_cores), n_groups, most), column)
 
 
-def _token_blocks(docs: DataFrame, hash_key: str) -> Blocks:
-    """Tokenise the texts once, and write each block as one row."""
-    texts, n_blocks = texts_of(docs), count_blocks(docs)
+@contextmanager
+def _token_blocks(docs: DataFrame, hash_key: str, is_training: Column) -> Iterator[Blocks]:
+    """Tokenise the texts into a table with a row per block, for the length of a ``with`` block."""
+    n_blocks = count_blocks(docs)
+    texts = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        whole_text().alias("text"),
+        F.coalesce(is_training, F.lit(False)).alias("is_training"),
+    )
     # Dealing by position spreads even equal rows. The sort fixes it for a task that is run again.
-    placed = texts.sortWithinPartitions(F.xxhash64("doc_id", "text"))
+    placed = texts.sortWithinPartitions(F.xxhash64(*texts.columns))
     block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks))
     by_block = _buckets(docs, n_blocks, "block")
     dealt = placed.withColumn("block", block).repartition(*by_block).groupBy("block")
     rows = dealt.applyInArrow(lambda block: _tokenise(hash_key, block), _TOKEN_BLOCKS)
-    return Blocks(finish_step(rows, "token-blocks", by_block), n_blocks)
+    written = finish_step(rows, "token-blocks", by_block)
+    try:
+        yield Blocks(written, n_blocks)
+    finally:
+        release(written)
 
 
+@on_small_pages
 def _tokenise(hash_key: str, block: pa.Table) -> pa.Table:
+    """The training texts come first, and take up the first ``n_training`` tokens."""
+    block = block.sort_by([("is_training", "descending")])
+    n_training_texts = pc.sum(block["is_training"]).as_py()
     words = Words(pc.ascii_lower(block["text"]))
     codes, vocabulary = words.vocabulary(hash_key)
     codes = np.insert(codes + 1, words.firsts[1:], 0)
@@ -171,6 +206,7 @@ def _tokenise(hash_key: str, block: pa.Table) -> pa.Table:
             "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"].combine_chunks()),
             "vocabulary": [np.append(END, vocabulary).tobytes()],
             "codes": pack([codes], np.array([0, len(codes)])),
+            "n_training": [int(words.firsts[n_training_texts]) + n_training_texts],
         }
     )
 
@@ -181,20 +217,22 @@ def _tokens(block: pa.Table) -> np.ndarray:
     return np.frombuffer(block["vocabulary"][0].as_py(), dtype=np.uint64)[codes.view(np.int64)]
 
 
+@on_small_pages
 def _report(exchange: Exchange, length: int, block: pa.Table, credits: pa.Table) -> pa.Table:
     """Send a block's n-grams of one length, each with its count and the arcs credited here."""
-    grams = n_grams(_tokens(block), length + bool(credits))
+    grams = n_grams(_tokens(block)[: block["n_training"][0].as_py()], length + bool(credits))
     n_arcs = np.zeros(grams.shape[1], dtype=np.int64)
     if credits:
         places = np.flatnonzero(grams[length] != EMPTY)
         is_credited = read_answers(credits)[0] > 0
-        n_arcs[places[Distinct(grams[length, places]).firsts[is_credited]] - 1] = 1
+        n_arcs[places[Distinct(grams[length][places]).firsts[is_credited]] - 1] = 1
     is_whole = grams[length - 1] != EMPTY
-    seen = Distinct(grams[length - 1, is_whole])
+    seen = Distinct(grams[length - 1][is_whole])
     number = block["block"][0].as_py()
     return exchange.send(number, seen.values, seen.counts, seen.totals(n_arcs[is_whole]))
 
 
+@on_small_pages
 def _tally(reports: pa.Table) -> pa.Table:
     inbox = Inbox(reports)
     counts, n_arcs = inbox.totals()
@@ -206,6 +244,7 @@ def _tally(reports: pa.Table) -> pa.Table:
     return row
 
 
+@on_small_pages
 def _credit(reports: pa.Table) -> pa.Table:
     inbox = Inbox(reports)
     return inbox.reply([np.ones_like(inbox.keys)], to_first_only=True)
@@ -230,21 +269,28 @@ def _divide_shards(model: NGramModel, factor: int) -> NGramModel:
     return replace(model, states=finish_step(divided, "n-grams", by_address), n_shards=n_shards)
 
 
+@on_small_pages
 def _look_up(shard: pa.Table, questions: pa.Table) -> pa.Table:
     """Answer with each n-gram's count and number of arcs, both 0 if the model doesn't have it."""
     if not questions:
         return questions
     inbox = Inbox(questions)
     answers = np.zeros((2, len(inbox.keys)), dtype=np.uint64)
-    for parcel in shard["records"].to_pylist():
+    unanswered = np.arange(len(inbox.keys))
+    # An n-gram is in one parcel at most, and the largest leaves the fewest for the others.
+    for parcel in sorted(shard["records"].to_pylist(), key=len, reverse=True):
         (grams, *fields), _ = unpack_keyed([parcel])
-        places = np.searchsorted(grams[:-1], inbox.keys)
-        found = np.flatnonzero(grams[places] == inbox.keys)
+        wanted = inbox.keys[unanswered]
+        places = np.searchsorted(grams[:-1], wanted)
+        is_found = grams[places] == wanted
+        answered, places = unanswered.compress(is_found), places.compress(is_found)
         for answer, field in zip(answers, fields):
-            answer[found] = field[places[found]]
+            answer[answered] = field[places]
+        unanswered = unanswered.compress(~is_found)
     return inbox.reply(answers)
 
 
+@on_small_pages
 def _score(smoothing: Smoothing, block: pa.Table, answers: pa.Table) -> pa.Table:
     tokens = _tokens(block)
     grams = Distinct(reachable(tokens, len(smoothing.discounts) + 1))
@@ -258,6 +304,6 @@ def _score(smoothing: Smoothing, block: pa.Table, answers: pa.Table) -> pa.Table
             "n_known": np.add.reduceat(is_known, firsts),
             "train_tokens": np.full(len(firsts), smoothing.n_tokens),
             "unigram_score": np.add.reduceat(unigram_weights, firsts),
-            "score": np.add.reduceat(automaton.walk(tokens), firsts),
+            "score": np.add.reduceat(automaton.walk(), firsts),
         }
     )

@@ -23,12 +23,13 @@ def pack(fields: Sequence[np.ndarray], offsets: np.ndarray) -> list[bytes]:
     widths = [(int(field.max(initial=1)).bit_length() + 7) // 8 for field in fields]
     planes = np.empty((sum(widths), len(fields[0])), dtype=np.uint8)
     for field, (first, end) in zip(fields, pairwise(offsets_of(widths))):
-        planes[first:end] = field.astype("<u8").view(np.uint8).reshape(-1, 8).T[: end - first]
+        numbers = np.ascontiguousarray(field, dtype=field.dtype.newbyteorder("<"))
+        planes[first:end] = numbers.view(np.uint8).reshape(-1, field.itemsize).T[: end - first]
     layout, codec = bytes([len(widths), *widths]), pa.Codec("zstd")
     return [
         (end - start).to_bytes(_COUNT_BYTES)
         + layout
-        + codec.compress(planes[:, start:end].tobytes(), asbytes=True)
+        + codec.compress(planes[:, start:end].ravel(), asbytes=True)
         for start, end in pairwise(offsets.tolist())
     ]
 
@@ -43,8 +44,10 @@ def unpack(parcels: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         widths = parcel[_COUNT_BYTES + 1 : header_bytes]
         raw = codec.decompress(parcel[header_bytes:], sum(widths) * (end - start), asbytes=True)
         planes = np.frombuffer(raw, dtype=np.uint8).reshape(sum(widths), end - start)
-        for field, width in enumerate(widths):
-            digits[field, start:end, :width], planes = planes[:width].T, planes[width:]
+        # Plane by plane is several times faster than one transposed copy.
+        places = ((field, digit) for field, width in enumerate(widths) for digit in range(width))
+        for (field, digit), plane in zip(places, planes):
+            digits[field, start:end, digit] = plane
     return digits.view("<u8")[:, :, 0], offsets
 
 

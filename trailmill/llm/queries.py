@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trailmill.llm.byte_bpe import ByteBpe, read_ranked_tokens
 from trailmill.llm.corpus import WHITE_SPACE, in_fold, on_all_cores, read_corpus_table, whole_text
-from trailmill.llm.language_model import score_texts, train_language_model
+from trailmill.llm.language_model import train_and_score
 from trailmill.llm.manifest import audit_documents, build_manifest, read_manifest, write_manifest
 from trailmill.llm.near_duplicates import jaccard_join
 from trailmill.llm.packing import pack_documents
@@ -73,7 +73,7 @@ def byte_bpe_round_trip(
 def language_model_scores(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame:
     """Score all documents with an n-gram model, and with its unigrams, holding a seventh out."""
     docs, held_out = _documents(spark, data_dir), in_fold(7, 2)
-    return score_texts(docs, train_language_model(docs.where(~held_out), order)).select(
+    return train_and_score(docs, ~held_out, order).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
