@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailmill.llm.arrays import Distinct, on_small_pages, run_starts
+from trailmill.llm.arrays import Distinct, run_starts
 from trailmill.llm.backoff_automaton import (
     EMPTY,
     END,
@@ -41,6 +41,7 @@ from trailmill.llm.corpus import Blocks, count_blocks, finish_step, whole_text
 from trailmill.llm.exchange import PARCELS, Exchange, Inbox, bring_back, parcel_rows, read_answers
 from trailmill.llm.parcels import pack, pack_keyed, unpack, unpack_keyed
 from trailmill.llm.words import Words, new_hash_key
+from trailmill.llm.worker_memory import reusing_memory
 from trailmill.operators.joins import stack
 from trailmill.sources.workspace import Buckets, release
 
@@ -146,7 +147,7 @@ def _score_blocks(blocks: Blocks, model: NGramModel, n_passes: int) -> DataFrame
     exchange = Exchange(blocks.rows.sparkSession, per_pass, model.n_shards)
 
     def score_from(first: int) -> DataFrame:
-        @on_small_pages
+        @reusing_memory
         def ask(block: pa.Table) -> pa.Table:
             grams = reachable(_tokens(block), order)
             grams.sort()
@@ -192,7 +193,7 @@ def _token_blocks(docs: DataFrame, hash_key: str, is_training: Column) -> Iterat
         release(written)
 
 
-@on_small_pages
+@reusing_memory
 def _tokenise(hash_key: str, block: pa.Table) -> pa.Table:
     """The training texts come first, and take up the first ``n_training`` tokens."""
     block = block.sort_by([("is_training", "descending")])
@@ -217,7 +218,7 @@ def _tokens(block: pa.Table) -> np.ndarray:
     return np.frombuffer(block["vocabulary"][0].as_py(), dtype=np.uint64)[codes.view(np.int64)]
 
 
-@on_small_pages
+@reusing_memory
 def _report(exchange: Exchange, length: int, block: pa.Table, credits: pa.Table) -> pa.Table:
     """Send a block's n-grams of one length, each with its count and the arcs credited here."""
     grams = n_grams(_tokens(block)[: block["n_training"][0].as_py()], length + bool(credits))
@@ -232,7 +233,7 @@ def _report(exchange: Exchange, length: int, block: pa.Table, credits: pa.Table)
     return exchange.send(number, seen.values, seen.counts, seen.totals(n_arcs[is_whole]))
 
 
-@on_small_pages
+@reusing_memory
 def _tally(reports: pa.Table) -> pa.Table:
     inbox = Inbox(reports)
     counts, n_arcs = inbox.totals()
@@ -244,7 +245,7 @@ def _tally(reports: pa.Table) -> pa.Table:
     return row
 
 
-@on_small_pages
+@reusing_memory
 def _credit(reports: pa.Table) -> pa.Table:
     inbox = Inbox(reports)
     return inbox.reply([np.ones_like(inbox.keys)], to_first_only=True)
@@ -269,7 +270,7 @@ def _divide_shards(model: NGramModel, factor: int) -> NGramModel:
     return replace(model, states=finish_step(divided, "n-grams", by_address), n_shards=n_shards)
 
 
-@on_small_pages
+@reusing_memory
 def _look_up(shard: pa.Table, questions: pa.Table) -> pa.Table:
     """Answer with each n-gram's count and number of arcs, both 0 if the model doesn't have it."""
     if not questions:
@@ -290,7 +291,7 @@ def _look_up(shard: pa.Table, questions: pa.Table) -> pa.Table:
     return inbox.reply(answers)
 
 
-@on_small_pages
+@reusing_memory
 def _score(smoothing: Smoothing, block: pa.Table, answers: pa.Table) -> pa.Table:
     tokens = _tokens(block)
     grams = Distinct(reachable(tokens, len(smoothing.discounts) + 1))
