@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from trailmill.analytics import encounters, tracks
+from trailmill.analytics import encounters, masking, tracks
 from trailmill.functions.steps import step_km
 from trailmill.operators import pagerank, similarity
 from trailmill.operators.joins import join_lookup, join_salted
@@ -14,6 +14,7 @@ from trailmill.operators.paths import edges_near
 from trailmill.operators.sequences import BLOCK, BLOCK_ROWS_SETTING, in_counted_blocks, position
 from trailmill.plans import geography, movement, reports
 from trailmill.session import using_settings
+from trailmill.sources.target import Target
 from trailmill.sources.workspace import materialize
 
 # With these, adaptive execution sees a few thousand rows as it would see a few gigabytes.
@@ -224,3 +225,45 @@ def test_pagerank_links_no_node_to_all_others(spark, monkeypatch):
     to_dead_ends = spark.range(500).selectExpr("id AS src", "-1 - id AS dst", "1 AS weight")
     pagerank.pagerank(to_dead_ends, iterations=1)
     assert written["shares"].groupBy("node").count().agg(F.max("count")).first()[0] == 2
+
+
+def masking_steps(points, monkeypatch) -> dict:
+    """Mask the tracks of seven users; return the result and what each step wrote, by its label."""
+    spark, steps = points.sparkSession, {}
+
+    def note_step(rows, label):
+        steps[label] = rows
+        return materialize(rows, label)
+
+    monkeypatch.setattr(masking, "materialize", note_step)
+    activities = spark.range(-1, 1200).withColumn("user_id", F.pmod("id", F.lit(7)).cast("string"))
+    result = masking.publish_masked(activities.hint("broadcast"), points, Target(spark))
+    return steps | {"result": result}
+
+
+def test_masking_shuffles_the_points_once_and_in_narrow_rows(
+    spark, hot_points, monkeypatch, capsys
+):
+    """The few busy cells fit a broadcast here, while the points and the trip ends don't."""
+    timed = hot_points.withColumn("date_time", F.timestamp_add("SECOND", "id", "date_time"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "40k",
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.shuffle.partitions": 2,
+    }
+    with using_settings(spark, settings):
+        for rows in masking_steps(timed, monkeypatch).values():
+            rows.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    shuffled = [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+    assert [columns for columns in shuffled if "id" in columns] == [
+        {"id", "activity_id", "user_id", "zone", "lat", "lon", "hour_start"}
+    ]
+
+
+def test_masking_splits_a_users_crowded_zone(hot_points, monkeypatch):
+    """The hot activity is a parked logger whose fixes stray by about a metre."""
+    spread = F.when(F.col("activity_id") == -1, 1e-5).otherwise(1.0)
+    parked = {axis: 0.5 + F.col(axis) * spread for axis in ("lat", "lon")}
+    steps = masking_steps(hot_points.withColumns(parked), monkeypatch)
+    assert largest_share(steps["marked"]) < 0.1

@@ -25,7 +25,7 @@ from trailmill.functions.steps import is_usable
 from trailmill.operators.joins import stack, with_membership
 from trailmill.operators.sequences import Sequences, block_of, position
 from trailmill.sources.target import Target
-from trailmill.sources.workspace import materialize
+from trailmill.sources.workspace import materialize, measured
 
 MASKED_TRACKS = "masked_tracks"
 END_RADIUS_M = 200.0
@@ -51,27 +51,15 @@ def publish_masked(
     The copy has only a ``track_code``, the cell and the ``hour_start``, and is sorted by those.
     Codes are digests under a key that is drawn for each run and isn't part of the output.
     """
-    points = trackpoints.select("id", "activity_id", "lat", "lon", "date_time")
-    points = with_user(points, activities, "left")
-    is_sound = F.coalesce(is_usable() & F.col("user_id").isNotNull(), F.lit(False))
-    width = 4 * (radius_m + 1)
-    zone = F.xxhash64(*[F.floor(F.col(axis) / width) for axis in AXES])
-    usable = points.where(is_sound).withColumns(in_space()).withColumn("zone", zone)
-
-    ends = materialize(_boxes_of_ends(usable, radius_m, width), "trip-ends")
-    is_near = _is_near_an_end(radius_m)
-    away = usable.join(ends, is_near, "left_anti").withColumns(grid_cell(STREET_DECIMALS))
-    away = materialize(away.select("id", "activity_id", "user_id", "date_time", *CELL), "away")
+    marked = materialize(_mark_near_ends(activities, trackpoints, radius_m), "marked")
+    away = marked.where(~F.col("is_near"))
     cells = away.groupBy(CELL).agg(F.count_distinct("user_id").alias("n_users"))
-    busy = cells.where(F.col("n_users") >= min_users).select(CELL)
+    busy = measured(cells.where(F.col("n_users") >= min_users).select(CELL), "busy-cells")
 
     keyed = F.concat(F.lit(secrets.token_hex(32)), F.col("activity_id").cast("string"))
     shared = {
         "track_code": F.substring(F.sha2(keyed, 256), 1, 32),
-        **{name: F.col(name) for name in CELL},
-        "hour_start": F.timestamp_add(
-            "HOUR", F.hour("date_time"), F.to_date("date_time").cast("timestamp_ntz")
-        ),
+        **{name: F.col(name) for name in (*CELL, "hour_start")},
     }
     verdicts = with_membership(away, busy, "is_busy").select(
         "id",
@@ -83,21 +71,54 @@ def publish_masked(
     target.save(MASKED_TRACKS, published.orderBy(*shared))
 
     withheld = stack(
-        points.where(~is_sound).select("id", F.lit("unusable").alias("verdict")),
-        usable.join(ends, is_near, "left_semi").select("id", F.lit("near_end").alias("verdict")),
+        _unusable(activities, trackpoints).select("id", F.lit("unusable").alias("verdict")),
+        marked.where(F.col("is_near")).select("id", F.lit("near_end").alias("verdict")),
     )
     everything = verdicts.unionByName(withheld, allowMissingColumns=True)
     return everything.withColumnRenamed("id", "point_id")
 
 
-def _boxes_of_ends(usable: DataFrame, radius_m: float, width: float) -> DataFrame:
+def _unusable(activities: DataFrame, trackpoints: DataFrame) -> DataFrame:
+    """Find the points that lack a user, a time or a valid position."""
+    is_sound = F.coalesce(is_usable(), F.lit(False))
+    points = trackpoints.select("id", "activity_id", is_sound.alias("is_sound"))
+    points = with_user(points, activities, "left")
+    return points.where(~F.col("is_sound") | F.col("user_id").isNull())
+
+
+def _mark_near_ends(activities: DataFrame, trackpoints: DataFrame, radius_m: float) -> DataFrame:
+    """Give every usable point its user, cell and hour, and tell whether it ``is_near`` an end."""
+    width = 4 * (radius_m + 1)
+    points = trackpoints.where(is_usable())
+    ends = materialize(_boxes_of_ends(activities, points, radius_m, width), "trip-ends")
+
+    zone = F.xxhash64(*[F.floor(metres / width) for metres in in_space().values()])
+    day = F.to_date("date_time").cast("timestamp_ntz")
+    coarse = {"zone": zone, "hour_start": F.timestamp_add("HOUR", F.hour("date_time"), day)}
+    usable = points.withColumns(coarse).select("id", "activity_id", "lat", "lon", *coarse)
+    usable = with_user(usable, activities).where(F.col("user_id").isNotNull())
+
+    # The boxes grow with the trips and unpack to several times their files, so aren't broadcast.
+    # Both joins keep the same columns, which lets them share one shuffle of the points. Unlike a
+    # single existence join, they also let adaptive execution split a user's crowded zone.
+    sides = [
+        usable.join(ends.hint("merge"), _is_near_an_end(radius_m), how).withColumn("is_near", flag)
+        for how, flag in (("left_semi", F.lit(True)), ("left_anti", F.lit(False)))
+    ]
+    return stack(*sides).withColumns(grid_cell(STREET_DECIMALS)).drop("lat", "lon", "zone")
+
+
+def _boxes_of_ends(
+    activities: DataFrame, points: DataFrame, radius_m: float, width: float
+) -> DataFrame:
     """Gather each ``owner``'s trip ends in small boxes, and file those in every zone they reach."""
     both_ends = [
         F.struct(*[pick(axis, "id").alias(axis) for axis in ("lat", "lon")])
         for pick in (F.min_by, F.max_by)
     ]
-    by_activity = usable.groupBy(F.col("user_id").alias("owner"), "activity_id")
-    ends = by_activity.agg(F.array(*both_ends).alias("ends")).select("owner", F.inline("ends"))
+    trips = points.groupBy("activity_id").agg(F.array(*both_ends).alias("ends"))
+    trips = with_user(trips, activities).where(F.col("user_id").isNotNull())
+    ends = trips.select(F.col("user_id").alias("owner"), F.inline("ends"))
     spot = F.xxhash64(*[F.floor(F.col(axis) * 8 / width) for axis in AXES])
     ends = materialize(ends.distinct().withColumns(in_space()).withColumn("spot", spot), "ends")
 
@@ -113,8 +134,14 @@ def _boxes_of_ends(usable: DataFrame, radius_m: float, width: float) -> DataFram
 
 
 def _is_near_an_end(radius_m: float) -> Column:
-    """A point skips the boxes that are out of range, and stops at the first end within it."""
-    gaps = [F.expr(f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0)") for axis in AXES]
+    """A point skips the boxes that are out of range, and stops at the first end within it.
+
+    Its place in space is worked out here, as three more doubles would about double the shuffle.
+    """
+    gaps = [
+        F.greatest(F.col(f"low_{axis}") - metres, metres - F.col(f"high_{axis}"), F.lit(0))
+        for axis, metres in in_space().items()
+    ]
 
     def is_in_range(end: Column) -> Column:
         return arc_km(F.col("lat"), F.col("lon"), end["lat"], end["lon"]) * 1000 <= radius_m
