@@ -15,6 +15,7 @@ from trailmill.llm.exchange import (
     Exchange,
     Inbox,
     bring_back,
+    parcel_rows,
     read_answers,
 )
 from trailmill.llm.parcels import pack_keyed, unpack_keyed
@@ -42,6 +43,19 @@ def test_parcels_give_back_their_records(parcels):
     assert np.array_equal(found, records) and np.array_equal(found_offsets, offsets)
 
 
+def test_all_senders_get_the_answers_and_only_the_first_the_credit():
+    keys = {7: [2, 3], 4: [1, 2]}
+    sent = [
+        parcel_rows([0], sender, pack_keyed(np.array(own, dtype=np.uint64), [], offsets_of([2])))
+        for sender, own in keys.items()
+    ]
+    inbox = Inbox(pa.concat_tables(sent))
+    replies = inbox.reply([inbox.keys * 10, np.ones_like(inbox.keys)], with_credit=True)
+    assert replies["address"].to_pylist() == [4, 7]
+    assert read_answers(replies[:1]).tolist() == [[10, 20], [1, 1]]
+    assert read_answers(replies[1:]).tolist() == [[20, 30], [0, 1]]
+
+
 @pytest.mark.parametrize("n_blocks, n_shards, n_hops", [(4, 3, 1), (60, 23, 3)])
 def test_totals_return_and_nobody_meets_more_than_the_fan_out(
     spark, small_blocks, n_blocks, n_shards, n_hops

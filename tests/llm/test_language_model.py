@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import LOOKALIKES, documents, edited, lowered, mixed_rows, prose, words_of
+from trailmill.llm.exchange import Exchange
 from trailmill.llm.language_model import score_texts, train_and_score, train_language_model
+from trailmill.llm.parcels import unpack_keyed
 
 END = None
 
@@ -92,6 +94,30 @@ def test_training_and_scoring_in_one_job(spark, small_blocks, order, remainders)
     assert_scores(scores, Formula(training, order), rows)
 
 
+def test_training_texts_are_answered_through_relays(spark, relayed):
+    rows = [*mixed_rows(), (None, "a null id"), (2, None), (2, ""), *[(4, prose(4, 40))] * 2]
+    training = [text for n, text in rows if n is not None and n % 2 == 0]
+    scores = train_and_score(documents(spark, rows), F.col("doc_id") % 2 == 0, n_passes=2)
+    assert_scores(scores, Formula(training, 3), rows)
+
+
+@pytest.mark.parametrize("training", [["a b a b c", "b a", "b a", None], [None, ""]])
+def test_only_held_out_n_grams_are_shuffled_again(spark, monkeypatch, training):
+    deliver, parcels = Exchange.deliver, []
+
+    def record(exchange, sent):
+        parcels.extend(row.records for row in sent.collect())
+        return deliver(exchange, sent)
+
+    monkeypatch.setattr(Exchange, "deliver", record)
+    rows, formula = [*enumerate(training), (None, "a b d")], Formula(training, 3)
+    assert_scores(train_and_score(documents(spark, rows), F.col("doc_id") >= 0), formula, rows)
+
+    n_sent = sum(unpack_keyed([parcel])[1][-1] for parcel in parcels)
+    looked_up = {(), *Formula(["a b d"], 3).counts}
+    assert n_sent == len(formula.counts) + len(looked_up)
+
+
 def test_the_model_is_read_without_a_shuffle(spark, small_blocks):
     model = train_language_model(documents(spark, mixed_rows()), order=2)
     plan = model.states.groupBy("address").count()._jdf.queryExecution().executedPlan()

Shuffle training n-grams once in language-model scoring

Symptom: language_model_scores wrote 3,840 MB and read 5,047 MB of shuffle for 0.51 GB of documents.
Evidence: 1,512 MB of the writes were scoring lookups, mostly for n-grams that the same block had just sent to the same shard in training.
Fix: In train_and_score the shards return counts and arcs with their training replies, so only the held-out texts' n-grams are looked up. Scores are unchanged.
Effect: at 0.6 GB of input CPU 720 -> 725 s, shuffle 4.29 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 9.15 -> 10.91 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5762 -> 5276 s, shuffle 67.18 -> 44.19 GB, spill 0.00 -> 0.00 GB, read 82.82 -> 104.81 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 476 -> 476 MB; with hot keys, at 0.6 GB of input CPU 318 -> 334 s, shuffle 1.17 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 3.21 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -41,13 +41,17 @@ class Inbox:
         """Add up each of the amounts that came with the keys."""
         return [self._distinct.totals(amounts) for amounts in self._records[1:]]
 
-    def reply(self, answers: Sequence[np.ndarray], to_first_only: bool = False) -> pa.Table:
-        """Send each key's answers to all who sent it, or to the first and zeros to the others."""
-        if to_first_only:
-            spread = np.zeros((len(answers), self._offsets[-1]), dtype=np.uint64)
-            spread[:, self._distinct.firsts] = answers
-        else:
-            spread = [answer[self._distinct.codes] for answer in answers]
+    def reply(self, answers: Sequence[np.ndarray], with_credit: bool = False) -> pa.Table:
+        """Send each key's answers to all who sent it.
+
+        ``with_credit``, the last answer goes only to the first sender, and is 0 for the others.
+        """
+        shared = answers[:-1] if with_credit else answers
+        spread = [answer[self._distinct.codes] for answer in shared]
+        if with_credit:
+            credit = np.zeros(self._offsets[-1], dtype=answers[-1].dtype)
+            credit[self._distinct.firsts] = answers[-1]
+            spread.append(credit)
         return parcel_rows(self._senders, self.address, pack(spread, self._offsets))
 
 
@@ -102,11 +106,11 @@ class Exchange:
         return math.ceil(self._n_shards / self._range_width(hop))
 
 
-def bring_back(hops: list[DataFrame], replies: DataFrame, to_first_only: bool = False) -> DataFrame:
+def bring_back(hops: list[DataFrame], replies: DataFrame, with_credit: bool = False) -> DataFrame:
     """Carry the shards' replies back over the ``hops``, until their ``address`` is a block."""
 
     def relay(questions: pa.Table, answers: pa.Table) -> pa.Table:
-        return Inbox(questions).reply(read_answers(answers), to_first_only)
+        return Inbox(questions).reply(read_answers(answers), with_credit)
 
     for questions in reversed(hops[:-1]):
         by_relay = questions.groupBy("address").cogroup(replies.groupBy("address"))

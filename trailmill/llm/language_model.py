@@ -13,7 +13,8 @@ that were seen once and twice.
 
 The model grows with the corpus. It is written once, in buckets, and never shuffled again. To score
 a block of texts, a task fetches the counts of the n-grams that the block can reach, turns them into
-a backoff automaton, and walks it left to right.
+a backoff automaton, and walks it left to right. When training and scoring are one job, the shards
+answer the training reports with the counts, so only the other texts' n-grams need to be fetched.
 """
 
 import math
@@ -53,6 +54,9 @@ _SCORES = (
     " unigram_score double, score double"
 )
 
+# The ``length`` of the answers to a lookup, which mixes n-grams of all lengths.
+_ANY = 0
+
 
 @dataclass(frozen=True)
 class NGramModel:
@@ -79,7 +83,8 @@ def train_language_model(docs: DataFrame, order: int = 3) -> NGramModel:
     """
     hash_key = new_hash_key()
     with _token_blocks(docs, hash_key, F.lit(True)) as blocks:
-        return _train(blocks, hash_key, order)
+        model, _ = _train(blocks, hash_key, order, with_totals=False)
+        return model
 
 
 def score_texts(docs: DataFrame, model: NGramModel, n_passes: int = 4) -> DataFrame:
@@ -94,7 +99,7 @@ def score_texts(docs: DataFrame, model: NGramModel, n_passes: int = 4) -> DataFr
     table gives no rows.
     """
     with _token_blocks(docs, model.hash_key, F.lit(False)) as blocks:
-        return _score_blocks(blocks, model, n_passes)
+        return _score_blocks(blocks, model, n_passes, totals=[])
 
 
 def train_and_score(
@@ -102,34 +107,49 @@ def train_and_score(
 ) -> DataFrame:
     """Return ``score_texts`` of all rows, under a model of those where ``is_training`` is true.
 
-    Results and edge cases are those of the two separate steps, but texts are tokenised only once.
+    Results and edge cases are those of the two separate steps, but texts are tokenised only once,
+    and the n-grams of the training texts are shuffled only once.
     """
     hash_key = new_hash_key()
     with _token_blocks(docs, hash_key, is_training) as blocks:
-        return _score_blocks(blocks, _train(blocks, hash_key, order), n_passes)
+        model, totals = _train(blocks, hash_key, order, with_totals=True)
+        return _score_blocks(blocks, model, n_passes, totals)
 
 
-def _train(blocks: Blocks, hash_key: str, order: int) -> NGramModel:
+def _train(
+    blocks: Blocks, hash_key: str, order: int, with_totals: bool
+) -> tuple[NGramModel, list[DataFrame]]:
+    """Return the model and, ``with_totals``, its answers to the blocks' reports of each length."""
     if order < 1:
         raise ValueError("the order must be at least 1")
     spark, training = blocks.rows.sparkSession, blocks.rows.where(F.col("n_training") > 0)
     exchange = Exchange(spark, blocks.n_blocks, blocks.n_blocks)
     by_address = _buckets(training, blocks.n_blocks, "address")
+    by_sender = _buckets(training, blocks.n_blocks, "sender")
 
-    states, tallies, credits = [], [], spark.createDataFrame(parcel_rows([], 0, []))
+    states, tallies, totals = [], [], []
+    credits = spark.createDataFrame(parcel_rows([], 0, []))
     for length in range(order, 0, -1):
         by_block = training.groupBy("block").cogroup(credits.groupBy("address"))
         hops = exchange.deliver(by_block.applyInArrow(partial(_report, exchange, length), PARCELS))
         by_shard = hops[-1].repartition(*by_address).groupBy("address")
         found = by_shard.applyInArrow(_tally, _STATES)
-        if length > 1:
-            credits = bring_back(hops, by_shard.applyInArrow(_credit, PARCELS), to_first_only=True)
-            found = found.unionByName(credits.repartition(*by_address), allowMissingColumns=True)
-        found = finish_step(found, "n-grams", by_address)
-        credits = found.where(F.col("n_types").isNull())
+        needs_reply = length > 1 or with_totals
+        if needs_reply:
+            replies = by_shard.applyInArrow(lambda reports: _credit(reports, with_totals), PARCELS)
+            replies = bring_back(hops, replies, with_credit=True)
+            found = found.unionByName(replies, allowMissingColumns=True)
+        found = finish_step(found, "n-grams", by_sender)
         shards = found.where(F.col("n_types").isNotNull())
         # A union keeps the buckets only if their column isn't qualified by each table's name.
-        states.append(shards.select(F.col("address").alias("address"), "records"))
+        states.append(shards.select(F.col("sender").alias("address"), "records"))
+        if needs_reply:
+            # Dealing the replies in a step of its own lets the reports leave the disk first.
+            replies = found.where(F.col("n_types").isNull()).drop(*_TALLIES)
+            credits = finish_step(replies.repartition(*by_address), "replies", by_address)
+        if with_totals:
+            answers = credits.select(F.col("address").alias("address"), "sender", "records")
+            totals.append(answers.withColumn("length", F.lit(length)))
         sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _TALLIES]
         tallies.insert(0, found.agg(*sums).first())
 
@@ -137,28 +157,35 @@ def _train(blocks: Blocks, hash_key: str, order: int) -> NGramModel:
     discounts = tuple((n.n_once + 1) / (n.n_once + 2 * n.n_twice + 2) for n in longer)
     smoothing = Smoothing(words.n_tokens, words.n_types, discounts)
     sizes = tuple(tally.n_types for tally in tallies)
-    return NGramModel(stack(*states), blocks.n_blocks, hash_key, smoothing, sizes)
+    return NGramModel(stack(*states), blocks.n_blocks, hash_key, smoothing, sizes), totals
 
 
-def _score_blocks(blocks: Blocks, model: NGramModel, n_passes: int) -> DataFrame:
+def _score_blocks(
+    blocks: Blocks, model: NGramModel, n_passes: int, totals: list[DataFrame]
+) -> DataFrame:
+    """The ``totals`` answer for the blocks' training texts. The others' n-grams are looked up."""
     if blocks.n_blocks > 2 * n_passes * model.n_shards:
         model = _divide_shards(model, blocks.n_blocks // (n_passes * model.n_shards))
     order, per_pass = len(model.sizes), math.ceil(blocks.n_blocks / n_passes)
     exchange = Exchange(blocks.rows.sparkSession, per_pass, model.n_shards)
+    by_address = _buckets(blocks.rows, blocks.n_blocks, "address")
 
     def score_from(first: int) -> DataFrame:
         @reusing_memory
         def ask(block: pa.Table) -> pa.Table:
-            grams = reachable(_tokens(block), order)
+            grams = reachable(_tokens(block)[block["n_training"][0].as_py() :], order)
             grams.sort()
             return exchange.send(block["block"][0].as_py() - first, grams[run_starts(grams)])
 
-        in_pass = F.col("block").between(first, first + per_pass - 1)
-        by_block = blocks.rows.where(in_pass).groupBy("block")
+        last = first + per_pass - 1
+        by_block = blocks.rows.where(F.col("block").between(first, last)).groupBy("block")
         hops = exchange.deliver(by_block.applyInArrow(ask, PARCELS))
         by_shard = model.states.groupBy("address").cogroup(hops[-1].groupBy("address"))
         answers = bring_back(hops, by_shard.applyInArrow(_look_up, PARCELS))
-        answers = answers.withColumn("address", F.col("address") + first).groupBy("address")
+        answers = answers.withColumns({"address": F.col("address") + first, "length": F.lit(_ANY)})
+        # The totals lie in buckets already, and stay there if the other answers are dealt alike.
+        in_pass = [table.where(F.col("address").between(first, last)) for table in totals]
+        answers = stack(answers.repartition(*by_address), *in_pass).groupBy("address")
         scores = by_block.cogroup(answers).applyInArrow(partial(_score, model.smoothing), _SCORES)
         return finish_step(scores, "text-scores")
 
@@ -225,7 +252,7 @@ def _report(exchange: Exchange, length: int, block: pa.Table, credits: pa.Table)
     n_arcs = np.zeros(grams.shape[1], dtype=np.int64)
     if credits:
         places = np.flatnonzero(grams[length] != EMPTY)
-        is_credited = read_answers(credits)[0] > 0
+        is_credited = read_answers(credits)[-1] > 0
         n_arcs[places[Distinct(grams[length][places]).firsts[is_credited]] - 1] = 1
     is_whole = grams[length - 1] != EMPTY
     seen = Distinct(grams[length - 1][is_whole])
@@ -246,9 +273,10 @@ def _tally(reports: pa.Table) -> pa.Table:
 
 
 @reusing_memory
-def _credit(reports: pa.Table) -> pa.Table:
+def _credit(reports: pa.Table, with_totals: bool) -> pa.Table:
     inbox = Inbox(reports)
-    return inbox.reply([np.ones_like(inbox.keys)], to_first_only=True)
+    totals = inbox.totals() if with_totals else []
+    return inbox.reply([*totals, np.ones(len(inbox.keys), dtype=np.uint8)], with_credit=True)
 
 
 def _divide_shards(model: NGramModel, factor: int) -> NGramModel:
@@ -293,9 +321,10 @@ def _look_up(shard: pa.Table, questions: pa.Table) -> pa.Table:
 
 @reusing_memory
 def _score(smoothing: Smoothing, block: pa.Table, answers: pa.Table) -> pa.Table:
-    tokens = _tokens(block)
-    grams = Distinct(reachable(tokens, len(smoothing.discounts) + 1))
-    automaton = BackoffAutomaton(grams, *read_answers(answers).view(np.int64), smoothing)
+    tokens, order = _tokens(block), len(smoothing.discounts) + 1
+    grams = Distinct(reachable(tokens, order))
+    n_training = block["n_training"][0].as_py()
+    automaton = BackoffAutomaton(grams, *_merge(answers, grams, order, n_training), smoothing)
     is_known, unigram_weights = automaton.without_context()
     firsts = np.flatnonzero(np.roll(tokens == END, 1))
     return pa.table(
@@ -308,3 +337,22 @@ def _score(smoothing: Smoothing, block: pa.Table, answers: pa.Table) -> pa.Table
             "score": np.add.reduceat(automaton.walk(), firsts),
         }
     )
+
+
+def _merge(answers: pa.Table, grams: Distinct, order: int, n_training: int) -> np.ndarray:
+    """Return the counts and arcs of a block's ``grams``, from the answers to all that it sent."""
+    n_distinct = len(grams.values)
+    numbers = np.arange(n_distinct, dtype=np.min_scalar_type(n_distinct))
+    codes = grams.spread(numbers)[1:].reshape(order, -1)
+    sent = {_ANY: codes[:, n_training:], **dict(enumerate(codes[:, :n_training], 1))}
+    merged = np.zeros((2, n_distinct), dtype=np.int64)
+    for length, own_codes in sent.items():
+        is_sent = np.zeros(n_distinct, dtype=bool)
+        is_sent[own_codes] = True
+        # The empty n-gram sorts first. It is in every lookup and in no report.
+        is_sent[0] = length == _ANY
+        places = np.flatnonzero(is_sent)
+        replies = answers.filter(pc.equal(answers["length"], length))
+        for field, answer in zip(merged, read_answers(replies)):
+            field[places] = answer
+    return merged
